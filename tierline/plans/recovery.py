@@ -1,0 +1,38 @@
+"""A drill that shows, on a given cluster and file system, that the job survives being stopped at the worst moment."""
+
+from __future__ import annotations
+
+from dataclasses import replace
+
+from tierline.plans.job import LayeredJob
+from tierline.sources.table import Table
+
+
+class Interruption(RuntimeError):
+    """The stop that a drill provokes."""
+
+
+class _InterruptedTable(Table):
+    """A table whose writer is stopped just before, or just after, its next commit becomes visible."""
+
+    def __init__(self, table: Table, after_publishing: bool) -> None:
+        super().__init__(table.spark, table.path, table.partitioning, table.change_feed)
+        self._after_publishing = after_publishing
+
+    def publish(self, staged: str, commit_folder: str) -> None:
+        if self._after_publishing:
+            super().publish(staged, commit_folder)
+        raise Interruption(f"stopped while committing {commit_folder}")
+
+
+def run_interrupted(job: LayeredJob, layer: str, after_publishing: bool) -> bool:
+    """Run ``job`` and stop it when ``layer`` has written its data but its run has not recorded the end.
+
+    Stopped before publishing, the files lie unseen and must be written again. Stopped after, the
+    rows are visible and the replay must be skipped. Returns whether the layer had anything to write.
+    """
+    try:
+        replace(job, **{layer: _InterruptedTable(getattr(job, layer), after_publishing)}).run()
+    except Interruption:
+        return True
+    return False
