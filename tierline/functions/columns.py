@@ -6,7 +6,7 @@ import operator
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -43,6 +43,11 @@ def as_schema(schema: StructType | str) -> StructType:
     return StructType.fromDDL(schema) if schema else StructType()
 
 
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """A DataFrame that the optimizer knows to be empty, so that joins and unions with it fall away."""
+    return spark.range(1).limit(0).select(F.lit(None).cast(as_schema(schema)).alias("row")).select("row.*")
+
+
 def conform(rows: DataFrame, schema: StructType | str) -> DataFrame:
     """Select the columns of ``schema``, in its order and with its types."""
     return rows.selectExpr(

@@ -17,8 +17,17 @@ MAX_EPOCH_SECONDS = (2**63 - 1) / 1e6
 # yyyy, yyyy-m or yyyy-m-d; a time after the day is ignored.
 _DATE_TEXT = r"(?s)\A\d{4}(-\d{1,2}(-\d{1,2}([T ].*)?)?)?\z"
 
-# ISO 8601, with groups for the date, the time of day and the zone.
-_ISO_TEXT = r"\A(\d{4}-\d\d-\d\d)(?:[T ](\d\d(?::\d\d(?::\d\d(?:[.,]\d+)?)?)?))?(Z|[+-]\d\d(?::?\d\d)?)?\z"
+# ISO 8601: a date, then optionally a time of day, then optionally a zone.
+_ISO_TEXT = r"\A\d{4}-\d\d-\d\d([T ]\d\d(:\d\d(:\d\d([.,]\d+)?)?)?)?(Z|[+-]\d\d(:?\d\d)?)?\z"
+
+# Replacements that fill in, in turn, a missing zone, hour, minute and second, and a decimal point.
+_ISO_COMPLETIONS = (
+    (r"^(.{10}[^Z+-]*)$", "$1Z"),
+    (r"^(.{10})([Z+-])", "$1T00$2"),
+    (r"^(.{13})([Z+-])", "$1:00$2"),
+    (r"^(.{16})([Z+-])", "$1:00$2"),
+    (",", "."),
+)
 
 
 def from_epoch(seconds: Column) -> Column:
@@ -33,13 +42,15 @@ def parse_date(text: Column) -> Column:
     return F.when(trimmed.rlike(_DATE_TEXT), trimmed).try_cast("date")
 
 
-def parse_instant(text: Column) -> Column:
-    """The instant in an ISO 8601 date or date and time. Text without a zone is in UTC."""
-    day, clock, zone = (F.regexp_extract(F.trim(text), _ISO_TEXT, group) for group in (1, 2, 3))
-    missing_clock = F.substring(F.lit("00:00:00"), F.length(clock) + 1, 8)
-    missing_zone = F.substring(F.lit("Z"), F.length(zone) + 1, 1)
-    complete = F.concat(day, F.lit("T"), F.translate(clock, ",", "."), missing_clock, zone, missing_zone)
-    return F.when(day != "", complete).try_cast("timestamp")
+def instant_sql(value: str) -> str:
+    """SQL for the instant in a timestamp, a date or ISO 8601 text; null if unreadable, UTC if it has no zone.
+
+    It is text rather than a column so that it can be part of a table's stored partitioning.
+    """
+    text = f"regexp_extract(trim(CAST({value} AS STRING)), r'{_ISO_TEXT}', 0)"
+    for pattern, replacement in _ISO_COMPLETIONS:
+        text = f"regexp_replace({text}, r'{pattern}', '{replacement}')"
+    return f"IF(typeof({value}) = 'timestamp', CAST({value} AS TIMESTAMP), try_cast({text} AS TIMESTAMP))"
 
 
 def floor_div(number: Column, divisor: int) -> Column:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,6 +11,11 @@ from tierline.functions.columns import quote, record
 from tierline.operators.dedupe import Versioning
 from tierline.sources.table import CHANGE_TYPE
 
+# Given "before" or "after", what the change feed shows of that struct column; null for no row.
+Image = Callable[[str], Column]
+
+DIFFERENT = "NOT before <=> after"
+
 
 def pair_up(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Put the two rows of each key side by side as structs ``before`` and ``after``, null where absent."""
@@ -21,25 +26,38 @@ def pair_up(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
     return old.selectExpr("struct(*) AS before").join(new.selectExpr("struct(*) AS after"), F.expr(same_key), "full")
 
 
-def change_rows(pairs: DataFrame, before: Column, after: Column, keep: Sequence[str] = ()) -> DataFrame:
-    """Spell out pairs of row images as change rows, after the columns ``keep``. Two null images give nothing."""
+def change_rows(pairs: DataFrame, keep: Sequence[str] = (), shown: Image = F.col) -> DataFrame:
+    """Spell out ``before`` and ``after`` pairs as change rows, behind the columns ``keep``."""
+    return pairs.select(*keep, F.inline(_changes(shown))).select(*keep, "_image.*", CHANGE_TYPE)
 
-    def change(kind: str, image: Column) -> Column:
-        return F.struct(F.lit(kind).alias(CHANGE_TYPE), image.alias("_image"))
 
-    existed, exists = F.isnotnull(before), F.isnotnull(after)
-    changes = (
-        F.when(existed & exists, F.array(change("update_preimage", before), change("update_postimage", after)))
-        .when(exists, F.array(change("insert", after)))
-        .when(existed, F.array(change("delete", before)))
-    )
-    return pairs.select(*keep, F.inline(changes)).select(*keep, "_image.*", CHANGE_TYPE)
+def settle(pairs: DataFrame, changed: Column, change_feed: bool, shown: Image = F.col) -> DataFrame:
+    """The rows for ``Snapshot.replace``: ``after`` where ``changed`` holds, else ``before``, and any change rows."""
+    current = F.when(changed, F.col("after")).otherwise(F.col("before"))
+    if not change_feed:
+        return pairs.select(current.alias("_image")).where("_image IS NOT NULL").select("_image.*")
+    entries = F.concat(F.array(_entry(None, current)), F.when(changed, _changes(shown)).otherwise(F.array()))
+    return pairs.select(F.inline(entries)).where("_image IS NOT NULL").select("_image.*", CHANGE_TYPE)
+
 
+def diff(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The changes that turn the snapshot ``old`` into ``new``. Null equals null, in keys and values alike."""
+    return change_rows(pair_up(old, new, keys).where(DIFFERENT))
 
-def diff(old: DataFrame, new: DataFrame, keys: Sequence[str], keep_equal: bool = False) -> DataFrame:
-    """The changes that turn ``old`` into ``new``. With ``keep_equal``, unchanged rows count as updates."""
-    pairs = pair_up(old, new, keys)
-    return change_rows(pairs if keep_equal else pairs.where("NOT before <=> after"), F.col("before"), F.col("after"))
+
+def _entry(change_type: str | None, image: Column) -> Column:
+    return F.struct(F.lit(change_type).alias(CHANGE_TYPE), image.alias("_image"))
+
+
+def _changes(shown: Image) -> Column:
+    before, after = shown("before"), shown("after")
+    existed, exists = F.isnotnull(before), F.isnotnull(after)
+    return (
+        F.when(existed & exists, F.array(_entry("update_preimage", before), _entry("update_postimage", after)))
+        .when(exists, F.array(_entry("insert", after)))
+        .when(existed, F.array(_entry("delete", before)))
+        .otherwise(F.array())
+    )
 
 
 def log_changes(log: DataFrame, versioning: Versioning, batch: str) -> DataFrame:
@@ -54,7 +72,7 @@ def log_changes(log: DataFrame, versioning: Versioning, batch: str) -> DataFrame
         batch, F.max(image).over(earlier).alias("before"), image.alias("after")
     )
     effective = steps.where(versioning.supersedes("after", "before"))
-    return change_rows(effective, versioning.live_image("before"), versioning.live_image("after"), keep=[batch])
+    return change_rows(effective, keep=[batch], shown=versioning.live_image)
 
 
 def extract_dates(extracts: DataFrame, taken: str) -> list:
@@ -88,4 +106,4 @@ def extract_changes(extracts: DataFrame, keys: Sequence[str], taken: str) -> Dat
     arrival = record(date=date, before=F.col("_previous"), after=row)
     departure = record(date=next_extract, before=F.col("_leaving"), after=F.lit(None))
     pairs = neighbours.select(F.inline(F.array(arrival, departure))).withColumnRenamed("date", taken)
-    return change_rows(pairs.where("NOT before <=> after"), F.col("before"), F.col("after"), keep=[taken])
+    return change_rows(pairs.where(DIFFERENT), keep=[taken])

@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tierline.operators.changes import diff, pair_up
+from tierline.operators.changes import pair_up
+from tierline.operators.merge import rewrite
 from tierline.operators.skew import lookup
 from tierline.sources.table import Note, Snapshot, Table
 
@@ -42,8 +43,7 @@ def merge_extract(history: Table, extract: DataFrame, keys: Sequence[str], taken
     closed = before.withField("valid_to", F.lit(taken)).withField("is_current", F.lit(False))
     versions = F.when(unchanged, F.array(before)).otherwise(F.array_compact(F.array(closed, after)))
     merged = pair_up(current, opened, keys).select(F.inline(versions))
-    note = Note({"extract": taken.toordinal()})
-    return state.replace(folders, merged, "merge", lambda: diff(current, merged, [*keys, "valid_from"]), note)
+    return rewrite(state, folders, merged, [*keys, "valid_from"], Note({"extract": taken.toordinal()}))
 
 
 def as_of_join(facts: DataFrame, extracts: DataFrame, keys: Sequence[str], moment: Column, taken: str) -> DataFrame:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -15,7 +18,7 @@ from tierline.functions.json_values import (
     outer_kind,
     shape_to_type,
 )
-from tierline.sources.schemas import as_delivered
+from tierline.sources.schemas import as_delivered, hinted_type
 
 # What parsing adds to each row: the raw text if any of it could not be stored, the top-level
 # fields whose values did not fit, and whether the line was no JSON object at all.
@@ -54,11 +57,18 @@ _STRICT_JSON = {
 }
 
 
-def infer_schema(lines: DataFrame, text: str) -> T.StructType:
-    """The fields of all valid lines with their types, nested ones included, in one distributed pass."""
+def infer_schema(
+    lines: DataFrame, text: str, stored: T.StructType | None = None, hints: Mapping[str, T.DataType] | None = None
+) -> T.StructType:
+    """The fields of all valid lines with their types, nested ones included, in one distributed pass.
+
+    Numbers other than 64-bit integers are doubles; fields with mixed values or only nulls are
+    strings. Where ``stored`` or ``hints`` expect an object or array but the values are mixed, a
+    further pass looks at the fitting values alone, so a stray scalar cannot hide new nested fields.
+    """
     let_last_duplicate_win(lines.sparkSession)
-    objects = lines.select(json_object(column(text)).alias("object"))
-    seen = _storable(shape_to_type(objects.agg(F.schema_of_variant_agg("object")).collect()[0][0]))
+    objects = lines.select(json_object(column(text)).alias("value"))
+    seen = _storable(_merged_type(objects), lambda: objects, as_delivered(stored or T.StructType()), hints or {}, ())
     return seen if isinstance(seen, T.StructType) else T.StructType()
 
 
@@ -180,12 +190,39 @@ def _fitted_value(stored: T.StructField, delivered: T.StructField) -> Column:
     return F.when(F.array_contains("_misfits", delivered.name), None).otherwise(value).alias(stored.name)
 
 
-def _storable(seen: T.DataType) -> T.DataType:
-    """Numbers other than 64-bit integers are doubles; mixed values and mere nulls are strings."""
+def _merged_type(values: DataFrame) -> T.DataType:
+    return shape_to_type(values.agg(F.schema_of_variant_agg("value")).collect()[0][0])
+
+
+def _storable(
+    seen: T.DataType,
+    values: Callable[[], DataFrame],
+    expected: T.DataType | None,
+    hints: Mapping[str, T.DataType],
+    path: tuple[str, ...],
+) -> T.DataType:
+    """The type to store for the ``values`` at ``path``, whose types merge into ``seen``."""
+
+    def members(name: str) -> DataFrame:
+        fields = F.col("value").try_cast("map<string,variant>")
+        return values().select(F.try_element_at(fields, F.lit(name)).alias("value"))
+
+    def items() -> DataFrame:
+        return values().selectExpr("explode(try_cast(value AS array<variant>)) AS value")
+
+    if isinstance(seen, T.VariantType) and isinstance(expected, T.StructType | T.ArrayType):
+        seen = _merged_type(values().where(json_kind(F.col("value")).isin(*_FITTING_KINDS[type(expected)])))
     if isinstance(seen, T.StructType):
-        return T.StructType([T.StructField(field.name, _storable(field.dataType)) for field in seen])
+        known = {field.name: field.dataType for field in expected} if isinstance(expected, T.StructType) else {}
+        struct = T.StructType()
+        for field in seen:
+            inner = (*path, field.name)
+            wanted = known.get(field.name, hinted_type(hints, ".".join(inner)))
+            struct.add(field.name, _storable(field.dataType, partial(members, field.name), wanted, hints, inner))
+        return struct
     if isinstance(seen, T.ArrayType):
-        return T.ArrayType(_storable(seen.elementType))
+        wanted = expected.elementType if isinstance(expected, T.ArrayType) else None
+        return T.ArrayType(_storable(seen.elementType, items, wanted, hints, path))
     if isinstance(seen, T.FractionalType):
         return T.DoubleType()
     return seen if isinstance(seen, T.LongType | T.BooleanType) else T.StringType()

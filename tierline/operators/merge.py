@@ -12,45 +12,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierline.functions.columns import any_null, quote
-from tierline.operators.changes import change_rows, diff, pair_up
+from tierline.operators.changes import DIFFERENT, pair_up, settle
 from tierline.operators.dedupe import Versioning
 from tierline.operators.skew import fits_broadcast, lookup
-from tierline.runtime import cached
-from tierline.sources.table import CHANGE_TYPE, NO_NOTE, Note, Snapshot, Table
+from tierline.runtime import cached, materialize
+from tierline.sources.table import CHANGE_TYPE, NO_NOTE, Folder, Note, Snapshot, Table
 
 
 class AmbiguousMerge(ValueError):
-    """Several source rows match the same target row. ``conflicts`` lists all such keys."""
+    """Several source rows match the same target row. ``conflicts`` counts the rows of all such keys."""
 
     def __init__(self, example: dict, conflicts: DataFrame) -> None:
         super().__init__(f"several source rows match one target row, for example {example}")
         self.conflicts = conflicts
 
 
-def find_conflicts(
-    target: DataFrame,
-    source: DataFrame,
-    keys: Sequence[str],
-    per: Sequence[str] = (),
-    details: Sequence[Column] = (),
-) -> DataFrame:
-    """The keys that have several ``source_rows`` and any ``target_rows``.
-
-    With ``per``, each value of those columns is judged as a source of its own, all in one pass.
-    ``details`` are further aggregates over a conflict's source rows.
-    """
-    offered = source.where(~any_null(keys)).groupBy(*per, *keys).agg(F.count("*").alias("source_rows"), *details)
-    stored = target.groupBy(*keys).agg(F.count("*").alias("target_rows"))
-    return offered.where("source_rows > 1").join(stored, list(keys)).select(*offered.columns, "target_rows")
-
-
-def refuse_conflicts(conflicts: DataFrame) -> None:
-    """Raise ``AmbiguousMerge`` unless the result of ``find_conflicts`` is empty."""
-    example = conflicts.first()
-    if example is not None:
-        raise AmbiguousMerge(example.asDict(), conflicts)
-
-
 def merge_into(
     table: Table,
     source: DataFrame,
@@ -67,7 +43,7 @@ def merge_into(
     state = table.snapshot()
     shared = [quote(name) for name in source.columns if name in state.schema.names]
     with cached(source.select(*shared)) as offered:
-        refuse_conflicts(find_conflicts(state.read(), offered, keys))
+        _refuse_conflicts(state.read(), offered, keys)
         updates = offered.where(~any_null(keys)).select(*keys, F.struct(*map(quote, update)).alias("_update"))
         small = fits_broadcast(updates)
         folders = state.folders_holding(lambda rows: lookup(rows, updates, keys, "left_semi", small=small))
@@ -82,13 +58,40 @@ def merge_into(
         pairs = lookup(stored, updates, keys, small=small).select(
             F.struct(*map(quote, stored.columns)).alias("before"), F.when(F.isnotnull("_update"), after).alias("after")
         )
+        merged = settle(pairs, F.isnotnull("after"), state.change_feed).unionByName(inserted, allowMissingColumns=True)
+        if state.change_feed:
+            merged = merged.unionByName(inserted.withColumn(CHANGE_TYPE, F.lit("insert")), allowMissingColumns=True)
+        return state.replace(folders, merged, "merge")
+
+
+def merge_batches(
+    table: Table,
+    source: DataFrame,
+    batch: str,
+    keys: Sequence[str],
+    update: Sequence[str],
+    details: Sequence[Column] = (),
+) -> Snapshot:
+    """Catch up on several batches with one ``merge_into``, in which each key's last batch wins.
+
+    Every batch is judged on its own against the table as it stands, all in one pass, and one
+    ambiguous batch refuses the whole merge. ``details`` are further aggregates for its conflicts.
+    """
+    _refuse_conflicts(table.read(), source, keys, [batch], details)
+    by_batch = Versioning(tuple(keys), (batch,))
+    return merge_into(table, by_batch.latest(source).unionByName(by_batch.unkeyed(source)), keys, update)
 
-        def changes() -> DataFrame:
-            updated = change_rows(pairs.where("after IS NOT NULL"), F.col("before"), F.col("after"))
-            return updated.unionByName(inserted.withColumn(CHANGE_TYPE, F.lit("insert")), allowMissingColumns=True)
 
-        merged = pairs.selectExpr("coalesce(after, before) AS row").select("row.*")
-        return state.replace(folders, merged.unionByName(inserted, allowMissingColumns=True), "merge", changes)
+def _refuse_conflicts(
+    target: DataFrame, source: DataFrame, keys: Sequence[str], per: Sequence[str] = (), details: Sequence[Column] = ()
+) -> None:
+    offered = source.where(~any_null(keys)).groupBy(*per, *keys).agg(F.count("*").alias("source_rows"), *details)
+    stored = target.groupBy(*keys).agg(F.count("*").alias("target_rows"))
+    repeated = offered.where("source_rows > 1").join(stored, list(keys))
+    conflicts = materialize(repeated.select(*offered.columns, "target_rows"))
+    example = conflicts.first()
+    if example is not None:
+        raise AmbiguousMerge(example.asDict(), conflicts)
 
 
 def apply_changes(state: Snapshot, rows: DataFrame, versioning: Versioning, note: Note = NO_NOTE) -> Snapshot:
@@ -100,23 +103,26 @@ def apply_changes(state: Snapshot, rows: DataFrame, versioning: Versioning, note
     keys = list(versioning.keys)
     offered_keys = versioning.keyed(rows).select(*keys).distinct()
     folders = state.folders_holding(lambda stored: stored.join(offered_keys, keys, "left_semi"))
-    wins = versioning.supersedes("after", "before")
-    with cached(pair_up(state.read(folders), versioning.latest(rows), keys), state.change_feed) as pairs:
+    pairs = pair_up(state.read(folders), versioning.latest(rows), keys)
+    winners = settle(pairs, versioning.supersedes("after", "before"), state.change_feed, versioning.live_image)
+    return state.replace(folders, winners, "merge", note)
 
-        def changes() -> DataFrame:
-            return change_rows(pairs.where(wins), versioning.live_image("before"), versioning.live_image("after"))
 
-        winners = pairs.select(F.when(wins, F.col("after")).otherwise(F.col("before")).alias("row"))
-        return state.replace(folders, winners.select("row.*"), "merge", changes, note)
+def rewrite(
+    state: Snapshot, folders: Sequence[Folder], rows: DataFrame, keys: Sequence[str], note: Note = NO_NOTE
+) -> Snapshot:
+    """Commit ``rows`` in place of ``folders``. A change feed is derived by comparing both on their ``keys``."""
+    if state.change_feed:
+        rows = settle(pair_up(state.read(folders), rows, keys), F.expr(DIFFERENT), change_feed=True)
+    return state.replace(folders, rows, "merge", note)
 
 
 def fold_into(
     state: Snapshot, partial: DataFrame, keys: Sequence[str], combine: Sequence[Column], note: Note = NO_NOTE
 ) -> Snapshot:
     """Combine ``partial`` aggregates with the stored ones. The whole table is rewritten, so it should be small."""
-    stored = state.read()
-    folded = stored.unionByName(partial).groupBy(*keys).agg(*combine)
-    return state.replace(state.folders, folded, "merge", lambda: diff(stored, folded, keys), note)
+    folded = state.read().unionByName(partial).groupBy(*keys).agg(*combine)
+    return rewrite(state, state.folders, folded, keys, note)
 
 
 def delete_keys(table: Table, doomed: DataFrame, feed_columns: Sequence[str] = ("*",)) -> Snapshot:
@@ -131,9 +137,8 @@ def delete_keys(table: Table, doomed: DataFrame, feed_columns: Sequence[str] = (
         if not folders:
             return state
         stored = state.read(folders)
-
-        def changes() -> DataFrame:
-            deleted = lookup(stored, unique, keys, "left_semi", small=small)
-            return deleted.select(*feed_columns, F.lit("delete").alias(CHANGE_TYPE))
-
-        return state.replace(folders, lookup(stored, unique, keys, "left_anti", small=small), "delete", changes)
+        rows = lookup(stored, unique, keys, "left_anti", small=small)
+        if state.change_feed:
+            deleted = lookup(stored, unique, keys, "left_semi", small=small).select(*feed_columns)
+            rows = rows.unionByName(deleted.withColumn(CHANGE_TYPE, F.lit("delete")), allowMissingColumns=True)
+        return state.replace(folders, rows, "delete", clustered=small)

@@ -13,9 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierline.functions.columns import as_schema, conform
-from tierline.operators.changes import diff
+from tierline.operators.changes import pair_up, settle
 from tierline.operators.skew import broadcast_limit, row_bytes
-from tierline.runtime import cached
 from tierline.sources.partitioning import SINGLE
 from tierline.sources.table import NO_NOTE, Folder, Note, Snapshot, Table
 
@@ -30,6 +29,7 @@ class Summary:
             be partitioned by any expression over them.
         assign: Gives source rows their key columns. It may drop a row or repeat it for several groups.
         aggregate: Computes the gold rows from all assigned rows of some groups.
+        detail_keys: The columns that tell a group's gold rows apart, if it has several.
         drop_empty: Whether a group that lost all its rows is deleted, or keeps its last figures.
         source_partitioning: The source layout under which a refresh can skip partitions.
         source_partitions: SQL over the keys for the array of such partitions that hold a group's rows.
@@ -39,6 +39,7 @@ class Summary:
     keys: tuple[str, ...]
     assign: Callable[[DataFrame], DataFrame]
     aggregate: Callable[[DataFrame], DataFrame]
+    detail_keys: tuple[str, ...] = ()
     drop_empty: bool = False
     source_partitioning: str = SINGLE
     source_partitions: str = f"array({SINGLE})"
@@ -117,15 +118,15 @@ def _upsert(
 ) -> Snapshot:
     if not folders:
         return state.append(fresh, note)
-    keys, stored = summary.keys, state.read(folders)
-    with cached(fresh, state.change_feed or not summary.drop_empty) as fresh:
-        replaced = groups if summary.drop_empty else fresh
-
-        def changes() -> DataFrame:
-            return diff(_match(stored, replaced, keys, "left_semi"), fresh, keys, keep_equal=True)
-
-        rows = _match(stored, replaced, keys, "left_anti").unionByName(fresh)
-        return state.replace(folders, rows, "merge", changes, note)
+    stored, identity = state.read(folders), summary.keys + summary.detail_keys
+    if not summary.drop_empty:
+        rows = settle(pair_up(stored, fresh, identity), F.isnotnull("after"), state.change_feed)
+        return state.replace(folders, rows, "merge", note)
+    if state.change_feed:
+        superseded = _match(stored, groups, summary.keys, "left_semi")
+        fresh = settle(pair_up(superseded, fresh, identity), F.lit(True), change_feed=True)
+    untouched = _match(stored, groups, summary.keys, "left_anti")
+    return state.replace(folders, untouched.unionByName(fresh, allowMissingColumns=True), "merge", note)
 
 
 def _match(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tierline.operators.merge import delete_keys
 from tierline.plans.gold import Summary, refresh
+from tierline.sources.partitioning import SINGLE
 from tierline.sources.table import Snapshot, Table
 
 
@@ -41,7 +42,7 @@ def expire(table: Table, expired: Column) -> Snapshot:
     folders = state.folders_holding(lambda rows: rows.where(expired))
     if not folders:
         return state
-    return state.replace(folders, state.read(folders).where(~expired | F.isnull(expired)), "expire", changes=None)
+    return state.replace(folders, state.read(folders).where(~expired | F.isnull(expired)), "expire", clustered=True)
 
 
 def erase(silver: Table, doomed: DataFrame, summary: Summary, gold: Table, group_columns: Sequence[str]) -> Snapshot:
@@ -62,7 +63,10 @@ def compact(table: Table, min_folders: int = 2) -> Snapshot:
     state = table.snapshot()
     scatter = Counter(folder.partition for folder in state.folders)
     folders = state.folders_in({partition for partition, count in scatter.items() if count >= min_folders})
-    return state.replace(folders, state.read(folders), "compact", changes=None) if folders else state
+    rows = state.read(folders)
+    if state.partitioning == SINGLE:
+        rows = rows.hint("rebalance")
+    return state.replace(folders, rows, "compact") if folders else state
 
 
 def unused_paths(table: Table, keep_versions: int = 1) -> list[str]:
@@ -77,7 +81,6 @@ def unused_paths(table: Table, keep_versions: int = 1) -> list[str]:
     versions = state.history()
     old, kept = versions[:-keep_versions], versions[-keep_versions:]
     in_use = {folder for version in kept for folder in version.folders}
-    paths = {folder.path for version in old for folder in version.folders if folder not in in_use}
-    paths |= {path for version in old if version.operation != "append" for path in version.feed_paths or []}
+    paths = {folder.path for version in old for folder in version.folders + (version.feed or []) if folder not in in_use}
     generations = [f"{table.path}/{name}" for name in table.files.names(table.path, "g[0-9]")]
     return [home for home in generations if home < state.home] + [f"{state.home}/{path}" for path in sorted(paths)]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tierline.functions.bookings import VALID_RATING, booking_totals, summed_totals
 from tierline.functions.columns import as_schema
-from tierline.functions.temporal import with_month
+from tierline.functions.temporal import instant_sql, with_month
 from tierline.operators.dedupe import Versioning
 from tierline.operators.intervals import split_by_month
 from tierline.operators.skew import lookup
@@ -32,7 +32,7 @@ def by_calendar_month(
     condition: str = "true",
     drop_empty: bool = False,
 ) -> Summary:
-    """A summary by the UTC month of the timestamp column ``instant``; undated rows are left out.
+    """A summary by the UTC month of ``instant``, a timestamp, date or ISO text column. Undated rows are left out.
 
     ``measures`` maps a column definition like ``"total double"`` to its aggregate in SQL.
     ``dimensions`` defines further key columns, and ``condition`` says which source rows count.
@@ -46,7 +46,7 @@ def by_calendar_month(
     return Summary(
         schema=", ".join([*definitions, *measures]),
         keys=keys,
-        assign=lambda rows: with_month(rows.where(condition), F.col(instant)),
+        assign=lambda rows: with_month(rows.where(condition), F.expr(instant_sql(instant))),
         aggregate=aggregate,
         drop_empty=drop_empty,
         source_partitioning=by_month(instant),

@@ -7,10 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tierline.functions.bookings import with_booking_month
 from tierline.functions.columns import as_schema
-from tierline.functions.temporal import parse_instant
 from tierline.operators.dedupe import Versioning
 from tierline.operators.merge import apply_changes
+from tierline.operators.skew import lookup
 from tierline.plans import gold, silver, summaries
 from tierline.plans.gold import Summary
 from tierline.plans.job import LayeredJob
@@ -31,6 +32,14 @@ from tierline.sources.partitioning import SINGLE, by_year_and_month
 from tierline.sources.table import CHANGE_TYPE, COMMIT_VERSION
 
 
+def affected_month_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All bookings of the months that the newest batch touches: what an incremental refresh has to read."""
+    bookings = load(spark, data_dir, "bookings")
+    dated = with_booking_month(bookings).select("year", "month", "booking_id", "total_amount", "batch_no")
+    months = in_batches(dated, batch_numbers(bookings)[-1:]).select("year", "month").distinct()
+    return lookup(dated, months, ["year", "month"], "left_semi")
+
+
 def gold_refresh_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly booking totals, refreshed three times over four silver commits."""
     job = LayeredJob.in_lake(Lake.scratch(spark), "bookings", summary=MONTHLY_BOOKINGS)
@@ -96,8 +105,7 @@ def gold_payments_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_reviews_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly review counts and ratings per property, under edits and withdrawals."""
-    reviews = _refined(spark, data_dir, "reviews").withColumn("created_at", parse_instant(F.col("created_at")))
-    runs = in_runs(reviews, SEVERAL_RUNS)
+    runs = in_runs(_refined(spark, data_dir, "reviews"), SEVERAL_RUNS)
     return _follow_changes(spark, runs, REVIEW_VERSIONS, summaries.MONTHLY_REVIEWS, by_year_and_month())
 
 

@@ -16,6 +16,10 @@ _REVIEW_INSTANT = r"""CASE
     WHEN regexp_matches(created_at, ':.*[Z+-]') THEN timezone('UTC', try_cast(trim(created_at) AS TIMESTAMPTZ))
     ELSE try_cast(trim(created_at) AS TIMESTAMP) END"""
 
+ROWS_OF_AFFECTED_MONTHS = f"""
+SELECT year, month, booking_id, total_amount, batch_no FROM {DATED_BOOKINGS}
+QUALIFY max(batch_no) OVER (PARTITION BY year, month) = (SELECT max(batch_no) FROM bookings)"""
+
 TOTALS_AS_LAST_REFRESHED = f"""
 WITH refreshes AS (
     SELECT batch_no FROM bookings GROUP BY batch_no

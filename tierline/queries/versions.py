@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tierline.functions.bookings import with_booking_month
+from tierline.functions.columns import no_rows
 from tierline.operators.changes import extract_changes, extract_dates, log_changes
 from tierline.operators.history import BY_CURRENCY, history_schema, merge_extract
-from tierline.operators.merge import AmbiguousMerge, apply_changes, find_conflicts, merge_into, refuse_conflicts
+from tierline.operators.merge import AmbiguousMerge, apply_changes, merge_batches, merge_into
 from tierline.plans import silver
 from tierline.plans.lake import Lake
 from tierline.sources.deliveries import UPDATE_VERSIONS, batch_numbers, in_batches, landings, load
@@ -19,6 +20,9 @@ from tierline.sources.table import CHANGE_TYPE, COMMIT_VERSION, Note, Snapshot,
 
 REPORT_TIME = datetime(2024, 10, 15, tzinfo=timezone.utc)
 
+# What an update may change in a booking that is already stored.
+UPDATED_COLUMNS = ("total_amount", "status", "updated_at")
+
 
 def commit_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Commit the bookings to silver batch by batch, and list the commits with their sizes."""
@@ -113,7 +117,7 @@ def merge_booking_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     table.append(load(spark, data_dir, "bookings").withColumn("action", F.lit("kept")))
     updates = UPDATE_VERSIONS.live(load(spark, data_dir, "booking_updates"))
     source = UPDATE_VERSIONS.latest(updates).unionByName(UPDATE_VERSIONS.unkeyed(updates).distinct())
-    merged = merge_into(table, source, ["booking_id"], ["total_amount", "status", "updated_at"], action_column="action")
+    merged = merge_into(table, source, ["booking_id"], UPDATED_COLUMNS, action_column="action")
     return merged.read().select(
         *("booking_id", "user_id", "property_id", "channel", "created_at"),
         *("total_amount", "status", "updated_at", "action"),
@@ -121,16 +125,15 @@ def merge_booking_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_conflict_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put every batch of the change log to the check that guards each merge, and return why it is refused."""
-    conflicts = find_conflicts(
-        target=load(spark, data_dir, "bookings"),
-        source=load(spark, data_dir, "booking_updates"),
-        keys=["booking_id"],
-        per=["batch_no"],
-        details=[F.count_distinct("update_id").alias("distinct_updates")],
-    )
+    """Offer the change log's batches, as delivered, for a merge into the bookings; return why it is refused."""
+    table = Lake.scratch(spark).table("silver", "bookings")
+    table.append(load(spark, data_dir, "bookings"))
+    updates = load(spark, data_dir, "booking_updates")
+    distinct_updates = F.count_distinct("update_id").alias("distinct_updates")
     try:
-        refuse_conflicts(conflicts)
+        merge_batches(table, updates, "batch_no", ["booking_id"], UPDATED_COLUMNS, details=[distinct_updates])
     except AmbiguousMerge as refusal:
         return refusal.conflicts
-    return conflicts.limit(0)
+    return no_rows(
+        spark, "batch_no int, booking_id bigint, source_rows bigint, distinct_updates bigint, target_rows bigint"
+    )

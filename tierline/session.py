@@ -12,6 +12,8 @@ _TUNING = {
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     # Unlike the default INT96, this type has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A small increment that touches many partitions is still written by several tasks.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     # Lets adaptive execution size the partitions of cached results too.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
@@ -33,5 +35,9 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
         "spark.sql.session.timeZone": "UTC",
         # Recording the Python call site of every column expression slows plan building severalfold.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # Incremental jobs run the same plans again and again; these let them reuse the compiled code.
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.sql.codegen.useIdInClassName": "false",
+        "spark.sql.artifact.isolation.enabled": "false",
     }
     return tune(SparkSession.builder.config(map={**defaults, **(settings or {})}).getOrCreate())

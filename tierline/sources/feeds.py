@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
-from tierline.functions.columns import as_schema, column, quote
+from tierline.functions.columns import as_schema, column, no_rows, quote
 from tierline.functions.json_values import has_content, let_last_duplicate_win
 from tierline.operators.json_lines import (
     MALFORMED,
@@ -24,7 +24,7 @@ from tierline.operators.json_lines import (
 )
 from tierline.sources.files import FILE_STREAM_OPTIONS, escape_glob
 from tierline.sources.schemas import SchemaConflict, as_delivered, delivered_name, evolve, merge_types
-from tierline.sources.table import CHANGE_TYPE, COMMIT_VERSION, PARTITION
+from tierline.sources.table import SYSTEM_COLUMNS
 
 LINE_FORMATS = ("json", "text")
 FILE_FORMATS = ("csv", "parquet", "orc")
@@ -43,8 +43,8 @@ _FILE_LISTING = "path string, modificationTime timestamp, length bigint, content
 _ADDED_COLUMNS = (*FILE_COLUMNS, INGESTED_AT, *RESCUE_COLUMNS)
 _RESERVED_NAMES = (
     *_ADDED_COLUMNS,
-    *(COMMIT_VERSION, CHANGE_TYPE, PARTITION, _LINE),
-    *("_metadata", "is_invalid", "_silver_processed_at"),
+    *SYSTEM_COLUMNS,
+    *(_LINE, "_metadata", "is_invalid", "_silver_processed_at"),
 )
 
 _READ_OPTIONS = {
@@ -118,7 +118,7 @@ class Feed:
             return arrived.withColumnRenamed(_LINE, "value")
         schema = delivered_columns(stored)
         if self.data_format == "json":
-            seen = infer_schema(arrived, _LINE) if self.add_new_columns else StructType()
+            seen = infer_schema(arrived, _LINE, schema, self.type_hints) if self.add_new_columns else StructType()
             return parse_lines(arrived.where(has_content(F.col(_LINE))), _LINE, self._grow(schema, seen)).drop(_LINE)
         parts = []
         for paths in _by_folder(arrived):
@@ -129,7 +129,8 @@ class Feed:
             else:
                 schema = self._grow(schema, raw.schema)
                 parts.append(_fit_typed(raw, schema))
-        return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts or [_no_rows(arrived)])
+        unite = partial(DataFrame.unionByName, allowMissingColumns=True)
+        return reduce(unite, parts, no_rows(arrived.sparkSession, self.initial_schema()))
 
     def _grow(self, schema: StructType, seen: StructType) -> StructType:
         return evolve(schema, seen, self.type_hints, _RESERVED_NAMES) if self.add_new_columns else schema
@@ -151,10 +152,6 @@ def _by_folder(listing: DataFrame) -> list[list[str]]:
     return list(folders.values())
 
 
-def _no_rows(listing: DataFrame) -> DataFrame:
-    return listing.limit(0).selectExpr("path AS file_path")
-
-
 def _infer_csv_types(raw: DataFrame, known: StructType) -> StructType:
     """Types for the CSV columns that are not known yet; files without any are not scanned."""
     names = [name for name in raw.columns if name not in as_delivered(known).names]

@@ -7,7 +7,7 @@ collected and dirty values cannot flood a table with folders.
 
 from __future__ import annotations
 
-from tierline.functions.temporal import SECONDS_PER_DAY
+from tierline.functions.temporal import SECONDS_PER_DAY, instant_sql
 
 SINGLE = "0"
 
@@ -32,9 +32,9 @@ def by_month_of_epoch(seconds: str) -> str:
     return by_month_of_date(f"date_from_unix_date(try_cast({days} AS INT))")
 
 
-def by_month(timestamp: str) -> str:
-    """One partition per UTC month of a timestamp."""
-    return by_month_of_epoch(f"unix_seconds({timestamp})")
+def by_month(instant: str) -> str:
+    """One partition per UTC month of a timestamp, a date or ISO 8601 text."""
+    return by_month_of_epoch(f"unix_seconds({instant_sql(instant)})")
 
 
 def by_hash(key: str, buckets: int) -> str:

@@ -50,6 +50,11 @@ def delivered_field(rows: DataFrame, *path: str) -> Column:
     return value
 
 
+def hinted_type(hints: Mapping[str, DataType], path: str) -> DataType | None:
+    """The type of the first hint whose pattern, like ``*_id`` or ``device.build``, matches a dotted path."""
+    return next((hint for pattern, hint in hints.items() if fnmatchcase(path, pattern)), None)
+
+
 def evolve(
     stored: StructType,
     seen: StructType,
@@ -59,8 +64,8 @@ def evolve(
 ) -> StructType:
     """Add to ``stored`` the fields, at any depth, that only ``seen`` has.
 
-    A new field takes the type of the first hint whose pattern (``*_id``, ``device.build``) matches
-    its dotted path, or else the type it was seen with. ``reserved`` names are never given out.
+    A new field takes its hinted type, or else the type it was seen with. ``reserved`` names are
+    never given out.
     """
     fields = {delivered_name(field.name): field for field in stored}
     taken = {name.lower() for name in (*stored.names, *reserved)}
@@ -71,15 +76,16 @@ def evolve(
             name, known = fields[field.name].name, fields[field.name].dataType
         else:
             name = _free_name(field.name, taken)
-            known = next((hint for pattern, hint in hints.items() if fnmatchcase(path, pattern)), None)
+            known = hinted_type(hints, path)
             taken.add(name.lower())
         fields[field.name] = StructField(name, _evolve_type(known, field.dataType, hints, path))
     return StructType(list(fields.values()))
 
 
 def _evolve_type(known: DataType | None, seen: DataType, hints: Mapping[str, DataType], path: str) -> DataType:
-    if isinstance(seen, StructType) and isinstance(known, StructType | None):
-        grown = evolve(known or StructType(), seen, hints, parent=f"{path}.")
+    if isinstance(seen if known is None else known, StructType):
+        inner = seen if isinstance(seen, StructType) else StructType()
+        grown = evolve(known or StructType(), inner, hints, parent=f"{path}.")
         # Parquet cannot store a struct without fields.
         return grown if grown.fields else StructType().add("_placeholder", "boolean")
     if isinstance(seen, ArrayType) and isinstance(known, ArrayType | None):

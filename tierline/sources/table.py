@@ -6,8 +6,9 @@ A ``Table`` is a folder convention on top of Spark's own Parquet reader and writ
     <table>/g0001/definition.json    identity, first schema and partitioning
     <table>/g0001/v00000007/         one commit, published by a single folder rename
         commit.json                  schema, folders in use, and the writer's progress
-        added/ or rewritten/         Parquet files, one folder per partition
-        changes/                     what a rewrite changed, row by row
+        _kind=added/                 appended rows, one Parquet folder per partition
+        _kind=rewritten/             rows that take the place of older folders
+        _kind=changes/               what that rewrite changed, row by row
 
 Nothing is ever overwritten or deleted, so earlier versions stay readable. Dropping a table only
 closes its generation (``g0001``); the next one starts empty and has a new identity.
@@ -26,19 +27,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tierline.functions.columns import no_rows
 from tierline.sources.files import FILE_STREAM_OPTIONS, STAGED_WRITE_OPTIONS, Files, escape_glob
 from tierline.sources.partitioning import SINGLE
 from tierline.sources.schemas import merge_types
 
 COMMIT_VERSION = "_commit_version"
 CHANGE_TYPE = "_change_type"
+KIND = "_kind"
 PARTITION = "_partition"
+SYSTEM_COLUMNS = (COMMIT_VERSION, CHANGE_TYPE, KIND, PARTITION)
+
+ADDED, REWRITTEN, CHANGES = "added", "rewritten", "changes"
+_CHANGES_PARTITION = -1
+
+# Rewrites that consumers of the change feed are not meant to react to.
+HOUSEKEEPING = ("expire", "compact")
 
 NO_COMMIT = -1
 
 
 class MissingTable(LookupError):
-    """The table was never created, or has been dropped."""
+    """The table, or the wanted version of it, was never created or has been dropped."""
 
 
 class ChangesNotRecorded(LookupError):
@@ -54,7 +64,7 @@ class Folder(NamedTuple):
 
     @property
     def path(self) -> str:
-        return f"{_commit_name(self.version)}/{self.kind}/{PARTITION}={self.partition}"
+        return f"{_commit_name(self.version)}/{KIND}={self.kind}/{PARTITION}={self.partition}"
 
 
 @dataclass(frozen=True)
@@ -108,10 +118,11 @@ class Table:
         home, definition = self._current_generation()
         if definition is None:
             raise MissingTable(self.path)
-        if version is None:
-            latest = self.files.last_name(home, "v")
-            version = int(latest[1:]) if latest else NO_COMMIT
-        return Snapshot(self, home, definition, version)
+        name = self.files.last_name(home, "v")
+        latest = int(name[1:]) if name else NO_COMMIT
+        if version is not None and not NO_COMMIT <= version <= latest:
+            raise MissingTable(f"{self.path} has no version {version}")
+        return Snapshot(self, home, definition, latest if version is None else version)
 
     def as_of(self, moment: datetime) -> Snapshot:
         """The highest version that was in effect at ``moment``; the empty table if there is none."""
@@ -165,7 +176,8 @@ class Snapshot:
         self.operation: str = commit.get("operation", "create")
         self.effective_at: float | None = commit.get("effective_at")
         self.append_only: bool = commit.get("append_only", True)
-        self.feed_paths: list[str] | None = commit.get("feed_paths", [])
+        feed = commit.get("feed", [])
+        self.feed = None if feed is None else [Folder(*folder) for folder in feed]
 
     def at(self, version: int) -> Snapshot:
         """Another version of the same table."""
@@ -182,7 +194,7 @@ class Snapshot:
 
     def read(self, folders: Iterable[Folder] | None = None) -> DataFrame:
         """The rows of this version, or only those in the given folders."""
-        return self._scan([folder.path for folder in (self.folders if folders is None else folders)], self.schema)
+        return self._scan(self.folders if folders is None else folders, self.schema)
 
     def folders_in(self, partitions: Collection[int]) -> list[Folder]:
         return [folder for folder in self.folders if folder.partition in partitions]
@@ -191,25 +203,25 @@ class Snapshot:
         """The folders with rows that ``pick`` lets through. Only the columns it looks at are scanned."""
         if not self.folders:
             return []
-        rows = self._scan([folder.path for folder in self.folders], self._with_version())
+        rows = self._scan(self.folders, self._with_version())
         found = pick(rows).selectExpr(COMMIT_VERSION, self.partitioning).distinct().collect()
         places = {tuple(place) for place in found}
         return [folder for folder in self.folders if (folder.version, folder.partition) in places]
 
     def changes(self, since: int) -> DataFrame:
         """The changed rows of the commits from ``since`` on, with their version and type of change."""
-        paths = []
+        folders = []
         for commit in self.history(since):
-            if commit.feed_paths is None:
+            if commit.feed is None:
                 raise ChangesNotRecorded(f"version {commit.version} of {self.table.path}")
-            paths += commit.feed_paths
-        rows = self._scan(paths, self._with_version().add(CHANGE_TYPE, "string"))
+            folders += commit.feed
+        rows = self._scan(folders, self._with_version().add(CHANGE_TYPE, "string"))
         return rows.withColumn(CHANGE_TYPE, F.coalesce(CHANGE_TYPE, F.lit("insert")))
 
     def stream(self, after: int = NO_COMMIT) -> DataFrame:
         """A stream of the rows that commits later than ``after`` append. Rewrites are not part of it."""
         reader = self.table.spark.readStream.schema(self._with_version()).options(**FILE_STREAM_OPTIONS)
-        rows = reader.parquet(f"{escape_glob(self.home)}/v*/added")
+        rows = reader.parquet(f"{escape_glob(self.home)}/v*/{KIND}={ADDED}")
         return rows.where(f"{COMMIT_VERSION} > {after}").drop(COMMIT_VERSION)
 
     def append(self, rows: DataFrame, note: Note = NO_NOTE) -> Snapshot:
@@ -217,35 +229,33 @@ class Snapshot:
         if self.covers(note):
             return self
         schema = merge_types(self.schema, rows.schema)
-        staged = self.table.staging_folder()
-        added = self._write(rows, staged, "added")
-        feed_paths = [f"{_commit_name(self.version + 1)}/added"] if added else []
-        return self._commit(staged, "append", schema, self.folders + added, feed_paths, note)
+        staged = self._stage(rows, f"'{ADDED}'", clustered=False)
+        added = self._staged_folders(staged, ADDED)
+        return self._commit(staged, "append", schema, self.folders + added, added, note)
 
     def replace(
         self,
         folders: Collection[Folder],
         rows: DataFrame,
         operation: str,
-        changes: Callable[[], DataFrame] | None,
         note: Note = NO_NOTE,
+        clustered: bool = False,
     ) -> Snapshot:
         """Commit ``rows`` in place of ``folders``; all other folders are kept without being read.
 
-        ``changes`` supplies the change rows, with ``CHANGE_TYPE``, and is called only if the table
-        keeps a change feed. Housekeeping that consumers should not react to passes None.
+        If the table keeps a change feed, ``rows`` also carries the change rows, marked by a non-null
+        ``CHANGE_TYPE``, so that one pass writes both. ``HOUSEKEEPING`` operations need none.
+        ``clustered`` says that the rows come straight from partition folders and need no shuffle.
         """
         if self.covers(note):
             return self
-        schema = merge_types(self.schema, rows.schema)
-        staged = self.table.staging_folder()
-        written = self._write(rows, staged, "rewritten")
-        feed_paths = [] if changes is None else None
-        if changes is not None and self.change_feed:
-            self._stamped(changes()).write.options(**STAGED_WRITE_OPTIONS).parquet(f"{staged}/changes")
-            feed_paths = [f"{_commit_name(self.version + 1)}/changes"]
-        kept = sorted(set(self.folders) - set(folders))
-        return self._commit(staged, operation, schema, kept + written, feed_paths, note)
+        schema = merge_types(self.schema, StructType([entry for entry in rows.schema if entry.name != CHANGE_TYPE]))
+        has_changes = CHANGE_TYPE in rows.columns
+        kind = f"IF({CHANGE_TYPE} IS NULL, '{REWRITTEN}', '{CHANGES}')" if has_changes else f"'{REWRITTEN}'"
+        staged = self._stage(rows, kind, clustered)
+        in_use = sorted(set(self.folders) - set(folders)) + self._staged_folders(staged, REWRITTEN)
+        feed = self._staged_folders(staged, CHANGES) if has_changes or operation in HOUSEKEEPING else None
+        return self._commit(staged, operation, schema, in_use, feed, note)
 
     def record(self, note: Note) -> Snapshot:
         """Commit progress alone, for input that turned out to change no row."""
@@ -256,25 +266,29 @@ class Snapshot:
     def _with_version(self) -> StructType:
         return StructType(list(self.schema)).add(COMMIT_VERSION, "long")
 
-    def _scan(self, paths: list[str], schema: StructType) -> DataFrame:
+    def _scan(self, folders: Iterable[Folder], schema: StructType) -> DataFrame:
         spark = self.table.spark
+        paths = [f"{escape_glob(self.home)}/{folder.path}" for folder in folders]
         if not paths:
-            return spark.range(1).limit(0).select(F.lit(None).cast(schema).alias("row")).select("row.*")
-        reader = spark.read.schema(schema).option("recursiveFileLookup", True)
-        return reader.parquet(*[f"{escape_glob(self.home)}/{path}" for path in paths])
-
-    def _stamped(self, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr("*", f"{self.version + 1}L AS {COMMIT_VERSION}")
-
-    def _write(self, rows: DataFrame, staged: str, kind: str) -> list[Folder]:
-        placed = self._stamped(rows).selectExpr("*", f"{self.partitioning} AS {PARTITION}")
-        if self.partitioning != SINGLE:
+            return no_rows(spark, schema)
+        return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*paths)
+
+    def _stage(self, rows: DataFrame, kind: str, clustered: bool) -> str:
+        placed = rows.selectExpr(
+            "*",
+            f"{self.version + 1}L AS {COMMIT_VERSION}",
+            f"{kind} AS {KIND}",
+            f"IF({kind} = '{CHANGES}', {_CHANGES_PARTITION}, {self.partitioning}) AS {PARTITION}",
+        )
+        if self.partitioning != SINGLE and not clustered:
             # Gathers small partitions into few files and splits a hot one over many tasks.
             placed = placed.hint("rebalance", PARTITION)
-        elif kind == "rewritten":
-            placed = placed.hint("rebalance")
-        placed.write.options(**STAGED_WRITE_OPTIONS).partitionBy(PARTITION).parquet(f"{staged}/{kind}")
-        names = self.table.files.names(f"{staged}/{kind}", f"{PARTITION}=")
+        staged = self.table.staging_folder()
+        placed.write.options(**STAGED_WRITE_OPTIONS).partitionBy(KIND, PARTITION).parquet(staged)
+        return staged
+
+    def _staged_folders(self, staged: str, kind: str) -> list[Folder]:
+        names = self.table.files.names(f"{staged}/{KIND}={kind}", f"{PARTITION}=")
         return [Folder(self.version + 1, kind, int(name.partition("=")[2])) for name in names]
 
     def _commit(
@@ -283,7 +297,7 @@ class Snapshot:
         operation: str,
         schema: StructType,
         folders: list[Folder],
-        feed_paths: list[str] | None,
+        feed: list[Folder] | None,
         note: Note,
     ) -> Snapshot:
         commit = {
@@ -293,7 +307,7 @@ class Snapshot:
             "progress": {**self.progress, **note.progress},
             "schema": schema.jsonValue(),
             "folders": folders,
-            "feed_paths": feed_paths,
+            "feed": feed,
         }
         self.table.files.write_json(f"{staged}/commit.json", commit)
         self.table.publish(staged, f"{self.home}/{_commit_name(self.version + 1)}")

@@ -93,6 +93,7 @@ PROMPT_PAYMENTS = Summary(
     keys=_GROUP,
     assign=lambda events: events,
     aggregate=_count_prompt_payments,
+    detail_keys=("created_at",),
     drop_empty=True,
     source_partitioning=BY_BOOKING_DAY,
     source_partitions=f"array({BY_BOOKING_DAY})",

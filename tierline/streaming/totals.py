@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 
 from tierline.functions.bookings import booking_totals, summed_totals
 from tierline.functions.temporal import utc_date, with_month
-from tierline.operators.changes import diff
-from tierline.operators.merge import fold_into
+from tierline.operators.merge import fold_into, rewrite
 from tierline.operators.sequences import join_sessions, session_pieces
 from tierline.operators.sketches import distinct_sketches, united_sketches
 from tierline.sources.table import Note, Snapshot, Table
@@ -80,7 +79,7 @@ def keep_guest_sessions(bookings: Table, target: Table, checkpoint: str, gap_sec
         folders = state.folders_holding(lambda sessions: sessions.join(reach, near, "left_semi"))
         stored = state.read(folders)
         joined = join_sessions(stored.unionByName(pieces(rows)), "user_id", gap_seconds, summed_totals())
-        state.replace(folders, joined, "merge", lambda: diff(stored, joined, ["user_id", "session_start"]), note)
+        rewrite(state, folders, joined, ["user_id", "session_start"], note)
 
     target.create_if_missing(pieces(bookings.snapshot().read(folders=[])).schema)
     follow([bookings], lambda rows: rows, target, checkpoint, extend)
