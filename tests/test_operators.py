@@ -78,11 +78,11 @@ def test_consecutive_pairs_cross_chunk_borders(spark, chance):
     assert bag(pairs, "key", "earlier.at", "later.at") == expected
 
 
-def test_overlaps_equal_pairwise_comparison(spark, chance):
+def test_overlaps_equal_pairwise_comparison(spark, chance, either_join):
     starts = [date(2024, 2, 20) + timedelta(chance.randrange(30)) for _ in range(120)]
     rows = [(n, chance.choice([0, 0, n % 30]), day, day + timedelta(chance.randint(1, 6))) for n, day in enumerate(starts)]
     expected = Counter((a[0], sum(a[1] == b[1] and a[2] < b[3] and b[2] < a[3] for b in rows) - 1) for a in rows)
-    counted = overlap_counts(frame(spark, "n int, key int, start date, end date", rows), "n", "key", "start", "end")
+    counted = overlap_counts(frame(spark, "n int, key int, start date, end date", rows), "key", "start", "end")
     assert bag(counted, "n", "overlap_count") == expected
 
 

@@ -54,6 +54,7 @@ STATEMENTS = {
     lifecycle.restart_after_stop: lifecycle_sql.MONTHLY_ROWS_PER_LAYER,
     lifecycle.silver_rebuild_from_bronze: lifecycle_sql.MONTHLY_SILVER_ROWS,
     lifecycle.layer_retention: lifecycle_sql.RETAINED_ROWS,
+    lifecycle.gold_refresh_after_expiry: common_sql.MONTHLY_TOTALS,
     lifecycle.erase_closed_accounts: lifecycle_sql.TOTALS_AFTER_ERASURE,
     quality.quality_null_id_report: quality_sql.NULL_ID_CAUSES,
     quality.orphan_reference_report: quality_sql.ORPHANED_IDS,

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from tierline.functions.temporal import from_epoch, parse_date, with_month
 
+# What totals of bookings over time are computed from.
+TOTALLED_COLUMNS = ("booking_id", "total_amount", "created_at")
+
 # SQL for a review's rating if it lies on the scale, else null.
 VALID_RATING = "IF(rating BETWEEN 1 AND 5, rating, NULL)"
 

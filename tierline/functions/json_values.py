@@ -8,6 +8,10 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
+END_MARK = "_end_of_json_line"
+
+_JSON_SPACE = " \t\r\n"
+
 
 def let_last_duplicate_win(spark: SparkSession) -> None:
     """Have ``json_object`` keep the last value of a repeated field, as Spark's JSON reader does.
@@ -22,35 +26,34 @@ def has_content(line: Column) -> Column:
     return line.rlike(r"\S")
 
 
-def json_object(line: Column) -> Column:
-    """The line as a variant if it is exactly one valid JSON object, else null.
+def with_end_mark(line: Column) -> Column:
+    """The line with ``END_MARK`` slipped in as a last field; null if it does not end in a closing brace.
 
-    Spark's parser ignores whatever follows the first value. So the line is parsed as the first
-    item of an array whose second and last item is the line's checksum, which only a clean line
-    lets the parser reach.
+    Spark's parsers ignore whatever follows the first value. They only meet the mark if nothing does.
     """
-    checksum = F.xxhash64(line)
-    framed = F.concat(F.lit("["), line, F.lit(","), checksum.cast("string"), F.lit("]"))
-    items = F.try_parse_json(F.when(line.rlike(r"\A\s*\{"), framed)).try_cast("array<variant>")
-    clean = F.filter(
-        F.array(items), lambda pair: (F.size(pair) == 2) & (F.get(pair, 1).try_cast("bigint") == checksum)
-    )
-    return F.get(F.get(clean, 0), 0)
+    closed = F.when(line.endswith("}"), line).otherwise(F.rtrim(line, F.lit(_JSON_SPACE)))
+    is_empty = line.rlike(rf"\A[{_JSON_SPACE}]*\{{[{_JSON_SPACE}]*}}")
+    ending = F.when(is_empty, f'"{END_MARK}":true}}').otherwise(f',"{END_MARK}":true}}')
+    # Splicing bytes rather than characters spares a scan of the whole line.
+    marked = F.overlay(closed.cast("binary"), ending.cast("binary"), F.octet_length(closed))
+    return F.when(closed.endswith("}"), marked.cast("string"))
+
+
+def json_object(line: Column) -> Column:
+    """The line as a variant, ``END_MARK`` included, if it is exactly one valid JSON object; else null."""
+    parsed = F.array(F.try_parse_json(with_end_mark(line)))
+    # Passing the variant through an array lets it be tested and returned with a single parse.
+    return F.get(F.filter(parsed, lambda value: F.try_variant_get(value, f"$.{END_MARK}", "boolean")), 0)
 
 
 def json_fields(line: Column) -> Column:
     """The line's top-level fields as a map from case-sensitive name to variant; null if it is broken."""
-    return json_object(line).cast("map<string,variant>")
+    return F.map_filter(json_object(line).cast("map<string,variant>"), lambda name, _: name != END_MARK)
 
 
 def json_kind(value: Column) -> Column:
     """What a variant holds: VOID, BOOLEAN, BIGINT, DECIMAL, DOUBLE, STRING, ARRAY or OBJECT."""
-    return outer_kind(F.schema_of_variant(value))
-
-
-def outer_kind(shape: Column) -> Column:
-    """The outermost kind in the text that ``schema_of_variant`` or its aggregate returns."""
-    return F.substring_index(F.substring_index(shape, "<", 1), "(", 1)
+    return F.substring_index(F.substring_index(F.schema_of_variant(value), "<", 1), "(", 1)
 
 
 def shape_to_type(shape: str) -> DataType:

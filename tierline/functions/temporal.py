@@ -17,17 +17,8 @@ MAX_EPOCH_SECONDS = (2**63 - 1) / 1e6
 # yyyy, yyyy-m or yyyy-m-d; a time after the day is ignored.
 _DATE_TEXT = r"(?s)\A\d{4}(-\d{1,2}(-\d{1,2}([T ].*)?)?)?\z"
 
-# ISO 8601: a date, then optionally a time of day, then optionally a zone.
-_ISO_TEXT = r"\A\d{4}-\d\d-\d\d([T ]\d\d(:\d\d(:\d\d([.,]\d+)?)?)?)?(Z|[+-]\d\d(:?\d\d)?)?\z"
-
-# Replacements that fill in, in turn, a missing zone, hour, minute and second, and a decimal point.
-_ISO_COMPLETIONS = (
-    (r"^(.{10}[^Z+-]*)$", "$1Z"),
-    (r"^(.{10})([Z+-])", "$1T00$2"),
-    (r"^(.{13})([Z+-])", "$1:00$2"),
-    (r"^(.{16})([Z+-])", "$1:00$2"),
-    (",", "."),
-)
+# ISO 8601: a date and optionally a time of day (group 1), then optionally Z or an offset (group 2).
+_ISO_TEXT = r"\A(\d{4}-\d\d-\d\d(?:[T ]\d\d(?::\d\d(?::\d\d(?:[.,]\d+)?)?)?)?)(?:Z|([+-]\d\d(?::?\d\d)?))?\z"
 
 
 def from_epoch(seconds: Column) -> Column:
@@ -47,10 +38,10 @@ def instant_sql(value: str) -> str:
 
     It is text rather than a column so that it can be part of a table's stored partitioning.
     """
-    text = f"regexp_extract(trim(CAST({value} AS STRING)), r'{_ISO_TEXT}', 0)"
-    for pattern, replacement in _ISO_COMPLETIONS:
-        text = f"regexp_replace({text}, r'{pattern}', '{replacement}')"
-    return f"IF(typeof({value}) = 'timestamp', CAST({value} AS TIMESTAMP), try_cast({text} AS TIMESTAMP))"
+    local, offset = (f"regexp_extract(trim(CAST({value} AS STRING)), r'{_ISO_TEXT}', {group})" for group in (1, 2))
+    # Spark reads a zone only after whole seconds, which the detour through a zoneless timestamp fills in.
+    zoned = f"try_cast(replace({local}, ',', '.') AS TIMESTAMP_NTZ) || ' UTC' || {offset}"
+    return f"IF(typeof({value}) = 'timestamp', CAST({value} AS TIMESTAMP), try_cast({zoned} AS TIMESTAMP))"
 
 
 def floor_div(number: Column, divisor: int) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tierline.functions.bookings import booked_at, normalized
 from tierline.functions.temporal import parse_date, utc_date
-from tierline.operators.skew import fits_broadcast, lookup
+from tierline.operators.skew import Dimension
 
 # Measures whose normal range is learnt, on scales where ordinary bookings form a single hump.
 MEASURES = {
@@ -48,9 +48,9 @@ def unusual_bookings(earlier: DataFrame, newest: DataFrame, properties: DataFram
     comma-separated ``reasons`` and ``deviation``, the largest distance of any measure from its median
     in standard deviations; beyond ``limit`` that is a reason itself.
     """
-    listings = properties.selectExpr("property_id", "base_price", "max_guests", "true AS is_listed")
-    small = fits_broadcast(listings)
-    learnt, judged = (_measured(lookup(rows, listings, ["property_id"], small=small)) for rows in (earlier, newest))
+    offers = properties.selectExpr("property_id", "base_price", "max_guests", "true AS is_listed")
+    listings = Dimension.measured(offers, ["property_id"])
+    learnt, judged = (_measured(listings.join(rows)) for rows in (earlier, newest))
 
     deviations = {}
     for name, deciles in zip(MEASURES, learnt.approxQuantile(list(MEASURES), [0.1, 0.5, 0.9], 0.001)):

@@ -16,14 +16,26 @@ Image = Callable[[str], Column]
 
 DIFFERENT = "NOT before <=> after"
 
+# SQL for whether a change row shows a row entering its table rather than leaving it.
+ENTERING = f"{CHANGE_TYPE} IN ('insert', 'update_postimage')"
 
-def pair_up(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Put the two rows of each key side by side as structs ``before`` and ``after``, null where absent."""
+
+def pair_up(old: DataFrame, new: DataFrame, keys: Sequence[str], null_keys: bool = True) -> DataFrame:
+    """Put the two rows of each key side by side as structs ``before`` and ``after``, null where absent.
+
+    Without ``null_keys`` the join is on plain equality, so a side that was just aggregated by its
+    keys is not shuffled again.
+    """
     if old.dtypes != new.dtypes:
         shape = old.unionByName(new, allowMissingColumns=True).limit(0)
         old, new = (shape.unionByName(rows, allowMissingColumns=True) for rows in (old, new))
-    same_key = " AND ".join(f"before.{quote(key)} <=> after.{quote(key)}" for key in keys)
-    return old.selectExpr("struct(*) AS before").join(new.selectExpr("struct(*) AS after"), F.expr(same_key), "full")
+    before, after = (
+        rows.selectExpr(f"struct(*) AS {image}", *[f"{quote(key)} AS {image}_key{n}" for n, key in enumerate(keys)])
+        for image, rows in (("before", old), ("after", new))
+    )
+    equals = "<=>" if null_keys else "="
+    same_key = " AND ".join(f"before_key{n} {equals} after_key{n}" for n in range(len(keys)))
+    return before.join(after, F.expr(same_key), "full").select("before", "after")
 
 
 def change_rows(pairs: DataFrame, keep: Sequence[str] = (), shown: Image = F.col) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierline.operators.skew import fits_broadcast, lookup, with_group_totals
+from tierline.operators.skew import Dimension, fits_broadcast, lookup, with_group_totals
 from tierline.runtime import materialize
 
 
@@ -69,12 +69,14 @@ def follow_to_roots(nodes: DataFrame) -> DataFrame:
     nodes = materialize(nodes)
     children = lookup(nodes.dropna(), nodes.selectExpr("node AS parent"), ["parent"], "left_semi")
     chains = materialize(children.selectExpr("node", "parent AS ancestor", "1L AS depth", "false AS rooted"))
-    small = fits_broadcast(chains)
+    # Every pass has the same number of rows, so one measurement serves them all.
+    is_small = fits_broadcast(chains)
     searching, before = chains.count(), None
     # As long as any node can still reach a root, the one nearest to it does so in the next pass.
     while searching not in (0, before):
         onward = chains.selectExpr("node AS ancestor", "ancestor AS next", "depth AS further", "rooted AS arrived")
-        jumped = lookup(chains.where("NOT rooted"), onward, ["ancestor"], small=small).selectExpr(
+        extended = Dimension(onward, ["ancestor"], is_small).join(chains.where("NOT rooted"))
+        jumped = extended.selectExpr(
             "node", "coalesce(next, ancestor)", "depth + coalesce(further, 0)", "coalesce(arrived, true)"
         )
         chains = materialize(chains.where("rooted").union(jumped))

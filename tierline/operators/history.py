@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from tierline.operators.changes import pair_up
 from tierline.operators.merge import rewrite
-from tierline.operators.skew import lookup
+from tierline.operators.skew import Dimension
 from tierline.sources.table import Note, Snapshot, Table
 
 # Under this partitioning closed versions are written once and never read again by a merge.
@@ -54,4 +54,5 @@ def as_of_join(facts: DataFrame, extracts: DataFrame, keys: Sequence[str], momen
     """
     ranges = extracts.withColumn("_superseded", F.lead(taken).over(Window.partitionBy(*keys).orderBy(taken)))
     valid = F.expr(f"{taken} <= _moment AND (_superseded IS NULL OR _moment < _superseded)")
-    return lookup(facts.withColumn("_moment", moment), ranges, keys, condition=valid).drop("_moment", "_superseded")
+    joined = Dimension.measured(ranges, keys).join(facts.withColumn("_moment", moment), condition=valid)
+    return joined.drop("_moment", "_superseded")

@@ -1,4 +1,4 @@
-"""Date ranges and time horizons, handled by counting rather than by pairing rows."""
+"""Date ranges, handled by counting rather than by pairing rows."""
 
 from __future__ import annotations
 
@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tierline.functions.columns import record
 from tierline.functions.temporal import month_index, month_start
-from tierline.operators.skew import SALT, salted
+from tierline.operators.skew import lookup
+from tierline.runtime import materialize
 
 
 def split_by_month(rows: DataFrame, start: str, end: str) -> DataFrame:
@@ -44,24 +45,20 @@ def covered_days(rows: DataFrame, keys: Sequence[str], start: str, end: str) ->
     return covered.withColumn("days_in_month", F.expr("dayofmonth(last_day(make_date(year, month, 1)))"))
 
 
-def overlap_counts(ranges: DataFrame, identity: str, key: str, start: str, end: str) -> DataFrame:
-    """For each non-empty date range, the ``overlap_count`` of other ranges of its key that share a day with it.
+def overlap_counts(ranges: DataFrame, key: str, start: str, end: str) -> DataFrame:
+    """Add to each non-empty date range the ``overlap_count`` of other ranges of its key that share a day with it.
 
     That is the number that start before it ends, less those that have ended by its start, less
-    itself. Both are running totals of counts per day, so a key's window grows with the calendar
-    and not with its rows.
+    itself. Equal ranges are counted together first, so a key's window grows with the calendar and
+    not with its rows.
     """
+    span = [key, start, end]
     ends = F.array(record(_day=F.col(start), _opens=F.lit(True)), record(_day=F.col(end), _opens=F.lit(False)))
-    edges = salted(ranges.select(identity, key, start, end, F.inline(ends)), identity)
-    daily = edges.groupBy(key, "_day", SALT).agg(
-        F.count_if("_opens").alias("_started"), F.count_if(~F.col("_opens")).alias("_ended")
-    )
-    calendar = Window.partitionBy(key).orderBy(F.unix_date("_day"))
-    running = daily.withColumns(
-        {
-            "_started": F.sum("_started").over(calendar.rangeBetween(Window.unboundedPreceding, -1)),
-            "_ended": F.sum("_ended").over(calendar.rangeBetween(Window.unboundedPreceding, 0)),
-        }
-    )
-    counted = edges.join(running, [key, "_day", SALT]).groupBy(identity, key, start, end)
-    return counted.agg(F.expr("sum(IF(_opens, -_ended, _started)) - 1").alias("overlap_count"))
+    edges = ranges.groupBy(span).agg(F.count("*").alias("_ranges")).repartition(key).select("*", F.inline(ends))
+    # On any one day, ranges close before others open.
+    calendar = Window.partitionBy(key).orderBy("_day", "_opens")
+    started = F.expr("sum(IF(_opens, _ranges, 0))").over(calendar)
+    ended = F.expr("sum(IF(_opens, 0, _ranges))").over(calendar)
+    terms = edges.withColumn("_term", F.when(F.col("_opens"), -ended).otherwise(started))
+    counts = terms.groupBy(span).agg((F.sum("_term") - 1).alias("overlap_count"))
+    return lookup(ranges, materialize(counts.where("overlap_count > 0")), span).fillna(0, ["overlap_count"])

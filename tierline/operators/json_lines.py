@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Mapping
 from functools import partial
 
@@ -9,14 +10,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tierline.functions.columns import column, quote
+from tierline.functions.columns import column, quote, record
 from tierline.functions.json_values import (
+    END_MARK,
     json_fields,
     json_kind,
     json_object,
     let_last_duplicate_win,
-    outer_kind,
     shape_to_type,
+    with_end_mark,
 )
 from tierline.sources.schemas import as_delivered, hinted_type
 
@@ -38,17 +40,18 @@ _FITTING_KINDS = {
     T.StructType: ("OBJECT",),
 }
 
-# The type inferred for a field whose values all merge into one kind; anything else is a string.
+# The types that a field can be inferred as, narrowest first. If its values fit none, it is a string.
 _INFERRED_TYPES = {
-    "BIGINT": "bigint",
-    "DECIMAL": "double",
-    "DOUBLE": "double",
-    "BOOLEAN": "boolean",
-    "ARRAY": "array",
-    "OBJECT": "struct",
+    "bigint": T.LongType,
+    "double": T.DoubleType,
+    "boolean": T.BooleanType,
+    "array": T.ArrayType,
+    "struct": T.StructType,
 }
 
-_END_MARK = "_end_of_json_line"
+# Text that the typed parser could have made of an object, an array, a boolean or a number.
+_LIKE_NO_STRING = r'\A([\[{]|(true|false|"?-?Infinity"?|-?[\d.]+([eE][+-]?\d+)?)\z)'
+
 _COMPLAINT = "_refused_json_line"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -60,16 +63,22 @@ _STRICT_JSON = {
 def infer_schema(
     lines: DataFrame, text: str, stored: T.StructType | None = None, hints: Mapping[str, T.DataType] | None = None
 ) -> T.StructType:
-    """The fields of all valid lines with their types, nested ones included, in one distributed pass.
+    """The fields of the valid lines with their types, nested ones included, in one distributed pass.
 
     Numbers other than 64-bit integers are doubles; fields with mixed values or only nulls are
-    strings. Where ``stored`` or ``hints`` expect an object or array but the values are mixed, a
-    further pass looks at the fitting values alone, so a stray scalar cannot hide new nested fields.
+    strings. Lines that hold nothing but scalar columns of ``stored`` can add nothing to it and are
+    not typed at all. Where ``stored`` or ``hints`` expect an object or array but the values are mixed,
+    a further pass looks at the fitting values alone, so a stray scalar cannot hide new nested fields.
     """
     let_last_duplicate_win(lines.sparkSession)
-    objects = lines.select(json_object(column(text)).alias("value"))
-    seen = _storable(_merged_type(objects), lambda: objects, as_delivered(stored or T.StructType()), hints or {}, ())
-    return seen if isinstance(seen, T.StructType) else T.StructType()
+    line, known = column(text), as_delivered(stored or T.StructType())
+    scalars = [field.name for field in known if isinstance(field.dataType, T.AtomicType)]
+    if scalars:
+        lines = lines.where(F.size(F.array_except(F.json_object_keys(line), F.lit(scalars))) > 0)
+    objects = lines.select(json_object(line).alias("value"))
+    seen = _storable(_merged_type(objects), lambda: objects, known, hints or {}, ())
+    fields = seen.fields if isinstance(seen, T.StructType) else []
+    return T.StructType([field for field in fields if field.name != END_MARK])
 
 
 def parse_lines(lines: DataFrame, text: str, schema: T.StructType, strict_strings: bool = False) -> DataFrame:
@@ -79,24 +88,28 @@ def parse_lines(lines: DataFrame, text: str, schema: T.StructType, strict_string
     that is not one JSON object gives only nulls. String columns take any value as its JSON text
     unless ``strict_strings`` is set.
 
-    Spark's typed parser does the bulk of the work. Only the lines it complains about are parsed a
-    second time, without a schema, to find out what is wrong with them.
+    Spark's typed parser does the bulk of the work. Only the lines that it leaves in doubt are parsed
+    a second time, without a schema, to find out what is wrong with them.
     """
     let_last_duplicate_win(lines.sparkSession)
     line, delivered = column(text), as_delivered(schema)
-    typed = F.from_json(_with_end_mark(line), _with_checks(delivered), _STRICT_JSON).cast(_with_checks(schema))
-    doubtful = F.expr(f"{strict_strings} OR _typed.{_COMPLAINT} IS NOT NULL OR _typed.{_END_MARK} IS NULL")
+    typed = F.from_json(with_end_mark(line), _with_checks(delivered), _STRICT_JSON).cast(_with_checks(schema))
+    doubts = [f"_typed.{_COMPLAINT} IS NOT NULL", f"_typed.{END_MARK} IS NULL"]
+    if strict_strings:
+        strings = [field.name for field in schema if isinstance(field.dataType, T.StringType)]
+        doubts += [f"(_typed.{quote(name)} RLIKE r'{_LIKE_NO_STRING}') IS TRUE" for name in strings]
+    doubtful = F.expr(" OR ".join(doubts))
     examined = (
         lines.withColumn("_typed", typed)
         .withColumn("_fields", F.when(doubtful, json_fields(line)))
         .withColumns(
             {
                 MALFORMED: doubtful & F.isnull("_fields"),
-                "_misfits": misfit_names(F.col("_fields"), delivered, strict_strings),
+                "_misfits": _misfit_names(F.col("_fields"), delivered, strict_strings),
             }
         )
     )
-    incomplete = f"{MALFORMED} OR size(_misfits) > 0 OR (_typed.{_COMPLAINT} IS NOT NULL AND size(_fields) > 0)"
+    incomplete = f"{MALFORMED} OR size(_misfits) > 0 OR _typed.{_COMPLAINT} IS NOT NULL"
     return examined.select(
         *[_fitted_value(*pair) for pair in zip(schema, delivered, strict=True)],
         F.when(F.expr(incomplete), line).alias(RESCUED_TEXT),
@@ -106,79 +119,88 @@ def parse_lines(lines: DataFrame, text: str, schema: T.StructType, strict_string
     )
 
 
-def misfit_names(fields: Column, schema: T.StructType, strict_strings: bool) -> Column:
-    """The sorted names of the ``json_fields`` whose values are of a kind that their column does not take."""
-    entries = []
-    for field in schema:
-        kinds = _FITTING_KINDS.get(type(field.dataType))
-        if kinds and (strict_strings or not isinstance(field.dataType, T.StringType)):
-            entries += [F.lit(field.name), F.lit(" ".join((*kinds, "VOID")))]
-    fitting = F.create_map(*entries).cast("map<string,string>")
-    misfits = F.map_filter(fields, lambda name, value: ~F.contains(F.try_element_at(fitting, name), json_kind(value)))
-    return F.sort_array(F.map_keys(misfits))
-
-
 def field_census(lines: DataFrame, text: str, batch: str) -> DataFrame:
     """One row per top-level field: its inferred type, how often it is filled or null, and in which batches."""
-    let_last_duplicate_win(lines.sparkSession)
-    values = lines.select(batch, F.explode_outer(json_fields(column(text))).alias("field_name", "value"))
-    is_null = F.is_variant_null("value")
-    census = values.groupBy("field_name").agg(
-        outer_kind(F.schema_of_variant_agg("value")).alias("kind"),
-        F.count_if(~is_null).alias("value_count"),
-        F.count_if(is_null).alias("null_count"),
-        F.min(batch).alias(f"first_{batch}"),
-        F.max(batch).alias(f"last_{batch}"),
+    is_filled = F.col("kind") != "VOID"
+    candidates = [
+        F.when(F.bool_and(F.when(is_filled, F.col("kind").isin(*_FITTING_KINDS[data_type]))), name)
+        for name, data_type in _INFERRED_TYPES.items()
+    ]
+    return (
+        _layouts(lines, text, batch)
+        .select(batch, "count", F.inline("fields"))
+        .groupBy("field_name")
+        .agg(
+            F.coalesce(*candidates, F.lit("string")).alias("inferred_type"),
+            _lines_where(is_filled).alias("value_count"),
+            _lines_where(~is_filled).alias("null_count"),
+            F.min(batch).alias(f"first_{batch}"),
+            F.max(batch).alias(f"last_{batch}"),
+        )
     )
-    types = F.create_map(*[F.lit(part) for entry in _INFERRED_TYPES.items() for part in entry])
-    inferred = F.coalesce(F.try_element_at(types, F.col("kind")), F.lit("string"))
-    return census.where(F.isnotnull("field_name")).withColumn("kind", inferred).withColumnRenamed("kind", "inferred_type")
 
 
 def schema_findings(lines: DataFrame, text: str, batch: str, expected: T.StructType) -> DataFrame:
     """Per batch, the fields that are ``missing``, ``extra`` or ``type_changed``, with the lines concerned."""
-    let_last_duplicate_win(lines.sparkSession)
-    fields, name = F.col("fields"), F.col("field_name")
-    parsed = lines.select(batch, json_fields(column(text)).alias("fields")).select(
-        batch, F.map_keys(fields).alias("names"), misfit_names(fields, expected, True).alias("misfits")
-    )
-    # Lines of the same make-up are counted together before their fields are spread into rows.
-    layouts = parsed.groupBy(batch, "names", "misfits").count()
-    listed = F.array_union(F.coalesce("names", F.array()), F.lit(expected.names))
-
-    def lines_where(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("count")).otherwise(0))
-
+    name = F.col("field_name")
+    listed = F.array_union(F.coalesce("fields.field_name", F.array()), F.lit(expected.names))
+    kind = F.try_element_at(F.map_from_entries("fields"), name)
     counts = (
-        layouts.withColumn("field_name", F.explode(listed))
+        _layouts(lines, text, batch)
+        .withColumn("field_name", F.explode(listed))
         .groupBy(batch, "field_name")
         .agg(
-            lines_where(F.isnotnull("names")).alias("valid"),
-            lines_where(F.array_contains("names", name)).alias("present"),
-            lines_where(F.array_contains("misfits", name)).alias("retyped"),
+            _lines_where(F.isnotnull("fields")).alias("valid"),
+            _lines_where(F.isnotnull(kind)).alias("present"),
+            _lines_where(_is_misfit(name, kind, expected, strict_strings=True)).alias("retyped"),
         )
     )
 
-    def finding(kind: str, line_count: str) -> Column:
-        return F.struct(F.lit(kind).alias("finding"), F.col(line_count).alias("line_count"))
+    def finding(verdict: str, line_count: str) -> Column:
+        return record(finding=F.lit(verdict), line_count=F.col(line_count))
 
-    verdict = (
+    found = (
         F.when(~name.isin(expected.names), finding("extra", "present"))
         .when(F.col("present") == 0, finding("missing", "valid"))
         .when(F.col("retyped") > 0, finding("type_changed", "retyped"))
     )
-    return counts.withColumn("verdict", verdict).where(F.isnotnull("verdict")).select(batch, "field_name", "verdict.*")
+    return counts.withColumn("found", found).where(F.isnotnull("found")).select(batch, "field_name", "found.*")
+
+
+def _layouts(lines: DataFrame, text: str, batch: str) -> DataFrame:
+    """The ``count`` of lines per batch and list of ``fields`` with their kinds, which is null for broken lines.
+
+    A feed has few layouts, so lines are counted together before their fields are spread into rows.
+    """
+    let_last_duplicate_win(lines.sparkSession)
+    entries = F.map_entries(json_fields(column(text)))
+    fields = F.transform(entries, lambda entry: record(field_name=entry["key"], kind=json_kind(entry["value"])))
+    return lines.groupBy(batch, fields.alias("fields")).count()
+
+
+def _lines_where(condition: Column) -> Column:
+    return F.sum(F.when(condition, F.col("count")).otherwise(0))
+
+
+def _misfit_names(fields: Column, schema: T.StructType, strict_strings: bool) -> Column:
+    misfits = F.map_filter(fields, lambda name, value: _is_misfit(name, json_kind(value), schema, strict_strings))
+    return F.sort_array(F.map_keys(misfits))
 
 
-def _with_end_mark(line: Column) -> Column:
-    """Slip a last field in before the closing brace. The parser only meets it if nothing trails the object."""
-    trimmed = F.rtrim(line, F.lit(" \t\r\n"))
-    opened = F.substring(trimmed, 1, F.length(trimmed) - 1)
-    return F.when(F.endswith(trimmed, F.lit("}")), F.concat(opened, F.lit(f',"{_END_MARK}":true}}')))
+def _is_misfit(name: Column, kind: Column, schema: T.StructType, strict_strings: bool) -> Column:
+    """Whether the column of this ``name`` refuses values of this ``kind``; null if it takes any, or is unknown."""
+    fitting = {
+        field.name: [*_FITTING_KINDS[type(field.dataType)], "VOID"]
+        for field in schema
+        if type(field.dataType) in _FITTING_KINDS and (strict_strings or not isinstance(field.dataType, T.StringType))
+    }
+    # A constant map, however many columns there are, in a single expression.
+    by_name = F.from_json(F.lit(json.dumps(fitting)), "map<string,array<string>>")
+    return ~F.array_contains(F.try_element_at(by_name, name), kind)
 
 
 def _with_checks(schema: T.StructType) -> T.StructType:
-    return T.StructType(list(schema)).add(_END_MARK, "boolean").add(_COMPLAINT, "string")
+    return T.StructType(list(schema)).add(END_MARK, "boolean").add(_COMPLAINT, "string")
 
 
 def _fitted_value(stored: T.StructField, delivered: T.StructField) -> Column:

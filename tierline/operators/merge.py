@@ -6,7 +6,7 @@ only those folders, in one commit.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tierline.functions.columns import any_null, quote
 from tierline.operators.changes import DIFFERENT, pair_up, settle
 from tierline.operators.dedupe import Versioning
-from tierline.operators.skew import fits_broadcast, lookup
+from tierline.operators.skew import Dimension, lookup
 from tierline.runtime import cached, materialize
 from tierline.sources.table import CHANGE_TYPE, NO_NOTE, Folder, Note, Snapshot, Table
 
@@ -44,9 +44,9 @@ def merge_into(
     shared = [quote(name) for name in source.columns if name in state.schema.names]
     with cached(source.select(*shared)) as offered:
         _refuse_conflicts(state.read(), offered, keys)
-        updates = offered.where(~any_null(keys)).select(*keys, F.struct(*map(quote, update)).alias("_update"))
-        small = fits_broadcast(updates)
-        folders = state.folders_holding(lambda rows: lookup(rows, updates, keys, "left_semi", small=small))
+        keyed = offered.where(~any_null(keys))
+        updates = Dimension.measured(keyed.select(*keys, F.struct(*map(quote, update)).alias("_update")), keys)
+        folders = state.folders_holding(lambda rows: updates.join(rows, "left_semi"))
         stored = state.read(folders)
 
         new_values = {name: F.col("_update")[name] for name in update}
@@ -55,7 +55,7 @@ def merge_into(
             new_values[action_column] = F.lit("updated")
             inserted = inserted.withColumn(action_column, F.lit("inserted"))
         after = F.struct(*[new_values.get(name, F.col(quote(name))).alias(name) for name in stored.columns])
-        pairs = lookup(stored, updates, keys, small=small).select(
+        pairs = updates.join(stored).select(
             F.struct(*map(quote, stored.columns)).alias("before"), F.when(F.isnotnull("_update"), after).alias("after")
         )
         merged = settle(pairs, F.isnotnull("after"), state.change_feed).unionByName(inserted, allowMissingColumns=True)
@@ -86,24 +86,32 @@ def _refuse_conflicts(
     target: DataFrame, source: DataFrame, keys: Sequence[str], per: Sequence[str] = (), details: Sequence[Column] = ()
 ) -> None:
     offered = source.where(~any_null(keys)).groupBy(*per, *keys).agg(F.count("*").alias("source_rows"), *details)
+    repeated = materialize(offered.where("source_rows > 1"))
+    if repeated.isEmpty():
+        return
     stored = target.groupBy(*keys).agg(F.count("*").alias("target_rows"))
-    repeated = offered.where("source_rows > 1").join(stored, list(keys))
-    conflicts = materialize(repeated.select(*offered.columns, "target_rows"))
+    conflicts = materialize(repeated.join(stored, list(keys)).select(*offered.columns, "target_rows"))
     example = conflicts.first()
     if example is not None:
         raise AmbiguousMerge(example.asDict(), conflicts)
 
 
-def apply_changes(state: Snapshot, rows: DataFrame, versioning: Versioning, note: Note = NO_NOTE) -> Snapshot:
+def apply_changes(
+    state: Snapshot,
+    rows: DataFrame,
+    versioning: Versioning,
+    note: Note = NO_NOTE,
+    prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> Snapshot:
     """Keep the winning row of each key, in whatever order the versions arrive.
 
     A winning deletion stays in the table, so that a late older version cannot revive its record;
-    read the table through ``versioning.live``. The change feed shows only live rows.
+    read the table through ``versioning.live``. The change feed shows only live rows. ``prepare``
+    gives the rows their stored form; it runs once, and must leave their keys alone.
     """
-    keys = list(versioning.keys)
-    offered_keys = versioning.keyed(rows).select(*keys).distinct()
-    folders = state.folders_holding(lambda stored: stored.join(offered_keys, keys, "left_semi"))
-    pairs = pair_up(state.read(folders), versioning.latest(rows), keys)
+    keys, keyed = list(versioning.keys), versioning.keyed(rows)
+    folders = state.folders_holding(lambda stored: stored.join(keyed.select(keys).distinct(), keys, "left_semi"))
+    pairs = pair_up(state.read(folders), versioning.latest(prepare(keyed)), keys, null_keys=False)
     winners = settle(pairs, versioning.supersedes("after", "before"), state.change_feed, versioning.live_image)
     return state.replace(folders, winners, "merge", note)
 
@@ -132,13 +140,13 @@ def delete_keys(table: Table, doomed: DataFrame, feed_columns: Sequence[str] = (
     """
     state, keys = table.snapshot(), doomed.columns
     with cached(doomed.distinct()) as unique:
-        small = fits_broadcast(unique)
-        folders = state.folders_holding(lambda rows: lookup(rows, unique, keys, "left_semi", small=small))
+        wanted = Dimension.measured(unique, keys)
+        folders = state.folders_holding(lambda rows: wanted.join(rows, "left_semi"))
         if not folders:
             return state
         stored = state.read(folders)
-        rows = lookup(stored, unique, keys, "left_anti", small=small)
+        rows = wanted.join(stored, "left_anti")
         if state.change_feed:
-            deleted = lookup(stored, unique, keys, "left_semi", small=small).select(*feed_columns)
+            deleted = wanted.join(stored, "left_semi").select(*feed_columns)
             rows = rows.unionByName(deleted.withColumn(CHANGE_TYPE, F.lit("delete")), allowMissingColumns=True)
-        return state.replace(folders, rows, "delete", clustered=small)
+        return state.replace(folders, rows, "delete", clustered=wanted.is_small)

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -45,47 +46,65 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return limit >= 0 and (rows.agg(F.sum(row_bytes(rows.schema))).collect()[0][0] or 0) <= limit
 
 
-def lookup(
-    facts: DataFrame,
-    dimension: DataFrame,
-    keys: Sequence[str],
-    how: str = "left",
-    condition: Column | None = None,
-    small: bool | None = None,
-) -> DataFrame:
-    """Join ``facts``, whose keys may be skewed or null, to a ``dimension`` with few rows per key.
+@dataclass(frozen=True)
+class Dimension:
+    """A table with few ``rows`` per key, ready to be joined to facts whose keys may be skewed or null.
 
-    The dimension is broadcast if it measures small enough; ``small`` passes on an earlier result of
-    ``fits_broadcast``. Otherwise the facts of hot keys are spread over all tasks, and only those
-    keys' dimension rows are repeated. ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``.
+    If it ``is_small`` it is broadcast. Otherwise the facts of hot keys are spread over all tasks,
+    and only those keys' dimension rows are repeated.
     """
-    if fits_broadcast(dimension) if small is None else small:
-        dimension = F.broadcast(dimension)
-    else:
-        facts, dimension = _salt_hot_keys(facts, dimension, keys)
-        keys = [*keys, SALT]
-    renamed = {key: f"_dimension_{key}" for key in keys}
-    matches = [F.expr(f"{quote(key)} = {quote(other)}") for key, other in renamed.items()]
-    if condition is not None:
-        matches.append(condition)
-    return facts.join(dimension.withColumnsRenamed(renamed), matches, how).drop(SALT, *renamed.values())
-
-
-def _salt_hot_keys(facts: DataFrame, dimension: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    key_hash = F.xxhash64(*[F.col(quote(key)).try_cast(facts.schema[key].dataType) for key in keys])
-    # One pass without a shuffle finds at most 1 / HOT_SHARE hashes, among them all hot ones.
-    hot_hashes = facts.select(key_hash.alias("key")).freqItems(["key"], HOT_SHARE).collect()[0][0]
-    is_hot = key_hash.isin(hot_hashes)
-    width = shuffle_width(facts.sparkSession)
-    # The input partition tells even exact copies apart and, unlike a random number, survives a retry.
-    fact_salt = F.when(is_hot, F.spark_partition_id() % width).otherwise(0)
-    dimension_salts = F.sequence(F.lit(0), F.when(is_hot, width - 1).otherwise(0))
-    return facts.withColumn(SALT, fact_salt), dimension.withColumn(SALT, F.explode(dimension_salts))
 
-
-def salted(rows: DataFrame, spread_by: str) -> DataFrame:
-    """Add a ``SALT`` that splits any group by a column in which its rows differ."""
-    return rows.withColumn(SALT, F.expr(f"pmod(xxhash64({quote(spread_by)}), {shuffle_width(rows.sparkSession)})"))
+    rows: DataFrame
+    keys: Sequence[str]
+    is_small: bool
+
+    @classmethod
+    def measured(cls, rows: DataFrame, keys: Sequence[str]) -> Dimension:
+        """Measure ``rows`` once, for any number of joins."""
+        return cls(rows, keys, fits_broadcast(rows))
+
+    def join(
+        self, facts: DataFrame, how: str = "left", condition: Column | None = None, skew_of: DataFrame | None = None
+    ) -> DataFrame:
+        """Join ``facts`` as ``left``, ``inner``, ``left_semi`` or ``left_anti``.
+
+        ``skew_of`` is a cheaper frame with the same key values, in which to look for the hot ones.
+        """
+        if self.is_small:
+            rows, keys = F.broadcast(self.rows), self.keys
+        else:
+            is_hot = _hot_key_test(facts if skew_of is None else skew_of, self.keys)
+            width = shuffle_width(facts.sparkSession)
+            # The input partition tells even exact copies apart and, unlike a random number, survives a retry.
+            facts = facts.withColumn(SALT, F.when(is_hot, F.spark_partition_id() % width).otherwise(0))
+            all_salts = F.sequence(F.lit(0), F.when(is_hot, width - 1).otherwise(0))
+            rows, keys = self.rows.withColumn(SALT, F.explode(all_salts)), [*self.keys, SALT]
+        renamed = {key: f"_dimension_{key}" for key in keys}
+        matches = [F.expr(f"{quote(key)} = {quote(other)}") for key, other in renamed.items()]
+        if condition is not None:
+            matches.append(condition)
+        return facts.join(rows.withColumnsRenamed(renamed), matches, how).drop(SALT, *renamed.values())
+
+
+def lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Join ``facts`` to a table that is used as a ``Dimension`` only once."""
+    return Dimension.measured(dimension, keys).join(facts, how)
+
+
+def widen(facts: DataFrame, dimensions: Iterable[Dimension]) -> DataFrame:
+    """Add the columns of all ``dimensions``, which are null where a fact's key is null or unknown."""
+    wide = facts
+    for dimension in dimensions:
+        wide = dimension.join(wide, skew_of=facts)
+    return wide
+
+
+def _hot_key_test(facts: DataFrame, keys: Sequence[str]) -> Column:
+    types = dict(facts.dtypes)
+    key_hash = f"xxhash64({', '.join(f'try_cast({quote(key)} AS {types[key]})' for key in keys)})"
+    # One pass without a shuffle finds at most 1 / HOT_SHARE hashes, among them all hot ones.
+    hashes = facts.selectExpr(f"{key_hash} AS key").freqItems(["key"], HOT_SHARE).collect()[0][0]
+    return F.expr(f"{key_hash} IN ({', '.join(map(str, hashes))})" if hashes else "false")
 
 
 def with_group_totals(
@@ -97,9 +116,10 @@ def with_group_totals(
     """Like aggregating over a window by the non-null ``keys``, but no task ever holds a whole group.
 
     ``totals`` maps each new column to ``F.min``, ``F.max`` or ``F.sum`` and the value to apply it
-    to. Groups are totalled in pieces; only the pieces' totals meet in one place.
+    to. Groups are split by ``spread_by``, a column in which their rows differ, and totalled in
+    pieces; only the pieces' totals meet in one place.
     """
-    pieces = salted(rows, spread_by)
+    pieces = rows.withColumn(SALT, F.expr(f"pmod(xxhash64({quote(spread_by)}), {shuffle_width(rows.sparkSession)})"))
     partial = pieces.groupBy(*keys, SALT).agg(*[total(value).alias(name) for name, (total, value) in totals.items()])
     group = Window.partitionBy(*keys)
     whole = partial.withColumns({name: total(name).over(group) for name, (total, _) in totals.items()})

@@ -1,24 +1,30 @@
 """Gold: aggregates that are kept current by recomputing only the groups that changed.
 
-A changed group is always recomputed from all of its source rows, never patched. That makes any
-aggregate possible, including exact distinct counts, and makes repeating a refresh harmless.
+A changed group is recomputed from all of its source rows. That makes any aggregate possible,
+including exact distinct counts, and makes repeating a refresh harmless. Only where retention has
+removed some of those rows are the stored figures adjusted by the changes instead.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierline.functions.columns import as_schema, conform
-from tierline.operators.changes import pair_up, settle
+from tierline.operators.changes import ENTERING, pair_up, settle
 from tierline.operators.skew import broadcast_limit, row_bytes
+from tierline.runtime import cached
 from tierline.sources.partitioning import SINGLE
 from tierline.sources.table import NO_NOTE, Folder, Note, Snapshot, Table
 
 
+class IncompleteSource(RuntimeError):
+    """A changed group cannot be recomputed, because retention may have removed some of its source rows."""
+
+
 @dataclass(frozen=True)
 class Summary:
     """The definition of a gold table.
@@ -31,6 +37,7 @@ class Summary:
         aggregate: Computes the gold rows from all assigned rows of some groups.
         detail_keys: The columns that tell a group's gold rows apart, if it has several.
         drop_empty: Whether a group that lost all its rows is deleted, or keeps its last figures.
+        additive: Whether every measure is a plain count or sum, so that changes can be added to it.
         source_partitioning: The source layout under which a refresh can skip partitions.
         source_partitions: SQL over the keys for the array of such partitions that hold a group's rows.
     """
@@ -41,6 +48,7 @@ class Summary:
     aggregate: Callable[[DataFrame], DataFrame]
     detail_keys: tuple[str, ...] = ()
     drop_empty: bool = False
+    additive: bool = False
     source_partitioning: str = SINGLE
     source_partitions: str = f"array({SINGLE})"
 
@@ -53,7 +61,8 @@ def refresh(summary: Summary, source: Table, target: Table) -> Snapshot:
     """Bring ``target`` up to date with all commits of ``source`` since the previous refresh.
 
     The source version is stored in the same commit as the figures, so no commit is ever skipped.
-    If the source has been dropped and rebuilt, every group is recomputed.
+    If the source has been dropped and rebuilt, every group is recomputed. A change to a group with
+    expired source rows raises ``IncompleteSource``, unless the summary is additive.
     """
     origin, state = source.snapshot(), target.create_if_missing(as_schema(summary.schema))
     note = bookmark(origin)
@@ -62,7 +71,12 @@ def refresh(summary: Summary, source: Table, target: Table) -> Snapshot:
     pending = changes_pending(origin, state)
     if pending is None:
         return rebuild(summary, origin, state, note)
-    return restate(summary, origin, state, summary.assign(pending), note)
+    try:
+        return restate(summary, origin, state, summary.assign(pending), note)
+    except IncompleteSource:
+        if not summary.additive:
+            raise
+    return _adjust(summary, state, pending, note)
 
 
 def refresh_newest_commit(summary: Summary, source: Table, target: Table) -> Snapshot:
@@ -100,9 +114,7 @@ def restate(summary: Summary, origin: Snapshot, state: Snapshot, changed: DataFr
     if not extent:
         return state.record(note)
 
-    prunable = origin.partitioning == summary.source_partitioning
-    needed = origin.folders_in({partition for place in extent for partition in place.source}) if prunable else None
-    rows = summary.assign(origin.read(needed))
+    rows = summary.assign(_source_rows(summary, origin, {partition for place in extent for partition in place.source}))
     if sum(place["sum(size)"] for place in extent) <= broadcast_limit(rows.sparkSession):
         groups = F.broadcast(groups)
         fresh = summary.aggregate(_match(rows, groups, summary.keys, "left_semi"))
@@ -113,6 +125,31 @@ def restate(summary: Summary, origin: Snapshot, state: Snapshot, changed: DataFr
     return _upsert(summary, state, folders, conform(fresh, summary.schema), groups, note)
 
 
+def _source_rows(summary: Summary, origin: Snapshot, partitions: set[int]) -> DataFrame:
+    """The given partitions of the source, or all of it if its layout is not the one the summary knows."""
+    prunable = origin.partitioning == summary.source_partitioning
+    incomplete = origin.expired_partitions & partitions if prunable else origin.expired_partitions
+    if incomplete:
+        raise IncompleteSource(f"rows have expired from the partitions {sorted(incomplete)} of {origin.table.path}")
+    return origin.read(origin.folders_in(partitions) if prunable else None)
+
+
+def _adjust(summary: Summary, state: Snapshot, changes: DataFrame, note: Note) -> Snapshot:
+    """Add the rows that entered each group to its stored figures, and take off those that left.
+
+    No group is dropped, since expired rows may still stand behind its figures.
+    """
+    identity = summary.keys + summary.detail_keys
+    measures = [name for name in state.schema.names if name not in identity]
+    gains, losses = (summary.compute(changes.where(side)) for side in (ENTERING, f"NOT {ENTERING}"))
+    with cached(gains.union(losses.withColumns({name: -F.col(name) for name in measures}))) as steps:
+        groups = steps.select(*summary.keys).distinct()
+        folders = state.folders_holding(lambda stored: _match(stored, groups, summary.keys, "left_semi"))
+        figures = _match(state.read(folders), groups, summary.keys, "left_semi").union(steps)
+        fresh = figures.groupBy(*identity).agg(*[F.sum(name).alias(name) for name in measures])
+        return _upsert(replace(summary, drop_empty=False), state, folders, conform(fresh, summary.schema), groups, note)
+
+
 def _upsert(
     summary: Summary, state: Snapshot, folders: list[Folder], fresh: DataFrame, groups: DataFrame, note: Note
 ) -> Snapshot:

@@ -6,6 +6,7 @@ appear later without any configuration.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from dataclasses import replace
 
@@ -18,9 +19,12 @@ from tierline.functions.temporal import from_epoch, parse_date
 from tierline.operators.dedupe import Versioning
 from tierline.operators.merge import apply_changes
 from tierline.operators.quality import flag_null_ids
+from tierline.runtime import materialize
 from tierline.sources.table import NO_NOTE, Note, Snapshot, Table
 from tierline.streaming.runner import follow
 
+logger = logging.getLogger(__name__)
+
 # The naming rules: endings of columns that hold epoch seconds, and columns that hold date text.
 EPOCH_SUFFIXES = ("_at", "_time")
 DATE_COLUMNS = ("check_in", "check_out")
@@ -62,28 +66,45 @@ def refine(source: Table, target: Table, checkpoint: str, strict_dates: bool = F
 
     With ``strict_dates``, an unreadable date raises ``UnreadableDates`` instead of becoming null.
     """
-    target.create_if_missing(refined(source.snapshot().read(folders=[])).schema)
+    target.create_if_missing(refined(source.blank()).schema)
     if strict_dates:
-        follow([source], lambda rows: rows, target, checkpoint, append_strictly)
+        follow([source], target, checkpoint, sink=append_strictly)
     else:
-        follow([source], refined, target, checkpoint)
-
-
-def date_findings(schema: StructType) -> list[Column]:
-    """Aggregates for the number of ``bad_rows`` with unreadable date text and the ``least_bad_text``."""
-    texts = [F.when(F.isnull(parse_date(column(name))), column(name)) for name in date_text_columns(schema)]
-    bad_text = F.array_min(F.array(F.lit(None).cast("string"), *texts))
-    return [F.count(bad_text).alias("bad_rows"), F.min(bad_text).alias("least_bad_text")]
+        follow([source], target, checkpoint, refined)
 
 
 def append_strictly(state: Snapshot, rows: DataFrame, note: Note = NO_NOTE) -> Snapshot:
     """Refine and append all of ``rows`` or, if any has an unreadable date, none of them."""
-    bad_rows, example = rows.agg(*date_findings(rows.schema)).collect()[0]
+    bad_rows, example = rows.agg(*_date_findings(rows.schema)).collect()[0]
     if bad_rows:
         raise UnreadableDates(bad_rows, example)
     return state.append(refined(rows), note)
 
 
+def append_readable_batches(target: Table, rows: DataFrame, batch: str) -> DataFrame:
+    """Treat each ``batch`` of ``rows`` as a strict load of its own: a bad one is refused, the others commit.
+
+    All batches are checked in one pass and written in another. Returns one row per batch with its
+    ``row_count``, ``bad_rows``, the ``least_bad_text`` and whether it was ``accepted``.
+    """
+    findings = materialize(rows.groupBy(batch).agg(F.count("*").alias("row_count"), *_date_findings(rows.schema)))
+    refused = findings.where("bad_rows > 0").collect()
+    for finding in refused:
+        reason = UnreadableDates(finding.bad_rows, finding.least_bad_text)
+        logger.warning("%s: refused batch %d: %s", target.path, finding[batch], reason)
+    readable = refined(rows.where(~F.col(batch).isin([finding[batch] for finding in refused])))
+    state = target.create_if_missing(readable.schema)
+    for staged in state.stage_batches(readable, batch).values():
+        state = state.append_staged(staged)
+    return findings.withColumn("accepted", F.col("bad_rows") == 0)
+
+
+def _date_findings(schema: StructType) -> list[Column]:
+    texts = [F.when(F.isnull(parse_date(column(name))), column(name)) for name in date_text_columns(schema)]
+    bad_text = F.array_min(F.array(F.lit(None).cast("string"), *texts))
+    return [F.count(bad_text).alias("bad_rows"), F.min(bad_text).alias("least_bad_text")]
+
+
 def refine_latest(
     source: Table,
     target: Table,
@@ -97,7 +118,7 @@ def refine_latest(
     Versions are ranked on their delivered values, which converting would blur, so converted ranking
     columns are also stored as ``_delivered_<name>``.
     """
-    blank = source.snapshot().read(folders=[])
+    blank = source.blank()
     originals = {name: f"_delivered_{name}" for name in conversions(blank.schema) if name in versioning.order}
     stored_versioning = replace(versioning, order=tuple(originals.get(name, name) for name in versioning.order))
 
@@ -107,8 +128,8 @@ def refine_latest(
 
     def upsert(state: Snapshot, rows: DataFrame, note: Note) -> None:
         unkeyed.append(versioning.unkeyed(rows), note)
-        apply_changes(state, prepared(versioning.keyed(rows)), stored_versioning, note)
+        apply_changes(state, rows, stored_versioning, note, prepared)
 
     if not target.exists():
         target.create_if_missing(prepared(blank).schema)
-    follow([source], lambda rows: rows, target, checkpoint, upsert)
+    follow([source], target, checkpoint, sink=upsert)

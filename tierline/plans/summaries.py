@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -27,17 +27,18 @@ SHORT_STAY_NIGHTS = 29
 
 def by_calendar_month(
     instant: str,
-    measures: dict[str, str],
-    dimensions: str = "",
+    measures: Mapping[str, str],
+    dimensions: Sequence[str] = (),
     condition: str = "true",
     drop_empty: bool = False,
+    additive: bool = False,
 ) -> Summary:
     """A summary by the UTC month of ``instant``, a timestamp, date or ISO text column. Undated rows are left out.
 
     ``measures`` maps a column definition like ``"total double"`` to its aggregate in SQL.
-    ``dimensions`` defines further key columns, and ``condition`` says which source rows count.
+    ``dimensions`` are the definitions of further key columns; ``condition`` says which source rows count.
     """
-    definitions = [part.strip() for part in dimensions.split(",") if part] + ["year int", "month int"]
+    definitions = [*dimensions, "year int", "month int"]
     keys = tuple(definition.split()[0] for definition in definitions)
 
     def aggregate(rows: DataFrame) -> DataFrame:
@@ -49,6 +50,7 @@ def by_calendar_month(
         assign=lambda rows: with_month(rows.where(condition), F.expr(instant_sql(instant))),
         aggregate=aggregate,
         drop_empty=drop_empty,
+        additive=additive,
         source_partitioning=by_month(instant),
         source_partitions=f"array({by_year_and_month()})",
     )
@@ -64,10 +66,15 @@ def over_live_rows(summary: Summary, versioning: Versioning) -> Summary:
     return replace(summary, assign=lambda rows: summary.assign(versioning.live(rows)))
 
 
-MONTHLY_BOOKINGS = by_calendar_month("created_at", count_and_revenue())
+MONTHLY_BOOKINGS = by_calendar_month("created_at", count_and_revenue(), additive=True)
 
 MONTHLY_BOOKINGS_BY_PROPERTY = by_calendar_month(
-    "created_at", count_and_revenue(), "property_id bigint", condition="property_id IS NOT NULL", drop_empty=True
+    "created_at",
+    count_and_revenue(),
+    ["property_id bigint"],
+    condition="property_id IS NOT NULL",
+    drop_empty=True,
+    additive=True,
 )
 
 MONTHLY_PAYMENTS = by_calendar_month(
@@ -77,8 +84,9 @@ MONTHLY_PAYMENTS = by_calendar_month(
         "charged double": "sum(IF(amount > 0, amount, 0))",
         "refunded double": "sum(IF(amount < 0, -amount, 0))",
     },
-    "payment_method string, status string",
+    ["payment_method string", "status string"],
     drop_empty=True,
+    additive=True,
 )
 
 MONTHLY_REVIEWS = by_calendar_month(
@@ -88,7 +96,7 @@ MONTHLY_REVIEWS = by_calendar_month(
         "rated_count bigint": f"count({VALID_RATING})",
         "avg_rating double": f"avg({VALID_RATING})",
     },
-    "property_id bigint",
+    ["property_id bigint"],
     condition="property_id IS NOT NULL",
     drop_empty=True,
 )
@@ -133,6 +141,7 @@ MONTHLY_STAYS = Summary(
     keys=("year", "month"),
     assign=lambda rows: split_by_month(rows, "check_in", "check_out"),
     aggregate=_stay_totals,
+    additive=True,
     source_partitioning=by_month_of_date(f"IF(datediff(check_out, check_in) <= {SHORT_STAY_NIGHTS}, check_in, NULL)"),
     source_partitions=f"array({by_year_and_month()}, {_MONTH_BEFORE}, {OTHER_MONTHS})",
 )

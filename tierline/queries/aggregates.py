@@ -7,17 +7,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierline.functions.bookings import with_booking_month
+from tierline.functions.bookings import TOTALLED_COLUMNS, with_booking_month
 from tierline.functions.columns import as_schema
 from tierline.operators.dedupe import Versioning
 from tierline.operators.merge import apply_changes
 from tierline.operators.skew import lookup
-from tierline.plans import gold, silver, summaries
+from tierline.plans import gold, summaries
 from tierline.plans.gold import Summary
 from tierline.plans.job import LayeredJob
 from tierline.plans.lake import Lake
 from tierline.plans.summaries import MONTHLY_BOOKINGS
-from tierline.queries.replay import SEVERAL_RUNS, append_and_run
+from tierline.queries.replay import SEVERAL_RUNS, HeldCommits, load_refined, replay
 from tierline.sources.deliveries import (
     PAYMENT_VERSIONS,
     REVIEW_VERSIONS,
@@ -26,7 +26,6 @@ from tierline.sources.deliveries import (
     in_batches,
     in_runs,
     load,
-    split_into_runs,
 )
 from tierline.sources.partitioning import SINGLE, by_year_and_month
 from tierline.sources.table import CHANGE_TYPE, COMMIT_VERSION
@@ -41,28 +40,24 @@ def affected_month_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_refresh_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly booking totals, refreshed three times over four silver commits."""
+    """Monthly booking totals, refreshed three times over one silver commit per batch."""
     job = LayeredJob.in_lake(Lake.scratch(spark), "bookings", summary=MONTHLY_BOOKINGS)
-    commits = in_runs(_refined(spark, data_dir, "bookings"), 4)
-    for pending in (commits[:1], commits[1:3], commits[3:]):
-        for rows in pending:
-            job.silver.append(rows)
-        job.refresh()
+    replay([HeldCommits(load_refined(spark, data_dir, "bookings"), job.silver)], job.refresh)
     return job.gold.read()
 
 
 def gold_refresh_latest_only(spark: SparkSession, data_dir: str, every: int = 3) -> DataFrame:
     """Show how months go stale when a refresh sees only the newest commit but runs after ``every`` few."""
-    lake, bookings = Lake.scratch(spark), _refined(spark, data_dir, "bookings")
+    lake = Lake.scratch(spark)
     # A month is only refreshed when the newest commit has rows in it, so its highest batch is that commit's.
     measures = {**summaries.count_and_revenue(), "refreshed_batch_no int": "max(batch_no)"}
     summary = summaries.by_calendar_month("created_at", measures)
     source, target = lake.table("silver", "bookings", summary.source_partitioning), lake.table("gold", "bookings")
     target.create_if_missing(as_schema(summary.schema))
-    batches = batch_numbers(bookings)
-    refresh_after = {*batches[::every], *batches[-1:]}
-    for batch_no in batches:
-        source.append(in_batches(bookings, [batch_no]))
+    held = HeldCommits(load_refined(spark, data_dir, "bookings"), source)
+    refresh_after = {*held.batch_numbers[::every], *held.batch_numbers[-1:]}
+    for batch_no in held.batch_numbers:
+        held.release([batch_no])
         if batch_no in refresh_after:
             gold.refresh_newest_commit(summary, source, target)
     return target.read()
@@ -71,77 +66,72 @@ def gold_refresh_latest_only(spark: SparkSession, data_dir: str, every: int = 3)
 def gold_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the monthly totals after every batch, and read gold's own change feed."""
     job = LayeredJob.in_lake(Lake.scratch(spark), "bookings", summary=MONTHLY_BOOKINGS)
-    job.gold.create_if_missing(as_schema(MONTHLY_BOOKINGS.schema))
-    bookings = _refined(spark, data_dir, "bookings")
-    batches = batch_numbers(bookings)
-    for batch_no in batches:
-        job.silver.append(in_batches(bookings, [batch_no]))
-        job.refresh()
+    held = HeldCommits(load_refined(spark, data_dir, "bookings"), job.silver)
+    replay([held], job.refresh, runs=[[batch_no] for batch_no in held.batch_numbers])
     # Each refresh makes exactly one commit, so gold's versions number the batches.
-    batch_no = F.get(F.lit(batches).cast("array<int>"), F.col(COMMIT_VERSION).cast("int"))
+    batch_no = F.get(F.lit(held.batch_numbers).cast("array<int>"), F.col(COMMIT_VERSION).cast("int"))
     feed = job.gold.snapshot().changes(since=0).withColumnRenamed(CHANGE_TYPE, "change_type")
     return feed.select(batch_no.alias("batch_no"), "year", "month", "change_type", "total_count", "total_revenue")
 
 
 def gold_refresh_from_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly totals under updates and deletes, refreshed after every batch; emptied months keep their figures."""
-    updates = _refined(spark, data_dir, "booking_updates")
-    each_batch = [in_batches(updates, [batch_no]) for batch_no in batch_numbers(updates)]
-    return _follow_changes(spark, each_batch or [updates], UPDATE_VERSIONS, MONTHLY_BOOKINGS, SINGLE)
+    log = Lake.scratch(spark).table("silver", "booking_updates")
+    stored = HeldCommits(load_refined(spark, data_dir, "booking_updates"), log).release_all()
+    each_batch = [commit.read(commit.feed) for commit in stored.history()]
+    return _follow_changes(spark, each_batch or [log.blank()], UPDATE_VERSIONS, MONTHLY_BOOKINGS, SINGLE)
 
 
 def gold_refresh_drop_vanished(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly totals per property under updates and deletes; groups that lose all bookings are removed."""
-    runs = in_runs(_refined(spark, data_dir, "booking_updates"), SEVERAL_RUNS)
+    runs = in_runs(load_refined(spark, data_dir, "booking_updates"), SEVERAL_RUNS)
     return _follow_changes(spark, runs, UPDATE_VERSIONS, summaries.MONTHLY_BOOKINGS_BY_PROPERTY, by_year_and_month())
 
 
 def gold_payments_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly charges and refunds per method and status, while payments are sent again with new states."""
-    runs = in_runs(_refined(spark, data_dir, "payments"), SEVERAL_RUNS)
+    runs = in_runs(load_refined(spark, data_dir, "payments"), SEVERAL_RUNS)
     totals = _follow_changes(spark, runs, PAYMENT_VERSIONS, summaries.MONTHLY_PAYMENTS, SINGLE)
     return totals.select("year", "month", "payment_method", "status", "payment_count", "charged", "refunded")
 
 
 def gold_reviews_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly review counts and ratings per property, under edits and withdrawals."""
-    runs = in_runs(_refined(spark, data_dir, "reviews"), SEVERAL_RUNS)
+    runs = in_runs(load_refined(spark, data_dir, "reviews").drop("review_text"), SEVERAL_RUNS)
     return _follow_changes(spark, runs, REVIEW_VERSIONS, summaries.MONTHLY_REVIEWS, by_year_and_month())
 
 
 def gold_user_lifetime(spark: SparkSession, data_dir: str, buckets: int = 16) -> DataFrame:
     """Lifetime totals per guest, refreshed only for guests with new rows."""
     summary = summaries.guest_lifetime(buckets)
-    return _follow_appends(_refined(spark, data_dir, "bookings"), summary, summary.source_partitioning)
+    bookings = load_refined(spark, data_dir, "bookings", *TOTALLED_COLUMNS, "user_id", "property_id")
+    return _follow_appends(bookings, summary, summary.source_partitioning)
 
 
 def gold_stay_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue by month of stay, each booking's amount spread evenly over its nights."""
-    return _follow_appends(_refined(spark, data_dir, "bookings"), summaries.MONTHLY_STAYS, SINGLE)
+    stays = load_refined(spark, data_dir, "bookings", "check_in", "check_out", "total_amount")
+    return _follow_appends(stays, summaries.MONTHLY_STAYS, SINGLE)
 
 
 def gold_destination_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly totals per destination, while bookings and the properties that place them both arrive late."""
     lake = Lake.scratch(spark)
-    bookings, properties = (_refined(spark, data_dir, name) for name in ("bookings", "rental_properties"))
     booked = lake.table("silver", "bookings", MONTHLY_BOOKINGS.source_partitioning)
     listed, target = lake.table("silver", "rental_properties"), lake.table("gold", "destinations_monthly")
-    for batches in split_into_runs(batch_numbers(bookings, properties), SEVERAL_RUNS):
-        booked.append(in_batches(bookings, batches))
-        listed.append(in_batches(properties, batches))
-        summaries.refresh_destination_months(booked, listed, target)
+    feeds = [
+        HeldCommits(load_refined(spark, data_dir, "bookings", *TOTALLED_COLUMNS, "property_id"), booked),
+        HeldCommits(load_refined(spark, data_dir, "rental_properties", "property_id", "destination_id"), listed),
+    ]
+    replay(feeds, lambda: summaries.refresh_destination_months(booked, listed, target))
     return target.read()
 
 
-def _refined(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return silver.refined(load(spark, data_dir, name))
-
-
 def _follow_appends(rows: DataFrame, summary: Summary, gold_partitioning: str) -> DataFrame:
     lake = Lake.scratch(rows.sparkSession)
     source = lake.table("silver", "records", summary.source_partitioning)
     target = lake.table("gold", "totals", gold_partitioning)
-    append_and_run(rows, source, lambda: gold.refresh(summary, source, target))
+    replay([HeldCommits(rows, source)], lambda: gold.refresh(summary, source, target))
     return target.read()
 
 

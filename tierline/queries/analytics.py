@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tierline.functions.bookings import with_booking_month
 from tierline.operators.sketches import heavy_keys, quantile_summary
-from tierline.plans import silver
 from tierline.plans.summaries import MONTHLY_BOOKINGS
+from tierline.queries.replay import load_refined
 from tierline.reports import guests, revenue, stays
 from tierline.runtime import materialize
 from tierline.sources.deliveries import load
@@ -15,7 +15,7 @@ from tierline.sources.deliveries import load
 
 def monthly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly totals with their change against the previous month and year, and the year to date."""
-    return revenue.with_growth(materialize(MONTHLY_BOOKINGS.compute(silver.refined(load(spark, data_dir, "bookings")))))
+    return revenue.with_growth(materialize(MONTHLY_BOOKINGS.compute(load_refined(spark, data_dir, "bookings"))))
 
 
 def host_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:

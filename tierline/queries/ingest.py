@@ -14,9 +14,9 @@ from tierline.operators.quality import file_audit, null_counts
 from tierline.plans import bronze
 from tierline.plans.job import LayeredJob
 from tierline.plans.lake import Lake
-from tierline.queries.replay import delivered, hold_affiliate_files, hold_bookings, land_and_run
+from tierline.queries.replay import delivered, hold_affiliate_files, hold_bookings, replay
 from tierline.runtime import in_parallel
-from tierline.sources.deliveries import DELIVERY_COLUMNS, PLATFORM_TABLES, load, split_into_runs
+from tierline.sources.deliveries import DELIVERY_COLUMNS, PLATFORM_TABLES, load
 from tierline.sources.feeds import Feed, delivered_columns
 from tierline.sources.files import escape_glob
 from tierline.sources.landing import archived_name_of, batch_of, export_batch, export_tables
@@ -45,7 +45,7 @@ def bronze_ingest_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the booking files in two runs with inferred types, and return bronze with each row's batch."""
     lake = Lake.scratch(spark)
     held, job = hold_bookings(spark, data_dir, lake), LayeredJob.in_lake(lake, "bookings")
-    land_and_run(held, split_into_runs(held.batch_numbers, 2), job.ingest)
+    replay([held], job.ingest, runs=2)
     rows, fields = job.bronze.read(), load(spark, data_dir, "bookings").drop(*DELIVERY_COLUMNS).schema
     return rows.select(*delivered(rows, fields), batch_of(F.col("file_path")).alias("batch_no"))
 
@@ -55,7 +55,7 @@ def bronze_ingest_raw_json(spark: SparkSession, data_dir: str) -> DataFrame:
     lake, schema = Lake.scratch(spark), as_schema(f"{AFFILIATE_COLUMNS}, {ADOPTED_COLUMNS}")
     held = hold_affiliate_files(spark, data_dir, lake)
     job = LayeredJob.in_lake(lake, "affiliate_bookings", Feed(held.table_folder, columns=schema, add_new_columns=False))
-    land_and_run(held, [held.batch_numbers], job.ingest)
+    replay([held], job.ingest, runs=1)
     file_name = archived_name_of(F.col("file_path")).alias("file_name")
     return job.bronze.read().select(file_name, *schema.names, F.expr(bronze.IS_RESCUED).alias("is_rescued"))
 
@@ -87,7 +87,7 @@ def bronze_text_file_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lake.scratch(spark)
     held = hold_affiliate_files(spark, data_dir, lake)
     job = LayeredJob.in_lake(lake, "affiliate_lines", Feed(held.table_folder, "text", options={"lineSep": "\n"}))
-    land_and_run(held, [held.batch_numbers], job.ingest)
+    replay([held], job.ingest, runs=1)
     lines = job.bronze.read().withColumn("file_name", archived_name_of(F.col("file_path")))
     return file_audit(lines, "file_name", "value")
 
@@ -106,7 +106,8 @@ def bronze_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
     held, job = hold_affiliate_files(spark, data_dir, lake), LayeredJob.in_lake(lake, "affiliate_bookings")
     schema, added_in = bronze.create(job.feed, job.bronze).schema, {}
     for batch_no in held.batch_numbers:
-        land_and_run(held, [[batch_no]], job.ingest)
+        held.release([batch_no])
+        job.ingest()
         schema = job.bronze.snapshot().schema
         added_in = dict.fromkeys(schema.names, batch_no) | added_in
     figures = [
@@ -140,7 +141,7 @@ def bronze_nested_fields(spark: SparkSession, data_dir: str) -> DataFrame:
         },
     )
     job = LayeredJob.in_lake(lake, "affiliate_bookings", feed)
-    land_and_run(held, [held.batch_numbers[:-1], held.batch_numbers[-1:]], job.ingest)
+    replay([held], job.ingest, runs=[held.batch_numbers[:-1], held.batch_numbers[-1:]])
     rows = job.bronze.read()
     extras = delivered_field(rows, "extras").cast("array<string>")
     return rows.where(F.isnotnull(delivered_field(rows, "device")) | F.isnotnull(extras)).select(

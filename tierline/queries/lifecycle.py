@@ -11,17 +11,24 @@ from pyspark.sql import functions as F
 
 from tierline.functions.bookings import with_booking_month
 from tierline.functions.temporal import with_month
-from tierline.plans import gold, silver
+from tierline.plans import gold
 from tierline.plans.job import LayeredJob
 from tierline.plans.lake import LAYERS, Lake
 from tierline.plans.maintenance import Retention, erase, expire
 from tierline.plans.recovery import run_interrupted
 from tierline.plans.summaries import MONTHLY_BOOKINGS
-from tierline.queries.replay import TOTALLED_COLUMNS, hold_affiliate_files, hold_bookings, land_and_run
+from tierline.queries.replay import (
+    DECLARED_COLUMNS,
+    HeldCommits,
+    hold_affiliate_files,
+    hold_bookings,
+    load_refined,
+    replay,
+)
 from tierline.runtime import in_parallel
-from tierline.sources.deliveries import batch_numbers, in_batches, load, split_into_runs
+from tierline.sources.deliveries import landings, load, split_into_runs
 from tierline.sources.feeds import Feed
-from tierline.sources.landing import HeldBatches
+from tierline.sources.landing import HeldFiles
 
 MONTH = ["year", "month"]
 EXPIRY_TIME = datetime(2025, 1, 2, tzinfo=timezone.utc)
@@ -40,12 +47,12 @@ def raw_files_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _monthly_job(lake: Lake, name: str) -> LayeredJob:
-    return LayeredJob.in_lake(lake, name, Feed(lake.landing(name), columns=TOTALLED_COLUMNS), MONTHLY_BOOKINGS)
+    return LayeredJob.in_lake(lake, name, Feed(lake.landing(name), columns=DECLARED_COLUMNS), MONTHLY_BOOKINGS)
 
 
-def _monthly_totals(lake: Lake, name: str, held: HeldBatches) -> DataFrame:
+def _monthly_totals(lake: Lake, name: str, held: HeldFiles) -> DataFrame:
     job = _monthly_job(lake, name)
-    land_and_run(held, split_into_runs(held.batch_numbers, 2), job.run)
+    replay([held], job.run, runs=2)
     return job.gold.read()
 
 
@@ -54,7 +61,7 @@ def restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lake.scratch(spark)
     held, job = hold_bookings(spark, data_dir, lake), _monthly_job(lake, "bookings")
     *undisturbed, disturbed = split_into_runs(held.batch_numbers, 2)
-    land_and_run(held, undisturbed, job.run)
+    replay([held], job.run, undisturbed)
     held.release(disturbed)
     for layer, after_publishing in (("bronze", True), ("silver", False), ("gold", False)):
         run_interrupted(job, layer, after_publishing)
@@ -66,17 +73,17 @@ def restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_rebuild_from_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop silver before the last batch; it comes back from all of bronze and gold stays right."""
-    job, bookings = _monthly_job(Lake.scratch(spark), "bookings"), load(spark, data_dir, "bookings")
+    job = _monthly_job(Lake.scratch(spark), "bookings")
+    held = HeldCommits(load(spark, data_dir, "bookings"), job.bronze)
 
     def take_in(batches: Sequence[int]) -> None:
-        job.bronze.append(in_batches(bookings, batches))
+        held.release(batches)
         job.refine()
         job.refresh()
 
-    batches = batch_numbers(bookings)
-    take_in(batches[:-1])
+    take_in(held.batch_numbers[:-1])
     job.silver.drop()
-    take_in(batches[-1:])
+    take_in(held.batch_numbers[-1:])
     rebuilt = MONTHLY_BOOKINGS.assign(job.silver.read()).groupBy(MONTH)
     counts = rebuilt.agg(F.count("*").alias("silver_rows"), F.count_if("is_invalid").alias("invalid_rows"))
     return _beside_totals([counts], job.gold.read())
@@ -92,9 +99,10 @@ def layer_retention(
     spark: SparkSession, data_dir: str, as_of: datetime = EXPIRY_TIME, retention: Retention = Retention()
 ) -> DataFrame:
     """Expire all three layers, and count per layer and month the rows that were kept and removed."""
-    job, bookings = _monthly_job(Lake.scratch(spark), "bookings"), load(spark, data_dir, "bookings")
-    job.bronze.append(bookings)
-    job.refine()
+    job = _monthly_job(Lake.scratch(spark), "bookings")
+    # With one commit per batch, expired batches leave their tables without a row being rewritten.
+    loads = [(load(spark, data_dir, "bookings"), job.bronze), (load_refined(spark, data_dir, "bookings"), job.silver)]
+    in_parallel(spark, lambda rows_and_table: HeldCommits(*rows_and_table).release_all(), loads)
     job.refresh()
     by_month = {
         "bronze": lambda rows: with_booking_month(rows, keep_undated=True),
@@ -118,12 +126,25 @@ def layer_retention(
     )
 
 
+def gold_refresh_after_expiry(spark: SparkSession, data_dir: str, retention: Retention = Retention()) -> DataFrame:
+    """Expire silver after every run, and return gold: months that late rows restate keep their full totals."""
+    job, bookings = _monthly_job(Lake.scratch(spark), "bookings"), load_refined(spark, data_dir, "bookings")
+    held = HeldCommits(bookings, job.silver)
+    landed = {landing.batch_no: landing.last_landed for landing in landings(bookings)}
+    for batches in split_into_runs(held.batch_numbers, 4):
+        held.release(batches)
+        job.refresh()
+        run_time = datetime.fromtimestamp(max(map(landed.get, batches), default=0), timezone.utc)
+        expire(job.silver, retention.expired("silver", run_time, "landed_at"))
+    return job.gold.read()
+
+
 def erase_closed_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Erase the bookings of closed accounts from silver, and return gold with the rows that each month lost."""
     lake = Lake.scratch(spark)
     bookings = lake.table("silver", "bookings", MONTHLY_BOOKINGS.source_partitioning, change_feed=True)
     monthly = lake.table("gold", "bookings_monthly")
-    loaded = bookings.append(silver.refined(load(spark, data_dir, "bookings")))
+    loaded = bookings.append(load_refined(spark, data_dir, "bookings"))
     gold.refresh(MONTHLY_BOOKINGS, bookings, monthly)
 
     closed = load(spark, data_dir, "users").where("closed_at IS NOT NULL").select("user_id")

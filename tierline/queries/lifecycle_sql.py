@@ -10,10 +10,10 @@ from tierline.queries.common_sql import (
     is_invalid,
     typed_lines,
 )
-from tierline.queries.replay import TOTALLED_COLUMNS
+from tierline.queries.replay import DECLARED_COLUMNS
 
 AFFILIATE_MONTHLY_TOTALS = f"""
-WITH {LANDED_JSON} SELECT year, month, {TOTALS} FROM {by_month(typed_lines(TOTALLED_COLUMNS))} GROUP BY ALL"""
+WITH {LANDED_JSON} SELECT year, month, {TOTALS} FROM {by_month(typed_lines(DECLARED_COLUMNS))} GROUP BY ALL"""
 
 MONTHLY_ROWS_PER_LAYER = f"""
 SELECT year, month, count(*) AS bronze_rows, count(*) AS silver_rows, {TOTALS} FROM {DATED_BOOKINGS} GROUP BY ALL"""

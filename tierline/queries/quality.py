@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierline.operators.quality import ForeignKey, column_profile, null_id_report, orphan_report
-from tierline.plans import silver
 from tierline.plans.job import LayeredJob
 from tierline.plans.lake import Lake
 from tierline.plans.summaries import MONTHLY_BOOKINGS
+from tierline.queries.replay import HeldCommits, load_refined
 from tierline.reports.audits import late_arrivals, reconcile_months, reconcile_payments
-from tierline.sources.deliveries import PLATFORM_TABLES, batch_numbers, in_batches, load
+from tierline.sources.deliveries import PLATFORM_TABLES, load
 
 BATCHED_FEEDS = ("bookings", "booking_updates", "payments", "reviews")
 
@@ -57,12 +57,11 @@ def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def layer_reconciliation(spark: SparkSession, data_dir: str, missed_batches: int = 3) -> DataFrame:
     """Audit a gold table that missed the last few batches against its silver table."""
     job = LayeredJob.in_lake(Lake.scratch(spark), "bookings", summary=MONTHLY_BOOKINGS)
-    bookings = silver.refined(load(spark, data_dir, "bookings"))
-    batches = batch_numbers(bookings)
-    seen = max(len(batches) - missed_batches, 0)
-    job.silver.append(in_batches(bookings, batches[:seen]))
+    held = HeldCommits(load_refined(spark, data_dir, "bookings"), job.silver)
+    seen = max(len(held.batch_numbers) - missed_batches, 0)
+    held.release(held.batch_numbers[:seen])
     job.refresh()
-    job.silver.append(in_batches(bookings, batches[seen:]))
+    held.release(held.batch_numbers[seen:])
     return reconcile_months(MONTHLY_BOOKINGS.compute(job.silver.read()), job.gold.read())
 
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,18 +11,17 @@ from pyspark.sql.types import DoubleType, LongType
 from tierline.operators.dedupe import collapse_copies, keep_latest
 from tierline.operators.json_lines import MALFORMED
 from tierline.operators.quality import id_columns
+from tierline.operators.skew import widen
 from tierline.plans import silver
 from tierline.plans.job import LayeredJob, run_all
 from tierline.plans.lake import Lake
-from tierline.queries.replay import append_and_run, delivered, hold_affiliate_files, land_and_run
-from tierline.reports.enrichment import guest_facts, listing_facts, with_guest_and_listing, with_listing_when_booked
-from tierline.sources.deliveries import BOOKING_VERSIONS, PLATFORM_TABLES, batch_numbers, in_batches, load
+from tierline.queries.replay import HeldCommits, delivered, hold_affiliate_files, replay
+from tierline.reports.enrichment import guest_facts, listing_facts, listing_owners, with_listing_when_booked
+from tierline.sources.deliveries import BOOKING_VERSIONS, PLATFORM_TABLES, load
 from tierline.sources.feeds import Feed
 from tierline.sources.landing import batch_of, export_tables
 from tierline.sources.partitioning import by_month
 
-logger = logging.getLogger(__name__)
-
 
 def silver_refine_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bookings after the silver rules: typed times and dates, and a flag for null ids."""
@@ -46,7 +44,7 @@ def silver_refine_properties(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _refined_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     job = LayeredJob.in_lake(Lake.scratch(spark), name)
-    append_and_run(load(spark, data_dir, name), job.bronze, job.refine, runs=2)
+    replay([HeldCommits(load(spark, data_dir, name), job.bronze)], job.refine, runs=2)
     return job.silver.read().drop(silver.PROCESSED_AT)
 
 
@@ -82,7 +80,7 @@ def silver_schema_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     held = hold_affiliate_files(spark, data_dir, lake)
     feed = Feed(held.table_folder, type_hints={"*_id": LongType(), "confirmed_at": DoubleType()})
     job = LayeredJob.in_lake(lake, "affiliate_bookings", feed)
-    land_and_run(held, [[batch_no] for batch_no in held.batch_numbers], job.run)
+    replay([held], job.run, runs=[[batch_no] for batch_no in held.batch_numbers])
     rows = job.silver.read().where(f"NOT {MALFORMED}")
     shown = "booking_id bigint, user_id bigint, property_id bigint, affiliate_id bigint, confirmed_at timestamp"
     return rows.select(batch_of(F.col("file_path")).alias("batch_no"), *delivered(rows, shown), "is_invalid")
@@ -90,32 +88,21 @@ def silver_schema_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_strict_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offer each batch of bookings to silver in strict mode, and show which were refused and why."""
-    bookings, table = load(spark, data_dir, "bookings"), Lake.scratch(spark).table("silver", "bookings")
-    state, refused = table.create_if_missing(silver.refined(bookings).schema), []
-    for batch_no in batch_numbers(bookings):
-        try:
-            state = silver.append_strictly(state, in_batches(bookings, [batch_no]))
-        except silver.UnreadableDates as refusal:
-            logger.warning("batch %d was refused: %s", batch_no, refusal)
-            refused.append(batch_no)
-    offered = bookings.groupBy("batch_no").agg(F.count("*").alias("row_count"), *silver.date_findings(bookings.schema))
-    stored = state.read().groupBy("batch_no").agg(F.count("*").alias("silver_rows"))
-    outcome = offered.withColumn("accepted", ~F.col("batch_no").isin(refused))
-    return outcome.join(stored, "batch_no", "left").fillna(0, ["silver_rows"])
+    table = Lake.scratch(spark).table("silver", "bookings")
+    outcomes = silver.append_readable_batches(table, load(spark, data_dir, "bookings"), "batch_no")
+    stored = table.read().groupBy("batch_no").agg(F.count("*").alias("silver_rows"))
+    return outcomes.join(stored, "batch_no", "left").fillna(0, ["silver_rows"])
 
 
 def silver_clean_join_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the newest version of each booking, typed and joined to its guest and property, over several runs."""
     lake = Lake.scratch(spark)
     source, target = lake.table("bronze", "bookings"), lake.table("silver", "bookings", by_month("created_at"))
-    enrich = partial(
-        with_guest_and_listing,
-        guests=guest_facts(load(spark, data_dir, "users")),
-        listings=load(spark, data_dir, "rental_properties").select("property_id", "host_id", "destination_id"),
-    )
+    users, properties = (load(spark, data_dir, name) for name in ("users", "rental_properties"))
+    enrich = partial(widen, dimensions=[guest_facts(users), listing_owners(properties)])
     unkeyed = lake.table("silver", "bookings_without_id")
     run = partial(silver.refine_latest, source, target, unkeyed, lake.checkpoint("bookings"), BOOKING_VERSIONS, enrich)
-    append_and_run(load(spark, data_dir, "bookings"), source, run)
+    replay([HeldCommits(load(spark, data_dir, "bookings"), source)], run)
     return target.read().select(
         *("booking_id", "user_id", "property_id", "check_in", "check_out", "total_amount", "status", "created_at"),
         *("user_country", "host_id", "destination_id", "is_invalid"),
@@ -138,7 +125,7 @@ def enrich_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
         load(spark, data_dir, name) for name in ("bookings", "users", "rental_properties", "hosts", "destinations")
     )
     facts = bookings.select("booking_id", "user_id", "property_id", "total_amount")
-    wide = with_guest_and_listing(facts, guest_facts(users), listing_facts(properties, hosts, destinations)).select(
+    wide = widen(facts, [guest_facts(users), listing_facts(properties, hosts, destinations)]).select(
         *facts.columns,
         *("user_country", "user_type", "property_type", "host_id", "host_name", "host_is_verified"),
         *("destination_id", "destination_name", "destination_country"),

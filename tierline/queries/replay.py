@@ -1,47 +1,81 @@
-"""Replaying recorded deliveries into a lake, a few batches at a time."""
+"""Replaying recorded deliveries into a lake, a few batches at a time.
+
+All batches are written in one pass and then held back, either as files that are yet to land or
+as commits that are yet to be made.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tierline.functions.columns import as_schema
+from tierline.plans import silver
 from tierline.plans.lake import Lake
-from tierline.sources.deliveries import in_runs, load
-from tierline.sources.landing import HeldBatches
+from tierline.sources.deliveries import load, split_into_runs
+from tierline.sources.landing import HeldFiles
 from tierline.sources.schemas import delivered_field
-from tierline.sources.table import Table
+from tierline.sources.table import NO_NOTE, Note, Snapshot, Table
 
 # Enough runs for a first load, a catch-up over several batches, and one more on top of that.
 SEVERAL_RUNS = 3
 
 # The columns that the monthly totals rely on, and that therefore are not left to inference.
-TOTALLED_COLUMNS = "booking_id bigint, total_amount double, created_at bigint"
+DECLARED_COLUMNS = "booking_id bigint, total_amount double, created_at bigint"
+
+
+class HeldCommits:
+    """Delivered ``rows`` that wait to be appended to ``table``, one commit per batch."""
+
+    def __init__(self, rows: DataFrame, table: Table) -> None:
+        self._table = table
+        self._staged = table.create_if_missing(rows.schema).stage_batches(rows, "batch_no")
+        self.batch_numbers = list(self._staged)
+
+    def release(self, batch_numbers: Iterable[int], note: Note = NO_NOTE) -> Snapshot:
+        """Commit those of the given batches that have rows."""
+        state = self._table.snapshot()
+        for batch_no in batch_numbers:
+            if batch_no in self._staged:
+                state = state.append_staged(self._staged[batch_no], note)
+        return state
 
+    def release_all(self) -> Snapshot:
+        return self.release(self.batch_numbers)
 
-def hold_bookings(spark: SparkSession, data_dir: str, lake: Lake) -> HeldBatches:
+
+def hold_bookings(spark: SparkSession, data_dir: str, lake: Lake) -> HeldFiles:
     """The bookings as JSON files, ready to land batch by batch."""
-    return HeldBatches.of_rows(load(spark, data_dir, "bookings").drop("landed_at"), lake.landing("bookings"))
+    return HeldFiles.of_rows(load(spark, data_dir, "bookings").drop("landed_at"), lake.landing("bookings"))
 
 
-def hold_affiliate_files(spark: SparkSession, data_dir: str, lake: Lake) -> HeldBatches:
+def hold_affiliate_files(spark: SparkSession, data_dir: str, lake: Lake) -> HeldFiles:
     """The files of the affiliate feed, ready to land batch by batch."""
-    return HeldBatches.of_lines(load(spark, data_dir, "landing_lines"), lake.landing("affiliate_bookings"))
+    return HeldFiles.of_lines(load(spark, data_dir, "landing_lines"), lake.landing("affiliate_bookings"))
 
 
-def land_and_run(held: HeldBatches, runs: Sequence[Sequence[int]], job: Callable[[], object]) -> None:
-    """Release the batches of each run and start ``job`` after them. The job starts even if nothing lands."""
-    for batches in runs or [[]]:
-        held.release(batches)
-        job()
+def load_refined(spark: SparkSession, data_dir: str, table: str, *columns: str) -> DataFrame:
+    """A delivered table under the silver rules; if ``columns`` are named, just those and ``batch_no``."""
+    rows = silver.refined(load(spark, data_dir, table))
+    return rows.select(*columns, "batch_no") if columns else rows
 
 
-def append_and_run(rows: DataFrame, table: Table, job: Callable[[], object], runs: int = SEVERAL_RUNS) -> None:
-    """Append all of ``rows`` to ``table`` in arrival order, in ``runs`` commits, and start ``job`` after each."""
-    for arrived in in_runs(rows, runs):
-        table.append(arrived)
+def replay(
+    feeds: Sequence[HeldFiles | HeldCommits],
+    job: Callable[[], object],
+    runs: int | Sequence[Sequence[int]] = SEVERAL_RUNS,
+) -> None:
+    """Release the batches of each run and start ``job`` after them. The job starts even if nothing arrives.
+
+    ``runs`` lists the batches of each run, or says among how many runs to share all of them.
+    """
+    if isinstance(runs, int):
+        runs = split_into_runs(sorted({number for feed in feeds for number in feed.batch_numbers}), runs)
+    for batches in runs or [[]]:
+        for feed in feeds:
+            feed.release(batches)
         job()
 
 

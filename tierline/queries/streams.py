@@ -7,18 +7,11 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tierline.functions.bookings import TOTALLED_COLUMNS
 from tierline.operators.sketches import roll_up_distinct
-from tierline.plans import silver
 from tierline.plans.lake import Lake
-from tierline.queries.replay import SEVERAL_RUNS, append_and_run
-from tierline.sources.deliveries import (
-    DELIVERY_COLUMNS,
-    UPDATE_VERSIONS,
-    batch_numbers,
-    in_batches,
-    load,
-    split_into_runs,
-)
+from tierline.queries.replay import HeldCommits, load_refined, replay
+from tierline.sources.deliveries import DELIVERY_COLUMNS, UPDATE_VERSIONS, load
 from tierline.sources.partitioning import SINGLE, by_month, by_month_of_epoch
 from tierline.sources.table import Table
 from tierline.streaming.matching import BY_BOOKING_DAY, match_payments
@@ -47,31 +40,34 @@ def stream_dedupe_payments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_rolling_week_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sliding seven-day booking totals per sales channel."""
-    return _bookings_into_gold(spark, data_dir, partial(keep_rolling_totals, dimension="channel", days=7))
+    job = partial(keep_rolling_totals, dimension="channel", days=7)
+    return _into_gold(load_refined(spark, data_dir, "bookings", *TOTALLED_COLUMNS, "channel"), job)
 
 
 def stream_booking_sessions(spark: SparkSession, data_dir: str, gap_seconds: int = 1800) -> DataFrame:
     """Each guest's bursts of bookings."""
     job = partial(keep_guest_sessions, gap_seconds=gap_seconds)
-    return _bookings_into_gold(spark, data_dir, job, by_month("session_start"))
+    bookings = load_refined(spark, data_dir, "bookings", *TOTALLED_COLUMNS, "user_id")
+    return _into_gold(bookings, job, by_month("session_start"))
 
 
 def approx_distinct_guests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct guests per month, per year and overall, from stored monthly sketches."""
-    sketches = _bookings_into_gold(spark, data_dir, keep_guest_sketches)
+    sketches = _into_gold(load_refined(spark, data_dir, "bookings", "created_at", "user_id"), keep_guest_sketches)
     return roll_up_distinct(sketches, ["year", "month"], "approx_users")
 
 
 def stream_match_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each booking, the payments completed within a day of it and how soon the first came."""
     lake = Lake.scratch(spark)
-    feeds = {lake.table("bronze", name): load(spark, data_dir, name) for name in ("bookings", "payments")}
+    bookings, payments = lake.table("bronze", "bookings"), lake.table("bronze", "payments")
     events = lake.table("silver", "booking_payment_events", BY_BOOKING_DAY)
     matches = lake.table("gold", "prompt_payments", BY_BOOKING_DAY)
-    for batches in split_into_runs(batch_numbers(*feeds.values()), SEVERAL_RUNS):
-        for table, rows in feeds.items():
-            table.append(in_batches(rows, batches))
-        match_payments(*feeds, events, matches, lake.checkpoint("prompt_payments"))
+    feeds = [
+        HeldCommits(load(spark, data_dir, "bookings").select("booking_id", "created_at", "batch_no"), bookings),
+        HeldCommits(load(spark, data_dir, "payments"), payments),
+    ]
+    replay(feeds, lambda: match_payments(bookings, payments, events, matches, lake.checkpoint("prompt_payments")))
     return matches.read().drop("booking_day")
 
 
@@ -79,12 +75,12 @@ def _into_silver(rows: DataFrame, job: StreamJob, partitioning: str) -> DataFram
     return _streamed(rows, job, "bronze", "silver", partitioning)
 
 
-def _bookings_into_gold(spark: SparkSession, data_dir: str, job: StreamJob, partitioning: str = SINGLE) -> DataFrame:
-    return _streamed(silver.refined(load(spark, data_dir, "bookings")), job, "silver", "gold", partitioning)
+def _into_gold(rows: DataFrame, job: StreamJob, partitioning: str = SINGLE) -> DataFrame:
+    return _streamed(rows, job, "silver", "gold", partitioning)
 
 
 def _streamed(rows: DataFrame, job: StreamJob, from_layer: str, to_layer: str, partitioning: str) -> DataFrame:
     lake = Lake.scratch(rows.sparkSession)
     source, target = lake.table(from_layer, "records"), lake.table(to_layer, "result", partitioning)
-    append_and_run(rows, source, lambda: job(source, target, lake.checkpoint("result")))
+    replay([HeldCommits(rows, source)], lambda: job(source, target, lake.checkpoint("result")))
     return target.read()

@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 
 from tierline.functions.bookings import with_booking_month
 from tierline.functions.columns import no_rows
-from tierline.operators.changes import extract_changes, extract_dates, log_changes
+from tierline.operators.changes import ENTERING, extract_changes, extract_dates, log_changes
 from tierline.operators.history import BY_CURRENCY, history_schema, merge_extract
-from tierline.operators.merge import AmbiguousMerge, apply_changes, merge_batches, merge_into
-from tierline.plans import silver
+from tierline.operators.merge import AmbiguousMerge, merge_batches, merge_into
 from tierline.plans.lake import Lake
-from tierline.sources.deliveries import UPDATE_VERSIONS, batch_numbers, in_batches, landings, load
+from tierline.queries.replay import HeldCommits, load_refined
+from tierline.sources.deliveries import UPDATE_VERSIONS, landings, load
 from tierline.sources.partitioning import by_month_of_epoch
-from tierline.sources.table import CHANGE_TYPE, COMMIT_VERSION, Note, Snapshot, Table
+from tierline.sources.table import CHANGE_TYPE, COMMIT_VERSION, Note
 
 REPORT_TIME = datetime(2024, 10, 15, tzinfo=timezone.utc)
 
@@ -27,7 +27,7 @@ UPDATED_COLUMNS = ("total_amount", "status", "updated_at")
 def commit_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Commit the bookings to silver batch by batch, and list the commits with their sizes."""
     table = Lake.scratch(spark).table("silver", "bookings")
-    latest = _commit_each_batch(silver.refined(load(spark, data_dir, "bookings")), table)
+    latest = HeldCommits(load_refined(spark, data_dir, "bookings"), table).release_all()
     commits = latest.changes(since=0).groupBy(F.col(COMMIT_VERSION).alias("version"))
     sizes = commits.agg(
         F.max("batch_no").alias("batch_no"), F.max("landed_at").alias("landed_at"), F.count("*").alias("rows_added")
@@ -39,7 +39,9 @@ def commit_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def changes_since_version(spark: SparkSession, data_dir: str, versions_back: int = 2) -> DataFrame:
     """Commit the bookings batch by batch, and read the change feed from a few versions before the latest."""
-    latest = _commit_each_batch(load(spark, data_dir, "bookings"), Lake.scratch(spark).table("bronze", "bookings"))
+    table = Lake.scratch(spark).table("bronze", "bookings")
+    HeldCommits(load(spark, data_dir, "bookings"), table).release_all()
+    latest = table.snapshot()
     return latest.changes(since=latest.version - versions_back).selectExpr(
         f"{COMMIT_VERSION} AS commit_version",
         f"{CHANGE_TYPE} AS change_type",
@@ -47,13 +49,6 @@ def changes_since_version(spark: SparkSession, data_dir: str, versions_back: int
     )
 
 
-def _commit_each_batch(rows: DataFrame, table: Table) -> Snapshot:
-    state = table.create_if_missing(rows.schema)
-    for batch_no in batch_numbers(rows):
-        state = state.append(in_batches(rows, [batch_no]))
-    return table.snapshot()
-
-
 def booking_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the row-level changes of the current-bookings table, stored in one partition per version."""
     changes = log_changes(load(spark, data_dir, "booking_updates"), UPDATE_VERSIONS, "batch_no")
@@ -68,24 +63,28 @@ def changed_months_by_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """The months that each batch of the change log forces gold to recompute, and by how many rows."""
     updates = load(spark, data_dir, "booking_updates")
     log = updates.select("booking_id", "update_id", "batch_no", "is_deleted", "created_at")
-    entered = F.col(CHANGE_TYPE).isin("insert", "update_postimage")
+    entered = F.expr(ENTERING)
     months = with_booking_month(log_changes(log, UPDATE_VERSIONS, "batch_no")).groupBy("batch_no", "year", "month")
     return months.agg(F.count_if(entered).alias("rows_entered"), F.count_if(~entered).alias("rows_left"))
 
 
 def bookings_as_of_version(spark: SparkSession, data_dir: str, as_of: datetime = REPORT_TIME) -> DataFrame:
-    """Apply the whole change log, then read the bookings as they stood at ``as_of``, with what became of each."""
-    updates = load(spark, data_dir, "booking_updates")
-    table = Lake.scratch(spark).table("silver", "bookings", by_month_of_epoch("created_at"))
-    state = table.create_if_missing(updates.schema)
+    """Commit the change log batch by batch, then read the bookings as they stood at ``as_of``, with their fate.
+
+    Each commit only appends its batch, and a version's winning rows are picked when it is read. So
+    keeping every version costs no rewrite, and the fates need only the commits made since.
+    """
+    updates, table = load(spark, data_dir, "booking_updates"), Lake.scratch(spark).table("silver", "bookings")
+    held = HeldCommits(updates, table)
     for landing in landings(updates):
-        batch = in_batches(updates, [landing.batch_no])
-        state = apply_changes(state, batch, UPDATE_VERSIONS, Note(effective_at=landing.first_landed))
-    then = UPDATE_VERSIONS.live(table.as_of(as_of).read())
-    now = UPDATE_VERSIONS.live(state.read()).selectExpr("booking_id", "update_id AS final_update")
-    return then.join(now, "booking_id", "left").selectExpr(
+        held.release([landing.batch_no], Note(effective_at=landing.first_landed))
+    earlier = table.as_of(as_of)
+    then = UPDATE_VERSIONS.live(UPDATE_VERSIONS.latest(earlier.read()))
+    since = table.snapshot().changes(since=earlier.version + 1).select("booking_id", "update_id", "is_deleted")
+    last = UPDATE_VERSIONS.latest(since).toDF("booking_id", "last_update", "last_deletes")
+    return then.join(last, "booking_id", "left").selectExpr(
         *("booking_id", "update_id", "user_id", "property_id", "total_amount", "status", "created_at"),
-        "CASE WHEN final_update IS NULL THEN 'deleted' WHEN final_update = update_id THEN 'same' ELSE 'changed' END fate",
+        "IF(last_update > update_id, IF(last_deletes, 'deleted', 'changed'), 'same') AS fate",
     )
 
 

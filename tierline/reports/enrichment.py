@@ -7,25 +7,29 @@ from pyspark.sql import DataFrame
 from tierline.functions.bookings import booked_at
 from tierline.functions.temporal import utc_date
 from tierline.operators.history import as_of_join
-from tierline.operators.skew import lookup
+from tierline.operators.skew import Dimension, widen
 
 
-def guest_facts(users: DataFrame) -> DataFrame:
+def guest_facts(users: DataFrame) -> Dimension:
     """One row per guest."""
-    return users.selectExpr("user_id", "country AS user_country", "user_type").distinct()
+    guests = users.selectExpr("user_id", "country AS user_country", "user_type").distinct()
+    return Dimension.measured(guests, ["user_id"])
 
 
-def listing_facts(properties: DataFrame, hosts: DataFrame, destinations: DataFrame) -> DataFrame:
+def listing_owners(properties: DataFrame) -> Dimension:
+    """One row per property with the ids of its host and destination."""
+    return Dimension.measured(properties.select("property_id", "host_id", "destination_id"), ["property_id"])
+
+
+def listing_facts(properties: DataFrame, hosts: DataFrame, destinations: DataFrame) -> Dimension:
     """One row per property with its host and destination, so that bookings need one join instead of three."""
-    listings = properties.select("property_id", "property_type", "host_id", "destination_id")
     owners = hosts.selectExpr("host_id", "host_name", "is_verified AS host_is_verified")
     places = destinations.selectExpr("destination_id", "destination_name", "country AS destination_country")
-    return lookup(lookup(listings, owners, ["host_id"]), places, ["destination_id"])
-
-
-def with_guest_and_listing(bookings: DataFrame, guests: DataFrame, listings: DataFrame) -> DataFrame:
-    """Add the columns of ``guests`` and ``listings``, which are null where the id is null or unknown."""
-    return lookup(lookup(bookings, guests, ["user_id"]), listings, ["property_id"])
+    listings = widen(
+        properties.select("property_id", "property_type", "host_id", "destination_id"),
+        [Dimension.measured(owners, ["host_id"]), Dimension.measured(places, ["destination_id"])],
+    )
+    return Dimension.measured(listings, ["property_id"])
 
 
 def with_listing_when_booked(bookings: DataFrame, snapshots: DataFrame) -> DataFrame:

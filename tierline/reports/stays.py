@@ -23,7 +23,7 @@ def monthly_occupancy(bookings: DataFrame) -> DataFrame:
 def double_bookings(bookings: DataFrame) -> DataFrame:
     """The bookings whose latest version shares a night with others at the same property, and with how many."""
     stays = materialize(_stays(BOOKING_VERSIONS.latest_through(bookings, "status"))).where("check_out > check_in")
-    return overlap_counts(stays, "booking_id", "property_id", "check_in", "check_out").where("overlap_count > 0")
+    return overlap_counts(stays, "property_id", "check_in", "check_out").where("overlap_count > 0")
 
 
 def state_transitions(updates: DataFrame) -> DataFrame:

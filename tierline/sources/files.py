@@ -38,6 +38,15 @@ class Files:
         matches = self._matches(folder, prefix)
         return matches[len(matches) - 1].getPath().getName() if matches else None
 
+    def numbers(self, folder: str, label: str) -> list[int]:
+        """The sorted numbers of the entries in ``folder`` that are named like ``label=7``."""
+        return sorted(int(name.partition("=")[2]) for name in self.names(folder, f"{label}="))
+
+    def last_number(self, folder: str, label: str, default: int) -> int:
+        """The highest number among the entries in ``folder`` that have a ``numbered_name``."""
+        name = self.last_name(folder, f"{label}=")
+        return int(name.partition("=")[2]) if name else default
+
     def read_json(self, path: str) -> Any:
         stream = self._system.open(self._path(path))
         try:
@@ -68,6 +77,11 @@ class Files:
         return self._system.globStatus(self._path(f"{escape_glob(folder)}/{prefix}*")) or []
 
 
+def numbered_name(label: str, number: int) -> str:
+    """A name like ``label=00000007``, which sorts by its number."""
+    return f"{label}={number:08d}"
+
+
 def escape_glob(path: str) -> str:
     """Protect a literal path from Hadoop's wildcard expansion."""
     return "".join(f"\\{character}" if character in "\\*?[]{}" else character for character in path)

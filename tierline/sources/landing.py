@@ -40,7 +40,7 @@ def batch_of(file_path: Column) -> Column:
 
 
 def archived_name_of(file_path: Column) -> Column:
-    """The original name of a file that ``HeldBatches.of_lines`` restored."""
+    """The original name of a file that ``HeldFiles.of_lines`` restored."""
     escaped = F.regexp_extract(file_path, r"/file_name=([^/]*)/[^/]*$", 1)
     # The name was escaped once as a folder name and once more as part of a URI; neither touches "+".
     return F.url_decode(F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%252B"))))
@@ -76,7 +76,7 @@ def export_tables(
     return dict(zip(tables, in_parallel(spark, export, tables), strict=True))
 
 
-class HeldBatches:
+class HeldFiles:
     """Batch folders that one Spark job has written and that wait to be released into the landing area.
 
     This is how recorded deliveries are replayed in their original order.
@@ -86,18 +86,18 @@ class HeldBatches:
         self._files = files
         self._held = held
         self.table_folder = table_folder
-        self.batch_numbers = sorted(int(name.partition("=")[2]) for name in files.names(held, "batch_no="))
+        self.batch_numbers = files.numbers(held, "batch_no")
         files.make_folder(table_folder)
 
     @classmethod
-    def of_rows(cls, rows: DataFrame, table_folder: str) -> HeldBatches:
+    def of_rows(cls, rows: DataFrame, table_folder: str) -> HeldFiles:
         """Hold ``rows`` as JSON lines by ``batch_no``. That column and null fields are not written."""
         held = _side_folder(table_folder, "_staging")
         _writer(rows, "json").partitionBy("batch_no").save(held)
         return cls(Files(rows.sparkSession, held), held, table_folder)
 
     @classmethod
-    def of_lines(cls, lines: DataFrame, table_folder: str) -> HeldBatches:
+    def of_lines(cls, lines: DataFrame, table_folder: str) -> HeldFiles:
         """Restore files from an archive with one row per ``batch_no``, ``file_name`` and ``line_no``.
 
         Each file becomes a folder named after it, holding one part or, if it is huge, several.

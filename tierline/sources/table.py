@@ -1,14 +1,15 @@
 """Parquet tables that change one whole commit at a time.
 
 A plain Parquet folder shows half-written output to its readers and cannot be updated in place.
-A ``Table`` is a folder convention on top of Spark's own Parquet reader and writer that fixes both::
+A ``Table`` is a partitioned Parquet dataset, read and written by Spark, with a folder convention
+that fixes both::
 
-    <table>/g0001/definition.json    identity, first schema and partitioning
-    <table>/g0001/v00000007/         one commit, published by a single folder rename
-        commit.json                  schema, folders in use, and the writer's progress
-        _kind=added/                 appended rows, one Parquet folder per partition
-        _kind=rewritten/             rows that take the place of older folders
-        _kind=changes/               what that rewrite changed, row by row
+    <table>/g0001/definition.json             identity, first schema and partitioning
+    <table>/g0001/_commit_version=00000007/   one commit, published by a single folder rename
+        commit.json                           schema, folders in use, and the writer's progress
+        _kind=added/_partition=202403/        appended rows
+        _kind=rewritten/_partition=202402/    rows that take the place of older folders
+        _kind=changes/_partition=-1/          what that rewrite changed, row by row
 
 Nothing is ever overwritten or deleted, so earlier versions stay readable. Dropping a table only
 closes its generation (``g0001``); the next one starts empty and has a new identity.
@@ -16,6 +17,7 @@ closes its generation (``g0001``); the next one starts empty and has a new ident
 
 from __future__ import annotations
 
+import logging
 import time
 import uuid
 from collections.abc import Callable, Collection, Iterable, Mapping
@@ -28,15 +30,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tierline.functions.columns import no_rows
-from tierline.sources.files import FILE_STREAM_OPTIONS, STAGED_WRITE_OPTIONS, Files, escape_glob
+from tierline.sources.files import FILE_STREAM_OPTIONS, STAGED_WRITE_OPTIONS, Files, escape_glob, numbered_name
 from tierline.sources.partitioning import SINGLE
 from tierline.sources.schemas import merge_types
 
+logger = logging.getLogger(__name__)
+
 COMMIT_VERSION = "_commit_version"
 CHANGE_TYPE = "_change_type"
 KIND = "_kind"
 PARTITION = "_partition"
-SYSTEM_COLUMNS = (COMMIT_VERSION, CHANGE_TYPE, KIND, PARTITION)
+_STAGED_BATCH = "_staged_batch"
+SYSTEM_COLUMNS = (COMMIT_VERSION, CHANGE_TYPE, KIND, PARTITION, _STAGED_BATCH)
+
+# The columns that Spark derives from the folder names.
+_FOLDER_COLUMNS = StructType().add(COMMIT_VERSION, "long").add(KIND, "string").add(PARTITION, "long")
 
 ADDED, REWRITTEN, CHANGES = "added", "rewritten", "changes"
 _CHANGES_PARTITION = -1
@@ -67,6 +75,13 @@ class Folder(NamedTuple):
         return f"{_commit_name(self.version)}/{KIND}={self.kind}/{PARTITION}={self.partition}"
 
 
+class Staged(NamedTuple):
+    """Rows that are written but not yet part of their table."""
+
+    path: str
+    schema: StructType
+
+
 @dataclass(frozen=True)
 class Note:
     """What a writer records together with its rows.
@@ -118,8 +133,7 @@ class Table:
         home, definition = self._current_generation()
         if definition is None:
             raise MissingTable(self.path)
-        name = self.files.last_name(home, "v")
-        latest = int(name[1:]) if name else NO_COMMIT
+        latest = self.files.last_number(home, COMMIT_VERSION, NO_COMMIT)
         if version is not None and not NO_COMMIT <= version <= latest:
             raise MissingTable(f"{self.path} has no version {version}")
         return Snapshot(self, home, definition, latest if version is None else version)
@@ -134,6 +148,10 @@ class Table:
     def read(self) -> DataFrame:
         return self.snapshot().read()
 
+    def blank(self) -> DataFrame:
+        """The table's columns without any rows, from which to derive the schema of a table downstream."""
+        return no_rows(self.spark, self.snapshot().schema)
+
     def append(self, rows: DataFrame, note: Note = NO_NOTE) -> Snapshot:
         """Add ``rows`` as one commit, creating the table or adding columns as needed."""
         return self.create_if_missing(rows.schema).append(rows, note)
@@ -176,6 +194,7 @@ class Snapshot:
         self.operation: str = commit.get("operation", "create")
         self.effective_at: float | None = commit.get("effective_at")
         self.append_only: bool = commit.get("append_only", True)
+        self.expired_partitions: set[int] = set(commit.get("expired_partitions", []))
         feed = commit.get("feed", [])
         self.feed = None if feed is None else [Folder(*folder) for folder in feed]
 
@@ -194,7 +213,7 @@ class Snapshot:
 
     def read(self, folders: Iterable[Folder] | None = None) -> DataFrame:
         """The rows of this version, or only those in the given folders."""
-        return self._scan(self.folders if folders is None else folders, self.schema)
+        return self._scan(self.folders if folders is None else folders, self.schema).drop(*_FOLDER_COLUMNS.names)
 
     def folders_in(self, partitions: Collection[int]) -> list[Folder]:
         return [folder for folder in self.folders if folder.partition in partitions]
@@ -203,35 +222,47 @@ class Snapshot:
         """The folders with rows that ``pick`` lets through. Only the columns it looks at are scanned."""
         if not self.folders:
             return []
-        rows = self._scan(self.folders, self._with_version())
-        found = pick(rows).selectExpr(COMMIT_VERSION, self.partitioning).distinct().collect()
-        places = {tuple(place) for place in found}
-        return [folder for folder in self.folders if (folder.version, folder.partition) in places]
+        found = pick(self._scan(self.folders, self.schema)).select(*_FOLDER_COLUMNS.names).distinct()
+        return sorted(Folder(*folder) for folder in found.collect())
 
     def changes(self, since: int) -> DataFrame:
-        """The changed rows of the commits from ``since`` on, with their version and type of change."""
+        """The changed rows of the commits from ``since`` on, with their type of change and version."""
         folders = []
         for commit in self.history(since):
             if commit.feed is None:
                 raise ChangesNotRecorded(f"version {commit.version} of {self.table.path}")
             folders += commit.feed
-        rows = self._scan(folders, self._with_version().add(CHANGE_TYPE, "string"))
-        return rows.withColumn(CHANGE_TYPE, F.coalesce(CHANGE_TYPE, F.lit("insert")))
+        rows = self._scan(folders, StructType(list(self.schema)).add(CHANGE_TYPE, "string")).drop(KIND, PARTITION)
+        return rows.withColumn(CHANGE_TYPE, F.expr(f"coalesce({CHANGE_TYPE}, 'insert')"))
 
     def stream(self, after: int = NO_COMMIT) -> DataFrame:
-        """A stream of the rows that commits later than ``after`` append. Rewrites are not part of it."""
-        reader = self.table.spark.readStream.schema(self._with_version()).options(**FILE_STREAM_OPTIONS)
-        rows = reader.parquet(f"{escape_glob(self.home)}/v*/{KIND}={ADDED}")
-        return rows.where(f"{COMMIT_VERSION} > {after}").drop(COMMIT_VERSION)
+        """A stream of the rows appended later than version ``after``, up to this one. Rewrites are not part of it.
+
+        Only those commits are listed, so a run's cost does not grow with the table's history.
+        """
+        commits = ",".join(_commit_name(version) for version in range(after + 1, self.version + 1))
+        reader = self.table.spark.readStream.schema(self.schema).options(**FILE_STREAM_OPTIONS)
+        return reader.parquet(f"{escape_glob(self.home)}/{{{commits}}}/{KIND}={ADDED}")
 
     def append(self, rows: DataFrame, note: Note = NO_NOTE) -> Snapshot:
         """Commit additional rows. They are their own change feed."""
         if self.covers(note):
             return self
-        schema = merge_types(self.schema, rows.schema)
-        staged = self._stage(rows, f"'{ADDED}'", clustered=False)
+        return self.append_staged(self._stage(rows, f"'{ADDED}'"), note)
+
+    def stage_batches(self, rows: DataFrame, batch: str) -> dict[int, Staged]:
+        """Write ``rows`` for one ``append_staged`` per value of the integer column ``batch``, in rising order.
+
+        A backfill of many batches thus reads its input once, and not once per commit.
+        """
+        path, schema = self._stage(rows, f"'{ADDED}'", batch=batch)
+        numbers = self.table.files.numbers(path, _STAGED_BATCH)
+        return {number: Staged(f"{path}/{_STAGED_BATCH}={number}", schema) for number in numbers}
+
+    def append_staged(self, staged: Staged, note: Note = NO_NOTE) -> Snapshot:
+        """Commit rows that are written already."""
         added = self._staged_folders(staged, ADDED)
-        return self._commit(staged, "append", schema, self.folders + added, added, note)
+        return self._commit(staged, "append", self.folders + added, added, note)
 
     def replace(
         self,
@@ -249,70 +280,61 @@ class Snapshot:
         """
         if self.covers(note):
             return self
-        schema = merge_types(self.schema, StructType([entry for entry in rows.schema if entry.name != CHANGE_TYPE]))
         has_changes = CHANGE_TYPE in rows.columns
         kind = f"IF({CHANGE_TYPE} IS NULL, '{REWRITTEN}', '{CHANGES}')" if has_changes else f"'{REWRITTEN}'"
-        staged = self._stage(rows, kind, clustered)
+        staged = self._stage(rows, kind, clustered=clustered)
         in_use = sorted(set(self.folders) - set(folders)) + self._staged_folders(staged, REWRITTEN)
         feed = self._staged_folders(staged, CHANGES) if has_changes or operation in HOUSEKEEPING else None
-        return self._commit(staged, operation, schema, in_use, feed, note)
+        return self._commit(staged, operation, in_use, feed, note)
 
     def record(self, note: Note) -> Snapshot:
         """Commit progress alone, for input that turned out to change no row."""
         if not note.progress or self.covers(note):
             return self
-        return self._commit(self.table.staging_folder(), "progress", self.schema, self.folders, [], note)
-
-    def _with_version(self) -> StructType:
-        return StructType(list(self.schema)).add(COMMIT_VERSION, "long")
+        return self._commit(Staged(self.table.staging_folder(), self.schema), "progress", self.folders, [], note)
 
-    def _scan(self, folders: Iterable[Folder], schema: StructType) -> DataFrame:
-        spark = self.table.spark
+    def _scan(self, folders: Iterable[Folder], stored: StructType) -> DataFrame:
+        spark, schema = self.table.spark, StructType([*stored, *_FOLDER_COLUMNS])
         paths = [f"{escape_glob(self.home)}/{folder.path}" for folder in folders]
         if not paths:
             return no_rows(spark, schema)
-        return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*paths)
-
-    def _stage(self, rows: DataFrame, kind: str, clustered: bool) -> str:
-        placed = rows.selectExpr(
-            "*",
-            f"{self.version + 1}L AS {COMMIT_VERSION}",
-            f"{kind} AS {KIND}",
-            f"IF({kind} = '{CHANGES}', {_CHANGES_PARTITION}, {self.partitioning}) AS {PARTITION}",
-        )
+        return spark.read.schema(schema).option("basePath", self.home).parquet(*paths)
+
+    def _stage(self, rows: DataFrame, kind: str, batch: str | None = None, clustered: bool = False) -> Staged:
+        schema = merge_types(self.schema, StructType([entry for entry in rows.schema if entry.name != CHANGE_TYPE]))
+        places = {_STAGED_BATCH: batch} if batch else {}
+        places |= {KIND: kind, PARTITION: f"IF({kind} = '{CHANGES}', {_CHANGES_PARTITION}, {self.partitioning})"}
+        placed = rows.selectExpr("*", *[f"{sql} AS {name}" for name, sql in places.items()])
         if self.partitioning != SINGLE and not clustered:
             # Gathers small partitions into few files and splits a hot one over many tasks.
-            placed = placed.hint("rebalance", PARTITION)
-        staged = self.table.staging_folder()
-        placed.write.options(**STAGED_WRITE_OPTIONS).partitionBy(KIND, PARTITION).parquet(staged)
-        return staged
+            placed = placed.hint("rebalance", *places)
+        path = self.table.staging_folder()
+        placed.write.options(**STAGED_WRITE_OPTIONS).partitionBy(*places).parquet(path)
+        return Staged(path, schema)
 
-    def _staged_folders(self, staged: str, kind: str) -> list[Folder]:
-        names = self.table.files.names(f"{staged}/{KIND}={kind}", f"{PARTITION}=")
-        return [Folder(self.version + 1, kind, int(name.partition("=")[2])) for name in names]
+    def _staged_folders(self, staged: Staged, kind: str) -> list[Folder]:
+        partitions = self.table.files.numbers(f"{staged.path}/{KIND}={kind}", PARTITION)
+        return [Folder(self.version + 1, kind, partition) for partition in partitions]
 
     def _commit(
-        self,
-        staged: str,
-        operation: str,
-        schema: StructType,
-        folders: list[Folder],
-        feed: list[Folder] | None,
-        note: Note,
+        self, staged: Staged, operation: str, folders: list[Folder], feed: list[Folder] | None, note: Note
     ) -> Snapshot:
+        expired = set(self.folders) - set(folders) if operation == "expire" else set()
         commit = {
             "operation": operation,
             "effective_at": time.time() if note.effective_at is None else note.effective_at,
             "append_only": self.append_only and operation in ("append", "progress"),
+            "expired_partitions": sorted(self.expired_partitions | {folder.partition for folder in expired}),
             "progress": {**self.progress, **note.progress},
-            "schema": schema.jsonValue(),
+            "schema": merge_types(self.schema, staged.schema).jsonValue(),
             "folders": folders,
             "feed": feed,
         }
-        self.table.files.write_json(f"{staged}/commit.json", commit)
-        self.table.publish(staged, f"{self.home}/{_commit_name(self.version + 1)}")
+        self.table.files.write_json(f"{staged.path}/commit.json", commit)
+        self.table.publish(staged.path, f"{self.home}/{_commit_name(self.version + 1)}")
+        logger.info("%s: committed version %d (%s)", self.table.path, self.version + 1, operation)
         return self.at(self.version + 1)
 
 
 def _commit_name(version: int) -> str:
-    return f"v{version:08d}"
+    return numbered_name(COMMIT_VERSION, version)

@@ -27,9 +27,8 @@ _MAX_SECONDS = 9e18
 
 def match_payments(bookings: Table, payments: Table, events: Table, target: Table, checkpoint: str) -> None:
     """Take in the new rows of both bronze tables and update the matches that they affect."""
-    blanks = [table.snapshot().read(folders=[]) for table in (bookings, payments)]
-    events.create_if_missing(match_events(*blanks).schema)
-    follow([bookings, payments], match_events, events, checkpoint)
+    events.create_if_missing(match_events(bookings.blank(), payments.blank()).schema)
+    follow([bookings, payments], events, checkpoint, match_events)
     refresh(PROMPT_PAYMENTS, events, target)
 
 

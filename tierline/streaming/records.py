@@ -25,7 +25,7 @@ def apply_change_log(source: Table, target: Table, checkpoint: str, versioning:
         apply_changes(state, rows, versioning, note)
 
     target.create_if_missing(source.snapshot().schema)
-    follow([source], lambda rows: rows, target, checkpoint, apply)
+    follow([source], target, checkpoint, sink=apply)
 
 
 def append_unseen(source: Table, target: Table, checkpoint: str, ignored: Sequence[str]) -> None:
@@ -46,5 +46,5 @@ def append_unseen(source: Table, target: Table, checkpoint: str, ignored: Sequen
             unseen = unseen.alias("offered").join(stored.alias("stored"), F.expr(equal), "left_anti")
         state.append(unseen, note)
 
-    target.create_if_missing(content(source.snapshot().read(folders=[])).schema)
-    follow([source], content, target, checkpoint, append)
+    target.create_if_missing(content(source.blank()).schema)
+    follow([source], target, checkpoint, content, append)

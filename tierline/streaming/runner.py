@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
-from tierline.sources.files import Files
+from tierline.sources.files import Files, numbered_name
 from tierline.sources.table import NO_COMMIT, Note, Snapshot, Table
 
 # Commits one micro-batch, with the given note, on top of the given state of the target table.
@@ -28,7 +28,7 @@ def drain(stream: DataFrame, target: Table, checkpoint: str, sink: Sink) -> None
     with the rows, and a replay of a committed batch is skipped. The checkpoint belongs to the
     table's identity, so a table that is dropped and created again starts from the beginning.
     """
-    location = f"{checkpoint}/{target.snapshot().table_id}"
+    location = _location(checkpoint, target.snapshot())
     files = Files(target.spark, location)
     failures: list[Exception] = []
 
@@ -60,13 +60,14 @@ def drain(stream: DataFrame, target: Table, checkpoint: str, sink: Sink) -> None
 
 def follow(
     sources: Sequence[Table],
-    transform: Callable[..., DataFrame],
     target: Table,
     checkpoint: str,
+    transform: Callable[..., DataFrame] = lambda rows: rows,
     sink: Sink = Snapshot.append,
 ) -> None:
     """Drain the rows appended to ``sources``, combined by ``transform``, into ``target``.
 
+    Spark cannot see into a sink, so it is ``transform`` that decides which columns are scanned.
     A new target of a source that has had rows removed starts from that source's present content,
     not from its old appends, so expired and erased rows do not come back.
     """
@@ -78,16 +79,25 @@ def follow(
         loaded = Note({name: origin.version for name, origin in origins.items()})
         sink(state, transform(*[origin.read() for origin in origins.values()]), loaded)
         state = target.snapshot()
-    starts = {name: state.progress.get(name, NO_COMMIT) for name in origins}
+    preloaded = {name: state.progress.get(name, NO_COMMIT) for name in origins}
 
-    def checked_sink(current: Snapshot, batch: DataFrame, note: Note) -> None:
-        for origin in origins.values():
-            if origin.table.snapshot().schema != origin.schema:
-                raise ProgressMismatch(f"{origin.table.path} gained columns during this run; run again to read them")
-        sink(current, batch, Note({**starts, **note.progress}))
+    def sink_naming_sources(current: Snapshot, batch: DataFrame, note: Note) -> None:
+        sink(current, batch, Note({**preloaded, **note.progress}))
 
-    streams = [origin.stream(after=starts[name]) for name, origin in origins.items()]
-    drain(transform(*streams), target, checkpoint, checked_sink)
+    # A finished run leaves a marker per source, which spares later runs the listing of older commits.
+    files, markers = Files(target.spark, checkpoint), f"{_location(checkpoint, state)}/drained"
+    done = {
+        origin: files.last_number(markers, origin.table_id, default=preloaded[name]) for name, origin in origins.items()
+    }
+    if any(version < origin.version for origin, version in done.items()):
+        streams = [origin.stream(after=version) for origin, version in done.items()]
+        drain(transform(*streams), target, checkpoint, sink_naming_sources)
+        for origin in done:
+            files.make_folder(f"{markers}/{numbered_name(origin.table_id, origin.version)}")
+
+
+def _location(checkpoint: str, state: Snapshot) -> str:
+    return f"{checkpoint}/{state.table_id}"
 
 
 def _known(state: Snapshot, kind: str) -> set[str]:

@@ -11,7 +11,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierline.functions.bookings import booking_totals, summed_totals
+from tierline.functions.bookings import TOTALLED_COLUMNS, booking_totals, summed_totals
 from tierline.functions.temporal import utc_date, with_month
 from tierline.operators.merge import fold_into, rewrite
 from tierline.operators.sequences import join_sessions, session_pieces
@@ -24,17 +24,18 @@ def accumulate(
     source: Table,
     target: Table,
     checkpoint: str,
+    columns: Sequence[str],
     partial: Callable[[DataFrame], DataFrame],
     keys: Sequence[str],
     combine: Sequence[Column],
 ) -> None:
-    """Fold the ``partial`` aggregates of all new source rows into ``target`` with ``combine``."""
+    """Fold the ``partial`` aggregates over the ``columns`` of all new source rows into ``target`` with ``combine``."""
 
     def fold(state: Snapshot, rows: DataFrame, note: Note) -> None:
         fold_into(state, partial(rows), keys, combine, note)
 
-    target.create_if_missing(partial(source.snapshot().read(folders=[])).schema)
-    follow([source], lambda rows: rows, target, checkpoint, fold)
+    target.create_if_missing(partial(source.blank()).schema)
+    follow([source], target, checkpoint, lambda rows: rows.select(*columns), fold)
 
 
 def keep_rolling_totals(bookings: Table, target: Table, checkpoint: str, dimension: str, days: int) -> None:
@@ -47,7 +48,8 @@ def keep_rolling_totals(bookings: Table, target: Table, checkpoint: str, dimensi
         repeated = daily.withColumn("days_in", F.explode(F.lit(list(range(days)))))
         return repeated.selectExpr("date_sub(day, days_in) AS window_start", dimension, "total_count", "total_revenue")
 
-    accumulate(bookings, target, checkpoint, windows, ["window_start", dimension], summed_totals())
+    columns = [*TOTALLED_COLUMNS, dimension]
+    accumulate(bookings, target, checkpoint, columns, windows, ["window_start", dimension], summed_totals())
 
 
 def keep_guest_sketches(bookings: Table, target: Table, checkpoint: str) -> None:
@@ -57,7 +59,7 @@ def keep_guest_sketches(bookings: Table, target: Table, checkpoint: str) -> None
     def sketches(rows: DataFrame) -> DataFrame:
         return distinct_sketches(with_month(rows, F.col("created_at")), month, "user_id")
 
-    accumulate(bookings, target, checkpoint, sketches, month, united_sketches())
+    accumulate(bookings, target, checkpoint, ["created_at", "user_id"], sketches, month, united_sketches())
 
 
 def keep_guest_sessions(bookings: Table, target: Table, checkpoint: str, gap_seconds: int) -> None:
@@ -81,5 +83,5 @@ def keep_guest_sessions(bookings: Table, target: Table, checkpoint: str, gap_sec
         joined = join_sessions(stored.unionByName(pieces(rows)), "user_id", gap_seconds, summed_totals())
         rewrite(state, folders, joined, ["user_id", "session_start"], note)
 
-    target.create_if_missing(pieces(bookings.snapshot().read(folders=[])).schema)
-    follow([bookings], lambda rows: rows, target, checkpoint, extend)
+    target.create_if_missing(pieces(bookings.blank()).schema)
+    follow([bookings], target, checkpoint, lambda rows: rows.select(*TOTALLED_COLUMNS, "user_id"), extend)
