@@ -79,7 +79,11 @@ def test_the_command_line_runs_and_maintains_a_lake(lake, capsys):
     assert [line["version"] for line in tierline("run", EXAMPLE_JOB_FILE, "bookings", "hosts")] == [0] * 5
     tierline("drop", "silver", "bookings")
     assert len(tierline("tables")) == 4
+    assert [line["version"] for line in tierline("run", EXAMPLE_JOB_FILE, "bookings", "--layers", "silver")] == [0]
+    assert len(tierline("history", "gold", "bookings_monthly")) == 1
     tierline("run", EXAMPLE_JOB_FILE, "bookings")
+    lost = "SELECT (SELECT count(*) FROM bronze_bookings) - count(*) AS lost FROM silver_bookings"
+    assert tierline("sql", lost) == [{"lost": 0}]
     assert_equals_sql(lake.table("gold", "bookings_monthly").read(), data_dir, MONTHLY_TOTALS)
     assert [line["operation"] for line in tierline("history", "gold", "bookings_monthly")] == ["merge", "append"]
     assert len(tierline("show", "gold", "bookings_monthly", "--changes-since", "1", "--rows", "3")) == 3

@@ -1,12 +1,15 @@
 from __future__ import annotations
 
 from collections import Counter
+from dataclasses import replace
 from datetime import datetime, timedelta, timezone
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tests.support import bag, frame
+from tierline.functions.bookings import TOTALLED_COLUMNS
 from tierline.plans import gold
 from tierline.plans.maintenance import Retention, compact, erase, expire, unused_paths
 from tierline.plans.summaries import MONTHLY_BOOKINGS
@@ -46,6 +49,33 @@ def test_expiring_silver_leaves_gold_as_it_is(layers):
     assert bag(gold.refresh(MONTHLY_BOOKINGS, silver, monthly).read()) == before
 
 
+def late_booking(spark, month: datetime):
+    return frame(spark, "booking_id int, created_at timestamp, total_amount double", [(9, month, 0.5)])
+
+
+def test_months_with_expired_rows_keep_their_full_totals(spark, layers):
+    silver, monthly = layers
+    expire(silver, F.col("booking_id").isin(1, 3))
+    silver.append(late_booking(spark, JANUARY))
+    doomed = frame(spark, "booking_id int", [(2,)])
+    with pytest.raises(AnalysisException, match="booking_id"):
+        erase(silver, doomed, MONTHLY_BOOKINGS, monthly, ["created_at"])
+    erase(silver, doomed, MONTHLY_BOOKINGS, monthly, TOTALLED_COLUMNS)
+    assert bag(monthly.read()) == Counter([(2024, 1, 2, 1.5), (2024, 2, 1, 1.0), (2024, 3, 1, 1.0)])
+
+
+def test_a_summary_that_cannot_be_adjusted_refuses_only_months_with_expired_rows(spark, layers):
+    (silver, monthly), summary = layers, replace(MONTHLY_BOOKINGS, additive=False)
+    expire(silver, F.col("booking_id") == 1)
+    silver.append(late_booking(spark, MARCH))
+    refreshed = gold.refresh(summary, silver, monthly)
+    assert bag(refreshed.read().where("month = 3")) == Counter([(2024, 3, 2, 1.5)])
+    silver.append(late_booking(spark, JANUARY))
+    with pytest.raises(gold.IncompleteSource, match="202401"):
+        gold.refresh(summary, silver, monthly)
+    assert monthly.snapshot().version == refreshed.version
+
+
 def test_erasure_reaches_gold_and_leaves_no_identity_in_the_feed(spark, layers, either_join):
     silver, monthly = layers
     march = silver.snapshot().folders_in({202403})

@@ -34,6 +34,14 @@ def test_a_merge_updates_chosen_columns_and_inserts_the_rest(spark, table, eithe
     assert set(untouched) <= set(merged.folders)
 
 
+def test_a_merge_leaves_the_earlier_version_readable_and_writes_no_row_twice(spark, table):
+    before = bag(table.read())
+    merged = merge_into(table, frame(spark, "key int, a string", [(2, "new"), (3, "new")]), ["key"], update=["a"])
+    assert bag(table.snapshot(0).read()) == before
+    written = [folder for folder in {*merged.folders, *merged.feed} if folder.version == merged.version]
+    assert bag(merged.read(written)) == Counter([(2, "x", "y"), (2, "new", "y"), (3, "new", None)])
+
+
 def test_an_ambiguous_merge_is_refused_and_changes_nothing(spark, table):
     with pytest.raises(AmbiguousMerge) as refusal:
         merge_into(table, frame(spark, "key int, a string", [(1, "p"), (1, "p"), (2, "q")]), ["key"], ["a"])

@@ -62,6 +62,7 @@ STATEMENTS = {
     quality.late_arrival_report: quality_sql.LATE_ARRIVALS,
     quality.layer_reconciliation: quality_sql.GOLD_AUDIT,
     quality.payment_reconciliation: quality_sql.PAYMENT_OUTCOMES,
+    quality.payment_double_charges: quality_sql.REPEATED_CHARGES,
     versions.commit_history: versions_sql.COMMITS,
     versions.changes_since_version: versions_sql.RECENT_INSERTS,
     versions.booking_change_feed: versions_sql.BOOKING_CHANGES,

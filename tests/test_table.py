@@ -37,6 +37,17 @@ def test_earlier_versions_and_their_changes_stay_readable(spark, table):
         table.snapshot(3)
 
 
+def test_staged_batches_appear_one_commit_at_a_time(spark, table):
+    rows = spark.range(30).selectExpr("id", "CAST(id % 3 * 6 - 2 AS INT) AS batch")
+    state = table.create_if_missing(rows.schema)
+    staged = state.stage_batches(rows, "batch")
+    assert (list(staged), table.read().count()) == ([-2, 4, 10], 0)
+    for batch in staged.values():
+        state = state.append_staged(batch)
+    assert bag(state.read()) == bag(rows)
+    assert bag(state.changes(since=1), "_commit_version", "batch") == Counter({(1, 4): 10, (2, 10): 10})
+
+
 def test_a_failed_write_leaves_no_trace(spark, table):
     table.append(spark.range(3))
     with pytest.raises(PySparkException):

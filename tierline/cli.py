@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import argparse
 import json
+import logging
 from collections.abc import Iterator, Sequence
 from datetime import datetime, timezone
 
+from pyspark.sql import DataFrame
+
 from tierline.plans import maintenance
 from tierline.plans.config import load_jobs
 from tierline.plans.job import run_all
@@ -20,8 +23,10 @@ Report = Iterator[dict]
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one command and print its report as JSON lines."""
+    """Run one command and print its report as JSON lines. Progress is logged to standard error."""
     options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("tierline").setLevel(logging.INFO)
     for line in options.command(Lake(build_session(), options.lake), options):
         print(json.dumps(line))
 
@@ -33,9 +38,9 @@ def _run(lake: Lake, options: argparse.Namespace) -> Report:
     if unknown:
         raise SystemExit(f"{options.job_file} does not define {sorted(unknown)}")
     chosen = [job for name, job in jobs.items() if name in options.tables or not options.tables]
-    run_all(chosen)
+    run_all(chosen, options.layers)
     for job in chosen:
-        yield from (_state(table.snapshot()) for table in (job.bronze, job.silver, job.gold) if table)
+        yield from (_state(table.snapshot()) for layer in options.layers if (table := getattr(job, layer)))
 
 
 def _export(lake: Lake, options: argparse.Namespace) -> Report:
@@ -63,7 +68,13 @@ def _show(lake: Lake, options: argparse.Namespace) -> Report:
     """Print some rows of a table, or of its change feed."""
     state = lake.table(options.layer, options.table).snapshot(options.version)
     rows = state.read() if options.changes_since is None else state.changes(options.changes_since)
-    yield from (json.loads(row[0]) for row in rows.selectExpr("to_json(struct(*))").take(options.rows))
+    yield from _first_rows(rows, options.rows)
+
+
+def _sql(lake: Lake, options: argparse.Namespace) -> Report:
+    """Print some rows of a Spark SQL query over the tables, which are named like silver_bookings."""
+    lake.register_views()
+    yield from _first_rows(lake.spark.sql(options.statement), options.rows)
 
 
 def _drop(lake: Lake, options: argparse.Namespace) -> Report:
@@ -96,6 +107,10 @@ def _unused(lake: Lake, options: argparse.Namespace) -> Report:
         yield {"unused": path}
 
 
+def _first_rows(rows: DataFrame, count: int) -> Report:
+    return (json.loads(row[0]) for row in rows.selectExpr("to_json(struct(*))").take(count))
+
+
 def _state(state: Snapshot) -> dict:
     moment = state.effective_at and datetime.fromtimestamp(state.effective_at, timezone.utc).isoformat()
     return {"table": state.table.path, "version": state.version, "operation": state.operation, "effective_at": moment}
@@ -122,6 +137,7 @@ def _parser() -> argparse.ArgumentParser:
     run = command(_run)
     run.add_argument("job_file", help="TOML file with one section per table")
     run.add_argument("tables", nargs="*", help="run only these tables")
+    run.add_argument("--layers", nargs="+", choices=LAYERS, default=LAYERS, help="run only these stages")
 
     export = command(_export)
     export.add_argument("source", help="folder that holds TABLE.parquet")
@@ -134,6 +150,10 @@ def _parser() -> argparse.ArgumentParser:
     show.add_argument("--changes-since", type=int, metavar="VERSION", help="read the change feed instead")
     show.add_argument("--rows", type=int, default=20)
 
+    sql = command(_sql)
+    sql.add_argument("statement")
+    sql.add_argument("--rows", type=int, default=20)
+
     expire = command(_expire)
     expire.add_argument("--as-of", type=_utc_time, default=datetime.now(timezone.utc), help="ISO time; default now")
     expire.add_argument("--days", type=int, nargs=3, default=(), metavar=LAYERS, help="default 30 90 365")

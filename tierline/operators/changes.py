@@ -2,22 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierline.functions.columns import quote, record
 from tierline.operators.dedupe import Versioning
 from tierline.sources.table import CHANGE_TYPE
 
-# Given "before" or "after", what the change feed shows of that struct column; null for no row.
-Image = Callable[[str], Column]
-
 DIFFERENT = "NOT before <=> after"
 
-# SQL for whether a change row shows a row entering its table rather than leaving it.
-ENTERING = f"{CHANGE_TYPE} IN ('insert', 'update_postimage')"
+# Given "before" or "after", SQL for whether that struct column is a row that the change feed shows.
+Liveness = Callable[[str], str]
+
+
+def _is_present(image: str) -> str:
+    return f"{image} IS NOT NULL"
 
 
 def pair_up(old: DataFrame, new: DataFrame, keys: Sequence[str], null_keys: bool = True) -> DataFrame:
@@ -38,18 +39,22 @@ def pair_up(old: DataFrame, new: DataFrame, keys: Sequence[str], null_keys: bool
     return before.join(after, F.expr(same_key), "full").select("before", "after")
 
 
-def change_rows(pairs: DataFrame, keep: Sequence[str] = (), shown: Image = F.col) -> DataFrame:
+def change_rows(pairs: DataFrame, keep: Sequence[str] = (), is_live: Liveness = _is_present) -> DataFrame:
     """Spell out ``before`` and ``after`` pairs as change rows, behind the columns ``keep``."""
-    return pairs.select(*keep, F.inline(_changes(shown))).select(*keep, "_image.*", CHANGE_TYPE)
+    leaving, entering = _change_types(is_live)
+    images = pairs.selectExpr(*keep, _one_row_each({"before": leaving, "after": entering}))
+    return images.where(f"{CHANGE_TYPE} IS NOT NULL").select(*keep, "_image.*", CHANGE_TYPE)
 
 
-def settle(pairs: DataFrame, changed: Column, change_feed: bool, shown: Image = F.col) -> DataFrame:
-    """The rows for ``Snapshot.replace``: ``after`` where ``changed`` holds, else ``before``, and any change rows."""
-    current = F.when(changed, F.col("after")).otherwise(F.col("before"))
+def settle(pairs: DataFrame, changed: str, change_feed: bool, is_live: Liveness = _is_present) -> DataFrame:
+    """The rows for ``Snapshot.replace``: ``after`` where the SQL condition ``changed`` holds, else ``before``."""
+    decided, current = pairs.selectExpr("*", f"{changed} AS _changed"), "IF(_changed, after, before)"
     if not change_feed:
-        return pairs.select(current.alias("_image")).where("_image IS NOT NULL").select("_image.*")
-    entries = F.concat(F.array(_entry(None, current)), F.when(changed, _changes(shown)).otherwise(F.array()))
-    return pairs.select(F.inline(entries)).where("_image IS NOT NULL").select("_image.*", CHANGE_TYPE)
+        return decided.selectExpr(f"{current} AS _image").where("_image IS NOT NULL").select("_image.*")
+    leaving, entering = _change_types(is_live)
+    replaced = f"IF(_changed AND {is_live('before')}, before, NULL)"
+    images = decided.selectExpr(_one_row_each({current: f"IF(_changed, {entering}, NULL)", replaced: leaving}))
+    return images.where("_image IS NOT NULL").select("_image.*", CHANGE_TYPE)
 
 
 def diff(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -57,21 +62,21 @@ def diff(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
     return change_rows(pair_up(old, new, keys).where(DIFFERENT))
 
 
-def _entry(change_type: str | None, image: Column) -> Column:
-    return F.struct(F.lit(change_type).alias(CHANGE_TYPE), image.alias("_image"))
-
-
-def _changes(shown: Image) -> Column:
-    before, after = shown("before"), shown("after")
-    existed, exists = F.isnotnull(before), F.isnotnull(after)
+def _change_types(is_live: Liveness) -> tuple[str, str]:
+    """SQL for the type of change that ``before`` shows and that ``after`` shows; null if it is no live row."""
+    existed, exists = is_live("before"), is_live("after")
     return (
-        F.when(existed & exists, F.array(_entry("update_preimage", before), _entry("update_postimage", after)))
-        .when(exists, F.array(_entry("insert", after)))
-        .when(existed, F.array(_entry("delete", before)))
-        .otherwise(F.array())
+        f"IF({existed}, IF({exists}, 'update_preimage', 'delete'), NULL)",
+        f"IF({exists}, IF({existed}, 'update_postimage', 'insert'), NULL)",
     )
 
 
+def _one_row_each(change_types: Mapping[str, str]) -> str:
+    """SQL that generates a row per ``_image`` with its type of change; both are given as SQL."""
+    entries = [f"struct({image} AS _image, {kind} AS {CHANGE_TYPE})" for image, kind in change_types.items()]
+    return f"inline(array({', '.join(entries)}))"
+
+
 def log_changes(log: DataFrame, versioning: Versioning, batch: str) -> DataFrame:
     """The change feed that applying ``log`` one ``batch`` at a time would give, for all batches in one pass.
 
@@ -84,7 +89,7 @@ def log_changes(log: DataFrame, versioning: Versioning, batch: str) -> DataFrame
         batch, F.max(image).over(earlier).alias("before"), image.alias("after")
     )
     effective = steps.where(versioning.supersedes("after", "before"))
-    return change_rows(effective, keep=[batch], shown=versioning.live_image)
+    return change_rows(effective, keep=[batch], is_live=versioning.is_live)
 
 
 def extract_dates(extracts: DataFrame, taken: str) -> list:

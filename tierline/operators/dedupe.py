@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierline.functions.columns import any_null, quote
@@ -57,14 +57,15 @@ class Versioning:
         """Leave out the rows that only stand for a deletion."""
         return rows.where(f"{quote(self.deleted)} IS NOT TRUE") if self.deleted else rows
 
-    def live_image(self, image: str) -> Column:
-        """The struct column ``image``, or null if it stands for a deletion."""
-        return F.expr(f"IF({image}.{quote(self.deleted)}, NULL, {image})" if self.deleted else image)
+    def is_live(self, image: str) -> str:
+        """SQL for whether the struct column ``image`` holds a row that does not stand for a deletion."""
+        present = f"{image} IS NOT NULL"
+        return f"{present} AND {image}.{quote(self.deleted)} IS NOT TRUE" if self.deleted else present
 
-    def supersedes(self, new: str, old: str) -> Column:
-        """Whether the row in struct column ``new`` replaces that in ``old``; either may be null."""
+    def supersedes(self, new: str, old: str) -> str:
+        """SQL for whether the row in struct column ``new`` replaces that in ``old``; either may be null."""
         new_rank, old_rank = (", ".join(f"{image}.{quote(name)}" for name in self.order) for image in (new, old))
-        return F.expr(f"{new} IS NOT NULL AND ({old} IS NULL OR struct({new_rank}) > struct({old_rank}))")
+        return f"{new} IS NOT NULL AND ({old} IS NULL OR struct({new_rank}) > struct({old_rank}))"
 
 
 def keep_latest(rows: DataFrame, versioning: Versioning, count_as: str) -> DataFrame:

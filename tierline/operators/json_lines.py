@@ -72,10 +72,7 @@ def infer_schema(
     """
     let_last_duplicate_win(lines.sparkSession)
     line, known = column(text), as_delivered(stored or T.StructType())
-    scalars = [field.name for field in known if isinstance(field.dataType, T.AtomicType)]
-    if scalars:
-        lines = lines.where(F.size(F.array_except(F.json_object_keys(line), F.lit(scalars))) > 0)
-    objects = lines.select(json_object(line).alias("value"))
+    objects = lines.where(_may_hold_more_than(line, known)).select(json_object(line).alias("value"))
     seen = _storable(_merged_type(objects), lambda: objects, known, hints or {}, ())
     fields = seen.fields if isinstance(seen, T.StructType) else []
     return T.StructType([field for field in fields if field.name != END_MARK])
@@ -128,7 +125,8 @@ def field_census(lines: DataFrame, text: str, batch: str) -> DataFrame:
     ]
     return (
         _layouts(lines, text, batch)
-        .select(batch, "count", F.inline("fields"))
+        .select(batch, "count", F.inline_outer("fields"))
+        .where("field_name IS NOT NULL")
         .groupBy("field_name")
         .agg(
             F.coalesce(*candidates, F.lit("string")).alias("inferred_type"),
@@ -212,6 +210,12 @@ def _fitted_value(stored: T.StructField, delivered: T.StructField) -> Column:
     return F.when(F.array_contains("_misfits", delivered.name), None).otherwise(value).alias(stored.name)
 
 
+def _may_hold_more_than(line: Column, known: T.StructType) -> Column:
+    """False only if every name in the line is that of a known scalar column. Far cheaper than parsing it."""
+    scalars = [field.name for field in known if isinstance(field.dataType, T.AtomicType) and field.name.isidentifier()]
+    return line.rlike(rf'[{{,]\s*+"(?!(?:{"|".join(scalars)})")') if scalars else F.lit(True)
+
+
 def _merged_type(values: DataFrame) -> T.DataType:
     return shape_to_type(values.agg(F.schema_of_variant_agg("value")).collect()[0][0])
 

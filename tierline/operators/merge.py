@@ -58,9 +58,9 @@ def merge_into(
         pairs = updates.join(stored).select(
             F.struct(*map(quote, stored.columns)).alias("before"), F.when(F.isnotnull("_update"), after).alias("after")
         )
-        merged = settle(pairs, F.isnotnull("after"), state.change_feed).unionByName(inserted, allowMissingColumns=True)
         if state.change_feed:
-            merged = merged.unionByName(inserted.withColumn(CHANGE_TYPE, F.lit("insert")), allowMissingColumns=True)
+            inserted = inserted.withColumn(CHANGE_TYPE, F.lit("insert"))
+        merged = settle(pairs, "after IS NOT NULL", state.change_feed).unionByName(inserted, allowMissingColumns=True)
         return state.replace(folders, merged, "merge")
 
 
@@ -112,7 +112,7 @@ def apply_changes(
     keys, keyed = list(versioning.keys), versioning.keyed(rows)
     folders = state.folders_holding(lambda stored: stored.join(keyed.select(keys).distinct(), keys, "left_semi"))
     pairs = pair_up(state.read(folders), versioning.latest(prepare(keyed)), keys, null_keys=False)
-    winners = settle(pairs, versioning.supersedes("after", "before"), state.change_feed, versioning.live_image)
+    winners = settle(pairs, versioning.supersedes("after", "before"), state.change_feed, versioning.is_live)
     return state.replace(folders, winners, "merge", note)
 
 
@@ -121,7 +121,7 @@ def rewrite(
 ) -> Snapshot:
     """Commit ``rows`` in place of ``folders``. A change feed is derived by comparing both on their ``keys``."""
     if state.change_feed:
-        rows = settle(pair_up(state.read(folders), rows, keys), F.expr(DIFFERENT), change_feed=True)
+        rows = settle(pair_up(state.read(folders), rows, keys), DIFFERENT, change_feed=True)
     return state.replace(folders, rows, "merge", note)
 
 

@@ -51,12 +51,13 @@ class Dimension:
     """A table with few ``rows`` per key, ready to be joined to facts whose keys may be skewed or null.
 
     If it ``is_small`` it is broadcast. Otherwise the facts of hot keys are spread over all tasks,
-    and only those keys' dimension rows are repeated.
+    and only those keys' dimension rows are repeated. With ``nulls_match``, null is a key like any other.
     """
 
     rows: DataFrame
     keys: Sequence[str]
     is_small: bool
+    nulls_match: bool = False
 
     @classmethod
     def measured(cls, rows: DataFrame, keys: Sequence[str]) -> Dimension:
@@ -80,7 +81,8 @@ class Dimension:
             all_salts = F.sequence(F.lit(0), F.when(is_hot, width - 1).otherwise(0))
             rows, keys = self.rows.withColumn(SALT, F.explode(all_salts)), [*self.keys, SALT]
         renamed = {key: f"_dimension_{key}" for key in keys}
-        matches = [F.expr(f"{quote(key)} = {quote(other)}") for key, other in renamed.items()]
+        equals = "<=>" if self.nulls_match else "="
+        matches = [F.expr(f"{quote(key)} {equals} {quote(other)}") for key, other in renamed.items()]
         if condition is not None:
             matches.append(condition)
         return facts.join(rows.withColumnsRenamed(renamed), matches, how).drop(SALT, *renamed.values())

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tierline.functions.json_values import has_content
-from tierline.operators.json_lines import MALFORMED, MISFIT_FIELDS, RESCUE_COLUMNS, parse_lines
+from tierline.operators.json_lines import MALFORMED, MISFIT_FIELDS, RESCUE_COLUMNS, RESCUED_TEXT, parse_lines
 from tierline.runtime import cached
 from tierline.sources.feeds import INGESTED_AT, Feed
 from tierline.sources.files import Files
@@ -46,12 +46,13 @@ def ingest_with_quarantine(
     keep their text and get a ``reason`` and a list of ``bad_fields``. Blank lines are skipped.
     """
     filled = lines.where(has_content(F.col(text)))
-    with cached(parse_lines(filled, text, expected, strict_strings=True)) as parsed:
-        refused = parsed.where(IS_RESCUED).select(
+    with cached(parse_lines(filled, text, expected, strict_strings=True).drop(text)) as parsed:
+        refused = parsed.where(IS_RESCUED).withColumnRenamed(RESCUED_TEXT, text)
+        explained = refused.select(
             *lines.columns,
             F.when(F.col(MALFORMED), "malformed").otherwise("misfit").alias("reason"),
             F.array_join(MISFIT_FIELDS, ",").alias("bad_fields"),
         )
-        accepted = parsed.where(f"NOT ({IS_RESCUED})").drop(text, *RESCUE_COLUMNS)
-        quarantine.append(refused, note)
+        accepted = parsed.where(f"NOT ({IS_RESCUED})").drop(*RESCUE_COLUMNS)
+        quarantine.append(explained, note)
         target.append(accepted.withColumn(INGESTED_AT, F.current_timestamp()), note)

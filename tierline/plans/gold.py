@@ -14,11 +14,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierline.functions.columns import as_schema, conform
-from tierline.operators.changes import ENTERING, pair_up, settle
-from tierline.operators.skew import broadcast_limit, row_bytes
+from tierline.operators.changes import pair_up, settle
+from tierline.operators.skew import Dimension, broadcast_limit, row_bytes
 from tierline.runtime import cached
 from tierline.sources.partitioning import SINGLE
-from tierline.sources.table import NO_NOTE, Folder, Note, Snapshot, Table
+from tierline.sources.table import ENTERING, NO_NOTE, Folder, Note, Snapshot, Table
 
 
 class IncompleteSource(RuntimeError):
@@ -115,14 +115,11 @@ def restate(summary: Summary, origin: Snapshot, state: Snapshot, changed: DataFr
         return state.record(note)
 
     rows = summary.assign(_source_rows(summary, origin, {partition for place in extent for partition in place.source}))
-    if sum(place["sum(size)"] for place in extent) <= broadcast_limit(rows.sparkSession):
-        groups = F.broadcast(groups)
-        fresh = summary.aggregate(_match(rows, groups, summary.keys, "left_semi"))
-    else:
-        # Shuffling raw rows for the join would send a hot group to one task; aggregates are light.
-        fresh = _match(summary.aggregate(rows), groups, summary.keys, "left_semi")
+    is_small = sum(place["sum(size)"] for place in extent) <= broadcast_limit(rows.sparkSession)
+    affected = Dimension(groups, summary.keys, is_small, nulls_match=True).join(rows, "left_semi")
+    fresh = conform(summary.aggregate(affected), summary.schema)
     folders = state.folders_in({place.target for place in extent})
-    return _upsert(summary, state, folders, conform(fresh, summary.schema), groups, note)
+    return _upsert(summary, state, folders, fresh, F.broadcast(groups) if is_small else groups, note)
 
 
 def _source_rows(summary: Summary, origin: Snapshot, partitions: set[int]) -> DataFrame:
@@ -157,11 +154,11 @@ def _upsert(
         return state.append(fresh, note)
     stored, identity = state.read(folders), summary.keys + summary.detail_keys
     if not summary.drop_empty:
-        rows = settle(pair_up(stored, fresh, identity), F.isnotnull("after"), state.change_feed)
+        rows = settle(pair_up(stored, fresh, identity), "after IS NOT NULL", state.change_feed)
         return state.replace(folders, rows, "merge", note)
     if state.change_feed:
         superseded = _match(stored, groups, summary.keys, "left_semi")
-        fresh = settle(pair_up(superseded, fresh, identity), F.lit(True), change_feed=True)
+        fresh = settle(pair_up(superseded, fresh, identity), "true", change_feed=True)
     untouched = _match(stored, groups, summary.keys, "left_anti")
     return state.replace(folders, untouched.unionByName(fresh, allowMissingColumns=True), "merge", note)
 

@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import logging
+import time
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from tierline.plans import bronze, gold, silver
 from tierline.plans.gold import Summary
-from tierline.plans.lake import Lake
+from tierline.plans.lake import LAYERS, Lake
 from tierline.runtime import in_parallel
 from tierline.sources.feeds import Feed
 from tierline.sources.partitioning import SINGLE
 from tierline.sources.table import Table
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class LayeredJob:
@@ -55,11 +59,13 @@ class LayeredJob:
             strict_dates=strict_dates,
         )
 
-    def run(self) -> None:
-        """Run the stages in order. A stage that fails raises, and the later ones do not start."""
-        self.ingest()
-        self.refine()
-        self.refresh()
+    def run(self, layers: Collection[str] = LAYERS) -> None:
+        """Run the stages of the given layers in order. A stage that fails raises, and the later ones do not start."""
+        for layer, stage in zip(LAYERS, (self.ingest, self.refine, self.refresh), strict=True):
+            if layer in layers:
+                started = time.monotonic()
+                stage()
+                logger.info("%s: %s stage took %.1f s", self.feed.path, layer, time.monotonic() - started)
 
     def ingest(self) -> None:
         bronze.ingest(self.feed, self.bronze, f"{self.checkpoints}/bronze")
@@ -72,7 +78,7 @@ class LayeredJob:
             gold.refresh(self.summary, self.silver, self.gold)
 
 
-def run_all(jobs: Sequence[LayeredJob]) -> None:
+def run_all(jobs: Sequence[LayeredJob], layers: Collection[str] = LAYERS) -> None:
     """Run the jobs of several feeds side by side. A failure is raised once the others have finished."""
     if jobs:
-        in_parallel(jobs[0].bronze.spark, LayeredJob.run, jobs)
+        in_parallel(jobs[0].bronze.spark, lambda job: job.run(layers), jobs)

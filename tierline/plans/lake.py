@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+from tierline.functions.columns import quote
 from tierline.runtime import work_folder
 from tierline.session import tune
 from tierline.sources.files import Files
@@ -41,3 +42,9 @@ class Lake:
         """The existing tables of a layer, by name."""
         named = {name: self.table(layer, name) for name in Files(self.spark, self.root).names(f"{self.root}/{layer}")}
         return {name: table for name, table in named.items() if table.exists()}
+
+    def register_views(self) -> None:
+        """Make the latest version of every table a temporary SQL view named like ``gold_bookings_monthly``."""
+        for layer in LAYERS:
+            for name, table in self.tables(layer).items():
+                table.read().createOrReplaceTempView(quote(f"{layer}_{name}"))

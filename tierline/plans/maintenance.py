@@ -10,6 +10,7 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tierline.functions.columns import no_rows
 from tierline.operators.merge import delete_keys
 from tierline.plans.gold import Summary, refresh
 from tierline.sources.partitioning import SINGLE
@@ -45,17 +46,22 @@ def expire(table: Table, expired: Column) -> Snapshot:
     return state.replace(folders, state.read(folders).where(~expired | F.isnull(expired)), "expire", clustered=True)
 
 
-def erase(silver: Table, doomed: DataFrame, summary: Summary, gold: Table, group_columns: Sequence[str]) -> Snapshot:
+def erase(silver: Table, doomed: DataFrame, summary: Summary, gold: Table, feed_columns: Sequence[str]) -> Snapshot:
     """Delete the silver rows that match ``doomed`` and restate the gold groups that lost rows.
 
-    Of the erased rows, the change feed keeps only the ``group_columns`` that place them in gold.
-    Groups that are left empty are removed. Returns the new state of silver.
+    Of the erased rows, the change feed keeps only ``feed_columns``. They must place a row in its
+    group and, once any silver rows have expired, also give its measures. Groups that are left empty
+    are removed. Returns the new state of silver.
     """
-    if not silver.snapshot().change_feed:
+    before = silver.snapshot()
+    if not before.change_feed:
         raise ValueError(f"{silver.path} keeps no change feed, so gold could not follow a deletion")
-    state = delete_keys(silver, doomed, group_columns)
+    # Planning the step that will read the feed fails on a missing column before anything is erased.
+    read_feed = summary.compute if before.expired_partitions else summary.assign
+    read_feed(no_rows(silver.spark, silver.blank().select(*feed_columns).schema))
+    after = delete_keys(silver, doomed, feed_columns)
     refresh(replace(summary, drop_empty=True), silver, gold)
-    return state
+    return after
 
 
 def compact(table: Table, min_folders: int = 2) -> Snapshot:
@@ -81,6 +87,7 @@ def unused_paths(table: Table, keep_versions: int = 1) -> list[str]:
     versions = state.history()
     old, kept = versions[:-keep_versions], versions[-keep_versions:]
     in_use = {folder for version in kept for folder in version.folders}
-    paths = {folder.path for version in old for folder in version.folders + (version.feed or []) if folder not in in_use}
+    written = {folder for version in old for folder in version.folders + (version.feed or [])}
+    paths = [folder.path for folder in written - in_use]
     generations = [f"{table.path}/{name}" for name in table.files.names(table.path, "g[0-9]")]
     return [home for home in generations if home < state.home] + [f"{state.home}/{path}" for path in sorted(paths)]

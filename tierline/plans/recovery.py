@@ -12,7 +12,7 @@ class Interruption(RuntimeError):
     """The stop that a drill provokes."""
 
 
-class _InterruptedTable(Table):
+class InterruptedTable(Table):
     """A table whose writer is stopped just before, or just after, its next commit becomes visible."""
 
     def __init__(self, table: Table, after_publishing: bool) -> None:
@@ -32,7 +32,7 @@ def run_interrupted(job: LayeredJob, layer: str, after_publishing: bool) -> bool
     rows are visible and the replay must be skipped. Returns whether the layer had anything to write.
     """
     try:
-        replace(job, **{layer: _InterruptedTable(getattr(job, layer), after_publishing)}).run()
+        replace(job, **{layer: InterruptedTable(getattr(job, layer), after_publishing)}).run()
     except Interruption:
         return True
     return False

@@ -16,7 +16,7 @@ from tierline.operators.intervals import split_by_month
 from tierline.operators.skew import lookup
 from tierline.plans.gold import Summary, bookmark, changes_pending, rebuild, restate
 from tierline.runtime import cached
-from tierline.sources.partitioning import OTHER_MONTHS, by_hash, by_month, by_month_of_date, by_year_and_month
+from tierline.sources.partitioning import OTHER_MONTHS, by_month, by_month_of_date, by_year_and_month
 from tierline.sources.table import Snapshot, Table
 
 TOTALS = "total_count bigint, total_revenue double"
@@ -102,26 +102,23 @@ MONTHLY_REVIEWS = by_calendar_month(
 )
 
 
-def guest_lifetime(buckets: int) -> Summary:
-    """Lifetime totals per guest, over bookings that are hashed into ``buckets`` partitions by guest."""
+def _guest_totals(bookings: DataFrame) -> DataFrame:
+    # The distinct count shuffles by guest and property first, which also splits a very large guest.
+    return bookings.groupBy("user_id").agg(
+        *booking_totals(),
+        F.count_distinct("property_id").alias("property_count"),
+        F.min("created_at").alias("first_booked_at"),
+        F.max("created_at").alias("last_booked_at"),
+    )
 
-    def aggregate(rows: DataFrame) -> DataFrame:
-        # The distinct count shuffles by guest and property first, which also splits a very large guest.
-        return rows.groupBy("user_id").agg(
-            *booking_totals(),
-            F.count_distinct("property_id").alias("property_count"),
-            F.min("created_at").alias("first_booked_at"),
-            F.max("created_at").alias("last_booked_at"),
-        )
 
-    return Summary(
-        schema=f"user_id bigint, {TOTALS}, property_count bigint, first_booked_at timestamp, last_booked_at timestamp",
-        keys=("user_id",),
-        assign=lambda rows: rows.where("user_id IS NOT NULL"),
-        aggregate=aggregate,
-        source_partitioning=by_hash("user_id", buckets),
-        source_partitions=f"array({by_hash('user_id', buckets)})",
-    )
+# The guests of any batch are spread over all of history, so no layout of the source could be skipped.
+GUEST_LIFETIME = Summary(
+    schema=f"user_id bigint, {TOTALS}, property_count bigint, first_booked_at timestamp, last_booked_at timestamp",
+    keys=("user_id",),
+    assign=lambda rows: rows.where("user_id IS NOT NULL"),
+    aggregate=_guest_totals,
+)
 
 
 def _stay_totals(pieces: DataFrame) -> DataFrame:

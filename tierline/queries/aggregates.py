@@ -101,17 +101,16 @@ def gold_reviews_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     return _follow_changes(spark, runs, REVIEW_VERSIONS, summaries.MONTHLY_REVIEWS, by_year_and_month())
 
 
-def gold_user_lifetime(spark: SparkSession, data_dir: str, buckets: int = 16) -> DataFrame:
+def gold_user_lifetime(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lifetime totals per guest, refreshed only for guests with new rows."""
-    summary = summaries.guest_lifetime(buckets)
     bookings = load_refined(spark, data_dir, "bookings", *TOTALLED_COLUMNS, "user_id", "property_id")
-    return _follow_appends(bookings, summary, summary.source_partitioning)
+    return _follow_appends(bookings, summaries.GUEST_LIFETIME)
 
 
 def gold_stay_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue by month of stay, each booking's amount spread evenly over its nights."""
     stays = load_refined(spark, data_dir, "bookings", "check_in", "check_out", "total_amount")
-    return _follow_appends(stays, summaries.MONTHLY_STAYS, SINGLE)
+    return _follow_appends(stays, summaries.MONTHLY_STAYS)
 
 
 def gold_destination_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,10 +126,10 @@ def gold_destination_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     return target.read()
 
 
-def _follow_appends(rows: DataFrame, summary: Summary, gold_partitioning: str) -> DataFrame:
+def _follow_appends(rows: DataFrame, summary: Summary) -> DataFrame:
     lake = Lake.scratch(rows.sparkSession)
     source = lake.table("silver", "records", summary.source_partitioning)
-    target = lake.table("gold", "totals", gold_partitioning)
+    target = lake.table("gold", "totals")
     replay([HeldCommits(rows, source)], lambda: gold.refresh(summary, source, target))
     return target.read()
 

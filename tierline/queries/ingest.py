@@ -15,7 +15,7 @@ from tierline.plans import bronze
 from tierline.plans.job import LayeredJob
 from tierline.plans.lake import Lake
 from tierline.queries.replay import delivered, hold_affiliate_files, hold_bookings, replay
-from tierline.runtime import in_parallel
+from tierline.runtime import in_parallel, on_all_cores
 from tierline.sources.deliveries import DELIVERY_COLUMNS, PLATFORM_TABLES, load
 from tierline.sources.feeds import Feed, delivered_columns
 from tierline.sources.files import escape_glob
@@ -94,7 +94,7 @@ def bronze_text_file_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def infer_landing_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe every field of the affiliate feed, and store the inferred schema as an empty bronze table."""
-    lake, lines = Lake.scratch(spark), load(spark, data_dir, "landing_lines")
+    lake, lines = Lake.scratch(spark), on_all_cores(load(spark, data_dir, "landing_lines"))
     feed = Feed(lake.landing("affiliate_bookings"), columns=infer_schema(lines, "line_text"))
     bronze.create(feed, lake.table("bronze", "affiliate_bookings"))
     return field_census(lines, "line_text", "batch_no")
@@ -156,7 +156,7 @@ def bronze_nested_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bronze_quarantine_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the good affiliate lines into bronze, and return the quarantine with the others."""
-    lake, lines = Lake.scratch(spark), load(spark, data_dir, "landing_lines")
+    lake, lines = Lake.scratch(spark), on_all_cores(load(spark, data_dir, "landing_lines"))
     accepted, quarantine = lake.table("bronze", "affiliate_bookings"), lake.table("bronze", "affiliate_quarantine")
     bronze.ingest_with_quarantine(lines, "line_text", as_schema(AFFILIATE_COLUMNS), accepted, quarantine)
     return quarantine.read().select("file_name", "line_no", "batch_no", "reason", "bad_fields", "line_text")
@@ -164,5 +164,5 @@ def bronze_quarantine_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def schema_contract_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per affiliate batch, the fields that are missing, extra or of another type than agreed."""
-    lines = load(spark, data_dir, "landing_lines")
+    lines = on_all_cores(load(spark, data_dir, "landing_lines"))
     return schema_findings(lines, "line_text", "batch_no", as_schema(AFFILIATE_COLUMNS))

@@ -12,7 +12,7 @@ from tierline.plans.job import LayeredJob
 from tierline.plans.lake import Lake
 from tierline.plans.summaries import MONTHLY_BOOKINGS
 from tierline.queries.replay import HeldCommits, load_refined
-from tierline.reports.audits import late_arrivals, reconcile_months, reconcile_payments
+from tierline.reports.audits import double_charges, late_arrivals, reconcile_months, reconcile_payments
 from tierline.sources.deliveries import PLATFORM_TABLES, load
 
 BATCHED_FEEDS = ("bookings", "booking_updates", "payments", "reviews")
@@ -68,3 +68,8 @@ def layer_reconciliation(spark: SparkSession, data_dir: str, missed_batches: int
 def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each booking is settled, unpaid, underpaid or overpaid."""
     return reconcile_payments(load(spark, data_dir, "bookings"), load(spark, data_dir, "payments"))
+
+
+def payment_double_charges(spark: SparkSession, data_dir: str, gap_seconds: int = 600) -> DataFrame:
+    """The bookings that were charged the same amount again within minutes, and how much is owed back."""
+    return double_charges(load(spark, data_dir, "payments"), gap_seconds)

@@ -7,7 +7,9 @@ from tierline.queries.common_sql import (
     LATEST_PAYMENTS,
     MONTHLY_TOTALS,
     TOTALS,
+    by_month,
     greatest_rows,
+    instant,
     is_invalid,
     union_all,
 )
@@ -90,3 +92,15 @@ SELECT booking_id, booked_cents, coalesce(payments, 0) AS payment_count,
         ELSE 'overpaid'
     END AS outcome
 FROM booked FULL JOIN paid USING (booking_id)"""
+
+REPEATED_CHARGES = f"""
+WITH charges AS (
+    SELECT booking_id, amount, moment,
+        epoch(moment) - epoch(lag(moment) OVER (PARTITION BY booking_id, amount ORDER BY moment)) > 600 AS after_gap
+    FROM {by_month(LATEST_PAYMENTS, instant("payment_time"))}
+    WHERE status = 'completed' AND amount > 0 AND booking_id IS NOT NULL
+)
+SELECT booking_id, amount, min(moment) AS first_charged_at, count(*) AS charge_count,
+    amount * (count(*) - 1) AS excess_amount
+FROM (SELECT *, count(*) FILTER (after_gap) OVER (PARTITION BY booking_id, amount ORDER BY moment) AS run FROM charges)
+GROUP BY booking_id, amount, run HAVING count(*) > 1"""

@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 
 from tierline.functions.bookings import with_booking_month
 from tierline.functions.columns import no_rows
-from tierline.operators.changes import ENTERING, extract_changes, extract_dates, log_changes
+from tierline.operators.changes import extract_changes, extract_dates, log_changes
 from tierline.operators.history import BY_CURRENCY, history_schema, merge_extract
 from tierline.operators.merge import AmbiguousMerge, merge_batches, merge_into
 from tierline.plans.lake import Lake
 from tierline.queries.replay import HeldCommits, load_refined
 from tierline.sources.deliveries import UPDATE_VERSIONS, landings, load
 from tierline.sources.partitioning import by_month_of_epoch
-from tierline.sources.table import CHANGE_TYPE, COMMIT_VERSION, Note
+from tierline.sources.table import CHANGE_TYPE, COMMIT_VERSION, ENTERING, Note
 
 REPORT_TIME = datetime(2024, 10, 15, tzinfo=timezone.utc)
 

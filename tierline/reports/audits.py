@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierline.functions.bookings import booked_at, cents, with_booking_month
-from tierline.functions.temporal import month_index, utc_date
-from tierline.sources.deliveries import PAYMENT_VERSIONS, landings
+from tierline.functions.temporal import from_epoch, month_index, utc_date
 from tierline.operators.dedupe import Versioning
+from tierline.operators.sequences import join_sessions, session_pieces
+from tierline.sources.deliveries import PAYMENT_VERSIONS, landings
 
 # Revenues that differ by no more than this are equal but for floating-point error.
 REVENUE_TOLERANCE = 0.005
@@ -67,3 +68,20 @@ def reconcile_payments(bookings: DataFrame, payments: DataFrame) -> DataFrame:
         ELSE 'overpaid' END AS outcome"""
     both = booked.join(paid, "booking_id", "full").fillna(0, ["payment_count", "paid_cents"])
     return both.selectExpr("booking_id", "booked_cents", "payment_count", "paid_cents", outcome)
+
+
+def double_charges(payments: DataFrame, gap_seconds: int) -> DataFrame:
+    """Runs of completed charges of one amount to one booking, each at most ``gap_seconds`` after the one before.
+
+    A payment counts once, in its latest state. All charges of a run but the first are its ``excess_amount``.
+    """
+    charges = PAYMENT_VERSIONS.latest(payments).where("status = 'completed' AND amount > 0 AND booking_id IS NOT NULL")
+    timed = charges.withColumns({"bill": F.struct("booking_id", "amount"), "at": from_epoch(F.col("payment_time"))})
+    pieces = session_pieces(timed, "bill", "at", gap_seconds, [F.count("*").alias("charge_count")])
+    runs = join_sessions(pieces, "bill", gap_seconds, [F.sum("charge_count").alias("charge_count")])
+    return runs.where("charge_count > 1").selectExpr(
+        "bill.*",
+        "session_start AS first_charged_at",
+        "charge_count",
+        "bill.amount * (charge_count - 1) AS excess_amount",
+    )

@@ -41,12 +41,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def on_all_cores(rows: DataFrame) -> DataFrame:
+    """Spread a scan that is too small to occupy every core, ahead of costly work on each row."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() * 2 <= cores else rows
+
+
 @contextmanager
-def cached(rows: DataFrame, wanted: bool = True) -> Iterator[DataFrame]:
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` inside the block. The lineage stays, so lost blocks are recomputed."""
-    if not wanted:
-        yield rows
-        return
     try:
         yield rows.persist()
     finally:

@@ -35,8 +35,3 @@ def by_month_of_epoch(seconds: str) -> str:
 def by_month(instant: str) -> str:
     """One partition per UTC month of a timestamp, a date or ISO 8601 text."""
     return by_month_of_epoch(f"unix_seconds({instant_sql(instant)})")
-
-
-def by_hash(key: str, buckets: int) -> str:
-    """A fixed number of partitions for tables that have no time axis."""
-    return f"pmod(xxhash64({key}), {buckets})"

@@ -8,8 +8,9 @@ that fixes both::
     <table>/g0001/_commit_version=00000007/   one commit, published by a single folder rename
         commit.json                           schema, folders in use, and the writer's progress
         _kind=added/_partition=202403/        appended rows
-        _kind=rewritten/_partition=202402/    rows that take the place of older folders
-        _kind=changes/_partition=-1/          what that rewrite changed, row by row
+        _kind=carried/_partition=202402/      rows taken over from folders that the commit replaces
+        _kind=entered/_partition=202402/      rows that it inserted or updated in doing so
+        _kind=left/_partition=-1/             rows that it updated or deleted, for the change feed alone
 
 Nothing is ever overwritten or deleted, so earlier versions stay readable. Dropping a table only
 closes its generation (``g0001``); the next one starts empty and has a new identity.
@@ -46,8 +47,12 @@ SYSTEM_COLUMNS = (COMMIT_VERSION, CHANGE_TYPE, KIND, PARTITION, _STAGED_BATCH)
 # The columns that Spark derives from the folder names.
 _FOLDER_COLUMNS = StructType().add(COMMIT_VERSION, "long").add(KIND, "string").add(PARTITION, "long")
 
-ADDED, REWRITTEN, CHANGES = "added", "rewritten", "changes"
-_CHANGES_PARTITION = -1
+ADDED, CARRIED, ENTERED, LEFT = "added", "carried", "entered", "left"
+_LEFT_PARTITION = -1
+
+# SQL for whether a change row shows a row entering its table rather than leaving it.
+ENTERING = f"{CHANGE_TYPE} IN ('insert', 'update_postimage')"
+_KIND_OF_CHANGE = f"CASE WHEN {CHANGE_TYPE} IS NULL THEN '{CARRIED}' WHEN {ENTERING} THEN '{ENTERED}' ELSE '{LEFT}' END"
 
 # Rewrites that consumers of the change feed are not meant to react to.
 HOUSEKEEPING = ("expire", "compact")
@@ -274,17 +279,17 @@ class Snapshot:
     ) -> Snapshot:
         """Commit ``rows`` in place of ``folders``; all other folders are kept without being read.
 
-        If the table keeps a change feed, ``rows`` also carries the change rows, marked by a non-null
-        ``CHANGE_TYPE``, so that one pass writes both. ``HOUSEKEEPING`` operations need none.
+        If the table keeps a change feed, ``rows`` marks those that enter with a ``CHANGE_TYPE`` and
+        brings along those that leave, so that one pass writes both. ``HOUSEKEEPING`` needs no feed.
         ``clustered`` says that the rows come straight from partition folders and need no shuffle.
         """
         if self.covers(note):
             return self
         has_changes = CHANGE_TYPE in rows.columns
-        kind = f"IF({CHANGE_TYPE} IS NULL, '{REWRITTEN}', '{CHANGES}')" if has_changes else f"'{REWRITTEN}'"
-        staged = self._stage(rows, kind, clustered=clustered)
-        in_use = sorted(set(self.folders) - set(folders)) + self._staged_folders(staged, REWRITTEN)
-        feed = self._staged_folders(staged, CHANGES) if has_changes or operation in HOUSEKEEPING else None
+        staged = self._stage(rows, _KIND_OF_CHANGE if has_changes else f"'{CARRIED}'", clustered=clustered)
+        carried, entered, left = (self._staged_folders(staged, kind) for kind in (CARRIED, ENTERED, LEFT))
+        in_use = sorted(set(self.folders) - set(folders)) + carried + entered
+        feed = entered + left if has_changes or operation in HOUSEKEEPING else None
         return self._commit(staged, operation, in_use, feed, note)
 
     def record(self, note: Note) -> Snapshot:
@@ -303,7 +308,7 @@ class Snapshot:
     def _stage(self, rows: DataFrame, kind: str, batch: str | None = None, clustered: bool = False) -> Staged:
         schema = merge_types(self.schema, StructType([entry for entry in rows.schema if entry.name != CHANGE_TYPE]))
         places = {_STAGED_BATCH: batch} if batch else {}
-        places |= {KIND: kind, PARTITION: f"IF({kind} = '{CHANGES}', {_CHANGES_PARTITION}, {self.partitioning})"}
+        places |= {KIND: kind, PARTITION: f"IF({kind} = '{LEFT}', {_LEFT_PARTITION}, {self.partitioning})"}
         placed = rows.selectExpr("*", *[f"{sql} AS {name}" for name, sql in places.items()])
         if self.partitioning != SINGLE and not clustered:
             # Gathers small partitions into few files and splits a hot one over many tasks.
