@@ -73,6 +73,14 @@ def test_a_fixed_schema_ignores_other_fields(spark, lake, data_format):
     assert bag(job.bronze.read(), "id", "_rescued_text") == Counter([(1, None)])
 
 
+def test_csv_types_are_inferred_from_all_folders_of_one_layout(lake):
+    job = job_for(lake, "csv")
+    for day, amount in enumerate(["1", "2.5", "3"]):
+        land(job.feed.path, f"day={day}/part.csv", "amount", amount)
+    job.ingest()
+    assert bag(job.bronze.read(), "amount", "_rescued_text") == Counter([(1.0, None), (2.5, None), (3.0, None)])
+
+
 def test_exporting_again_replaces_the_batch(spark, lake):
     job = job_for(lake)
     for size in (5, 2):

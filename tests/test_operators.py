@@ -48,6 +48,11 @@ def test_lookup_spreads_a_hot_key(spark, fixed_shuffles, hot_key):
     assert largest_task_share(lookup(facts, spark.range(-1, 99).selectExpr("id AS key", "id"), ["key"])) < 0.35
 
 
+def test_lookup_spreads_a_hot_key_that_comes_in_one_partition(spark, fixed_shuffles):
+    facts = spark.range(0, 24_000, numPartitions=1).selectExpr("IF(id % 2 = 0, -1, id) AS key", "id AS n")
+    assert largest_task_share(lookup(facts, spark.range(-1, 99).selectExpr("id AS key", "id"), ["key"])) < 0.35
+
+
 def test_group_totals_spread_a_hot_group(spark, fixed_shuffles):
     rows = spark.range(24_000).selectExpr("id", "IF(id % 2 = 0, -1, id) AS key")
     totalled = with_group_totals(rows, ["key"], {"size": (F.sum, F.lit(1))}, spread_by="id")

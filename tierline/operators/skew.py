@@ -8,7 +8,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, StringType, StructType
+from pyspark.sql.types import AtomicType, BinaryType, NumericType, StringType, StructType
 
 from tierline.functions.columns import quote
 
@@ -76,8 +76,7 @@ class Dimension:
         else:
             is_hot = _hot_key_test(facts if skew_of is None else skew_of, self.keys)
             width = shuffle_width(facts.sparkSession)
-            # The input partition tells even exact copies apart and, unlike a random number, survives a retry.
-            facts = facts.withColumn(SALT, F.when(is_hot, F.spark_partition_id() % width).otherwise(0))
+            facts = facts.withColumn(SALT, F.when(is_hot, F.pmod(_scatter(facts, self.keys), width)).otherwise(0))
             all_salts = F.sequence(F.lit(0), F.when(is_hot, width - 1).otherwise(0))
             rows, keys = self.rows.withColumn(SALT, F.explode(all_salts)), [*self.keys, SALT]
         renamed = {key: f"_dimension_{key}" for key in keys}
@@ -109,6 +108,15 @@ def _hot_key_test(facts: DataFrame, keys: Sequence[str]) -> Column:
     return F.expr(f"{key_hash} IN ({', '.join(map(str, hashes))})" if hashes else "false")
 
 
+def _scatter(facts: DataFrame, keys: Sequence[str]) -> Column:
+    """A number that varies among the rows of one key and, unlike a random one, is the same after a retry.
+
+    Two numeric columns are cheap to read, and the input partition tells even exact copies apart.
+    """
+    numeric = [f.name for f in facts.schema if isinstance(f.dataType, NumericType) and f.name not in keys]
+    return F.hash(F.spark_partition_id(), *map(quote, numeric[:2]))
+
+
 def with_group_totals(
     rows: DataFrame,
     keys: Sequence[str],

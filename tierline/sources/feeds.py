@@ -22,6 +22,7 @@ from tierline.operators.json_lines import (
     infer_schema,
     parse_lines,
 )
+from tierline.runtime import in_parallel
 from tierline.sources.files import FILE_STREAM_OPTIONS, escape_glob
 from tierline.sources.schemas import SchemaConflict, as_delivered, delivered_name, evolve, merge_types
 from tierline.sources.table import SYSTEM_COLUMNS
@@ -121,8 +122,7 @@ class Feed:
             seen = infer_schema(arrived, _LINE, schema, self.type_hints) if self.add_new_columns else StructType()
             return parse_lines(arrived.where(has_content(F.col(_LINE))), _LINE, self._grow(schema, seen)).drop(_LINE)
         parts = []
-        for paths in _by_folder(arrived):
-            raw = arrived.sparkSession.read.format(self.data_format).options(**self._options()).load(paths)
+        for raw in self._scan_per_layout(arrived):
             if self.data_format == "csv":
                 schema = self._grow(schema, _infer_csv_types(raw, schema) if self.add_new_columns else StructType())
                 parts.append(_fit_csv(raw, schema))
@@ -132,6 +132,18 @@ class Feed:
         unite = partial(DataFrame.unionByName, allowMissingColumns=True)
         return reduce(unite, parts, no_rows(arrived.sparkSession, self.initial_schema()))
 
+    def _scan_per_layout(self, listing: DataFrame) -> list[DataFrame]:
+        """One scan for all listed files that have the same columns, however many folders they came in."""
+        spark, folders = listing.sparkSession, _by_folder(listing)
+
+        def scan(paths: list[str], schema: StructType | None = None) -> DataFrame:
+            return spark.read.load(paths, self.data_format, schema, **self._options())
+
+        layouts = defaultdict(list)
+        for paths, folder in zip(folders, in_parallel(spark, scan, folders), strict=True):
+            layouts[folder.schema] += paths
+        return [scan(paths, schema) for schema, paths in layouts.items()]
+
     def _grow(self, schema: StructType, seen: StructType) -> StructType:
         return evolve(schema, seen, self.type_hints, _RESERVED_NAMES) if self.add_new_columns else schema
 
