@@ -67,7 +67,8 @@ LAST_JSON_VALUES = {
 }
 BROKEN_LINES = [
     *("", "   ", "\t", "42", "null", '"text"', "not json", "{}", " { } ", '[{"booking_id": 1}]', '{"booking_id": 1'),
-    *('{"booking_id": 1} x', '{"booking_id": 1}{"booking_id": 2}', '{"booking_id": 1},"user_id": 2', "{'booking_id': 1}"),
+    *('{"booking_id": 1} x', '{"booking_id": 1}{"booking_id": 2}', '{"booking_id": 1},"user_id": 2'),
+    "{'booking_id': 1}",
     f'{{"created_at": {NEW_YEAR}, "total_amount": 5, "status": oops}}',
 ]
 
@@ -180,7 +181,8 @@ class _Maker(random.Random):
     def hosts(self) -> list[dict]:
         joined = datetime(2022, 3, 13, 6, 30, 0, 123456, tzinfo=timezone.utc)
         return [
-            {"host_id": n, "host_name": self.maybe(TEXTS), "is_verified": self.maybe([True, False]), "joined_at": joined}
+            {"host_id": n, "host_name": self.maybe(TEXTS), "is_verified": self.maybe([True, False])}
+            | {"joined_at": joined}
             for n in range(1, 8)
         ]
 
@@ -228,7 +230,8 @@ class _Maker(random.Random):
             values = values | {name: values[name] + last for name, last in LAST_JSON_VALUES.items()}
         names = [name for name in values if self.random() < 0.85 and (name, batch_no) != ("status", 5)]
         names += self.choices(names, k=self.choice((0, 0, 2)))
-        return self.choice(("", " ")) + "{" + ", ".join(f'"{name}": {self.choice(values[name])}' for name in names) + "}"
+        indent = self.choice(("", " "))
+        return indent + "{" + ", ".join(f'"{name}": {self.choice(values[name])}' for name in names) + "}"
 
     def landing_lines(self) -> list[dict]:
         files = {
@@ -239,7 +242,8 @@ class _Maker(random.Random):
         files[6, "again.json"] = files[2, "chunk-0.json"][::-1]
         files[3, "twice.json"], files[3, "other.json"], files[4, "blank.json"] = ["a", "a", "b"], ["a", "b", "b"], [""]
         return [
-            {"file_name": f"batch_{batch_no:02d}.json/{name}", "line_no": n, "line_text": line} | self.delivery(batch_no)
+            {"file_name": f"batch_{batch_no:02d}.json/{name}", "line_no": n, "line_text": line}
+            | self.delivery(batch_no)
             for (batch_no, name), lines in files.items()
             for n, line in enumerate(lines, start=1)
         ]

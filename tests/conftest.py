@@ -3,7 +3,7 @@ from __future__ import annotations
 import pytest
 
 from tests.awkward_deliveries import awkward_tables, write_deliveries
-from tests.support import sample_dir, setting
+from tests.support import QUICK_START_JVM, sample_dir, setting
 from tierline import Lake, build_session
 
 
@@ -13,8 +13,7 @@ def spark():
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
-            # On tiny tables the optimising compiler costs more time than it saves.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+            "spark.driver.extraJavaOptions": QUICK_START_JVM,
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             # No result may depend on the session's time zone, so the tests run in an awkward one.

@@ -17,6 +17,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from tierline.functions.columns import as_schema
 from tierline.sources.deliveries import SCHEMAS
 
+# On tiny tables the optimising compiler costs more time than it saves.
+QUICK_START_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 def sample_dir(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
@@ -62,7 +65,7 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
 def assert_equals_sql(result: DataFrame, data_dir: str, sql: str) -> None:
     """Columns, their order and types, and the multiset of rows must agree; doubles to nine digits."""
     actual, expected = _plain(result.toArrow()), _plain(run_sql(data_dir, sql))
-    assert list(zip(actual.schema.names, actual.schema.types)) == list(zip(expected.schema.names, expected.schema.types))
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows instead of {expected.num_rows}"
     order = [(field.name, "ascending") for field in sorted(actual.schema, key=lambda f: pa.types.is_floating(f.type))]
     for got, wanted in zip(actual.sort_by(order).to_pylist(), expected.sort_by(order).to_pylist()):

@@ -47,7 +47,8 @@ def test_values_survive_export_and_ingest(spark, lake, data_format):
     moment = datetime(2024, 11, 3, 4, 0, 0, 123456, tzinfo=timezone.utc)
     schema = "n int, text string, at timestamp, day date, price decimal(6, 2), ratio double"
     texts = [*TEXTS, None, "x" * 100_000]
-    rows = frame(spark, schema, [(n, text, moment, date(2024, 2, 29), Decimal("1.10"), 0.1) for n, text in enumerate(texts)])
+    others = (moment, date(2024, 2, 29), Decimal("1.10"), 0.1)
+    rows = frame(spark, schema, [(n, text, *others) for n, text in enumerate(texts)])
     job = job_for(lake, data_format, columns=schema)
     export_batch(rows, job.feed.path, data_format=data_format)
     job.ingest()

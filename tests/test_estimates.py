@@ -102,7 +102,8 @@ def test_prices_of_new_listings_beat_the_average_without_being_seen(spark, scale
     properties = load(spark, sample_dir(scale), "rental_properties")
     hidden = properties.withColumn("base_price", F.when(F.col("created_at") < TRAINING_END, F.col("base_price")))
     priced, blind = (
-        predict_prices(rows, predictions.TRAINING_END).orderBy("property_id").toPandas() for rows in (properties, hidden)
+        predict_prices(rows, predictions.TRAINING_END).orderBy("property_id").toPandas()
+        for rows in (properties, hidden)
     )
     assert np.allclose(priced.predicted_price, blind.predicted_price)
     held_out = priced[~priced.is_training & (priced.base_price > 0)]
@@ -113,7 +114,8 @@ def test_prices_of_new_listings_beat_the_average_without_being_seen(spark, scale
 
 def daily_bookings(data_dir: str) -> Counter:
     sql = f"""SELECT destination_id, CAST(moment AS DATE) - DATE '{predictions.FORECAST_START}', count(*)
-        FROM {DATED_BOOKINGS} JOIN rental_properties USING (property_id) WHERE destination_id IS NOT NULL GROUP BY ALL"""
+        FROM {DATED_BOOKINGS} JOIN rental_properties USING (property_id)
+        WHERE destination_id IS NOT NULL GROUP BY ALL"""
     return Counter({(destination, day): count for destination, day, count in exact(data_dir, sql)})
 
 
@@ -162,7 +164,8 @@ def test_guests_lie_nearest_to_their_own_segment(spark, data_dir):
 
 def test_alerts_come_from_the_newest_batch_and_give_reasons(spark, data_dir):
     newest = exact(data_dir, "SELECT max(batch_no) FROM bookings")[0][0]
-    assert all(row.batch_no == newest and row.reasons for row in predictions.unusual_booking_alerts(spark, data_dir).collect())
+    alerts = predictions.unusual_booking_alerts(spark, data_dir).collect()
+    assert all(row.batch_no == newest and row.reasons for row in alerts)
 
 
 def test_planted_errors_are_found_and_ordinary_bookings_pass(spark):
@@ -170,7 +173,8 @@ def test_planted_errors_are_found_and_ordinary_bookings_pass(spark):
     earlier, newest = bookings.where("batch_no < 11"), bookings.where("batch_no = 11")
 
     def alerted(rows, reason: str = "") -> float:
-        return unusual_bookings(earlier, rows, properties).where(F.contains("reasons", F.lit(reason))).count() / rows.count()
+        alerts = unusual_bookings(earlier, rows, properties)
+        return alerts.where(F.contains("reasons", F.lit(reason))).count() / rows.count()
 
     assert alerted(newest) < 0.05
     assert alerted(newest.withColumn("total_amount", F.col("total_amount") * 100), "high_price") > 0.9

@@ -108,11 +108,8 @@ CHANGE = st.tuples(st.integers(1, 4), st.none() | st.integers(1, 3), st.none() |
 def test_any_cut_into_batches_equals_one_aggregation(spark, lake, changes):
     name, summary = uuid.uuid4().hex, over_live_rows(replace(MONTHLY_BOOKINGS, drop_empty=True), VERSIONS)
     source, target = lake.table("silver", name, summary.source_partitioning, change_feed=True), lake.table("gold", name)
-    log = frame(
-        spark,
-        f"{BOOKINGS}, gone boolean, position int, batch int",
-        [(key, in_month(month), amount, gone, n, batch) for n, ((key, month, amount, gone), batch) in enumerate(changes)],
-    )
+    rows = [(n, key, in_month(month), *rest, batch) for n, ((key, month, *rest), batch) in enumerate(changes)]
+    log = frame(spark, f"position int, {BOOKINGS}, gone boolean, batch int", rows)
     for batch in range(3):
         apply_changes(source.create_if_missing(log.schema), log.where(f"batch = {batch}"), VERSIONS)
         gold.refresh(summary, source, target)

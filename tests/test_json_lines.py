@@ -23,18 +23,21 @@ FITS = {
 }
 VALUES = [
     *("1", "-0", "1.0", "2.5e1", "9223372036854775807", "9223372036854775808", "true", "null", '""', '"1"', '"NaN"'),
-    *('"a\\"}"', "[]", "[1,2]", '[1,"x",{"n":[3]},4]', "{}", '{"n":5}', '{"n":"x","a":[1]}', '{"a":[true,{"n":8}],"n":6}'),
+    *('"a\\"}"', "[]", "[1,2]", '[1,"x",{"n":[3]},4]'),
+    *("{}", '{"n":5}', '{"n":"x","a":[1]}', '{"a":[true,{"n":8}],"n":6}'),
 ]
 
 
 def made_up_lines(count: int) -> list[str]:
     chance = random.Random(7)
     lines = ["{}", "{ }\r", '{"n":NaN}', '{"n":1,}', '{"n":01}', '{"n":1}]', '{"n":1},1]', '{"n":1}],"x":[2', "[]"]
+    lines += ['{"s":-1E+30}', '{"s":"é😀"} \t', "{}}", "{} {}"]
     for _ in range(count):
         names = chance.choices([*FITS, "N", "other"], k=chance.randrange(6))
         line = "{" + ",".join(f'"{name}":{chance.choice(VALUES)}' for name in names) + "}"
         cut = chance.randrange(len(line) + 1)
-        lines.append(chance.choice([line, line, line[:cut] + chance.choice('{}[],:" x') + line[cut:], line[:cut] + "}"]))
+        garbled = line[:cut] + chance.choice('{}[],:" x') + line[cut:]
+        lines.append(chance.choice([line, line, garbled, line[:cut] + "}"]))
     return lines
 
 
@@ -51,7 +54,8 @@ def python_object(line: str) -> dict | None:
 
 @pytest.mark.parametrize("strict_strings", [False, True])
 def test_parsing_agrees_with_python(spark, strict_strings):
-    schema = as_schema("n bigint, x double, b boolean, s string, a array<bigint>, o struct<n: bigint, a: array<bigint>>")
+    nested = "a array<bigint>, o struct<n: bigint, a: array<bigint>>"
+    schema = as_schema(f"n bigint, x double, b boolean, s string, {nested}")
     lines = frame(spark, "line string", [(line,) for line in made_up_lines(4000)]).repartition(2)
     for row in parse_lines(lines, "line", schema, strict_strings).collect():
         parsed = python_object(row.line)
@@ -69,6 +73,12 @@ def test_parsing_agrees_with_python(spark, strict_strings):
             assert row._rescued_text == row.line
 
 
+def test_strict_strings_refuse_a_number_beyond_the_range_of_doubles(spark):
+    lines = frame(spark, "line string", [('{"s":1e999}',), ('{"s":"1e999"}',)])
+    parsed = parse_lines(lines, "line", as_schema("s string"), strict_strings=True)
+    assert [(row.s, row._misfit_fields) for row in parsed.collect()] == [(None, ["s"]), ("1e999", None)]
+
+
 def test_a_nested_misfit_keeps_the_raw_line(spark):
     lines = frame(spark, "line string", [('{"o":{"n":"x"}}',), ('{"o":{"n":1}}',), ("{}",)])
     rescued = parse_lines(lines, "line", as_schema("o struct<n: bigint>")).select("_rescued_text").collect()
@@ -76,11 +86,17 @@ def test_a_nested_misfit_keeps_the_raw_line(spark):
 
 
 def test_inference_widens_numbers_and_falls_back_to_text(spark):
-    lines = ['{"i":1,"w":1,"m":1,"v":null,"OBJECT<":[{"a":1}]}', '{"i":2,"w":1.0,"m":"x","OBJECT<":[{"b":true}]}', "oops"]
-    seen = infer_schema(frame(spark, "line string", [(line,) for line in lines]), "line")
+    lines = ['{"i":1,"w":1,"m":1,"v":null,"OBJECT<":[{"a":1}]}', '{"i":2,"w":1.0,"m":"x","OBJECT<":[{"b":true}]}']
+    seen = infer_schema(frame(spark, "line string", [(line,) for line in [*lines, "oops"]]), "line")
     assert seen == as_schema("`OBJECT<` array<struct<a: bigint, b: boolean>>, i bigint, m string, v string, w double")
 
 
+@pytest.mark.parametrize("line", ['{"id":1, \t"ids":2}', '{ "ids":2,"id":1}', '{"id":"\\"","\\u0069ds":2}'])
+def test_a_new_field_is_found_among_lines_that_hold_only_known_ones(spark, line):
+    lines, stored = frame(spark, "line string", [('{"id":1}',), (line,), ('{"id":2}',)]), as_schema("id bigint")
+    assert evolve(stored, infer_schema(lines, "line", stored), {}) == as_schema("id bigint, ids bigint")
+
+
 def test_a_stray_scalar_does_not_hide_new_nested_fields(spark):
     lines = frame(spark, "line string", [('{"o":5}',), ('{"o":{"l":[1,{"new":true}]}}',), ('{"o":{"l":"x"}}',)])
     stored = as_schema("o struct<l: array<struct<old: bigint>>>")

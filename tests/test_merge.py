@@ -19,7 +19,8 @@ LOG = "key int, position int, gone boolean, value int, batch int"
 @pytest.fixture
 def table(spark, lake):
     stored = lake.table("silver", "rows", "coalesce(key, 0)", change_feed=True)
-    stored.append(frame(spark, "key int, a string, b string", [(1, "x", "y"), (1, "x", "z"), (2, "x", "y"), (None, "x", "y")]))
+    rows = [(1, "x", "y"), (1, "x", "z"), (2, "x", "y"), (None, "x", "y")]
+    stored.append(frame(spark, "key int, a string, b string", rows))
     return stored
 
 
@@ -27,7 +28,8 @@ def test_a_merge_updates_chosen_columns_and_inserts_the_rest(spark, table, eithe
     untouched = table.snapshot().folders_in({0, 2})
     offered = [(1, None, "new"), (3, "p", "q"), (3, "p", "q"), (None, "n", "n")]
     merged = merge_into(table, frame(spark, "key int, a string, b string", offered), ["key"], update=["a"])
-    assert bag(merged.read()) == Counter([(1, None, "y"), (1, None, "z"), (2, "x", "y"), (None, "x", "y"), *offered[1:]])
+    updated, kept = [(1, None, "y"), (1, None, "z")], [(2, "x", "y"), (None, "x", "y")]
+    assert bag(merged.read()) == Counter(updated + kept + offered[1:])
     assert bag(merged.changes(since=1), "_change_type") == Counter(
         {("insert",): 3, ("update_preimage",): 2, ("update_postimage",): 2}
     )
@@ -76,7 +78,8 @@ def test_changes_may_bring_new_columns(spark, lake):
 
 def test_the_feed_derived_in_one_pass_equals_the_stored_one(spark, lake):
     chance = random.Random(3)
-    changes = [(chance.choice([None, *range(8)]), n, chance.random() < 0.3, n % 3, chance.randrange(4)) for n in range(50)]
+    keys = [None, *range(8)]
+    changes = [(chance.choice(keys), n, chance.random() < 0.3, n % 3, chance.randrange(4)) for n in range(50)]
     log = frame(spark, LOG, changes + changes[::5])
     state = lake.table("silver", "current", "value", change_feed=True).create_if_missing(log.schema)
     for batch in range(4):
@@ -94,7 +97,8 @@ def test_snapshots_are_compared_with_null_equal_to_null(spark):
 
 
 def test_history_closes_versions_once_and_ignores_a_repeated_extract(spark, lake):
-    history, days = lake.table("silver", "history", BY_CURRENCY, change_feed=True), [date(2024, n, 1) for n in (1, 2, 3)]
+    history = lake.table("silver", "history", BY_CURRENCY, change_feed=True)
+    days = [date(2024, n, 1) for n in (1, 2, 3)]
     extracts = [[(1, 10), (2, None)], [(2, None)], [(1, 10), (2, 20)]]
     for taken, rows in [*zip(days, extracts), (days[2], extracts[2])]:
         state = merge_extract(history, frame(spark, "key int, value int", rows), ["key"], taken)

@@ -26,7 +26,10 @@ def chance() -> random.Random:
 @pytest.fixture
 def fixed_shuffles(spark):
     """Neither broadcasts nor merged partitions, so that the spread of rows over tasks can be seen."""
-    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"), setting(spark, "spark.sql.adaptive.enabled", "false"):
+    with (
+        setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
+        setting(spark, "spark.sql.adaptive.enabled", "false"),
+    ):
         yield
 
 
@@ -71,7 +74,8 @@ def test_as_of_join_never_looks_ahead(spark, either_join):
     extracts = frame(spark, "key int, taken int, price int", [(1, 10, 5), (1, 20, None), (2, 15, 7)])
     facts = frame(spark, "key int, at int", [(1, 9), (1, 10), (1, 19), (1, 20), (2, 99), (1, None), (None, 20)])
     joined = as_of_join(facts, extracts, ["key"], F.col("at"), "taken")
-    assert bag(joined.where("taken IS NOT NULL")) == Counter([(1, 10, 10, 5), (1, 19, 10, 5), (1, 20, 20, None), (2, 99, 15, 7)])
+    matched = [(1, 10, 10, 5), (1, 19, 10, 5), (1, 20, 20, None), (2, 99, 15, 7)]
+    assert bag(joined.where("taken IS NOT NULL")) == Counter(matched)
     assert joined.count() == 7
 
 
@@ -85,7 +89,9 @@ def test_consecutive_pairs_cross_chunk_borders(spark, chance):
 
 def test_overlaps_equal_pairwise_comparison(spark, chance, either_join):
     starts = [date(2024, 2, 20) + timedelta(chance.randrange(30)) for _ in range(120)]
-    rows = [(n, chance.choice([0, 0, n % 30]), day, day + timedelta(chance.randint(1, 6))) for n, day in enumerate(starts)]
+    rows = [
+        (n, chance.choice([0, 0, n % 30]), day, day + timedelta(chance.randint(1, 6))) for n, day in enumerate(starts)
+    ]
     expected = Counter((a[0], sum(a[1] == b[1] and a[2] < b[3] and b[2] < a[3] for b in rows) - 1) for a in rows)
     counted = overlap_counts(frame(spark, "n int, key int, start date, end date", rows), "key", "start", "end")
     assert bag(counted, "n", "overlap_count") == expected

@@ -41,15 +41,18 @@ def test_days_begin_at_midnight_utc(evaluate):
 
 
 def test_date_text(evaluate):
-    good = ["2024-01-01", "2024-1-1", " 2024-01-01 ", "2024", "2024-01", "2024-01-01T23:00-08:00", "2024-1-1 any\nthing"]
-    bad = [None, "", "2024-13-45", "2023-02-29", "24-01-01", "+2024-01-01", "02024", "2024-01 x", "2024-01-01\n", "٢٠٢٤"]
+    good = ["2024-01-01", "2024-1-1", " 2024-01-01 ", "2024", "2024-01"]
+    good += ["2024-01-01T23:00-08:00", "2024-1-1 any\nthing"]
+    bad = [None, "", "2024-13-45", "2023-02-29", "24-01-01", "+2024-01-01", "02024"]
+    bad += ["2024-01 x", "2024-01-01\n", "٢٠٢٤"]
     assert evaluate(parse_date, "string", good + bad) == [date(2024, 1, 1)] * len(good) + [None] * len(bad)
 
 
 def test_iso_text(evaluate):
     noon = [
-        *("2024-03-05T12:00:00.000Z", "2024-03-05T12:00:00", " 2024-03-05 12:00 ", "2024-03-05T12Z", "2024-03-05T12:00Z"),
-        *("2024-03-05T17:30+05:30", "2024-03-05T17:30:00+0530", "2024-03-05T04:00:00,1234567891-08"),
+        *("2024-03-05T12:00:00.000Z", "2024-03-05T12:00:00", " 2024-03-05 12:00 ", "2024-03-05T12Z"),
+        *("2024-03-05T12:00Z", "2024-03-05T17:30+05:30", "2024-03-05T17:30:00+0530"),
+        "2024-03-05T04:00:00,1234567891-08",
     ]
     bad = [None, "", "unknown", "2024", "12:00", "2024-02-30", "2024-03-05T25:00:00Z", "2024-03-05T12:00:00 PST"]
     expected = int(datetime.fromisoformat("2024-03-05T12:00Z").timestamp())

@@ -104,7 +104,7 @@ def column_profile(rows: DataFrame, batch: str) -> DataFrame:
     for field in rows.drop(batch).schema:
         is_real = isinstance(field.dataType, DoubleType | FloatType)
         used = "whole" if isinstance(field.dataType, IntegralType) else "real" if is_real else "text"
-        values = {slot: F.expr(f"CAST({quote(field.name) if slot == used else 'NULL'} AS {slots[slot]})") for slot in slots}
+        values = {slot: (column(field.name) if slot == used else F.lit(None)).cast(slots[slot]) for slot in slots}
         cells.append(record(column_name=F.lit(field.name), **values))
     occurrences = rows.select(batch, F.inline(F.array(*cells))).groupBy(batch, "column_name", *slots).count()
     size = F.expr("coalesce(CAST(whole AS DOUBLE), real, CAST(length(text) AS DOUBLE))")

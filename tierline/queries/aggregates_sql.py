@@ -75,7 +75,9 @@ WITH stays AS (
         {stay_date("check_out")} - arrival AS length
     FROM bookings
 ),
-nights AS (SELECT stay, total_amount / length AS share, arrival + CAST(unnest(range(length)) AS INT) AS night FROM stays)
+nights AS (
+    SELECT stay, total_amount / length AS share, arrival + CAST(unnest(range(length)) AS INT) AS night FROM stays
+)
 SELECT CAST(year(night) AS INT) AS year, CAST(month(night) AS INT) AS month,
     count(DISTINCT stay) AS stay_count, count(*) AS night_count, sum(share) AS stay_revenue
 FROM nights GROUP BY ALL"""

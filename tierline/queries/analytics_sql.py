@@ -14,7 +14,8 @@ def _stays(bookings: str) -> str:
     return f"""(
         SELECT booking_id, property_id, {stay_date("check_in")} AS arrival, {stay_date("check_out")} AS departure
         FROM {bookings}
-        WHERE property_id IS NOT NULL AND departure > arrival AND lower(trim(status, ' ')) IS DISTINCT FROM 'cancelled')"""
+        WHERE property_id IS NOT NULL AND departure > arrival
+            AND lower(trim(status, ' ')) IS DISTINCT FROM 'cancelled')"""
 
 
 MONTHLY_GROWTH = f"""
@@ -32,7 +33,9 @@ SELECT host_id, coalesce(listed, 0) AS property_count, coalesce(total_count, 0)
     coalesce(reviewed, 0) AS review_count, avg_rating
 FROM hosts
 LEFT JOIN (SELECT host_id, count(*) AS listed FROM rental_properties GROUP BY ALL) USING (host_id)
-LEFT JOIN (SELECT host_id, {TOTALS} FROM bookings JOIN rental_properties USING (property_id) GROUP BY ALL) USING (host_id)
+LEFT JOIN (
+    SELECT host_id, {TOTALS} FROM bookings JOIN rental_properties USING (property_id) GROUP BY ALL
+) USING (host_id)
 LEFT JOIN (
     SELECT host_id, count(*) AS reviewed, avg(rating) FILTER (rating BETWEEN 1 AND 5) AS avg_rating
     FROM {CURRENT_REVIEWS} JOIN rental_properties USING (property_id) GROUP BY ALL
@@ -40,7 +43,7 @@ LEFT JOIN (
 
 TOP_PROPERTIES = f"""
 SELECT destination_id, year,
-    CAST(row_number() OVER (PARTITION BY destination_id, year ORDER BY revenue_cents DESC, property_id) AS INT) AS place,
+    (row_number() OVER (PARTITION BY destination_id, year ORDER BY revenue_cents DESC, property_id))::INT AS place,
     property_id, revenue_cents, total_count
 FROM (
     SELECT destination_id, year, property_id, count(booking_id) AS total_count,
@@ -79,7 +82,8 @@ WITH states AS (
     FROM booking_updates WHERE booking_id IS NOT NULL
 ),
 moves AS (
-    SELECT booking_id, lag(state) OVER log AS from_state, state AS to_state, updated_at - lag(updated_at) OVER log AS took
+    SELECT booking_id, lag(state) OVER log AS from_state, state AS to_state,
+        updated_at - lag(updated_at) OVER log AS took
     FROM states WINDOW log AS (PARTITION BY booking_id ORDER BY update_id)
 )
 SELECT from_state, to_state, count(*) AS transition_count, count(DISTINCT booking_id) AS booking_count,

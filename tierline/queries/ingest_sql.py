@@ -95,7 +95,8 @@ batches AS (
     SELECT batch_no, count(*) FILTER (is_object) AS line_count, unnest((SELECT list(name) FROM expected)) AS name
     FROM landing_lines LEFT JOIN lines USING (file_name, line_no, batch_no) GROUP BY batch_no
 )
-SELECT batch_no, name AS field_name, 'missing' AS finding, line_count FROM batches ANTI JOIN fields USING (batch_no, name)
+SELECT batch_no, name AS field_name, 'missing' AS finding, line_count
+FROM batches ANTI JOIN fields USING (batch_no, name)
 UNION ALL
 SELECT batch_no, name, IF(wanted IS NULL, 'extra', 'type_changed'), count(*)
 FROM fields LEFT JOIN expected USING (name) WHERE wanted IS NULL OR ({_STRICT_MISFIT}) GROUP BY ALL"""

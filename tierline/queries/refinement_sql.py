@@ -78,7 +78,8 @@ SELECT {BOOKING_FIELDS}, min(batch_no) AS first_batch_no, count(*) AS copies FRO
 
 NEWEST_BOOKINGS = f"""
 SELECT {BOOKING_FIELDS}, batch_no, delivered_rows
-FROM {LATEST_BOOKINGS} JOIN (SELECT booking_id, count(*) AS delivered_rows FROM bookings GROUP BY ALL) USING (booking_id)
+FROM {LATEST_BOOKINGS}
+JOIN (SELECT booking_id, count(*) AS delivered_rows FROM bookings GROUP BY ALL) USING (booking_id)
 UNION ALL
 SELECT {BOOKING_FIELDS}, batch_no, 1 FROM bookings WHERE booking_id IS NULL"""
 

@@ -63,7 +63,9 @@ PROPERTY_VALIDITY_RANGES = f"""
 WITH {_EXTRACTS}
 SELECT property_id, min(snapshot_date) AS valid_from, arg_max_null(next_date, snapshot_date) AS valid_to,
     valid_to IS NULL AS is_current, host_id, base_price, max_guests, listing_status
-FROM (SELECT *, extract_no - row_number() OVER (PARTITION BY property_id, facts ORDER BY extract_no) AS run FROM extracts)
+FROM (
+    SELECT *, extract_no - row_number() OVER (PARTITION BY property_id, facts ORDER BY extract_no) AS run FROM extracts
+)
 GROUP BY property_id, run, host_id, base_price, max_guests, listing_status"""
 
 MERGED_BOOKINGS = """
