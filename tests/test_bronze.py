@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from tests.awkward_deliveries import TEXTS
 from tests.support import bag, frame, land
 from tierline import Feed, LayeredJob
+from tierline.errors import ProgressMismatch
 from tierline.functions.columns import as_schema
 from tierline.plans import bronze
 from tierline.sources.landing import batch_of, export_batch
-from tierline.streaming.runner import ProgressMismatch
 
 FORMATS = ["json", "csv", "parquet", "orc"]
 

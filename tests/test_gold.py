@@ -13,7 +13,7 @@ from tests.support import bag, frame
 from tierline import Versioning
 from tierline.operators.merge import apply_changes
 from tierline.plans import gold
-from tierline.plans.summaries import MONTHLY_BOOKINGS, MONTHLY_STAYS, over_live_rows
+from tierline.plans.summaries import MONTHLY_BOOKINGS, MONTHLY_STAYS
 from tierline.sources.partitioning import by_year_and_month
 
 BOOKINGS = "booking_id bigint, created_at timestamp, total_amount double"
@@ -106,7 +106,7 @@ CHANGE = st.tuples(st.integers(1, 4), st.none() | st.integers(1, 3), st.none() |
 @settings(max_examples=4, deadline=None, database=None, derandomize=True, suppress_health_check=list(HealthCheck))
 @given(changes=st.lists(st.tuples(CHANGE, st.integers(0, 2)), min_size=8, max_size=20))
 def test_any_cut_into_batches_equals_one_aggregation(spark, lake, changes):
-    name, summary = uuid.uuid4().hex, over_live_rows(replace(MONTHLY_BOOKINGS, drop_empty=True), VERSIONS)
+    name, summary = uuid.uuid4().hex, replace(MONTHLY_BOOKINGS, drop_empty=True).over_live_rows(VERSIONS)
     source, target = lake.table("silver", name, summary.source_partitioning, change_feed=True), lake.table("gold", name)
     rows = [(n, key, in_month(month), *rest, batch) for n, ((key, month, *rest), batch) in enumerate(changes)]
     log = frame(spark, f"position int, {BOOKINGS}, gone boolean, batch int", rows)

@@ -12,6 +12,7 @@ from tierline.plans.config import load_jobs
 from tierline.plans.lake import LAYERS
 from tierline.plans.recovery import run_interrupted
 from tierline.plans.summaries import MONTHLY_BOOKINGS
+from tierline.queries.__main__ import main as run_ready_made_job
 from tierline.queries.common_sql import MONTHLY_TOTALS
 
 EXAMPLE_JOB_FILE = str(Path(__file__).parent.parent / "examples" / "rentals.toml")
@@ -62,6 +63,24 @@ def test_a_stop_in_any_stage_loses_and_doubles_nothing(job, after_publishing):
     assert bag(job.gold.read()) == Counter([(2024, 1, 4, 8.0)])
 
 
+def test_a_configured_change_log_moves_and_deletes_rows_in_gold(lake):
+    job, months = load_jobs(lake, EXAMPLE_JOB_FILE)["booking_updates"], []
+    job.run()
+    january, february = {"created_at": 1704067200}, {"created_at": 1706745600}
+    batches = [
+        [(1, 1, january), (2, 2, january), (3, None, january)],
+        [(5, 1, february | {"status": "moved"}), (6, 2, {"is_deleted": True})],
+        [(4, 2, january)],
+    ]
+    for number, changes in enumerate(batches):
+        lines = [json.dumps({"update_id": position, "booking_id": key} | values) for position, key, values in changes]
+        land(job.feed.path, f"{number}.json", *lines)
+        job.run()
+        months.append(bag(job.gold.read(), "month", "live_bookings"))
+    assert months == [Counter([(1, 2)]), Counter([(2, 1)]), Counter([(2, 1)])]
+    assert bag(lake.table("silver", "booking_updates_without_key").read(), "update_id") == Counter([(3,)])
+
+
 def test_a_mistyped_setting_names_its_section(lake, tmp_path):
     job_file = tmp_path / "jobs.toml"
     job_file.write_text('[orders]\nformat = "csv"\n')
@@ -79,6 +98,8 @@ def test_the_command_line_runs_and_maintains_a_lake(lake, capsys):
     assert [line["version"] for line in tierline("run", EXAMPLE_JOB_FILE, "bookings", "hosts")] == [0] * 5
     tierline("drop", "silver", "bookings")
     assert len(tierline("tables")) == 4
+    with pytest.raises(SystemExit, match="no table"):
+        tierline("show", "silver", "bookings")
     assert [line["version"] for line in tierline("run", EXAMPLE_JOB_FILE, "bookings", "--layers", "silver")] == [0]
     assert len(tierline("history", "gold", "bookings_monthly")) == 1
     tierline("run", EXAMPLE_JOB_FILE, "bookings")
@@ -90,3 +111,9 @@ def test_the_command_line_runs_and_maintains_a_lake(lake, capsys):
     assert {line["operation"] for line in tierline("expire", "--as-of", "2999-01-01")} == {"expire"}
     assert tierline("show", "silver", "hosts") == []
     assert len(tierline("unused", "silver", "hosts")) == 1
+
+
+def test_a_ready_made_job_runs_from_the_command_line(spark, tmp_path):
+    data_dir, output = sample_dir("sf0.001"), str(tmp_path / "result")
+    run_ready_made_job(["gold_refresh_monthly", data_dir, "--output", output])
+    assert_equals_sql(spark.read.parquet(output), data_dir, MONTHLY_TOTALS)

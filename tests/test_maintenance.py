@@ -9,6 +9,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tests.support import bag, frame
+from tierline.errors import IncompleteSource
 from tierline.functions.bookings import TOTALLED_COLUMNS
 from tierline.plans import gold
 from tierline.plans.maintenance import Retention, compact, erase, expire, unused_paths
@@ -71,7 +72,7 @@ def test_a_summary_that_cannot_be_adjusted_refuses_only_months_with_expired_rows
     refreshed = gold.refresh(summary, silver, monthly)
     assert bag(refreshed.read().where("month = 3")) == Counter([(2024, 3, 2, 1.5)])
     silver.append(late_booking(spark, JANUARY))
-    with pytest.raises(gold.IncompleteSource, match="202401"):
+    with pytest.raises(IncompleteSource, match="202401"):
         gold.refresh(summary, silver, monthly)
     assert monthly.snapshot().version == refreshed.version
 

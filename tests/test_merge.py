@@ -8,9 +8,10 @@ import pytest
 
 from tests.support import bag, frame
 from tierline import Versioning
+from tierline.errors import AmbiguousMerge
 from tierline.operators.changes import diff, log_changes
 from tierline.operators.history import BY_CURRENCY, merge_extract
-from tierline.operators.merge import AmbiguousMerge, apply_changes, merge_batches, merge_into
+from tierline.operators.merge import apply_changes, merge_batches, merge_into
 
 VERSIONS = Versioning(("key",), ("position",), deleted="gone")
 LOG = "key int, position int, gone boolean, value int, batch int"

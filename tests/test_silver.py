@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from tests.support import bag, frame
 from tierline import LayeredJob, Versioning
+from tierline.errors import ProgressMismatch, UnreadableDates
 from tierline.plans import maintenance, silver
-from tierline.streaming.runner import ProgressMismatch
 
 
 @pytest.fixture
@@ -50,7 +50,7 @@ def test_strict_mode_commits_nothing_of_a_bad_load(spark, job):
     job.bronze.append(frame(spark, "check_in string", [("2024-1-5",), (None,)]))
     strict.refine()
     job.bronze.append(frame(spark, "check_in string", [("2024",), ("2024-13-45",)]))
-    with pytest.raises(silver.UnreadableDates, match="2024-13-45"):
+    with pytest.raises(UnreadableDates, match="2024-13-45"):
         strict.refine()
     assert bag(job.silver.read(), "check_in") == Counter([(date(2024, 1, 5),), (None,)])
     job.refine()

@@ -9,6 +9,8 @@ from functools import partial
 import pytest
 
 from tests.support import bag, frame
+from tierline.errors import ProgressMismatch
+from tierline.operators.merge import merge_into
 from tierline.plans.recovery import InterruptedTable, Interruption
 from tierline.sources.partitioning import by_month
 from tierline.streaming.records import append_unseen
@@ -52,6 +54,19 @@ def test_one_of_two_sources_may_have_nothing_new(spark, lake, source):
     assert bag(target.read()) == Counter([(0,), (1,), (2,), (3,)])
 
 
+def test_a_merge_in_the_source_is_refused_until_the_target_is_rebuilt(spark, lake, source):
+    target = lake.table("gold", "copy")
+    target.create_if_missing(source.append(spark.range(1)).schema)
+    follow([source], target, lake.checkpoint("copy"))
+    merge_into(source, spark.range(2), ["id"], update=["id"])
+    with pytest.raises(ProgressMismatch, match="merged"):
+        follow([source], target, lake.checkpoint("copy"))
+    target.drop()
+    target.create_if_missing(source.blank().schema)
+    follow([source], target, lake.checkpoint("copy"))
+    assert bag(target.read()) == Counter([(0,), (1,)])
+
+
 @pytest.mark.parametrize("after_publishing", [False, True])
 def test_running_totals_count_a_replayed_batch_once(spark, lake, source, after_publishing):
     target = lake.table("gold", "totals")

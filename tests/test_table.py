@@ -8,8 +8,8 @@ from pyspark.errors import PySparkException
 
 from tests.support import bag, frame
 from tierline import Table
-from tierline.sources.schemas import SchemaConflict
-from tierline.sources.table import NO_COMMIT, ChangesNotRecorded, MissingTable, Note
+from tierline.errors import ChangesNotRecorded, MissingTable, SchemaConflict
+from tierline.sources.table import NO_COMMIT, Note
 
 
 @pytest.fixture

@@ -10,6 +10,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame
 
+from tierline.errors import Refusal
 from tierline.plans import maintenance
 from tierline.plans.config import load_jobs
 from tierline.plans.job import run_all
@@ -27,8 +28,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tierline").setLevel(logging.INFO)
-    for line in options.command(Lake(build_session(), options.lake), options):
-        print(json.dumps(line))
+    try:
+        for line in options.command(Lake(build_session(), options.lake), options):
+            print(json.dumps(line))
+    except Refusal as refusal:
+        raise SystemExit(f"{type(refusal).__name__}: {refusal}") from refusal
 
 
 def _run(lake: Lake, options: argparse.Namespace) -> Report:

@@ -25,8 +25,8 @@ class Versioning:
         deleted: A boolean column that marks a row as the deletion of its record.
     """
 
-    keys: tuple[str, ...]
-    order: tuple[str, ...]
+    keys: Sequence[str]
+    order: Sequence[str]
     deleted: str | None = None
 
     def keyed(self, rows: DataFrame) -> DataFrame:

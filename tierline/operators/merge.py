@@ -11,6 +11,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tierline.errors import AmbiguousMerge
 from tierline.functions.columns import any_null, quote
 from tierline.operators.changes import DIFFERENT, pair_up, settle
 from tierline.operators.dedupe import Versioning
@@ -19,14 +20,6 @@ from tierline.runtime import cached, materialize
 from tierline.sources.table import CHANGE_TYPE, NO_NOTE, Folder, Note, Snapshot, Table
 
 
-class AmbiguousMerge(ValueError):
-    """Several source rows match the same target row. ``conflicts`` counts the rows of all such keys."""
-
-    def __init__(self, example: dict, conflicts: DataFrame) -> None:
-        super().__init__(f"several source rows match one target row, for example {example}")
-        self.conflicts = conflicts
-
-
 def merge_into(
     table: Table,
     source: DataFrame,
@@ -78,7 +71,7 @@ def merge_batches(
     ambiguous batch refuses the whole merge. ``details`` are further aggregates for its conflicts.
     """
     _refuse_conflicts(table.read(), source, keys, [batch], details)
-    by_batch = Versioning(tuple(keys), (batch,))
+    by_batch = Versioning(keys, [batch])
     return merge_into(table, by_batch.latest(source).unionByName(by_batch.unkeyed(source)), keys, update)
 
 

@@ -9,6 +9,7 @@ from typing import Any
 
 from pyspark.sql.types import DataType
 
+from tierline.operators.dedupe import Versioning
 from tierline.plans.job import LayeredJob
 from tierline.plans.lake import Lake
 from tierline.plans.summaries import by_calendar_month
@@ -32,10 +33,12 @@ def _job(
     path: str | None = None,
     type_hints: Mapping[str, str] | None = None,
     strict_dates: bool = False,
+    latest: Mapping[str, Any] | None = None,
     monthly: Mapping[str, Any] | None = None,
     **feed_settings: Any,
 ) -> LayeredJob:
     hints = {pattern: DataType.fromDDL(ddl) for pattern, ddl in (type_hints or {}).items()}
     feed = Feed(path or lake.landing(name), type_hints=hints, **feed_settings)
     summary = by_calendar_month(**monthly) if monthly else None
-    return LayeredJob.in_lake(lake, name, feed, summary, strict_dates=strict_dates)
+    versioning = Versioning(**latest) if latest else None
+    return LayeredJob.in_lake(lake, name, feed, summary, strict_dates=strict_dates, versioning=versioning)

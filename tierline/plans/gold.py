@@ -13,18 +13,16 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tierline.errors import IncompleteSource
 from tierline.functions.columns import as_schema, conform
 from tierline.operators.changes import pair_up, settle
+from tierline.operators.dedupe import Versioning
 from tierline.operators.skew import Dimension, broadcast_limit, row_bytes
 from tierline.runtime import cached
 from tierline.sources.partitioning import SINGLE
 from tierline.sources.table import ENTERING, NO_NOTE, Folder, Note, Snapshot, Table
 
 
-class IncompleteSource(RuntimeError):
-    """A changed group cannot be recomputed, because retention may have removed some of its source rows."""
-
-
 @dataclass(frozen=True)
 class Summary:
     """The definition of a gold table.
@@ -56,6 +54,10 @@ class Summary:
         """The whole table, straight from all source rows."""
         return conform(self.aggregate(self.assign(rows)), self.schema)
 
+    def over_live_rows(self, versioning: Versioning) -> Summary:
+        """The same summary over a table that also remembers deletions."""
+        return replace(self, assign=lambda rows: self.assign(versioning.live(rows)))
+
 
 def refresh(summary: Summary, source: Table, target: Table) -> Snapshot:
     """Bring ``target`` up to date with all commits of ``source`` since the previous refresh.

@@ -7,6 +7,7 @@ import time
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
+from tierline.operators.dedupe import Versioning
 from tierline.plans import bronze, gold, silver
 from tierline.plans.gold import Summary
 from tierline.plans.lake import LAYERS, Lake
@@ -24,6 +25,9 @@ class LayeredJob:
 
     The stages hand over only through stored tables, and each keeps its own progress. So a run can
     be repeated at any time, and after a failure the next run takes up exactly what is left.
+
+    With ``strict_dates``, an unreadable date stops the silver stage. With a ``versioning``, silver
+    keeps only the latest row of each key, and rows without a key go to a table beside it.
     """
 
     feed: Feed
@@ -33,10 +37,13 @@ class LayeredJob:
     gold: Table | None = None
     summary: Summary | None = None
     strict_dates: bool = False
+    versioning: Versioning | None = None
 
     def __post_init__(self) -> None:
         if (self.gold is None) != (self.summary is None):
             raise ValueError("a gold table and its summary must be given together")
+        if self.strict_dates and self.versioning:
+            raise ValueError("strict dates would stop at a bad version before its correction could replace it")
 
     @classmethod
     def in_lake(
@@ -47,22 +54,25 @@ class LayeredJob:
         summary: Summary | None = None,
         gold_name: str | None = None,
         strict_dates: bool = False,
+        versioning: Versioning | None = None,
     ) -> LayeredJob:
         """The job for table ``name`` in the standard layout. The feed defaults to JSON in its landing folder."""
+        layout = summary.source_partitioning if summary else SINGLE
         return cls(
             feed=feed or Feed(lake.landing(name)),
             bronze=lake.table("bronze", name),
-            silver=lake.table("silver", name, summary.source_partitioning if summary else SINGLE),
+            silver=lake.table("silver", name, layout, change_feed=True),
             checkpoints=lake.checkpoint(name),
             gold=lake.table("gold", gold_name or f"{name}_monthly", change_feed=True) if summary else None,
             summary=summary,
             strict_dates=strict_dates,
+            versioning=versioning,
         )
 
     def run(self, layers: Collection[str] = LAYERS) -> None:
         """Run the stages of the given layers in order. A stage that fails raises, and the later ones do not start."""
         for layer, stage in zip(LAYERS, (self.ingest, self.refine, self.refresh), strict=True):
-            if layer in layers:
+            if layer in layers and getattr(self, layer):
                 started = time.monotonic()
                 stage()
                 logger.info("%s: %s stage took %.1f s", self.feed.path, layer, time.monotonic() - started)
@@ -71,11 +81,17 @@ class LayeredJob:
         bronze.ingest(self.feed, self.bronze, f"{self.checkpoints}/bronze")
 
     def refine(self) -> None:
-        silver.refine(self.bronze, self.silver, f"{self.checkpoints}/silver", self.strict_dates)
+        checkpoint = f"{self.checkpoints}/silver"
+        if self.versioning:
+            unkeyed = Table(self.silver.spark, f"{self.silver.path}_without_key")
+            silver.refine_latest(self.bronze, self.silver, unkeyed, checkpoint, self.versioning)
+        else:
+            silver.refine(self.bronze, self.silver, checkpoint, self.strict_dates)
 
     def refresh(self) -> None:
-        if self.summary is not None:
-            gold.refresh(self.summary, self.silver, self.gold)
+        if self.summary:
+            summary = self.summary.over_live_rows(self.versioning) if self.versioning else self.summary
+            gold.refresh(summary, self.silver, self.gold)
 
 
 def run_all(jobs: Sequence[LayeredJob], layers: Collection[str] = LAYERS) -> None:

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructType
 
+from tierline.errors import UnreadableDates
 from tierline.functions.columns import column
 from tierline.functions.temporal import from_epoch, parse_date
 from tierline.operators.dedupe import Versioning
@@ -32,15 +33,6 @@ DATE_COLUMNS = ("check_in", "check_out")
 PROCESSED_AT = "_silver_processed_at"
 
 
-class UnreadableDates(ValueError):
-    """A strict load met date text that it cannot read."""
-
-    def __init__(self, bad_rows: int, example: str) -> None:
-        super().__init__(f"{bad_rows} rows hold unreadable dates, for example {example!r}")
-        self.bad_rows = bad_rows
-        self.example = example
-
-
 def epoch_columns(schema: StructType) -> list[str]:
     numeric = IntegerType | LongType | DoubleType
     return [f.name for f in schema if f.name.endswith(EPOCH_SUFFIXES) and isinstance(f.dataType, numeric)]
@@ -111,7 +103,7 @@ def refine_latest(
     unkeyed: Table,
     checkpoint: str,
     versioning: Versioning,
-    enrich: Callable[[DataFrame], DataFrame],
+    enrich: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> None:
     """Keep one refined and enriched row per key in ``target``; rows without a key go to ``unkeyed``.
 

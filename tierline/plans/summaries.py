@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from tierline.functions.bookings import VALID_RATING, booking_totals, summed_totals
 from tierline.functions.columns import as_schema
 from tierline.functions.temporal import instant_sql, with_month
-from tierline.operators.dedupe import Versioning
 from tierline.operators.intervals import split_by_month
 from tierline.operators.skew import lookup
 from tierline.plans.gold import Summary, bookmark, changes_pending, rebuild, restate
@@ -61,11 +60,6 @@ def count_and_revenue(counted: str = "booking_id", summed: str = "total_amount")
     return {"total_count bigint": f"count({counted})", "total_revenue double": f"sum({summed})"}
 
 
-def over_live_rows(summary: Summary, versioning: Versioning) -> Summary:
-    """The same summary over a table that also remembers deletions."""
-    return replace(summary, assign=lambda rows: summary.assign(versioning.live(rows)))
-
-
 MONTHLY_BOOKINGS = by_calendar_month("created_at", count_and_revenue(), additive=True)
 
 MONTHLY_BOOKINGS_BY_PROPERTY = by_calendar_month(

@@ -142,5 +142,5 @@ def _follow_changes(
     target = lake.table("gold", "totals", gold_partitioning)
     for rows in runs:
         apply_changes(source.create_if_missing(rows.schema), rows, versioning)
-        gold.refresh(summaries.over_live_rows(summary, versioning), source, target)
+        gold.refresh(summary.over_live_rows(versioning), source, target)
     return target.read()

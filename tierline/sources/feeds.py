@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
+from tierline.errors import SchemaConflict
 from tierline.functions.columns import as_schema, column, no_rows, quote
 from tierline.functions.json_values import has_content, let_last_duplicate_win
 from tierline.operators.json_lines import (
@@ -24,7 +25,7 @@ from tierline.operators.json_lines import (
 )
 from tierline.runtime import in_parallel
 from tierline.sources.files import FILE_STREAM_OPTIONS, escape_glob
-from tierline.sources.schemas import SchemaConflict, as_delivered, delivered_name, evolve, merge_types
+from tierline.sources.schemas import as_delivered, delivered_name, evolve, merge_types
 from tierline.sources.table import SYSTEM_COLUMNS
 
 LINE_FORMATS = ("json", "text")

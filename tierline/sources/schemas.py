@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
+from tierline.errors import SchemaConflict
 from tierline.functions.columns import column
 
 # Delivered names are case-sensitive and unrestricted, Spark's are not. A field whose name is
@@ -18,10 +19,6 @@ from tierline.functions.columns import column
 _NUMBERED = re.compile(r"_\d+_")
 
 
-class SchemaConflict(ValueError):
-    """Rows were offered to a table that stores one of their columns with another type."""
-
-
 def delivered_name(stored_name: str) -> str:
     """The name that a stored column has in the landed files."""
     prefix = _NUMBERED.match(stored_name)

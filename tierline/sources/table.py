@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tierline.errors import ChangesNotRecorded, MissingTable
 from tierline.functions.columns import no_rows
 from tierline.sources.files import FILE_STREAM_OPTIONS, STAGED_WRITE_OPTIONS, Files, escape_glob, numbered_name
 from tierline.sources.partitioning import SINGLE
@@ -60,14 +61,6 @@ HOUSEKEEPING = ("expire", "compact")
 NO_COMMIT = -1
 
 
-class MissingTable(LookupError):
-    """The table, or the wanted version of it, was never created or has been dropped."""
-
-
-class ChangesNotRecorded(LookupError):
-    """Changes were asked for across a rewrite of a table that keeps no change feed."""
-
-
 class Folder(NamedTuple):
     """The files that one commit wrote for one partition: the unit that is read, kept or replaced."""
 
@@ -137,7 +130,7 @@ class Table:
         """The table as it stood after the commit ``version``, by default the latest."""
         home, definition = self._current_generation()
         if definition is None:
-            raise MissingTable(self.path)
+            raise MissingTable(f"there is no table at {self.path}")
         latest = self.files.last_number(home, COMMIT_VERSION, NO_COMMIT)
         if version is not None and not NO_COMMIT <= version <= latest:
             raise MissingTable(f"{self.path} has no version {version}")
@@ -235,7 +228,7 @@ class Snapshot:
         folders = []
         for commit in self.history(since):
             if commit.feed is None:
-                raise ChangesNotRecorded(f"version {commit.version} of {self.table.path}")
+                raise ChangesNotRecorded(f"version {commit.version} of {self.table.path} has no change feed")
             folders += commit.feed
         rows = self._scan(folders, StructType(list(self.schema)).add(CHANGE_TYPE, "string")).drop(KIND, PARTITION)
         return rows.withColumn(CHANGE_TYPE, F.expr(f"coalesce({CHANGE_TYPE}, 'insert')"))

@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
+from tierline.errors import ProgressMismatch
 from tierline.sources.files import Files, numbered_name
 from tierline.sources.table import NO_COMMIT, Note, Snapshot, Table
 
@@ -17,10 +18,6 @@ _STREAM = "stream:"
 _SOURCE = "source:"
 
 
-class ProgressMismatch(RuntimeError):
-    """Going on would skip or double rows, because a checkpoint or source is not the one the table was fed from."""
-
-
 def drain(stream: DataFrame, target: Table, checkpoint: str, sink: Sink) -> None:
     """Feed all that ``stream`` has available to ``sink`` and stop. ``target`` must exist.
 
@@ -68,14 +65,14 @@ def follow(
     """Drain the rows appended to ``sources``, combined by ``transform``, into ``target``.
 
     Spark cannot see into a sink, so it is ``transform`` that decides which columns are scanned.
-    A new target of a source that has had rows removed starts from that source's present content,
-    not from its old appends, so expired and erased rows do not come back.
+    Rows that are later expired or erased in a source stay in the target; a merge there is refused.
     """
     origins = {_SOURCE + origin.table_id: origin for origin in (source.snapshot() for source in sources)}
     state = target.snapshot()
     if _known(state, _SOURCE) - set(origins):
         raise ProgressMismatch(f"{target.path} was fed from a table that is gone; drop it to have it rebuilt")
     if state.version == NO_COMMIT and not all(origin.append_only for origin in origins.values()):
+        # Replaying the old appends would bring removed rows back, so a new target starts from the present ones.
         loaded = Note({name: origin.version for name, origin in origins.items()})
         sink(state, transform(*[origin.read() for origin in origins.values()]), loaded)
         state = target.snapshot()
@@ -90,12 +87,18 @@ def follow(
         origin: files.last_number(markers, origin.table_id, default=preloaded[name]) for name, origin in origins.items()
     }
     if any(version < origin.version for origin, version in done.items()):
-        streams = [origin.stream(after=version) for origin, version in done.items()]
+        streams = [_appended_after(origin, version) for origin, version in done.items()]
         drain(transform(*streams), target, checkpoint, sink_naming_sources)
         for origin in done:
             files.make_folder(f"{markers}/{numbered_name(origin.table_id, origin.version)}")
 
 
+def _appended_after(origin: Snapshot, version: int) -> DataFrame:
+    if not origin.append_only and any(commit.operation == "merge" for commit in origin.history(since=version + 1)):
+        raise ProgressMismatch(f"a stream would miss the rows merged into {origin.table.path}; rebuild its target")
+    return origin.stream(after=version)
+
+
 def _location(checkpoint: str, state: Snapshot) -> str:
     return f"{checkpoint}/{state.table_id}"
 
