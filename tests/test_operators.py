@@ -56,6 +56,12 @@ def test_lookup_spreads_a_hot_key_that_comes_in_one_partition(spark, fixed_shuff
     assert largest_task_share(lookup(facts, spark.range(-1, 99).selectExpr("id AS key", "id"), ["key"])) < 0.35
 
 
+def test_a_salted_lookup_leaves_unused_columns_unread(spark, lake, fixed_shuffles, capsys):
+    facts = lake.table("silver", "facts").append(spark.range(9).selectExpr("id AS key", "id AS n", "'x' AS text"))
+    lookup(facts.read(), spark.range(3).toDF("key"), ["key"], "left_semi").select("key").explain("formatted")
+    assert "ReadSchema: struct<key:bigint,n:bigint>" in capsys.readouterr().out
+
+
 def test_group_totals_spread_a_hot_group(spark, fixed_shuffles):
     rows = spark.range(24_000).selectExpr("id", "IF(id % 2 = 0, -1, id) AS key")
     totalled = with_group_totals(rows, ["key"], {"size": (F.sum, F.lit(1))}, spread_by="id")

@@ -25,14 +25,18 @@ def links_by_shared_value(holdings: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """From edges ``(node, other)``, rows ``(node, component)`` naming the lowest node that each is connected to.
 
-    A component's lowest node gets no row. Alternates the large-star and small-star steps of Kiveris
+    A component's lowest node gets no row. Nodes whose only neighbour is a lower one, usually most,
+    just follow that neighbour. The others go through the large-star and small-star steps of Kiveris
     et al., "Connected Components in MapReduce and Beyond" (2014), which never add to the edge count.
     """
     downward = edges.where("node != other").selectExpr("greatest(node, other) AS node", "least(node, other) AS other")
-    current = materialize(downward.distinct())
-    while not _only_stars(current):
-        current = materialize(_small_star(_large_star(current)).distinct())
-    return current.withColumnRenamed("other", "component")
+    links = materialize(downward.distinct())
+    leaves = materialize(_neighbourhoods(links).where("lowest < node AND degree = 1").drop("degree"))
+    core = materialize(lookup(links, leaves.select("node"), ["node"], "left_anti"))
+    while not _neighbourhoods(core).where("lowest < node AND degree > 1").isEmpty():
+        core = materialize(_small_star(_large_star(core)).distinct())
+    attached = lookup(leaves, core.selectExpr("node AS lowest", "other"), ["lowest"])
+    return core.union(attached.selectExpr("node", "coalesce(other, lowest)")).toDF("node", "component")
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
@@ -54,10 +58,8 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return _with_lowest_neighbour(edges).selectExpr("IF(other = lowest, node, other) AS node", "lowest AS other")
 
 
-def _only_stars(edges: DataFrame) -> bool:
-    """Whether no node that has a lower neighbour has any second neighbour."""
-    nodes = _both_ways(edges).groupBy("node").agg(F.min("other").alias("lowest"), F.count("*").alias("degree"))
-    return nodes.where("lowest < node AND degree > 1").isEmpty()
+def _neighbourhoods(edges: DataFrame) -> DataFrame:
+    return _both_ways(edges).groupBy("node").agg(F.min("other").alias("lowest"), F.count("*").alias("degree"))
 
 
 def follow_to_roots(nodes: DataFrame) -> DataFrame:

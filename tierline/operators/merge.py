@@ -54,7 +54,7 @@ def merge_into(
         if state.change_feed:
             inserted = inserted.withColumn(CHANGE_TYPE, F.lit("insert"))
         merged = settle(pairs, "after IS NOT NULL", state.change_feed).unionByName(inserted, allowMissingColumns=True)
-        return state.replace(folders, merged, "merge")
+        return state.replace(folders, merged, "merge", clustered=updates.is_small)
 
 
 def merge_batches(

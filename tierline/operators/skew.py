@@ -8,7 +8,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, NumericType, StringType, StructType
+from pyspark.sql.types import AtomicType, BinaryType, IntegralType, StringType, StructType
 
 from tierline.functions.columns import quote
 
@@ -111,10 +111,11 @@ def _hot_key_test(facts: DataFrame, keys: Sequence[str]) -> Column:
 def _scatter(facts: DataFrame, keys: Sequence[str]) -> Column:
     """A number that varies among the rows of one key and, unlike a random one, is the same after a retry.
 
-    Two numeric columns are cheap to read, and the input partition tells even exact copies apart.
+    Two integer columns are cheap to read, and the input partition tells even exact copies apart.
+    Floating-point columns are avoided, since a recomputed sum may differ in its last bit.
     """
-    numeric = [f.name for f in facts.schema if isinstance(f.dataType, NumericType) and f.name not in keys]
-    return F.hash(F.spark_partition_id(), *map(quote, numeric[:2]))
+    integers = [f.name for f in facts.schema if isinstance(f.dataType, IntegralType) and f.name not in keys]
+    return F.hash(F.spark_partition_id(), *map(quote, integers[:2]))
 
 
 def with_group_totals(

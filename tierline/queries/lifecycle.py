@@ -101,8 +101,8 @@ def layer_retention(
     """Expire all three layers, and count per layer and month the rows that were kept and removed."""
     job = _monthly_job(Lake.scratch(spark), "bookings")
     # With one commit per batch, expired batches leave their tables without a row being rewritten.
-    loads = [(load(spark, data_dir, "bookings"), job.bronze), (load_refined(spark, data_dir, "bookings"), job.silver)]
-    in_parallel(spark, lambda rows_and_table: HeldCommits(*rows_and_table).release_all(), loads)
+    loads = {"bronze": load(spark, data_dir, "bookings"), "silver": load_refined(spark, data_dir, "bookings")}
+    in_parallel(spark, lambda layer: HeldCommits(loads[layer], getattr(job, layer)).release_all(), loads)
     job.refresh()
     by_month = {
         "bronze": lambda rows: with_booking_month(rows, keep_undated=True),
