@@ -86,3 +86,13 @@ def test_versions_are_ranked_before_their_fractions_are_cut(spark, lake, job):
         silver.refine_latest(job.bronze, job.silver, unkeyed, job.checkpoints, versions, enrich=lambda rows: rows)
     assert bag(job.silver.read(), "key", "value") == Counter([(1, "a"), (2, "b")])
     assert bag(unkeyed.read(), "value") == Counter([("lost",)])
+
+
+def test_a_rebuild_does_not_double_the_rows_without_a_key(spark, lake, job):
+    latest = replace(job, versioning=Versioning(["key"], ["value"]))
+    job.bronze.append(frame(spark, "key int, value int", [(1, 1), (None, 2)]))
+    latest.refine()
+    job.silver.drop()
+    latest.refine()
+    assert bag(job.silver.read(), "value") == Counter([(1,)])
+    assert bag(lake.table("silver", "feed_without_key").read(), "value") == Counter([(2,)])

@@ -108,7 +108,7 @@ def refine_latest(
     """Keep one refined and enriched row per key in ``target``; rows without a key go to ``unkeyed``.
 
     Versions are ranked on their delivered values, which converting would blur, so converted ranking
-    columns are also stored as ``_delivered_<name>``.
+    columns are also stored as ``_delivered_<name>``. A new ``target`` starts ``unkeyed`` afresh too.
     """
     blank = source.blank()
     originals = {name: f"_delivered_{name}" for name in conversions(blank.schema) if name in versioning.order}
@@ -123,5 +123,6 @@ def refine_latest(
         apply_changes(state, rows, stored_versioning, note, prepared)
 
     if not target.exists():
+        unkeyed.drop()
         target.create_if_missing(prepared(blank).schema)
     follow([source], target, checkpoint, sink=upsert)
