@@ -26,6 +26,10 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
+    def address(self, path: str) -> str:
+        """The absolute form of ``path``, with its file system."""
+        return self._system.makeQualified(self._path(path)).toString()
+
     def make_folder(self, path: str) -> None:
         self._system.mkdirs(self._path(path))
 
@@ -55,10 +59,13 @@ class Files:
             stream.close()
 
     def write_json(self, path: str, content: Any) -> None:
+        self.write_bytes(path, json.dumps(content).encode())
+
+    def write_bytes(self, path: str, content: bytes) -> None:
         """Write a new file; an existing one is an error."""
         stream = self._system.create(self._path(path), False)
         try:
-            stream.write(json.dumps(content).encode())
+            stream.write(content)
         finally:
             stream.close()
 
