@@ -52,9 +52,12 @@ class Files:
         return int(name.partition("=")[2]) if name else default
 
     def read_json(self, path: str) -> Any:
+        return json.loads(self.read_bytes(path))
+
+    def read_bytes(self, path: str) -> bytes:
         stream = self._system.open(self._path(path))
         try:
-            return json.loads(stream.readAllBytes())
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
