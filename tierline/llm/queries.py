@@ -9,18 +9,30 @@ Vocabulary files are read from the folder in the environment variable ``TOKENIZE
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tierline.llm.dimension_scan import ListIndex
+from tierline.llm.jaccard_join import similarity_classes
+from tierline.llm.language import LanguageProfiles, train_profiles, with_language
 from tierline.llm.merge_dropout import PieceModel, with_decoded_text, with_pieces
 from tierline.llm.packing import pack_in_order
 from tierline.llm.token_counts import with_token_counts
 from tierline.llm.token_files import read_token_files, write_token_files
 from tierline.llm.tokenizer import Vocabulary, vocabulary_file
+from tierline.llm.toxicity import ToxicityModel, train_toxicity, with_toxicity
+from tierline.llm.vectors import usable_vectors
+from tierline.llm.voronoi_join import voronoi_top_k
 from tierline.runtime import on_all_cores, work_folder
 
 BYTE_VOCABULARY, WORD_VOCABULARY, PIECE_MODEL = "byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model"
 
+# The fold that each model holds out, and the number of folds.
+TOXICITY_HELD_OUT, LANGUAGE_HELD_OUT = (0, 5), (1, 3)
+
+# Every twentieth embedding asks for its twenty nearest among all the others.
+IS_QUERY, NEIGHBOURS = "vec_id % 20 = 0", 20
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -30,6 +42,53 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return on_all_cores(read_table(spark, data_dir, "documents"))
 
 
+def _in_fold(fold: int, folds: int) -> Column:
+    """Whether a document belongs to the share that a model never learns from, so that it can be judged there."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
+
+
+def toxicity_model(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """Train on the labels of four fifths of the documents."""
+    return train_toxicity(documents, labels.where(~_in_fold(*TOXICITY_HELD_OUT)))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic, which sentences offend, and whether its label was held out."""
+    model = toxicity_model(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+    scored = with_toxicity(_documents(spark, data_dir), model)
+    return scored.select("doc_id", _in_fold(*TOXICITY_HELD_OUT).alias("held_out"), "score", "predicted", "offending")
+
+
+def language_profiles(documents: DataFrame) -> LanguageProfiles:
+    """Learn from the stated languages of two thirds of the documents."""
+    return train_profiles(documents.where(~_in_fold(*LANGUAGE_HELD_OUT)))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each document's text, how well it fits, and whether its stated language was held out."""
+    documents = _documents(spark, data_dir)
+    identified = with_language(documents, language_profiles(documents))
+    return identified.select("doc_id", _in_fold(*LANGUAGE_HELD_OUT).alias("held_out"), "lang_pred", "score", "margin")
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near duplicates, and how many documents share 80% of their five-word runs with it."""
+    return similarity_classes(_documents(spark, data_dir)).select("doc_id", "class_id", "links")
+
+
+def exact_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exact nearest embeddings by inner product, after each component is rounded down to 64ths."""
+    vectors = usable_vectors(read_table(spark, data_dir, "embeddings"))
+    quantised = vectors.selectExpr("id AS vec_id", "transform(vector, x -> floor(64 * double(x))) AS embedding")
+    return voronoi_top_k(quantised.where(IS_QUERY), quantised, NEIGHBOURS)
+
+
+def approximate_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index all embeddings and find the nearest by inner product, with exact scores."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return ListIndex.build(embeddings, work_folder(spark)).search(embeddings.where(IS_QUERY), NEIGHBOURS)
+
+
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bytes and tokens of each document, and whether it exceeds a context of 512 tokens."""
     vocabulary = Vocabulary.read(vocabulary_file(BYTE_VOCABULARY))

@@ -5,19 +5,27 @@ Paths may name a mounted file system that all executors share, or any store that
 
 from __future__ import annotations
 
+import gzip
+import io
 import posixpath
 import re
 import uuid
-from collections.abc import Iterator
+import zlib
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from tierline.sources.files import Files
+from tierline.functions.columns import as_schema
+from tierline.llm.tasks import map_batches
+from tierline.sources.files import Files, escape_glob
 
-BUFFER_BYTES = 1 << 20
+BUFFER_BYTES, BATCH_BYTES = 1 << 20, 4 << 20
+
+_GZIP_START = b"\x1f\x8b"
 
 
 def new_folder(spark: SparkSession, path: str) -> str:
@@ -29,6 +37,29 @@ def new_folder(spark: SparkSession, path: str) -> str:
     return files.address(path)
 
 
+def list_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+    """The ``path`` of each matching file below ``folder``, in partitions of about equal bytes. None is opened."""
+    reader = spark.read.format("binaryFile").options(pathGlobFilter=pattern, recursiveFileLookup="true")
+    return reader.load(escape_glob(folder)).select("path")
+
+
+def read_files(files: DataFrame, rows_of: Callable[[str], Iterator[dict]], schema: str) -> DataFrame:
+    """The rows that ``rows_of`` streams from each listed file, handed to Spark in batches of bounded bytes."""
+    arrow_schema = to_arrow_schema(as_schema(schema))
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for row in (row for batch in batches for path in batch["path"].to_pylist() for row in rows_of(path)):
+            held.append(row)
+            size += sum(len(value) for value in row.values() if isinstance(value, str | bytes))
+            if size >= BATCH_BYTES:
+                yield pa.RecordBatch.from_pylist(held, arrow_schema)
+                held, size = [], 0
+        yield pa.RecordBatch.from_pylist(held, arrow_schema)
+
+    return map_batches(files, read, schema)
+
+
 def _locate(address: str) -> tuple[fs.FileSystem, str]:
     if address.startswith(("file:", "/")):
         return fs.LocalFileSystem(use_mmap=True), re.sub("^file:/*", "/", address)
@@ -41,6 +72,41 @@ def open_file(address: str) -> pa.NativeFile:
     return system.open_input_file(path)
 
 
+@contextmanager
+def open_unzipped(address: str) -> Iterator[io.BufferedReader]:
+    """Stream a plain or gzipped file. Broken compression ends the stream, and ``stream.raw.damage`` says why."""
+    with open_file(address) as file:
+        is_zipped = file.read(len(_GZIP_START)) == _GZIP_START
+        file.seek(0)
+        yield io.BufferedReader(_UpToDamage(gzip.GzipFile(fileobj=file, mode="rb").read1 if is_zipped else file.read))
+
+
+class _UpToDamage(io.RawIOBase):
+    def __init__(self, read: Callable[[int], bytes]) -> None:
+        self._read = read
+        self.damage: str | None = None
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        try:
+            content = b"" if self.damage else self._read(len(buffer))
+        except (EOFError, gzip.BadGzipFile, zlib.error) as error:
+            content, self.damage = b"", str(error)
+        buffer[: len(content)] = content
+        return len(content)
+
+
+def read_up_to(stream: io.BufferedIOBase, length: int) -> bytes:
+    """Like ``stream.read(length)``, but a wrongly declared length cannot claim more memory than there are bytes."""
+    parts = []
+    while length and (part := stream.read(min(length, BUFFER_BYTES))):
+        parts.append(part)
+        length -= len(part)
+    return b"".join(parts)
+
+
 @contextmanager
 def published(address: str) -> Iterator[pa.NativeFile]:
     """Write a file that gets its name only when it is complete, so a task may die or run twice."""

@@ -50,23 +50,33 @@ def _library_archive() -> bytes:
     return content.getvalue()
 
 
-def with_computed(
-    rows: DataFrame, compute: Callable[..., Iterator[tuple]], schema: str, *inputs: Column | str
-) -> DataFrame:
-    """Add the columns of ``schema`` to ``rows``, in place of any that have the same names. Nothing is shuffled.
+def computed(spark: SparkSession, compute: Callable[..., Iterator[tuple]], schema: str, *inputs: Column | str) -> Column:
+    """A struct column with the fields of ``schema``, from an Arrow function.
 
     ``compute`` takes one Arrow array per input and yields tuples of result arrays for consecutive rows.
     """
-    prepare(rows.sparkSession)
+    prepare(spark)
     struct = as_schema(schema)
     names = struct.names
 
     def apply(*columns: pa.Array) -> pa.Array:
         return pa.concat_arrays([pa.StructArray.from_arrays(results, names) for results in compute(*columns)])
 
+    return F.arrow_udf(apply, struct)(*inputs)
+
+
+def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
+    """Add the fields of ``struct`` as columns, in place of any that have the same names."""
     held = "_" * (max(map(len, rows.columns)) + 1)
-    computed = rows.withColumn(held, F.arrow_udf(apply, struct)(*inputs))
-    return computed.drop(*names).select("*", f"{held}.*").drop(held)
+    widened = rows.withColumn(held, struct)
+    return widened.drop(*widened.schema[held].dataType.names).select("*", f"{held}.*").drop(held)
+
+
+def with_computed(
+    rows: DataFrame, compute: Callable[..., Iterator[tuple]], schema: str, *inputs: Column | str
+) -> DataFrame:
+    """Add the ``computed`` columns to ``rows``. Nothing is shuffled."""
+    return with_fields(rows, computed(rows.sparkSession, compute, schema, *inputs))
 
 
 def map_batches(
