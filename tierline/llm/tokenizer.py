@@ -9,11 +9,10 @@ from __future__ import annotations
 import json
 import os
 import string
-from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import cached_property, lru_cache
-from itertools import pairwise
+from itertools import batched, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -23,10 +22,12 @@ from tokenizers import Tokenizer, decoders
 
 from tierline.llm.tasks import binary_rows, flat_values, offsets_of
 
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 2 << 20
 
 # A worker remembers at most this many fragments, each of at most this many bytes.
-REMEMBERED_FRAGMENTS, REMEMBERED_BYTES = 1_000_000, 48
+REMEMBERED_FRAGMENTS, REMEMBERED_BYTES = 690_000, 48
+
+_FRAGMENTS_PER_CALL = 256
 
 # The published word pattern of lower-casing BPE vocabularies with word ends.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -80,7 +81,10 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._safe_pairs = _safe_pairs(json.loads(definition))
+        settings = json.loads(definition)
+        self._safe_pairs, self._separator = _safe_pairs(settings), None
+        if self._safe_pairs.any():
+            self._separator = _separator(settings["added_tokens"])
         self._batch_bytes = batch_bytes
         self._known: dict[bytes, bytes] = {}
         self.dtype = np.dtype("<u2" if max(self._tokenizer.get_vocab().values()) < 1 << 16 else "<u4")
@@ -144,15 +148,30 @@ class Encoder:
         if len(self._known) + len(new) > REMEMBERED_FRAGMENTS:
             for _ in range(len(self._known) // 2):
                 self._known.popitem()
-        for start in range(0, len(new), 1024):
-            places = new[start : start + 1024]
-            words = [fragments[place].decode() for place in places]
-            for place, result in zip(places, self._tokenizer.encode_batch_fast(words, add_special_tokens=False)):
-                encoded[place] = array(self.dtype.char, result.ids).tobytes()
+        for places in batched(new, _FRAGMENTS_PER_CALL):
+            for place, ids in zip(places, self._encode_apart([fragments[place] for place in places])):
+                encoded[place] = ids
                 if len(fragments[place]) <= REMEMBERED_BYTES:
-                    self._known[fragments[place]] = encoded[place]
+                    self._known[fragments[place]] = ids
         return pa.array(encoded, pa.large_binary())
 
+    def _encode_apart(self, fragments: list[bytes]) -> list[bytes]:
+        """The packed ids of each fragment.
+
+        The library encodes the stretches between special tokens apart, and one text costs less than many.
+        """
+        if self._separator:
+            (ids,) = self._library_ids([self._separator["content"].encode().join(fragments)])
+            stops = np.flatnonzero(ids == self._separator["id"]) * ids.itemsize
+            if len(stops) == len(fragments) - 1:
+                packed = ids.tobytes()
+                return [packed[a:b] for a, b in zip([0, *(stops + ids.itemsize).tolist()], [*stops.tolist(), None])]
+        return [ids.tobytes() for ids in self._library_ids(fragments)]
+
+    def _library_ids(self, texts: list[bytes]) -> list[np.ndarray]:
+        results = self._tokenizer.encode_batch_fast([text.decode() for text in texts], add_special_tokens=False)
+        return [np.array(result.ids, self.dtype) for result in results]
+
 
 @lru_cache(maxsize=1)
 def _encoder(definition: str) -> Encoder:
@@ -178,6 +197,13 @@ def _safe_pairs(definition: dict) -> np.ndarray:
     return safe.ravel()
 
 
+def _separator(added: list[dict]) -> dict | None:
+    """An added token that cannot combine with the text beside it into another."""
+    heads, tails = ("".join(token["content"][part] for token in added) for part in (slice(-1), slice(1, None)))
+    distinct = (token for token in added if token["content"][0] not in tails and token["content"][-1] not in heads)
+    return next(distinct, None)
+
+
 def _steps(stage: dict | None, members: str) -> list[dict]:
     return stage.get(members, [stage]) if stage else []
 
