@@ -145,6 +145,14 @@ def test_the_forecast_continues_a_weekly_pattern_and_ignores_the_future(spark):
     assert predicted == pytest.approx([100 + 50 * day for day in range(7)], rel=0.01)
 
 
+def test_bookings_of_any_age_count_towards_the_forecast(spark):
+    start = date(2024, 6, 3)
+    counts = [(1, start - timedelta(1), 28), (2, start - timedelta(400), 28), (3, start - timedelta(1000), 28)]
+    forecast = forecast_daily(frame(spark, "destination_id int, day date, bookings bigint", counts), start, 1)
+    recent, old, oldest = (row.forecast_count for row in forecast.orderBy("destination_id").collect())
+    assert recent > old > oldest > 0
+
+
 def test_guests_lie_nearest_to_their_own_segment(spark, data_dir):
     segmented = predictions.guest_segments(spark, data_dir)
     sql = f"""SELECT user_id, count(*), greatest(DATE '2025-01-01' - CAST(max(moment) AS DATE), 0)

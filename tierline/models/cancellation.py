@@ -14,7 +14,7 @@ from tierline.functions.bookings import booked_at, is_cancelled, normalized, wit
 from tierline.functions.temporal import utc_date
 from tierline.runtime import materialize
 
-# The risk may change its slope at these numbers of days before check-in, and is flat after the last.
+# The risk may change its slope at these numbers of days before check-in; after the last it follows their logarithm.
 LEAD_DAY_KNOTS = (0, 30, 75, 150)
 
 _FEATURE_SLOTS = 1024
@@ -53,6 +53,7 @@ def _examples(bookings: DataFrame) -> DataFrame:
         "created_at",
         is_cancelled().alias("was_cancelled"),
         *lead_ramps,
+        F.expr(f"ln(greatest(lead_days / {LEAD_DAY_KNOTS[-1]}, 1))").alias("log_lead_beyond"),
         F.isnull("lead_days").cast("double").alias("lead_unknown"),
         F.expr("ln(greatest(datediff(check_out, check_in), 1))").alias("log_nights"),
         normalized(F.col("channel")).alias("channel"),

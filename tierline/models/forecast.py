@@ -1,7 +1,8 @@
 """Daily bookings per destination for the weeks ahead.
 
 One destination's days are too noisy to learn a pattern from. So the pattern (weekdays, growth and
-season) is learnt from the platform's daily totals, and each destination gets its recent share.
+season) is learnt from the platform's daily totals, and each destination gets its share. All
+history counts, with weights that fade with age.
 """
 
 from __future__ import annotations
@@ -9,7 +10,7 @@ from __future__ import annotations
 from datetime import date
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierline.functions.bookings import booked_at
@@ -17,12 +18,11 @@ from tierline.functions.temporal import utc_date
 from tierline.operators.skew import lookup
 from tierline.runtime import materialize
 
-# How many days back each part of the model looks; whole weeks, so that weekdays line up.
+# The days over which a level is averaged, and after which a season repeats; whole weeks, so that weekdays line up.
 LEVEL_DAYS = 28
-SHARE_DAYS = 182
 YEAR_DAYS = 364
 
-# Last year's rise or fall counts half when it rests on this many bookings in LEVEL_DAYS.
+# The yearly rise or fall counts half when it rests on this many bookings in LEVEL_DAYS.
 _SEASON_PRIOR_BOOKINGS = 500
 
 
@@ -33,18 +33,30 @@ def daily_counts(bookings: DataFrame, properties: DataFrame) -> DataFrame:
     return placed.groupBy("destination_id", "day").agg(F.sum("count").alias("bookings"))
 
 
-def forecast_daily(counts: DataFrame, first_day: date, horizon_days: int) -> DataFrame:
-    """Forecast ``daily_counts`` from ``first_day`` on, learning only from earlier days, beside the actual counts."""
+def forecast_daily(counts: DataFrame, first_day: date, horizon_days: int, half_life_days: float = 182) -> DataFrame:
+    """Forecast ``daily_counts`` from ``first_day`` on, learning only from earlier days, beside the actual counts.
+
+    A day that is ``half_life_days`` old counts half. Older ones fade with the square of their age, never to nothing.
+    """
+
+    def faded(age: str) -> Column:
+        return F.expr(f"sum(bookings / (1 + pow(({age}) / {half_life_days}, 2)))")
+
     counts = materialize(counts)
     history = counts.withColumn("age", F.datediff(F.lit(first_day), "day")).where("age > 0")
 
-    # At most one number per day of the last year and a month is collected.
-    totals = np.zeros(YEAR_DAYS + LEVEL_DAYS)
-    for age, bookings in history.where(F.col("age") <= len(totals)).groupBy("age").sum("bookings").collect():
-        totals[-age] = bookings
-    per_recent_booking = platform_forecast(totals, horizon_days) / max(totals[-SHARE_DAYS:].sum(), 1)
+    # Earlier years are laid over the latest, so one row per day of a year and a month is collected.
+    sums = np.zeros((3, YEAR_DAYS + LEVEL_DAYS))
+    places = f"sequence((age - 1) % {YEAR_DAYS} + 1, least(age, {YEAR_DAYS + LEVEL_DAYS}), {YEAR_DAYS})"
+    laid = history.withColumn("place", F.expr(f"explode({places})")).groupBy("place")
+    latest = F.expr("sum(IF(age = place, bookings, 0))")
+    for place, *values in laid.agg(latest, faded("age - place"), faded("age")).collect():
+        sums[:, -place] = values
+    totals, all_years, weighted = sums
+    level = totals[-LEVEL_DAYS:].mean()
+    per_recent_booking = level * seasonal_factors(all_years, horizon_days) / (weighted[-YEAR_DAYS:].sum() or 1)
 
-    recent = F.sum(F.when(F.col("age") <= SHARE_DAYS, F.col("bookings")).otherwise(0)).alias("recent")
+    recent = faded("age").alias("recent")
     forecast = (
         history.groupBy("destination_id")
         .agg(recent)
@@ -59,8 +71,8 @@ def forecast_daily(counts: DataFrame, first_day: date, horizon_days: int) -> Dat
     )
 
 
-def platform_forecast(totals: np.ndarray, horizon_days: int) -> np.ndarray:
-    """Continue ``YEAR_DAYS + LEVEL_DAYS`` daily totals: recent level x weekday x last year's movement."""
+def seasonal_factors(totals: np.ndarray, horizon_days: int) -> np.ndarray:
+    """How the days after ``YEAR_DAYS + LEVEL_DAYS`` daily totals differ from the level: weekday x yearly movement."""
     if not 0 < horizon_days <= YEAR_DAYS - LEVEL_DAYS:
         raise ValueError(f"the horizon must be 1 to {YEAR_DAYS - LEVEL_DAYS} days")
     by_weekday = totals.reshape(-1, 7).sum(axis=0) + 1
@@ -68,4 +80,4 @@ def platform_forecast(totals: np.ndarray, horizon_days: int) -> np.ndarray:
     moving = np.convolve(totals, np.ones(LEVEL_DAYS), "valid")
     year_ago, around_each_day = moving[0], moving[LEVEL_DAYS // 2 :][:horizon_days]
     movement = 1 + (around_each_day - year_ago) / (year_ago + _SEASON_PRIOR_BOOKINGS) if totals[:7].any() else 1
-    return totals[-LEVEL_DAYS:].mean() * weekday * movement
+    return weekday * movement

@@ -13,9 +13,6 @@ from pyspark.sql import functions as F
 _CATEGORY_SLOTS = 2**14
 _AMENITY_SLOTS = 2**9
 
-# Keeps a mistyped room or guest count from dominating the fit.
-_LARGEST_COUNT = 30
-
 _RIDGE_PENALTY = 0.01
 _PRICE_WITHOUT_EVIDENCE = 1.0
 
@@ -45,7 +42,8 @@ def _with_features(properties: DataFrame) -> DataFrame:
         "place": F.col("destination_id").cast("string"),
     }
     for name in ("bedrooms", "max_guests"):
-        attributes[f"{name}_count"] = F.expr(f"least(greatest({name}, 0), {_LARGEST_COUNT})")
+        # The logarithm keeps a mistyped count from dominating the fit.
+        attributes[f"{name}_log"] = F.expr(f"log1p(greatest({name}, 0))")
         attributes[f"{name}_unknown"] = F.isnull(name).cast("double")
     rows = properties.withColumns(
         {**attributes, "comforts": F.expr("array_distinct(array_compact(coalesce(amenities, array())))")}
