@@ -79,6 +79,20 @@ def test_strict_strings_refuse_a_number_beyond_the_range_of_doubles(spark):
     assert [(row.s, row._misfit_fields) for row in parsed.collect()] == [(None, ["s"]), ("1e999", None)]
 
 
+def test_text_columns_keep_numbers_as_they_were_written(spark):
+    written = ["1.50", "1e3", "1e999", "12345678901234567890.12", "-0", "true", '[1.50,"2.50 \\" 1e3",{"a":1E+2}]']
+    lines = frame(spark, "line string", [(f'{{"s":{text},"o":{{"s":{text}}},"a":[{text}]}}',) for text in written])
+    parsed = parse_lines(lines, "line", as_schema("s string, o struct<s: string>, a array<string>")).collect()
+    assert [(row.s, row.o.s, row.a, row._rescued_text) for row in parsed] == [(t, t, [t], None) for t in written]
+
+
+def test_the_last_value_of_a_repeated_nested_field_counts(spark):
+    devices = ['"build":3,"build":"x"', '"build":"x","build":3', '"build":3,"build":"4"', '"build":3,"build":4.0']
+    lines = frame(spark, "line string", [(f'{{"device":{{{fields},"ok":true}}}}',) for fields in devices])
+    parsed = parse_lines(lines, "line", as_schema("device struct<build: bigint, ok: boolean>")).collect()
+    assert [tuple(row.device) for row in parsed] == [(None, True), (3, True), (None, True), (None, True)]
+
+
 def test_a_nested_misfit_keeps_the_raw_line(spark):
     lines = frame(spark, "line string", [('{"o":{"n":"x"}}',), ('{"o":{"n":1}}',), ("{}",)])
     rescued = parse_lines(lines, "line", as_schema("o struct<n: bigint>")).select("_rescued_text").collect()

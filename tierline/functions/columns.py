@@ -56,3 +56,22 @@ def conform(rows: DataFrame, schema: StructType | str) -> DataFrame:
             for field in as_schema(schema)
         ]
     )
+
+
+def columns_in(spark: SparkSession, expressions: Iterable[str]) -> list[str]:
+    """The names of the columns that some SQL expressions read, as Spark's parser finds them."""
+    parsed = spark._jsparkSession.sessionState().sqlParser().parseExpression(f"struct({', '.join(expressions)})")
+    references = parsed.references().iterator().toSeq()
+    return sorted({references.apply(index).nameParts().head() for index in range(references.size())})
+
+
+def with_columns_of(rows: DataFrame, expressions: Iterable[str]) -> DataFrame:
+    """Add, as null, each column that the SQL expressions read and that has never been delivered."""
+    present = {name.lower() for name in rows.columns}
+    missing = [name for name in columns_in(rows.sparkSession, expressions) if name.lower() not in present]
+    return rows.withColumns(dict.fromkeys(missing, F.lit(None))) if missing else rows
+
+
+def condition_text(rows: DataFrame, condition: Column) -> str:
+    """A condition over ``rows`` as SQL, so that it can be stored."""
+    return rows.where(condition)._jdf.queryExecution().analyzed().condition().sql()

@@ -11,14 +11,17 @@ from pyspark.sql.types import DataType
 END_MARK = "_end_of_json_line"
 
 _JSON_SPACE = " \t\r\n"
+_DUPLICATES_SETTING = "spark.sql.variant.allowDuplicateKeys"
 
 
 def let_last_duplicate_win(spark: SparkSession) -> None:
     """Have ``json_object`` keep the last value of a repeated field, as Spark's JSON reader does.
 
     Spark offers this only as a session setting; without it such a line would count as broken.
+    A value that the session's owner has chosen is left alone.
     """
-    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    if spark.conf.get(_DUPLICATES_SETTING, None) is None:
+        spark.conf.set(_DUPLICATES_SETTING, "true")
 
 
 def has_content(line: Column) -> Column:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tierline.functions.columns import column, quote, record
+from tierline.functions.json_literals import as_text, from_text, is_plain_json, with_marked_literals
 from tierline.functions.json_values import (
     END_MARK,
     json_fields,
@@ -52,16 +53,23 @@ _INFERRED_TYPES = {
 # Text that the typed parser could have made of an object, an array, a boolean or a number.
 _LIKE_NO_STRING = r'\A([\[{]|(true|false|"?-?Infinity"?|-?[\d.]+([eE][+-]?\d+)?)\z)'
 
+# The start of text in which the typed parser may have reprinted a number.
+_REPRINTED = r'([\[{]|\\?"?-?Infinity|-?\d+\.\d|0("|\z))'
+
+# How Spark writes doubles that are not finite, and such a string as the value of a field.
+_NON_FINITE = ("NaN", "Infinity", "-Infinity")
+_NON_FINITE_FIELD = r'(?<!\\)":"(NaN|-?Infinity)"(?=[,}])'
+
 _COMPLAINT = "_refused_json_line"
-_STRICT_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": _COMPLAINT,
-}
+_STRICT_JSON = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": _COMPLAINT}
 
 
 def infer_schema(
-    lines: DataFrame, text: str, stored: T.StructType | None = None, hints: Mapping[str, T.DataType] | None = None
+    lines: DataFrame,
+    text: str,
+    stored: T.StructType | None = None,
+    hints: Mapping[str, T.DataType] | None = None,
+    non_finite_numbers: bool = False,
 ) -> T.StructType:
     """The fields of the valid lines with their types, nested ones included, in one distributed pass.
 
@@ -69,36 +77,47 @@ def infer_schema(
     strings. Lines that hold nothing but scalar columns of ``stored`` can add nothing to it and are
     not typed at all. Where ``stored`` or ``hints`` expect an object or array but the values are mixed,
     a further pass looks at the fitting values alone, so a stray scalar cannot hide new nested fields.
+    With ``non_finite_numbers``, strings like ``"NaN"`` do not make text of a field of numbers.
     """
     let_last_duplicate_win(lines.sparkSession)
     line, known = column(text), as_delivered(stored or T.StructType())
-    objects = lines.where(_may_hold_more_than(line, known)).select(json_object(line).alias("value"))
+    telling = lines.where(_may_hold_more_than(line, known))
+    if non_finite_numbers:
+        telling = telling.select(F.regexp_replace(line, _NON_FINITE_FIELD, '":null').alias(text))
+    objects = telling.select(json_object(line).alias("value"))
     seen = _storable(_merged_type(objects), lambda: objects, known, hints or {}, ())
     fields = seen.fields if isinstance(seen, T.StructType) else []
     return T.StructType([field for field in fields if field.name != END_MARK])
 
 
-def parse_lines(lines: DataFrame, text: str, schema: T.StructType, strict_strings: bool = False) -> DataFrame:
+def parse_lines(
+    lines: DataFrame, text: str, schema: T.StructType, strict_strings: bool = False, non_finite_numbers: bool = False
+) -> DataFrame:
     """Put the columns of ``schema`` and ``RESCUE_COLUMNS`` before those of ``lines``.
 
     A value that does not fit its column gives null and leaves the rest of the line intact; a line
     that is not one JSON object gives only nulls. String columns take any value as its JSON text
-    unless ``strict_strings`` is set.
+    unless ``strict_strings`` is set. With ``non_finite_numbers``, double columns take strings like ``"NaN"``.
 
     Spark's typed parser does the bulk of the work. Only the lines that it leaves in doubt are parsed
-    a second time, without a schema, to find out what is wrong with them.
+    again: without a schema to find out what is wrong with them, and as text to get their exact values.
     """
     let_last_duplicate_win(lines.sparkSession)
     line, delivered = column(text), as_delivered(schema)
-    typed = F.from_json(with_end_mark(line), _with_checks(delivered), _STRICT_JSON).cast(_with_checks(schema))
+    options = {**_STRICT_JSON, "allowNonNumericNumbers": str(non_finite_numbers).lower()}
+    typed = F.from_json(with_end_mark(line), _with_checks(delivered), options).cast(_with_checks(schema))
     doubts = [f"_typed.{_COMPLAINT} IS NOT NULL", f"_typed.{END_MARK} IS NULL"]
     if strict_strings:
         strings = [field.name for field in schema if isinstance(field.dataType, T.StringType)]
         doubts += [f"(_typed.{quote(name)} RLIKE r'{_LIKE_NO_STRING}') IS TRUE" for name in strings]
     doubtful = F.expr(" OR ".join(doubts))
+    fields = json_fields(line)
+    if non_finite_numbers:
+        doubles = [field.name for field in delivered if isinstance(field.dataType, T.DoubleType)]
+        fields = F.map_filter(fields, lambda name, item: ~(name.isin(doubles) & item.cast("string").isin(*_NON_FINITE)))
     examined = (
         lines.withColumn("_typed", typed)
-        .withColumn("_fields", F.when(doubtful, json_fields(line)))
+        .withColumns({"_fields": F.when(doubtful, fields), "_exact": _exact_values(line, schema)})
         .withColumns(
             {
                 MALFORMED: doubtful & F.isnull("_fields"),
@@ -108,7 +127,7 @@ def parse_lines(lines: DataFrame, text: str, schema: T.StructType, strict_string
     )
     incomplete = f"{MALFORMED} OR size(_misfits) > 0 OR _typed.{_COMPLAINT} IS NOT NULL"
     return examined.select(
-        *[_fitted_value(*pair) for pair in zip(schema, delivered, strict=True)],
+        *[_fitted_value(*pair, non_finite_numbers) for pair in zip(schema, delivered, strict=True)],
         F.when(F.expr(incomplete), line).alias(RESCUED_TEXT),
         F.expr(f"IF(size(_misfits) > 0, _misfits, NULL) AS {MISFIT_FIELDS}"),
         MALFORMED,
@@ -201,8 +220,31 @@ def _with_checks(schema: T.StructType) -> T.StructType:
     return T.StructType(list(schema)).add(END_MARK, "boolean").add(_COMPLAINT, "string")
 
 
-def _fitted_value(stored: T.StructField, delivered: T.StructField) -> Column:
+def _may_be_inexact(field: T.StructField) -> bool:
+    return isinstance(field.dataType, T.StringType | T.StructType | T.ArrayType) and is_plain_json(field.dataType)
+
+
+def _exact_values(line: Column, schema: T.StructType) -> Column:
+    """The text and nested columns as written, for lines where ``_typed`` may have them otherwise; else null."""
+    wanted = as_text(T.StructType([field for field in schema if _may_be_inexact(field)]))
+    if not wanted.fields:
+        return F.lit(None)
+    doubts = []
+    for field in wanted:
+        value = f"_typed.{quote(field.name)}"
+        if isinstance(field.dataType, T.StringType):
+            doubts.append(rf"{value} RLIKE r'\A{_REPRINTED}'")
+        else:
+            doubts.append(f"""_typed.{_COMPLAINT} IS NOT NULL OR to_json({value}) RLIKE r'"{_REPRINTED}'""")
+    exact = F.from_json(with_marked_literals(line), as_delivered(wanted)).cast(wanted)
+    return F.when(F.expr(" OR ".join(doubts)), exact)
+
+
+def _fitted_value(stored: T.StructField, delivered: T.StructField, non_finite_numbers: bool) -> Column:
     value = F.expr(f"IF({MALFORMED}, NULL, _typed.{quote(stored.name)})")
+    if _may_be_inexact(stored):
+        exact = F.expr(f"IF({MALFORMED}, NULL, _exact.{quote(stored.name)})")
+        value = F.coalesce(from_text(exact, stored.dataType, non_finite_numbers), value)
     if isinstance(stored.dataType, T.ArrayType):
         # The typed parser gives up on a whole array over one item; a cast gives null for that item alone.
         items = F.try_element_at("_fields", F.lit(delivered.name)).try_cast(delivered.dataType)
