@@ -15,13 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tierline.functions.columns import as_schema
-from tierline.sources.deliveries import SCHEMAS
 
 # On tiny tables the optimising compiler costs more time than it saves.
 QUICK_START_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
 
 def sample_dir(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds the samples sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
@@ -55,9 +56,9 @@ def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
 
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:
-    """Run DuckDB SQL over the deliveries in ``data_dir``."""
+    """Run DuckDB SQL over the tables in ``data_dir``."""
     with duckdb.connect() as database:
-        for name in SCHEMAS:
+        for name in (path.stem for path in Path(data_dir).glob("*.parquet")):
             database.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
         return database.sql(sql).to_arrow_table()
 

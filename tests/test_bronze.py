@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import math
 import os
 from collections import Counter
 from datetime import date, datetime, timezone
@@ -14,7 +15,7 @@ from tierline import Feed, LayeredJob
 from tierline.errors import ProgressMismatch
 from tierline.functions.columns import as_schema
 from tierline.plans import bronze
-from tierline.sources.landing import batch_of, export_batch
+from tierline.sources.landing import batch_of, export_batch, lossless_writer
 
 FORMATS = ["json", "csv", "parquet", "orc"]
 
@@ -82,6 +83,50 @@ def test_csv_types_are_inferred_from_all_folders_of_one_layout(lake):
     assert bag(job.bronze.read(), "amount", "_rescued_text") == Counter([(1.0, None), (2.5, None), (3.0, None)])
 
 
+@pytest.mark.parametrize("data_format", ["csv", "parquet", "orc"])
+def test_one_run_takes_added_reordered_and_retyped_columns_from_a_flat_folder(spark, lake, data_format):
+    job = LayeredJob.in_lake(lake, "feed", Feed(lake.landing("odd name+%"), data_format, "id bigint"))
+    deliveries = [
+        ("id bigint, amount bigint, late string", (1, 10, None)),
+        ("amount double, id bigint", (10.5, 2)),
+        ("id bigint, amount bigint, extra boolean", (3, 7, True)),
+        ("id string, amount bigint", ("four", 8)),
+    ]
+    for schema, row in deliveries:
+        lossless_writer(frame(spark, schema, [row]), data_format).mode("append").save(job.feed.path)
+    job.ingest()
+    assert bag(job.bronze.read(), "id", "amount", "extra", "late", "contains(_rescued_text, 'four')") == {
+        (1, 10.0, None, None, None): 1,
+        (2, 10.5, None, None, None): 1,
+        (3, 7.0, True, None, None): 1,
+        (None, 8.0, None, None, True): 1,
+    }
+
+
+def test_doubles_that_are_not_finite_survive_an_export(spark, lake):
+    job, values = LayeredJob.in_lake(lake, "feed"), [[1.5, math.inf], [-math.inf, math.nan]]
+    for batch_no, numbers in enumerate(values):
+        export_batch(frame(spark, "x double, note string", [(x, "NaN") for x in numbers]), job.feed.path, batch_no)
+        job.ingest()
+    stored = bag(job.bronze.read(), "typeof(x)", "string(x)", "note", "_rescued_text")
+    assert stored == {("double", text, "NaN", None): 1 for text in ("1.5", "Infinity", "-Infinity", "NaN")}
+
+
+def test_finished_folders_are_not_listed_until_a_late_file_lands_in_them(lake, monkeypatch):
+    job, patterns, arrivals = job_for(lake), [], Feed.arrivals
+    monkeypatch.setattr(Feed, "arrivals", lambda *arguments: patterns.append(arguments[2]) or arrivals(*arguments))
+    for number, folder in enumerate(["old,1", "older", "nested/below"]):
+        land(job.feed.path, f"{folder}/a.json", f'{{"id": {number}}}')
+        os.utime(f"{job.feed.path}/{folder.partition('/')[0]}", (1e9, 1e9))
+    job.ingest()
+    land(job.feed.path, "nested/below/b.json", '{"id": 3}')
+    job.ingest()
+    land(job.feed.path, "old,1/late.json", '{"id": 4}')
+    job.ingest()
+    assert [pattern.removeprefix(job.feed.path) for pattern in patterns] == ["", "/{nested}", "/{nested,old\\,1}"]
+    assert sorted(row.id for row in job.bronze.read().collect()) == [0, 1, 2, 3, 4]
+
+
 def test_exporting_again_replaces_the_batch(spark, lake):
     job = job_for(lake)
     for size in (5, 2):

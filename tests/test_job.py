@@ -10,10 +10,10 @@ from tests.support import assert_equals_sql, bag, land, sample_dir
 from tierline import LayeredJob, cli
 from tierline.plans.config import load_jobs
 from tierline.plans.lake import LAYERS
-from tierline.plans.recovery import run_interrupted
 from tierline.plans.summaries import MONTHLY_BOOKINGS
 from tierline.queries.__main__ import main as run_ready_made_job
 from tierline.queries.common_sql import MONTHLY_TOTALS
+from tierline.queries.recovery import run_interrupted
 
 EXAMPLE_JOB_FILE = str(Path(__file__).parent.parent / "examples" / "rentals.toml")
 BOOKING = '{"booking_id": 1, "total_amount": 2, "created_at": 1704067200}'
@@ -39,6 +39,15 @@ def test_a_run_without_new_files_changes_no_table(job):
     assert bag(job.gold.read()) == Counter([(2024, 1, 2, 4.0)])
 
 
+def test_columns_that_no_file_has_brought_yet_are_null(job):
+    totals = []
+    for number, line in enumerate(['{"status": "new"}', '{"created_at": 1704067200}', BOOKING]):
+        land(job.feed.path, f"{number}.json", line)
+        job.run()
+        totals.append(bag(job.gold.read()))
+    assert totals == [{}, {(2024, 1, 0, None): 1}, {(2024, 1, 1, 2.0): 1}]
+
+
 def test_times_delivered_as_text_reach_gold(job):
     for name, created_at in (("a.json", "2024-01-31T23:00:00.000-02:00"), ("b.json", "2024-02-05")):
         land(job.feed.path, name, json.dumps({"booking_id": 1, "total_amount": 2, "created_at": created_at}))
@@ -108,6 +117,7 @@ def test_the_command_line_runs_and_maintains_a_lake(lake, capsys):
     assert_equals_sql(lake.table("gold", "bookings_monthly").read(), data_dir, MONTHLY_TOTALS)
     assert [line["operation"] for line in tierline("history", "gold", "bookings_monthly")] == ["merge", "append"]
     assert len(tierline("show", "gold", "bookings_monthly", "--changes-since", "1", "--rows", "3")) == 3
+    assert {line["_change_type"] for line in tierline("diff", "silver", "hosts", "-1", "host_id")} == {"insert"}
     assert {line["operation"] for line in tierline("expire", "--as-of", "2999-01-01")} == {"expire"}
     assert tierline("show", "silver", "hosts") == []
     assert len(tierline("unused", "silver", "hosts")) == 1

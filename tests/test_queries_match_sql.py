@@ -51,10 +51,14 @@ STATEMENTS = {
     refinement.price_at_booking_time: refinement_sql.LISTING_WHEN_BOOKED,
     lifecycle.bookings_landing_to_gold: common_sql.MONTHLY_TOTALS,
     lifecycle.raw_files_to_gold: lifecycle_sql.AFFILIATE_MONTHLY_TOTALS,
+    lifecycle.catalog_source_to_gold: lifecycle_sql.ROWS_PER_EXPORT,
+    lifecycle.job_file_shared_silver: lifecycle_sql.PERIOD_TOTALS_OF_BOTH_FEEDS,
+    lifecycle.repair_and_restate: lifecycle_sql.REPAIRED_MONTHLY_TOTALS,
     lifecycle.restart_after_stop: lifecycle_sql.MONTHLY_ROWS_PER_LAYER,
     lifecycle.silver_rebuild_from_bronze: lifecycle_sql.MONTHLY_SILVER_ROWS,
     lifecycle.layer_retention: lifecycle_sql.RETAINED_ROWS,
     lifecycle.gold_refresh_after_expiry: common_sql.MONTHLY_TOTALS,
+    lifecycle.scheduled_layer_upkeep: lifecycle_sql.TOTALS_AND_ROWS_AFTER_UPKEEP,
     lifecycle.erase_closed_accounts: lifecycle_sql.TOTALS_AFTER_ERASURE,
     quality.quality_null_id_report: quality_sql.NULL_ID_CAUSES,
     quality.orphan_reference_report: quality_sql.ORPHANED_IDS,
@@ -81,6 +85,8 @@ STATEMENTS = {
     aggregates.gold_payments_monthly: aggregates_sql.MONTHLY_PAYMENTS,
     aggregates.gold_reviews_monthly: aggregates_sql.MONTHLY_REVIEWS,
     aggregates.gold_user_lifetime: aggregates_sql.GUEST_LIFETIME_TOTALS,
+    aggregates.gold_booking_lifecycle: aggregates_sql.BOOKING_LIFECYCLES,
+    aggregates.gold_sales_cube: aggregates_sql.SALES_SUBTOTALS,
     aggregates.gold_stay_revenue: aggregates_sql.MONTHLY_STAY_REVENUE,
     aggregates.gold_destination_monthly: aggregates_sql.DESTINATION_MONTHLY_TOTALS,
     streams.stream_apply_booking_changes: streams_sql.CURRENT_BOOKINGS,
@@ -89,6 +95,7 @@ STATEMENTS = {
     streams.stream_booking_sessions: streams_sql.BOOKING_SESSIONS,
     streams.stream_match_payments: streams_sql.PROMPT_PAYMENTS,
     analytics.monthly_growth: analytics_sql.MONTHLY_GROWTH,
+    analytics.booking_pace: analytics_sql.BOOKINGS_ON_THE_BOOKS,
     analytics.host_scorecard: analytics_sql.HOST_FIGURES,
     analytics.top_properties_by_destination: analytics_sql.TOP_PROPERTIES,
     analytics.destination_tree_rollup: analytics_sql.AREA_TOTALS,

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.support import bag, frame
 from tierline import LayeredJob, Versioning
-from tierline.errors import ProgressMismatch, UnreadableDates
+from tierline.errors import ProgressMismatch
 from tierline.plans import maintenance, silver
 
 
@@ -45,16 +45,22 @@ def test_a_rerun_adds_nothing_and_new_columns_get_the_rules(spark, job):
     assert job.silver.snapshot().version == 1
 
 
-def test_strict_mode_commits_nothing_of_a_bad_load(spark, job):
+def test_strict_mode_commits_nothing_of_a_bad_load_and_goes_on(spark, job):
     strict = replace(job, strict_dates=True)
-    job.bronze.append(frame(spark, "check_in string", [("2024-1-5",), (None,)]))
-    strict.refine()
-    job.bronze.append(frame(spark, "check_in string", [("2024",), ("2024-13-45",)]))
-    with pytest.raises(UnreadableDates, match="2024-13-45"):
+    for run in ([[("2024-1-5",), (None,)]], [[("2024",), ("2024-13-45",)], [("2025",)]], [[("",)]], [[("2026",)]], []):
+        for load in run:
+            job.bronze.append(frame(spark, "check_in string", load))
         strict.refine()
-    assert bag(job.silver.read(), "check_in") == Counter([(date(2024, 1, 5),), (None,)])
-    job.refine()
-    assert job.silver.read().count() == 4
+    accepted = [date(2024, 1, 5), None, date(2025, 1, 1), date(2026, 1, 1)]
+    assert bag(job.silver.read(), "check_in") == Counter((day,) for day in accepted)
+    verdicts = bag(silver.judged_loads(job.silver).read(), "source_version", "row_count", "bad_rows", "least_bad_text")
+    assert sorted(verdicts.elements()) == [
+        (0, 2, 0, None),
+        (1, 2, 1, "2024-13-45"),
+        (2, 1, 0, None),
+        (3, 1, 1, ""),
+        (4, 1, 0, None),
+    ]
 
 
 def test_a_rebuild_does_not_bring_back_expired_rows(spark, job):

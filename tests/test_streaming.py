@@ -11,7 +11,7 @@ import pytest
 from tests.support import bag, frame
 from tierline.errors import ProgressMismatch
 from tierline.operators.merge import merge_into
-from tierline.plans.recovery import InterruptedTable, Interruption
+from tierline.queries.recovery import InterruptedTable, Interruption
 from tierline.sources.partitioning import by_month
 from tierline.streaming.records import append_unseen
 from tierline.streaming.runner import follow
@@ -90,6 +90,17 @@ def test_a_late_row_joins_sessions_that_are_stored_in_different_months(spark, la
     assert sessions == [[1, 1, 1], [3, 1]]
 
 
+def test_one_old_and_one_new_row_of_a_guest_leave_the_months_between_alone(spark, lake, source):
+    target, month = lake.table("gold", "sessions", by_month("session_start"), change_feed=True), 31 * 86_400
+    for seconds in ([0, 7200, month, 2 * month, 3 * month], [30, 3 * month + 30]):
+        source.append(bookings(spark, *seconds))
+        keep_guest_sessions(source, target, lake.checkpoint("sessions"), gap_seconds=60)
+    state = target.snapshot()
+    assert {folder.partition for folder in state.folders if folder.version == 0} == {202403, 202404}
+    assert [row.total_count for row in state.read().orderBy("session_start").collect()] == [2, 1, 1, 1, 2]
+    assert state.changes(since=1).count() == 4
+
+
 def test_copies_with_nulls_are_recognised_in_a_later_run(spark, lake, source):
     target = lake.table("gold", "distinct", "coalesce(key, 0)")
     for batch, rows in enumerate([[(None, None), (1, "a"), (1, "a")], [(None, None), (1, "A"), (1, None)]]):

@@ -11,10 +11,13 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame
 
 from tierline.errors import Refusal
+from tierline.operators.changes import diff
 from tierline.plans import maintenance
-from tierline.plans.config import load_jobs
+from tierline.plans.catalog import LayerSchemas
+from tierline.plans.config import load_jobs, load_tasks
 from tierline.plans.job import run_all
 from tierline.plans.lake import LAYERS, Lake
+from tierline.plans.tasks import run_tasks
 from tierline.session import build_session
 from tierline.sources.feeds import INGESTED_AT
 from tierline.sources.landing import export_tables
@@ -37,19 +40,25 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _run(lake: Lake, options: argparse.Namespace) -> Report:
     """Take newly landed files through bronze and silver to gold."""
-    jobs = load_jobs(lake, options.job_file)
-    unknown = set(options.tables) - set(jobs)
-    if unknown:
+    jobs, tasks = load_jobs(lake, options.job_file), load_tasks(lake, options.job_file)
+    names = set(options.names or [*jobs, *tasks])
+    if unknown := names - {*jobs, *tasks}:
         raise SystemExit(f"{options.job_file} does not define {sorted(unknown)}")
-    chosen = [job for name, job in jobs.items() if name in options.tables or not options.tables]
-    run_all(chosen, options.layers)
-    for job in chosen:
+    jobs = [job for name, job in jobs.items() if name in names]
+    tasks = {name: task for name, task in tasks.items() if name in names and task.layer in options.layers}
+    run_all(jobs, options.layers)
+    run_tasks(tasks)
+    if options.publish:
+        LayerSchemas(lake, options.publish, options.catalog).publish()
+    for job in jobs:
         yield from (_state(table.snapshot()) for layer in options.layers if (table := getattr(job, layer)))
+    yield from ({"task": name, **_state(task.target.snapshot())} for name, task in tasks.items())
 
 
 def _export(lake: Lake, options: argparse.Namespace) -> Report:
-    """Land Parquet tables as one batch of files each."""
-    tables = {name: lake.spark.read.parquet(f"{options.source}/{name}.parquet") for name in options.tables}
+    """Land Parquet or catalog tables as one batch of files each."""
+    read, place = (lake.spark.table, "{}.{}") if options.from_catalog else (lake.spark.read.parquet, "{}/{}.parquet")
+    tables = {name: read(place.format(options.source, name)) for name in options.tables}
     for folder in export_tables(lake.spark, tables, lake.landing_root, options.batch, options.format).values():
         yield {"landed": folder}
 
@@ -75,6 +84,12 @@ def _show(lake: Lake, options: argparse.Namespace) -> Report:
     yield from _first_rows(rows, options.rows)
 
 
+def _diff(lake: Lake, options: argparse.Namespace) -> Report:
+    """Print some of the net changes of a keyed table since an earlier version."""
+    table = lake.table(options.layer, options.table)
+    yield from _first_rows(diff(table.snapshot(options.version).read(), table.read(), options.keys), options.rows)
+
+
 def _sql(lake: Lake, options: argparse.Namespace) -> Report:
     """Print some rows of a Spark SQL query over the tables, which are named like silver_bookings."""
     lake.register_views()
@@ -95,7 +110,7 @@ def _expire(lake: Lake, options: argparse.Namespace) -> Report:
         dated_by = {"year", "month"} if layer == "gold" else {options.arrival_column}
         for table in lake.tables(layer).values():
             if dated_by <= set(table.snapshot().schema.names):
-                yield _state(maintenance.expire(table, retention.expired(layer, options.as_of, options.arrival_column)))
+                yield _state(retention.apply(layer, table, options.as_of, options.arrival_column))
             else:
                 yield {"table": table.path, "skipped": f"needs the columns {sorted(dated_by)}"}
 
@@ -139,12 +154,15 @@ def _parser() -> argparse.ArgumentParser:
         return sub
 
     run = command(_run)
-    run.add_argument("job_file", help="TOML file with one section per table")
-    run.add_argument("tables", nargs="*", help="run only these tables")
+    run.add_argument("job_file", help="TOML file with one section per table or task")
+    run.add_argument("names", nargs="*", help="run only these tables or tasks")
+    run.add_argument("--publish", metavar="NAME", help="then name all tables in the schemas bronze_NAME and so on")
+    run.add_argument("--catalog", default="spark_catalog")
     run.add_argument("--layers", nargs="+", choices=LAYERS, default=LAYERS, help="run only these stages")
 
     export = command(_export)
-    export.add_argument("source", help="folder that holds TABLE.parquet")
+    export.add_argument("source", help="folder that holds TABLE.parquet, or a catalog schema")
+    export.add_argument("--from-catalog", action="store_true", help="read the tables SOURCE.TABLE")
     export.add_argument("tables", nargs="+")
     export.add_argument("--batch", type=int, default=0)
     export.add_argument("--format", choices=("json", "csv", "parquet", "orc"), default="json")
@@ -154,6 +172,11 @@ def _parser() -> argparse.ArgumentParser:
     show.add_argument("--changes-since", type=int, metavar="VERSION", help="read the change feed instead")
     show.add_argument("--rows", type=int, default=20)
 
+    compare = command(_diff, on_table=True)
+    compare.add_argument("version", type=int)
+    compare.add_argument("keys", nargs="+")
+    compare.add_argument("--rows", type=int, default=20)
+
     sql = command(_sql)
     sql.add_argument("statement")
     sql.add_argument("--rows", type=int, default=20)

@@ -26,16 +26,7 @@ class ProgressMismatch(Refusal):
 
 
 class IncompleteSource(Refusal):
-    """A changed group cannot be recomputed, because retention may have removed some of its source rows."""
-
-
-class UnreadableDates(Refusal):
-    """A strict load met date text that it cannot read."""
-
-    def __init__(self, bad_rows: int, example: str) -> None:
-        super().__init__(f"{bad_rows} rows hold unreadable dates, for example {example!r}")
-        self.bad_rows = bad_rows
-        self.example = example
+    """Totals would be too low, because retention may have removed some of their source rows."""
 
 
 class AmbiguousMerge(Refusal):

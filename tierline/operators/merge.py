@@ -1,23 +1,31 @@
 """Updating and deleting rows of stored tables.
 
 Each operation first scans a few columns to find the folders that hold affected rows, then rewrites
-only those folders, in one commit.
+only those folders, in one commit. Their other rows go from the old files to the new without a shuffle.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierline.errors import AmbiguousMerge
-from tierline.functions.columns import any_null, quote
+from tierline.functions.columns import any_null, quote, with_columns_of
 from tierline.operators.changes import DIFFERENT, pair_up, settle
 from tierline.operators.dedupe import Versioning
-from tierline.operators.skew import Dimension, lookup
+from tierline.operators.sieve import Sieve
+from tierline.operators.skew import HOT_SHARE, Dimension
 from tierline.runtime import cached, materialize
-from tierline.sources.table import CHANGE_TYPE, NO_NOTE, Folder, Note, Snapshot, Table
+from tierline.sources.partitioning import SINGLE
+from tierline.sources.table import CHANGE_TYPE, FOLDER_COLUMNS, NO_NOTE, PARTITION, Folder, Note, Snapshot, Table
+
+# The fact that names the columns which a table with one row per key keeps of its expired rows.
+REMEMBERED = "remembered_columns"
+
+_WAS_EXPIRED = "_was_expired"
 
 
 def merge_into(
@@ -33,28 +41,39 @@ def merge_into(
     table lacks are ignored. ``action_column``, a column of the table, is set to ``updated`` or
     ``inserted`` on the rows concerned. An ambiguous source is refused before anything is written.
     """
-    state = table.snapshot()
-    shared = [quote(name) for name in source.columns if name in state.schema.names]
-    with cached(source.select(*shared)) as offered:
-        _refuse_conflicts(state.read(), offered, keys)
-        keyed = offered.where(~any_null(keys))
-        updates = Dimension.measured(keyed.select(*keys, F.struct(*map(quote, update)).alias("_update")), keys)
-        folders = state.folders_holding(lambda rows: updates.join(rows, "left_semi"))
+    state, keys = table.snapshot(), list(keys)
+    offered = source.select(*[quote(name) for name in source.columns if name in state.schema.names])
+    keyed = offered.where(~any_null(keys))
+    sieve, counted = Sieve(keyed, keys), keyed.groupBy(keys).agg(F.count("*").alias("source_rows"))
+    # The one pass over the table's keys: where each matched key lies, and how often.
+    matches = sieve.maybe(state.located()).groupBy(*keys, *FOLDER_COLUMNS.names).count().join(counted, keys)
+    with cached(offered), cached(matches):
+        places = matches.groupBy(*FOLDER_COLUMNS.names).agg(F.max("source_rows"), F.sum("count")).collect()
+        matched = matches.groupBy(*keys, "source_rows").agg(F.sum("count").alias("target_rows"))
+        if any(place["max(source_rows)"] > 1 for place in places):
+            _refuse(matched.where("source_rows > 1"))
+        folders = [Folder(*place[:3]) for place in places]
         stored = state.read(folders)
 
+        updates = Dimension.measured(keyed.select(*keys, F.struct(*map(quote, update)).alias("_update")), keys)
+        hot = matched.where(F.col("target_rows") > HOT_SHARE * sum(place["sum(count)"] for place in places))
         new_values = {name: F.col("_update")[name] for name in update}
-        inserted = lookup(offered, stored.select(*keys).distinct(), keys, "left_anti")
+        inserted = keyed.join(matches, keys, "left_anti").unionByName(offered.where(any_null(keys)))
         if action_column:
             new_values[action_column] = F.lit("updated")
             inserted = inserted.withColumn(action_column, F.lit("inserted"))
         after = F.struct(*[new_values.get(name, F.col(quote(name))).alias(name) for name in stored.columns])
-        pairs = updates.join(stored).select(
+        pairs = updates.join(stored if updates.is_small else sieve.maybe(stored), skew_of=hot).select(
             F.struct(*map(quote, stored.columns)).alias("before"), F.when(F.isnotnull("_update"), after).alias("after")
         )
         if state.change_feed:
             inserted = inserted.withColumn(CHANGE_TYPE, F.lit("insert"))
-        merged = settle(pairs, "after IS NOT NULL", state.change_feed).unionByName(inserted, allowMissingColumns=True)
-        return state.replace(folders, merged, "merge", clustered=updates.is_small)
+        updated = settle(pairs, "after IS NOT NULL", state.change_feed)
+        # A broadcast join leaves every stored row where it was read.
+        if updates.is_small:
+            return commit_changes(state, folders, updated, inserted)
+        moved = updated.unionByName(inserted, allowMissingColumns=True)
+        return commit_changes(state, folders, sieve.others(stored), moved)
 
 
 def merge_batches(
@@ -83,9 +102,12 @@ def _refuse_conflicts(
     if repeated.isEmpty():
         return
     stored = target.groupBy(*keys).agg(F.count("*").alias("target_rows"))
-    conflicts = materialize(repeated.join(stored, list(keys)).select(*offered.columns, "target_rows"))
-    example = conflicts.first()
-    if example is not None:
+    _refuse(repeated.join(stored, list(keys)).select(*offered.columns, "target_rows"))
+
+
+def _refuse(conflicts: DataFrame) -> None:
+    conflicts = materialize(conflicts)
+    if (example := conflicts.first()) is not None:
         raise AmbiguousMerge(example.asDict(), conflicts)
 
 
@@ -95,41 +117,89 @@ def apply_changes(
     versioning: Versioning,
     note: Note = NO_NOTE,
     prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    remember: Sequence[str] = ("*",),
 ) -> Snapshot:
     """Keep the winning row of each key, in whatever order the versions arrive.
 
     A winning deletion stays in the table, so that a late older version cannot revive its record;
     read the table through ``versioning.live``. The change feed shows only live rows. ``prepare``
     gives the rows their stored form; it runs once, and must leave their keys alone.
+
+    When a row expires, its key, its rank and the columns to ``remember`` move to ``expired_keys``.
+    A later version is then still an update of that row, and an earlier one is still ignored. Name
+    the columns that the change feed's consumers read; by default all are kept.
     """
-    keys, keyed = list(versioning.keys), versioning.keyed(rows)
-    folders = state.folders_holding(lambda stored: stored.join(keyed.select(keys).distinct(), keys, "left_semi"))
-    pairs = pair_up(state.read(folders), versioning.latest(prepare(keyed)), keys, null_keys=False)
-    winners = settle(pairs, versioning.supersedes("after", "before"), state.change_feed, versioning.is_live)
-    return state.replace(folders, winners, "merge", note)
+    keys = list(versioning.keys)
+    ranking = [*keys, *versioning.order, *filter(None, [versioning.deleted])]
+    note = replace(note, facts={**note.facts, REMEMBERED: sorted({*ranking, *remember})})
+    with cached(versioning.latest(prepare(versioning.keyed(rows)))) as offered:
+        folders, untouched, touched = split_by_keys(state, offered, keys)
+        if (expired := expired_keys(state)).exists():
+            gone = versioning.latest(Sieve(offered, keys).maybe(expired.read())).join(touched, keys, "left_anti")
+            touched = touched.unionByName(gone.withColumn(_WAS_EXPIRED, F.lit(True)), allowMissingColumns=True)
+        pairs = pair_up(touched, offered, keys, null_keys=False)
+        winners = settle(pairs, versioning.supersedes("after", "before"), state.change_feed, versioning.is_live)
+        if _WAS_EXPIRED in winners.columns:
+            is_leaving = F.isnotnull(CHANGE_TYPE) if state.change_feed else F.lit(False)
+            winners = winners.where(F.isnull(_WAS_EXPIRED) | is_leaving).drop(_WAS_EXPIRED)
+        return commit_changes(state, folders, untouched, winners, note)
+
+
+def expired_keys(state: Snapshot) -> Table:
+    """What a table with one row per key remembers of its expired rows."""
+    return Table(state.table.spark, f"{state.home}/expired_keys")
+
+
+def split_by_keys(state: Snapshot, wanted: DataFrame, keys: Sequence[str]) -> tuple[list[Folder], DataFrame, DataFrame]:
+    """The folders that hold the ``keys`` of ``wanted``, their rows that surely have other keys, and the rest."""
+    sieve = Sieve(wanted, keys)
+    folders = state.folders_holding(lambda stored: with_keys_of(sieve.maybe(stored), wanted, keys))
+    stored = state.read(folders)
+    return (folders, sieve.others(stored), sieve.maybe(stored)) if folders else (folders, stored, stored)
+
+
+def with_keys_of(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], how: str = "left_semi") -> DataFrame:
+    """The rows whose ``keys`` are among those of ``wanted`` or, with ``left_anti``, are not. Null equals null."""
+    listed = wanted.selectExpr(*[f"{quote(key)} AS _wanted_{n}" for n, key in enumerate(keys)])
+    return rows.join(listed, F.expr(" AND ".join(f"{quote(key)} <=> _wanted_{n}" for n, key in enumerate(keys))), how)
+
+
+def commit_changes(
+    state: Snapshot, folders: Sequence[Folder], in_place: DataFrame, moved: DataFrame, note: Note = NO_NOTE
+) -> Snapshot:
+    """Replace ``folders`` by rows that are still ``in_place`` as they were read, and by new or shuffled ones."""
+    if state.partitioning != SINGLE:
+        placed = with_columns_of(moved, [state.partitioning]).withColumn(PARTITION, F.expr(state.partitioning))
+        moved = placed.hint("rebalance", PARTITION).selectExpr(*map(quote, moved.columns))
+    return state.replace(folders, in_place.unionByName(moved, allowMissingColumns=True), "merge", note, clustered=True)
 
 
 def rewrite(
     state: Snapshot, folders: Sequence[Folder], rows: DataFrame, keys: Sequence[str], note: Note = NO_NOTE
 ) -> Snapshot:
     """Commit ``rows`` in place of ``folders``. A change feed is derived by comparing both on their ``keys``."""
-    if state.change_feed:
-        rows = settle(pair_up(state.read(folders), rows, keys), DIFFERENT, change_feed=True)
-    return state.replace(folders, rows, "merge", note)
+    return state.replace(folders, superseding(state, state.read(folders), rows, keys), "merge", note)
+
+
+def superseding(state: Snapshot, old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``new``, to be committed in place of ``old``: with the changes between them if the table records those."""
+    return settle(pair_up(old, new, keys), DIFFERENT, change_feed=True) if state.change_feed else new
 
 
 def fold_into(
     state: Snapshot, partial: DataFrame, keys: Sequence[str], combine: Sequence[Column], note: Note = NO_NOTE
 ) -> Snapshot:
-    """Combine ``partial`` aggregates with the stored ones. The whole table is rewritten, so it should be small."""
-    folded = state.read().unionByName(partial).groupBy(*keys).agg(*combine)
-    return rewrite(state, state.folders, folded, keys, note)
+    """Combine ``partial`` aggregates with the stored ones of the same keys."""
+    with cached(partial):
+        folders, untouched, touched = split_by_keys(state, partial, keys)
+        folded = touched.unionByName(partial).groupBy(*keys).agg(*combine)
+        return commit_changes(state, folders, untouched, superseding(state, touched, folded, keys), note)
 
 
 def delete_keys(table: Table, doomed: DataFrame, feed_columns: Sequence[str] = ("*",)) -> Snapshot:
-    """Delete the rows that equal a row of ``doomed`` in all of its columns.
+    """Erase the rows that equal a row of ``doomed`` in all of its columns.
 
-    The change feed keeps only ``feed_columns`` of them, so erased data need not live on there.
+    The change feed keeps only ``feed_columns`` of them, and can no longer be read from earlier versions.
     """
     state, keys = table.snapshot(), doomed.columns
     with cached(doomed.distinct()) as unique:
@@ -142,4 +212,4 @@ def delete_keys(table: Table, doomed: DataFrame, feed_columns: Sequence[str] = (
         if state.change_feed:
             deleted = wanted.join(stored, "left_semi").select(*feed_columns)
             rows = rows.unionByName(deleted.withColumn(CHANGE_TYPE, F.lit("delete")), allowMissingColumns=True)
-        return state.replace(folders, rows, "delete", clustered=wanted.is_small)
+        return state.replace(folders, rows, "erase", clustered=wanted.is_small)

@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from tierline.functions.columns import quote
 from tierline.operators.skew import shuffle_width
 
+# Sessions and new pieces are matched within stretches of this many time slots.
+_SLOTS_PER_STRETCH = 48
+
 
 def consecutive_pairs(rows: DataFrame, key: str, position: str) -> DataFrame:
     """Every two neighbouring distinct rows of a key, by numeric ``position``, as structs ``earlier`` and ``later``.
@@ -42,6 +45,23 @@ def session_pieces(rows: DataFrame, key: str, instant: str, gap_seconds: int, me
     return rows.dropna(subset=[key, instant]).groupBy(key, slot).agg(*bounds, *measures).drop("_slot")
 
 
+def sessions_within_reach(sessions: DataFrame, pieces: DataFrame, key: str, gap_seconds: int) -> DataFrame:
+    """The ``sessions`` that lie at most ``gap_seconds`` from a piece of the same key.
+
+    They meet by key and stretch of time, so neither a hot key nor one old piece brings in all sessions between.
+    """
+
+    def by_stretch(rows: DataFrame, since: str, until: str) -> DataFrame:
+        first, last = (f"floor({second} / {gap_seconds * _SLOTS_PER_STRETCH})" for second in (since, until))
+        return rows.withColumn("_stretch", F.expr(f"explode(sequence({first}, {last}))"))
+
+    start, end = "unix_seconds(session_start)", "unix_seconds(session_end)"
+    reach = pieces.selectExpr(key, f"{start} - {gap_seconds}", f"{end} + {gap_seconds}").toDF("_key", "_from", "_to")
+    reached = by_stretch(reach, "_from", "_to").withColumnRenamed("_stretch", "_reached")
+    is_near = F.expr(f"{key} = _key AND _stretch = _reached AND {end} >= _from AND {start} <= _to")
+    return by_stretch(sessions, start, end).join(reached, is_near, "left_semi").drop("_stretch").distinct()
+
+
 def join_sessions(pieces: DataFrame, key: str, gap_seconds: int, combine: Sequence[Column]) -> DataFrame:
     """Join a key's pieces and earlier sessions wherever they lie at most ``gap_seconds`` apart.
 

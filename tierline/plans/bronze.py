@@ -11,8 +11,9 @@ from tierline.operators.json_lines import MALFORMED, MISFIT_FIELDS, RESCUE_COLUM
 from tierline.runtime import cached
 from tierline.sources.feeds import INGESTED_AT, Feed
 from tierline.sources.files import Files
+from tierline.sources.listing import unfinished_folders
 from tierline.sources.table import NO_NOTE, Note, Snapshot, Table
-from tierline.streaming.runner import drain
+from tierline.streaming.runner import checkpoint_folder, drain
 
 IS_RESCUED = f"{MALFORMED} OR {MISFIT_FIELDS} IS NOT NULL"
 
@@ -33,8 +34,10 @@ def ingest(feed: Feed, target: Table, checkpoint: str) -> None:
     def append(state: Snapshot, arrived: DataFrame, note: Note) -> None:
         state.append(feed.read(arrived, state.schema).withColumn(INGESTED_AT, F.current_timestamp()), note)
 
-    create(feed, target)
-    drain(feed.arrivals(target.spark), target, checkpoint, append)
+    listings = f"{checkpoint_folder(checkpoint, create(feed, target))}/listings"
+    with unfinished_folders(target.spark, feed.path, listings) as pattern:
+        if pattern:
+            drain(feed.arrivals(target.spark, pattern), target, checkpoint, append)
 
 
 def ingest_with_quarantine(

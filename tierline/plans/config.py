@@ -1,44 +1,104 @@
-"""Describing a lake's jobs in a TOML file, one section per landed table; see ``examples/rentals.toml``."""
+"""Describing a lake's jobs in a TOML file.
+
+A section per landed table gives the standard three stages; see ``examples/rentals.toml``. Sections
+below ``tasks`` give single stages, wired freely; see ``tierline/queries/shared_silver.toml``.
+"""
 
 from __future__ import annotations
 
 import tomllib
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 from pathlib import Path
-from typing import Any
+from typing import Any, TypeVar
 
 from pyspark.sql.types import DataType
 
 from tierline.operators.dedupe import Versioning
+from tierline.plans import bronze, gold, silver
 from tierline.plans.job import LayeredJob
-from tierline.plans.lake import Lake
+from tierline.plans.lake import LAYERS, Lake
 from tierline.plans.summaries import by_calendar_month
+from tierline.plans.tasks import Task
 from tierline.sources.feeds import Feed
+from tierline.sources.partitioning import SINGLE, by_month
+
+Built = TypeVar("Built")
+
+_TASKS = "tasks"
 
 
 def load_jobs(lake: Lake, job_file: str) -> dict[str, LayeredJob]:
-    """The jobs that ``job_file`` defines, by table name. An unknown setting is an error."""
-    jobs = {}
-    for name, settings in tomllib.loads(Path(job_file).read_text(encoding="utf-8")).items():
+    """The three-stage jobs that ``job_file`` defines, by table name. An unknown setting is an error."""
+    sections = {name: settings for name, settings in _read(job_file).items() if name != _TASKS}
+    return _built(sections, partial(_job, lake), job_file)
+
+
+def load_tasks(lake: Lake, job_file: str) -> dict[str, Task]:
+    """The single tasks that ``job_file`` defines, by name. Unknown predecessors and shared checkpoints are errors."""
+    sections = _read(job_file).get(_TASKS, {})
+    tasks = _built(sections, partial(_task, lake), job_file)
+    if unknown := {name for task in tasks.values() for name in task.after} - tasks.keys():
+        raise ValueError(f"{job_file} does not define the tasks {sorted(unknown)}")
+    if len({settings.get("checkpoint", name) for name, settings in sections.items()}) < len(sections):
+        raise ValueError(f"each task of {job_file} needs a checkpoint of its own")
+    return tasks
+
+
+def _read(job_file: str) -> dict[str, Any]:
+    return tomllib.loads(Path(job_file).read_text(encoding="utf-8"))
+
+
+def _built(sections: Mapping[str, Mapping[str, Any]], build: Callable[..., Built], job_file: str) -> dict[str, Built]:
+    built = {}
+    for name, settings in sections.items():
         try:
-            jobs[name] = _job(lake, name, **settings)
+            built[name] = build(name, **settings)
         except TypeError as mistake:
             raise ValueError(f"section [{name}] of {job_file}: {mistake}") from mistake
-    return jobs
+    return built
+
+
+def _feed(path: str, type_hints: Mapping[str, str] | None = None, **settings: Any) -> Feed:
+    hints = {pattern: DataType.fromDDL(ddl) for pattern, ddl in (type_hints or {}).items()}
+    return Feed(path, type_hints=hints, **settings)
 
 
 def _job(
     lake: Lake,
     name: str,
     path: str | None = None,
-    type_hints: Mapping[str, str] | None = None,
     strict_dates: bool = False,
     latest: Mapping[str, Any] | None = None,
     monthly: Mapping[str, Any] | None = None,
     **feed_settings: Any,
 ) -> LayeredJob:
-    hints = {pattern: DataType.fromDDL(ddl) for pattern, ddl in (type_hints or {}).items()}
-    feed = Feed(path or lake.landing(name), type_hints=hints, **feed_settings)
+    feed = _feed(path or lake.landing(name), **feed_settings)
     summary = by_calendar_month(**monthly) if monthly else None
     versioning = Versioning(**latest) if latest else None
     return LayeredJob.in_lake(lake, name, feed, summary, strict_dates=strict_dates, versioning=versioning)
+
+
+def _task(
+    lake: Lake,
+    name: str,
+    layer: str,
+    source: str,
+    target: str,
+    checkpoint: str | None = None,
+    after: Sequence[str] = (),
+    partition_by_month: str | None = None,
+    **settings: Any,
+) -> Task:
+    """``source`` names a landing folder for bronze, and otherwise a table of the layer before."""
+    layout = by_month(partition_by_month) if partition_by_month else SINGLE
+    table, progress = lake.table(layer, target, layout, change_feed=True), lake.checkpoint(checkpoint or name)
+    if layer == "bronze":
+        feed = _feed(source if "/" in source else lake.landing(source), **settings)
+        return Task(layer, table, partial(bronze.ingest, feed, table, progress), after)
+    origin = lake.table(LAYERS[LAYERS.index(layer) - 1], source)
+    if layer == "silver":
+        return Task(layer, table, partial(silver.refine, origin, table, progress, **settings), after)
+    if checkpoint:
+        raise TypeError("a gold task takes no checkpoint; its progress is committed with its figures")
+    return Task(layer, table, partial(gold.refresh, by_calendar_month(**settings), origin, table), after)

@@ -1,14 +1,17 @@
 """Gold: aggregates that are kept current by recomputing only the groups that changed.
 
 A changed group is recomputed from all of its source rows. That makes any aggregate possible,
-including exact distinct counts, and makes repeating a refresh harmless. Only where retention has
-removed some of those rows are the stored figures adjusted by the changes instead.
+including exact distinct counts, and makes repeating a refresh harmless. Only a group that may have
+lost source rows to retention has its stored figures adjusted by the changes instead. Where neither
+gives whole totals, the refresh is refused.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
+from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,10 +20,19 @@ from tierline.errors import IncompleteSource
 from tierline.functions.columns import as_schema, conform
 from tierline.operators.changes import pair_up, settle
 from tierline.operators.dedupe import Versioning
+from tierline.operators.merge import commit_changes, with_keys_of
+from tierline.operators.sieve import Sieve
 from tierline.operators.skew import Dimension, broadcast_limit, row_bytes
-from tierline.runtime import cached
 from tierline.sources.partitioning import SINGLE
-from tierline.sources.table import ENTERING, NO_NOTE, Folder, Note, Snapshot, Table
+from tierline.sources.table import COMMIT_VERSION, ENTERING, NO_COMMIT, NO_NOTE, Folder, Note, Snapshot, Table
+from tierline.streaming.runner import PARTIAL_LOAD, REACHED, lacks_rows
+
+# The facts of a gold table: how far it has counted the tables that feed its source, and the
+# conditions under which groups have expired from it.
+COUNTED, KEPT_OUT = "counted", "kept_out"
+
+# What is left of a sum when all its terms have been taken off again.
+_ROUNDING = 1e-7
 
 
 @dataclass(frozen=True)
@@ -38,6 +50,8 @@ class Summary:
         additive: Whether every measure is a plain count or sum, so that changes can be added to it.
         source_partitioning: The source layout under which a refresh can skip partitions.
         source_partitions: SQL over the keys for the array of such partitions that hold a group's rows.
+        places_by: SQL expressions that cover the source columns which ``assign`` reads, if they are known.
+        measures_by: The same for ``aggregate``.
     """
 
     schema: str
@@ -49,6 +63,8 @@ class Summary:
     additive: bool = False
     source_partitioning: str = SINGLE
     source_partitions: str = f"array({SINGLE})"
+    places_by: tuple[str, ...] = ()
+    measures_by: tuple[str, ...] = ()
 
     def compute(self, rows: DataFrame) -> DataFrame:
         """The whole table, straight from all source rows."""
@@ -63,22 +79,22 @@ def refresh(summary: Summary, source: Table, target: Table) -> Snapshot:
     """Bring ``target`` up to date with all commits of ``source`` since the previous refresh.
 
     The source version is stored in the same commit as the figures, so no commit is ever skipped.
-    If the source has been dropped and rebuilt, every group is recomputed. A change to a group with
-    expired source rows raises ``IncompleteSource``, unless the summary is additive.
+    If the source has been dropped and rebuilt in full, every group is recomputed. If it was rebuilt
+    from what retention had left, the figures stay, and only rows that they never counted are added.
+    Groups that have expired from ``target`` stay out. ``IncompleteSource`` is raised where lost
+    rows would make a total too low.
     """
     origin, state = source.snapshot(), target.create_if_missing(as_schema(summary.schema))
-    note = bookmark(origin)
-    if state.covers(note):
+    if state.covers(bookmark(origin)):
         return state
     pending = changes_pending(origin, state)
+    if pending is None and not lacks_rows(origin):
+        return rebuild(summary, origin, state, _counting(origin, {}))
+    uncounted, note = _uncounted_commits(origin, state), _counting(origin, state.facts.get(COUNTED, {}))
     if pending is None:
-        return rebuild(summary, origin, state, note)
-    try:
-        return restate(summary, origin, state, summary.assign(pending), note)
-    except IncompleteSource:
-        if not summary.additive:
-            raise
-    return _adjust(summary, state, pending, note)
+        pending = origin.changes(since=min(uncounted, default=origin.version + 1))
+    news = pending.where(F.col(COMMIT_VERSION).isin(uncounted))
+    return restate(summary, origin, state, summary.assign(pending), note, news)
 
 
 def refresh_newest_commit(summary: Summary, source: Table, target: Table) -> Snapshot:
@@ -96,75 +112,145 @@ def bookmark(*origins: Snapshot) -> Note:
 
 
 def changes_pending(origin: Snapshot, state: Snapshot) -> DataFrame | None:
-    """The source's changes since the table's bookmark; None if the table has never seen this source."""
+    """The source's changes since the table's bookmark; None if it has none, or an erasure has cut them off."""
     seen = state.progress.get(origin.table_id)
-    return None if seen is None else origin.changes(since=seen + 1)
+    return None if seen is None or seen + 1 < origin.last_version_of("erase") else origin.changes(since=seen + 1)
+
+
+def whole_source(origin: Snapshot) -> DataFrame:
+    """All rows that were ever delivered to a table and still count; refused if some have expired."""
+    if lacks_rows(origin):
+        raise IncompleteSource(f"rows of {origin.table.path} have expired, so totals cannot be built from it anew")
+    return origin.read()
 
 
 def rebuild(summary: Summary, origin: Snapshot, state: Snapshot, note: Note = NO_NOTE) -> Snapshot:
     """Recompute every group."""
     stored_groups = state.read().select(*summary.keys)
-    return _upsert(summary, state, state.folders, summary.compute(origin.read()), stored_groups, note)
+    return _upsert(summary, state, state.folders, summary.compute(whole_source(origin)), stored_groups, note)
 
 
-def restate(summary: Summary, origin: Snapshot, state: Snapshot, changed: DataFrame, note: Note = NO_NOTE) -> Snapshot:
-    """Recompute the groups named in ``changed``, reading and rewriting only the partitions that hold them."""
+def restate(
+    summary: Summary,
+    origin: Snapshot,
+    state: Snapshot,
+    changed: DataFrame,
+    note: Note = NO_NOTE,
+    news: DataFrame | None = None,
+) -> Snapshot:
+    """Recompute the groups named in ``changed``, reading and rewriting only the partitions that hold them.
+
+    Groups that may have lost source rows are adjusted by ``news``, the source's changes that are not yet counted.
+    """
     groups = changed.select(*summary.keys).distinct()
-    places = F.expr(summary.source_partitions).alias("source"), F.expr(state.partitioning).alias("target")
-    spread = groups.select(*places, row_bytes(groups.schema).alias("size")).groupBy("source", "target").sum("size")
-    extent = spread.collect()
+    is_prunable = origin.partitioning == summary.source_partitioning
+    is_doubtful = _may_lack_rows(origin, summary.source_partitions if is_prunable else None)
+    places = f"{summary.source_partitions} AS source", f"{state.partitioning} AS target", f"{is_doubtful} AS doubtful"
+    sized = groups.select(*map(F.expr, places), row_bytes(groups.schema).alias("size"))
+    extent = sized.groupBy("source", "target", "doubtful").sum("size").collect()
     if not extent:
         return state.record(note)
-
-    rows = summary.assign(_source_rows(summary, origin, {partition for place in extent for partition in place.source}))
-    is_small = sum(place["sum(size)"] for place in extent) <= broadcast_limit(rows.sparkSession)
-    affected = Dimension(groups, summary.keys, is_small, nulls_match=True).join(rows, "left_semi")
-    fresh = conform(summary.aggregate(affected), summary.schema)
     folders = state.folders_in({place.target for place in extent})
-    return _upsert(summary, state, folders, fresh, F.broadcast(groups) if is_small else groups, note)
-
-
-def _source_rows(summary: Summary, origin: Snapshot, partitions: set[int]) -> DataFrame:
-    """The given partitions of the source, or all of it if its layout is not the one the summary knows."""
-    prunable = origin.partitioning == summary.source_partitioning
-    incomplete = origin.expired_partitions & partitions if prunable else origin.expired_partitions
-    if incomplete:
-        raise IncompleteSource(f"rows have expired from the partitions {sorted(incomplete)} of {origin.table.path}")
-    return origin.read(origin.folders_in(partitions) if prunable else None)
-
-
-def _adjust(summary: Summary, state: Snapshot, changes: DataFrame, note: Note) -> Snapshot:
-    """Add the rows that entered each group to its stored figures, and take off those that left.
-
-    No group is dropped, since expired rows may still stand behind its figures.
-    """
+    is_small = sum(place["sum(size)"] for place in extent) <= broadcast_limit(groups.sparkSession)
+
+    recomputed, adjusted = groups, None
+    if any(place.doubtful for place in extent):
+        figures = with_keys_of(state.read(folders), groups.where(is_doubtful), summary.keys)
+        if summary.additive and news is not None:
+            recomputed, extent = groups.where(f"NOT {is_doubtful}"), [place for place in extent if not place.doubtful]
+            adjusted = _adjusted(summary, figures, news, is_doubtful)
+        # If no commit has been skipped, a group that was never stored has had no rows to lose.
+        elif news is None or not figures.isEmpty():
+            lost = sorted({partition for place in extent if place.doubtful for partition in place.source})
+            raise IncompleteSource(f"rows may have expired from the partitions {lost} of {origin.table.path}")
+
+    partitions = {partition for place in extent for partition in place.source}
+    rows = summary.assign(origin.read(origin.folders_in(partitions) if is_prunable or not extent else None))
+    sieve = None if is_small else Sieve(groups, summary.keys)
+    wanted = Dimension(recomputed, summary.keys, is_small, nulls_match=True)
+    fresh = conform(summary.aggregate(wanted.join(sieve.maybe(rows) if sieve else rows, "left_semi")), summary.schema)
+    fresh = fresh if adjusted is None else fresh.union(adjusted)
+    return _upsert(summary, state, folders, fresh, F.broadcast(groups) if is_small else groups, note, sieve)
+
+
+def _may_lack_rows(origin: Snapshot, source_partitions: str | None) -> str:
+    """SQL for whether rows of a group may have expired, given SQL for the source partitions that hold it."""
+    if source_partitions and origin.expired_partitions and PARTIAL_LOAD not in origin.facts:
+        return f"arrays_overlap({source_partitions}, array({', '.join(map(str, origin.expired_partitions))}))"
+    return "true" if lacks_rows(origin) else "false"
+
+
+def _reach(state: Snapshot) -> dict[str, int]:
+    return {name: version for name, version in state.progress.items() if name.startswith(REACHED)}
+
+
+def _counting(origin: Snapshot, counted: Mapping[str, int]) -> Note:
+    """The bookmark, with how far the source's own feeds are counted. A merge, which no rebuild repeats, voids that."""
+    reach = {name: max(version, counted.get(name, NO_COMMIT)) for name, version in _reach(origin).items()}
+    is_repeatable = origin.last_version_of("merge") == NO_COMMIT
+    return Note(bookmark(origin).progress, facts={COUNTED: reach if is_repeatable else {}})
+
+
+def _uncounted_commits(origin: Snapshot, state: Snapshot) -> list[int]:
+    """The source versions since the bookmark, less those that only reload rows which were counted before a rebuild."""
+    counted, seen = state.facts.get(COUNTED, {}), state.progress.get(origin.table_id)
+    refusal = IncompleteSource(
+        f"rows of {origin.table.path} have expired, and {state.table.path} cannot tell which of the others it has "
+        "counted; drop bronze and silver to load all landed files again"
+    )
+    start = origin.at(NO_COMMIT if seen is None else seen)
+    is_behind = any(_reach(origin).get(name, NO_COMMIT) < version for name, version in counted.items())
+    if (seen is None and (is_behind or not counted)) or start.version + 1 < origin.last_version_of("erase"):
+        raise refusal
+    versions = []
+    for previous, commit in pairwise([start, *origin.history(since=start.version + 1)]):
+        before = _reach(previous)
+        advanced = dict(_reach(commit).items() - before.items())
+        if advanced and all(version <= counted.get(name, NO_COMMIT) for name, version in advanced.items()):
+            continue
+        is_mixed = any(before.get(name, NO_COMMIT) < counted.get(name, NO_COMMIT) for name in advanced)
+        is_untraced = seen is None and not advanced and commit.feed != []
+        if is_mixed or is_untraced or commit.facts.get(PARTIAL_LOAD) == commit.version:
+            raise refusal
+        versions.append(commit.version)
+    return versions
+
+
+def _adjusted(summary: Summary, figures: DataFrame, changes: DataFrame, is_wanted: str) -> DataFrame:
+    """The stored ``figures`` plus the rows that entered their groups, less those that left."""
     identity = summary.keys + summary.detail_keys
-    measures = [name for name in state.schema.names if name not in identity]
-    gains, losses = (summary.compute(changes.where(side)) for side in (ENTERING, f"NOT {ENTERING}"))
-    with cached(gains.union(losses.withColumns({name: -F.col(name) for name in measures}))) as steps:
-        groups = steps.select(*summary.keys).distinct()
-        folders = state.folders_holding(lambda stored: _match(stored, groups, summary.keys, "left_semi"))
-        figures = _match(state.read(folders), groups, summary.keys, "left_semi").union(steps)
-        fresh = figures.groupBy(*identity).agg(*[F.sum(name).alias(name) for name in measures])
-        return _upsert(replace(summary, drop_empty=False), state, folders, conform(fresh, summary.schema), groups, note)
+    measures = [name for name in figures.columns if name not in identity]
+    gains, losses = (summary.compute(changes.where(side)).where(is_wanted) for side in (ENTERING, f"NOT {ENTERING}"))
+    negated = losses.withColumns({name: -F.col(name) for name in measures})
+    steps = [rows.withColumn("_step", F.lit(step)) for step, rows in enumerate((figures, negated, gains))]
+    sums = [F.sum(name).alias(name) for name in measures]
+    totals = reduce(DataFrame.union, steps).groupBy(*identity).agg(*sums, (F.max("_step") == 1).alias("_only_lost"))
+    if summary.drop_empty:
+        is_zero = [f"coalesce(abs({name}) < {_ROUNDING}, true)" for name in measures]
+        totals = totals.where(f"NOT (_only_lost AND {' AND '.join(is_zero)})")
+    return conform(totals, summary.schema)
 
 
 def _upsert(
-    summary: Summary, state: Snapshot, folders: list[Folder], fresh: DataFrame, groups: DataFrame, note: Note
+    summary: Summary,
+    state: Snapshot,
+    folders: list[Folder],
+    fresh: DataFrame,
+    groups: DataFrame,
+    note: Note,
+    sieve: Sieve | None = None,
 ) -> Snapshot:
+    """Put ``fresh`` in place of the stored rows of ``groups``. If those are not broadcast, a sieve spares the rest."""
+    for expired in state.facts.get(KEPT_OUT, []):
+        fresh = fresh.where(f"({expired}) IS NOT TRUE")
     if not folders:
         return state.append(fresh, note)
     stored, identity = state.read(folders), summary.keys + summary.detail_keys
-    if not summary.drop_empty:
-        rows = settle(pair_up(stored, fresh, identity), "after IS NOT NULL", state.change_feed)
-        return state.replace(folders, rows, "merge", note)
-    if state.change_feed:
-        superseded = _match(stored, groups, summary.keys, "left_semi")
-        fresh = settle(pair_up(superseded, fresh, identity), "true", change_feed=True)
-    untouched = _match(stored, groups, summary.keys, "left_anti")
-    return state.replace(folders, untouched.unionByName(fresh, allowMissingColumns=True), "merge", note)
-
-
-def _match(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    wanted = groups.selectExpr(*[f"{key} AS _group_{key}" for key in keys])
-    return rows.join(wanted, F.expr(" AND ".join(f"{key} <=> _group_{key}" for key in keys)), how)
+    near = sieve.maybe(stored) if sieve else stored
+    superseded, kept = (with_keys_of(near, groups, summary.keys, how) for how in ("left_semi", "left_anti"))
+    if state.change_feed or not summary.drop_empty:
+        is_replaced = "true" if summary.drop_empty else "after IS NOT NULL"
+        fresh = settle(pair_up(superseded, fresh, identity), is_replaced, state.change_feed)
+    if sieve:
+        kept, fresh = sieve.others(stored), kept.unionByName(fresh, allowMissingColumns=True)
+    return commit_changes(state, folders, kept, fresh, note)

@@ -6,13 +6,16 @@ import logging
 import time
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from datetime import datetime
 
+from tierline.functions.columns import as_schema, columns_in
 from tierline.operators.dedupe import Versioning
 from tierline.plans import bronze, gold, silver
 from tierline.plans.gold import Summary
 from tierline.plans.lake import LAYERS, Lake
+from tierline.plans.maintenance import Retention
 from tierline.runtime import in_parallel
-from tierline.sources.feeds import Feed
+from tierline.sources.feeds import INGESTED_AT, Feed
 from tierline.sources.partitioning import SINGLE
 from tierline.sources.table import Table
 
@@ -26,8 +29,8 @@ class LayeredJob:
     The stages hand over only through stored tables, and each keeps its own progress. So a run can
     be repeated at any time, and after a failure the next run takes up exactly what is left.
 
-    With ``strict_dates``, an unreadable date stops the silver stage. With a ``versioning``, silver
-    keeps only the latest row of each key, and rows without a key go to a table beside it.
+    With ``strict_dates``, silver refuses each load that has an unreadable date. With a ``versioning``,
+    it keeps only the latest row of each key, and rows without a key go to a table beside it.
     """
 
     feed: Feed
@@ -43,7 +46,7 @@ class LayeredJob:
         if (self.gold is None) != (self.summary is None):
             raise ValueError("a gold table and its summary must be given together")
         if self.strict_dates and self.versioning:
-            raise ValueError("strict dates would stop at a bad version before its correction could replace it")
+            raise ValueError("strict dates would refuse a whole load over a version that a correction has replaced")
 
     @classmethod
     def in_lake(
@@ -56,10 +59,10 @@ class LayeredJob:
         strict_dates: bool = False,
         versioning: Versioning | None = None,
     ) -> LayeredJob:
-        """The job for table ``name`` in the standard layout. The feed defaults to JSON in its landing folder."""
+        """The job for table ``name`` in the standard layout. The feed defaults to the library's JSON exports."""
         layout = summary.source_partitioning if summary else SINGLE
         return cls(
-            feed=feed or Feed(lake.landing(name)),
+            feed=feed or Feed(lake.landing(name), non_finite_numbers=True),
             bronze=lake.table("bronze", name),
             silver=lake.table("silver", name, layout, change_feed=True),
             checkpoints=lake.checkpoint(name),
@@ -84,7 +87,9 @@ class LayeredJob:
         checkpoint = f"{self.checkpoints}/silver"
         if self.versioning:
             unkeyed = Table(self.silver.spark, f"{self.silver.path}_without_key")
-            silver.refine_latest(self.bronze, self.silver, unkeyed, checkpoint, self.versioning)
+            silver.refine_latest(
+                self.bronze, self.silver, unkeyed, checkpoint, self.versioning, remember=self._columns_for_gold()
+            )
         else:
             silver.refine(self.bronze, self.silver, checkpoint, self.strict_dates)
 
@@ -93,6 +98,19 @@ class LayeredJob:
             summary = self.summary.over_live_rows(self.versioning) if self.versioning else self.summary
             gold.refresh(summary, self.silver, self.gold)
 
+    def expire(self, retention: Retention, as_of: datetime, arrival: str = INGESTED_AT) -> None:
+        """Apply ``retention`` to the job's tables. Gold also stops admitting the months that are past keeping."""
+        if self.summary:
+            self.gold.create_if_missing(as_schema(self.summary.schema))
+        tables = {layer: table for layer in LAYERS if (table := getattr(self, layer)) and table.exists()}
+        in_parallel(self.bronze.spark, lambda layer: retention.apply(layer, tables[layer], as_of, arrival), tables)
+
+    def _columns_for_gold(self) -> Sequence[str]:
+        if not self.summary:
+            return ()
+        expressions = self.summary.places_by + self.summary.measures_by
+        return columns_in(self.silver.spark, expressions) if expressions else ("*",)
+
 
 def run_all(jobs: Sequence[LayeredJob], layers: Collection[str] = LAYERS) -> None:
     """Run the jobs of several feeds side by side. A failure is raised once the others have finished."""

@@ -10,11 +10,13 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierline.functions.columns import no_rows
-from tierline.operators.merge import delete_keys
-from tierline.plans.gold import Summary, refresh
+from tierline.functions.columns import columns_in, condition_text, no_rows, quote
+from tierline.operators.merge import REMEMBERED, delete_keys, expired_keys
+from tierline.plans.erasures import record_erasure
+from tierline.plans.gold import COUNTED, KEPT_OUT, Summary, refresh
 from tierline.sources.partitioning import SINGLE
-from tierline.sources.table import Snapshot, Table
+from tierline.sources.table import NO_NOTE, Note, Snapshot, Table
+from tierline.streaming.runner import lacks_rows
 
 
 @dataclass(frozen=True)
@@ -25,40 +27,62 @@ class Retention:
     silver_days: int = 90
     gold_days: int = 365
 
+    def days(self, layer: str) -> int:
+        return getattr(self, f"{layer}_days")
+
     def expired(self, layer: str, as_of: datetime, arrival: str) -> Column:
         """Which rows of a layer are past keeping: by their ``arrival`` time or, in gold, their month's last day."""
-        days = {"bronze": self.bronze_days, "silver": self.silver_days, "gold": self.gold_days}[layer]
-        cutoff = as_of.astimezone(timezone.utc) - timedelta(days=days)
+        cutoff = as_of.astimezone(timezone.utc) - timedelta(days=self.days(layer))
         if layer == "gold":
             return F.col("year") * 12 + F.col("month") < cutoff.year * 12 + cutoff.month
         return F.col(arrival) < F.lit(cutoff)
 
+    def apply(self, layer: str, table: Table, as_of: datetime, arrival: str) -> Snapshot:
+        return expire(table, self.expired(layer, as_of, arrival), keep_out=layer == "gold")
+
 
-def expire(table: Table, expired: Column) -> Snapshot:
+def expire(table: Table, expired: Column, keep_out: bool = False) -> Snapshot:
     """Remove the rows for which ``expired`` is true, without telling the table's consumers.
 
     Ageing out is not a correction, so totals that were computed from those rows stay as they are.
+    A gold table also keeps such groups out from now on, since late rows would bring them back with
+    partial totals; ``keep_out`` asks for that before its first refresh.
     """
-    state = table.snapshot()
+    state, note = table.snapshot(), NO_NOTE
+    if keep_out or COUNTED in state.facts:
+        conditions = {*state.facts.get(KEPT_OUT, []), condition_text(table.blank(), expired)}
+        note = Note(facts={KEPT_OUT: sorted(conditions)})
     folders = state.folders_holding(lambda rows: rows.where(expired))
     if not folders:
-        return state
-    return state.replace(folders, state.read(folders).where(~expired | F.isnull(expired)), "expire", clustered=True)
+        return state.record(note)
+    stored = state.read(folders)
+    if remembered := state.facts.get(REMEMBERED):
+        names = [quote(name) for name in stored.columns if {"*", name.lower()} & set(map(str.lower, remembered))]
+        expired_keys(state).append(stored.where(expired).select(*names))
+    return state.replace(folders, stored.where(~expired | F.isnull(expired)), "expire", note, clustered=True)
 
 
 def erase(silver: Table, doomed: DataFrame, summary: Summary, gold: Table, feed_columns: Sequence[str]) -> Snapshot:
-    """Delete the silver rows that match ``doomed`` and restate the gold groups that lost rows.
+    """Delete the silver rows that match ``doomed`` for good, and restate the gold groups that lost rows.
 
-    Of the erased rows, the change feed keeps only ``feed_columns``. They must place a row in its
-    group and, once any silver rows have expired, also give its measures. Groups that are left empty
-    are removed. Returns the new state of silver.
+    Matching rows stay out when silver is rebuilt or they are delivered again. Of the erased rows,
+    the change feed keeps only ``feed_columns``. They must place a row in its group and, once any
+    silver rows have expired, also give its measures. Groups that are left empty are removed.
+    Returns the new state of silver.
     """
     before = silver.snapshot()
     if not before.change_feed:
         raise ValueError(f"{silver.path} keeps no change feed, so gold could not follow a deletion")
-    # Planning the step that will read the feed fails on a missing column before anything is erased.
-    read_feed = summary.compute if before.expired_partitions else summary.assign
-    read_feed(no_rows(silver.spark, silver.blank().select(*feed_columns).schema))
+    # Planning the steps that will read the feed fails on a missing column before anything is erased.
+    feed = no_rows(silver.spark, silver.blank().select(*feed_columns).schema)
+    needed = summary.places_by + (summary.measures_by if lacks_rows(before) else ())
+    feed.select(*[quote(name) for name in columns_in(silver.spark, needed) if name in before.schema.names])
+    (summary.compute if lacks_rows(before) else summary.assign)(feed)
+
+    refresh(summary, silver, gold)
+    record_erasure(silver, doomed)
+    if (remembered := expired_keys(before)).exists() and set(doomed.columns) <= set(remembered.blank().columns):
+        delete_keys(remembered, doomed)
     after = delete_keys(silver, doomed, feed_columns)
     refresh(replace(summary, drop_empty=True), silver, gold)
     return after

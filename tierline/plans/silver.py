@@ -7,21 +7,22 @@ appear later without any configuration.
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructType
 
-from tierline.errors import UnreadableDates
-from tierline.functions.columns import column
+from tierline.functions.columns import as_schema, column, record
 from tierline.functions.temporal import from_epoch, parse_date
 from tierline.operators.dedupe import Versioning
 from tierline.operators.merge import apply_changes
 from tierline.operators.quality import flag_null_ids
-from tierline.runtime import materialize
-from tierline.sources.table import NO_NOTE, Note, Snapshot, Table
+from tierline.plans.erasures import without_erased
+from tierline.runtime import cached
+from tierline.sources.feeds import INGESTED_AT
+from tierline.sources.table import COMMIT_VERSION, Note, Snapshot, Table
 from tierline.streaming.runner import follow
 
 logger = logging.getLogger(__name__)
@@ -32,6 +33,9 @@ DATE_COLUMNS = ("check_in", "check_out")
 
 PROCESSED_AT = "_silver_processed_at"
 
+_LOAD = "_strict_load"
+_VERDICTS = "source_version bigint, loaded_at timestamp, row_count bigint, bad_rows bigint, least_bad_text string"
+
 
 def epoch_columns(schema: StructType) -> list[str]:
     numeric = IntegerType | LongType | DoubleType
@@ -56,39 +60,42 @@ def refined(rows: DataFrame) -> DataFrame:
 def refine(source: Table, target: Table, checkpoint: str, strict_dates: bool = False) -> None:
     """Append the refined form of all new rows of ``source`` to ``target``, then stop.
 
-    With ``strict_dates``, an unreadable date raises ``UnreadableDates`` instead of becoming null.
+    With ``strict_dates``, each commit of ``source`` is a load that is taken whole or, if it has an
+    unreadable date, not at all. Other loads go on, and ``judged_loads`` has the verdict on each.
     """
-    target.create_if_missing(refined(source.blank()).schema)
+
+    def append(state: Snapshot, rows: DataFrame, note: Note) -> None:
+        state.append(without_erased(refined(rows), target), note)
+
+    def append_readable(state: Snapshot, rows: DataFrame, note: Note) -> None:
+        verdicts = rows.groupBy(_LOAD).agg(F.count("*").alias("row_count"), *_date_findings(rows.schema))
+        with cached(verdicts):
+            judged_loads(target).append(verdicts.selectExpr(f"{_LOAD}.*", f"* EXCEPT ({_LOAD})"), note)
+            refused = verdicts.where("bad_rows > 0")
+            for verdict in refused.collect():
+                logger.warning("%s: refused a load with unreadable dates: %s", target.path, verdict.asDict(True))
+            append(state, rows.join(F.broadcast(refused), _LOAD, "left_anti").drop(_LOAD), note)
+
+    if not target.exists():
+        judged_loads(target).drop()
+        target.create_if_missing(refined(source.blank()).schema)
     if strict_dates:
-        follow([source], target, checkpoint, sink=append_strictly)
+        judged_loads(target).create_if_missing(as_schema(_VERDICTS))
+        follow([source], target, checkpoint, _with_load, append_readable, needs_all_rows=False)
     else:
-        follow([source], target, checkpoint, refined)
-
+        follow([source], target, checkpoint, sink=append, needs_all_rows=False)
 
-def append_strictly(state: Snapshot, rows: DataFrame, note: Note = NO_NOTE) -> Snapshot:
-    """Refine and append all of ``rows`` or, if any has an unreadable date, none of them."""
-    bad_rows, example = rows.agg(*_date_findings(rows.schema)).collect()[0]
-    if bad_rows:
-        raise UnreadableDates(bad_rows, example)
-    return state.append(refined(rows), note)
 
+def judged_loads(target: Table) -> Table:
+    """One row per strict load: its ``source_version``, ``row_count``, ``bad_rows`` and ``least_bad_text``."""
+    return Table(target.spark, f"{target.path}_judged_loads")
 
-def append_readable_batches(target: Table, rows: DataFrame, batch: str) -> DataFrame:
-    """Treat each ``batch`` of ``rows`` as a strict load of its own: a bad one is refused, the others commit.
 
-    All batches are checked in one pass and written in another. Returns one row per batch with its
-    ``row_count``, ``bad_rows``, the ``least_bad_text`` and whether it was ``accepted``.
-    """
-    findings = materialize(rows.groupBy(batch).agg(F.count("*").alias("row_count"), *_date_findings(rows.schema)))
-    refused = findings.where("bad_rows > 0").collect()
-    for finding in refused:
-        reason = UnreadableDates(finding.bad_rows, finding.least_bad_text)
-        logger.warning("%s: refused batch %d: %s", target.path, finding[batch], reason)
-    readable = refined(rows.where(~F.col(batch).isin([finding[batch] for finding in refused])))
-    state = target.create_if_missing(readable.schema)
-    for staged in state.stage_batches(readable, batch).values():
-        state = state.append_staged(staged)
-    return findings.withColumn("accepted", F.col("bad_rows") == 0)
+def _with_load(rows: DataFrame) -> DataFrame:
+    """Name each row's commit. The time of ingest keeps loads apart that an expiry has since rewritten as one."""
+    version = F.regexp_extract(F.input_file_name(), rf".*/{COMMIT_VERSION}=(\d+)/", 1).try_cast("long")
+    ingested_at = F.col(INGESTED_AT) if INGESTED_AT in rows.columns else F.lit(None).cast("timestamp")
+    return rows.withColumn(_LOAD, record(source_version=version, loaded_at=ingested_at))
 
 
 def _date_findings(schema: StructType) -> list[Column]:
@@ -104,11 +111,13 @@ def refine_latest(
     checkpoint: str,
     versioning: Versioning,
     enrich: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    remember: Sequence[str] = ("*",),
 ) -> None:
     """Keep one refined and enriched row per key in ``target``; rows without a key go to ``unkeyed``.
 
     Versions are ranked on their delivered values, which converting would blur, so converted ranking
     columns are also stored as ``_delivered_<name>``. A new ``target`` starts ``unkeyed`` afresh too.
+    ``remember`` names the columns that gold needs of an expired row when its key is updated.
     """
     blank = source.blank()
     originals = {name: f"_delivered_{name}" for name in conversions(blank.schema) if name in versioning.order}
@@ -116,13 +125,14 @@ def refine_latest(
 
     def prepared(rows: DataFrame) -> DataFrame:
         typed = {kept: column(name) for name, kept in originals.items()} | conversions(rows.schema)
-        return enrich(flag_null_ids(rows).withColumns({**typed, PROCESSED_AT: F.current_timestamp()}))
+        flagged = flag_null_ids(rows).withColumns({**typed, PROCESSED_AT: F.current_timestamp()})
+        return without_erased(enrich(flagged), target)
 
     def upsert(state: Snapshot, rows: DataFrame, note: Note) -> None:
         unkeyed.append(versioning.unkeyed(rows), note)
-        apply_changes(state, rows, stored_versioning, note, prepared)
+        apply_changes(state, rows, stored_versioning, note, prepared, remember)
 
     if not target.exists():
         unkeyed.drop()
         target.create_if_missing(prepared(blank).schema)
-    follow([source], target, checkpoint, sink=upsert)
+    follow([source], target, checkpoint, sink=upsert, needs_all_rows=False)

@@ -2,21 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import replace
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierline.functions.bookings import VALID_RATING, booking_totals, summed_totals
-from tierline.functions.columns import as_schema
-from tierline.functions.temporal import instant_sql, with_month
+from tierline.functions.bookings import VALID_RATING
+from tierline.functions.columns import with_columns_of
+from tierline.functions.temporal import instant_sql, utc_date, with_month
 from tierline.operators.intervals import split_by_month
-from tierline.operators.skew import lookup
-from tierline.plans.gold import Summary, bookmark, changes_pending, rebuild, restate
-from tierline.runtime import cached
+from tierline.plans.gold import Summary
 from tierline.sources.partitioning import OTHER_MONTHS, by_month, by_month_of_date, by_year_and_month
-from tierline.sources.table import Snapshot, Table
 
 TOTALS = "total_count bigint, total_revenue double"
 
@@ -31,14 +27,22 @@ def by_calendar_month(
     condition: str = "true",
     drop_empty: bool = False,
     additive: bool = False,
+    daily: bool = False,
 ) -> Summary:
     """A summary by the UTC month of ``instant``, a timestamp, date or ISO text column. Undated rows are left out.
 
     ``measures`` maps a column definition like ``"total double"`` to its aggregate in SQL.
     ``dimensions`` are the definitions of further key columns; ``condition`` says which source rows count.
+    With ``daily``, each month is split by ``day``. A column that has never been delivered is null.
     """
-    definitions = [*dimensions, "year int", "month int"]
+    definitions = [*dimensions, "year int", "month int", *["day int"] * daily]
     keys = tuple(definition.split()[0] for definition in definitions)
+    places_by, measures_by = (instant, condition, *keys[: len(dimensions)]), tuple(measures.values())
+
+    def assign(rows: DataFrame) -> DataFrame:
+        moment = F.expr(instant_sql(instant))
+        dated = with_month(with_columns_of(rows, places_by + measures_by).where(condition), moment)
+        return dated.withColumn("day", F.day(utc_date(moment))) if daily else dated
 
     def aggregate(rows: DataFrame) -> DataFrame:
         return rows.groupBy(*keys).agg(*[F.expr(sql).alias(column.split()[0]) for column, sql in measures.items()])
@@ -46,12 +50,14 @@ def by_calendar_month(
     return Summary(
         schema=", ".join([*definitions, *measures]),
         keys=keys,
-        assign=lambda rows: with_month(rows.where(condition), F.expr(instant_sql(instant))),
+        assign=assign,
         aggregate=aggregate,
         drop_empty=drop_empty,
         additive=additive,
         source_partitioning=by_month(instant),
         source_partitions=f"array({by_year_and_month()})",
+        places_by=places_by,
+        measures_by=measures_by,
     )
 
 
@@ -96,25 +102,6 @@ MONTHLY_REVIEWS = by_calendar_month(
 )
 
 
-def _guest_totals(bookings: DataFrame) -> DataFrame:
-    # The distinct count shuffles by guest and property first, which also splits a very large guest.
-    return bookings.groupBy("user_id").agg(
-        *booking_totals(),
-        F.count_distinct("property_id").alias("property_count"),
-        F.min("created_at").alias("first_booked_at"),
-        F.max("created_at").alias("last_booked_at"),
-    )
-
-
-# The guests of any batch are spread over all of history, so no layout of the source could be skipped.
-GUEST_LIFETIME = Summary(
-    schema=f"user_id bigint, {TOTALS}, property_count bigint, first_booked_at timestamp, last_booked_at timestamp",
-    keys=("user_id",),
-    assign=lambda rows: rows.where("user_id IS NOT NULL"),
-    aggregate=_guest_totals,
-)
-
-
 def _stay_totals(pieces: DataFrame) -> DataFrame:
     return pieces.groupBy("year", "month").agg(
         F.count("*").alias("stay_count"),
@@ -136,44 +123,3 @@ MONTHLY_STAYS = Summary(
     source_partitioning=by_month_of_date(f"IF(datediff(check_out, check_in) <= {SHORT_STAY_NIGHTS}, check_in, NULL)"),
     source_partitions=f"array({by_year_and_month()}, {_MONTH_BEFORE}, {OTHER_MONTHS})",
 )
-
-
-def refresh_destination_months(bookings: Table, properties: Table, target: Table) -> Snapshot:
-    """Keep monthly totals per destination current while both bookings and their properties arrive.
-
-    A booking whose property has not arrived counts under the null destination. So a changed booking
-    touches its own group, and a changed property touches, in each month that it has bookings, both
-    its destination's group and the null one.
-    """
-    booked, listed = bookings.snapshot(), properties.snapshot()
-    places = listed.read().select("property_id", "destination_id")
-    summary = replace(
-        MONTHLY_BOOKINGS,
-        schema=f"destination_id bigint, year int, month int, {TOTALS}",
-        keys=("destination_id", "year", "month"),
-        assign=_property_months_in(places),
-        aggregate=lambda rows: rows.groupBy("destination_id", "year", "month").agg(*summed_totals()),
-        drop_empty=True,
-    )
-    state, note = target.create_if_missing(as_schema(summary.schema)), bookmark(booked, listed)
-    if state.covers(note):
-        return state
-    new_bookings, new_places = changes_pending(booked, state), changes_pending(listed, state)
-    if new_bookings is None or new_places is None:
-        return rebuild(summary, booked, state, note)
-
-    moved = lookup(MONTHLY_BOOKINGS.assign(booked.read()), new_places.select(*places.columns), ["property_id"], "inner")
-    both_groups = moved.selectExpr("explode(array(destination_id, NULL)) AS destination_id", "year", "month")
-    changed = summary.assign(new_bookings).select(*summary.keys).union(both_groups)
-    with cached(changed.distinct()) as groups:
-        return restate(summary, booked, state, groups, note)
-
-
-def _property_months_in(places: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    """Total bookings per property and month first, so that the join to ``places`` meets no hot key."""
-
-    def assign(bookings: DataFrame) -> DataFrame:
-        totals = MONTHLY_BOOKINGS.assign(bookings).groupBy("property_id", "year", "month").agg(*booking_totals())
-        return totals.join(places, "property_id", "left")
-
-    return assign

@@ -5,19 +5,20 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tierline.functions.bookings import TOTALLED_COLUMNS, with_booking_month
 from tierline.functions.columns import as_schema
 from tierline.operators.dedupe import Versioning
 from tierline.operators.merge import apply_changes
 from tierline.operators.skew import lookup
-from tierline.plans import gold, summaries
+from tierline.plans import gold, rollups, summaries
 from tierline.plans.gold import Summary
 from tierline.plans.job import LayeredJob
 from tierline.plans.lake import Lake
 from tierline.plans.summaries import MONTHLY_BOOKINGS
 from tierline.queries.replay import SEVERAL_RUNS, HeldCommits, load_refined, replay
+from tierline.reports.sales import sales_cube
+from tierline.runtime import in_parallel, materialize
 from tierline.sources.deliveries import (
     PAYMENT_VERSIONS,
     REVIEW_VERSIONS,
@@ -27,16 +28,20 @@ from tierline.sources.deliveries import (
     in_runs,
     load,
 )
-from tierline.sources.partitioning import SINGLE, by_year_and_month
+from tierline.sources.partitioning import SINGLE, by_year_and_month, epochs_in_months
 from tierline.sources.table import CHANGE_TYPE, COMMIT_VERSION
 
 
 def affected_month_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """All bookings of the months that the newest batch touches: what an incremental refresh has to read."""
     bookings = load(spark, data_dir, "bookings")
-    dated = with_booking_month(bookings).select("year", "month", "booking_id", "total_amount", "batch_no")
-    months = in_batches(dated, batch_numbers(bookings)[-1:]).select("year", "month").distinct()
-    return lookup(dated, months, ["year", "month"], "left_semi")
+    newest = with_booking_month(in_batches(bookings, batch_numbers(bookings)[-1:]))
+    months = materialize(newest.select("year", "month").distinct())
+    # Ranges of the raw epoch reach the Parquet scan, which a computed year and month cannot.
+    partitions = {row[0] for row in months.selectExpr(by_year_and_month()).distinct().collect()}
+    dated = with_booking_month(bookings.where(epochs_in_months("created_at", partitions)))
+    rows = dated.select("year", "month", "booking_id", "total_amount", "batch_no")
+    return lookup(rows, months, ["year", "month"], "left_semi")
 
 
 def gold_refresh_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +74,7 @@ def gold_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     held = HeldCommits(load_refined(spark, data_dir, "bookings"), job.silver)
     replay([held], job.refresh, runs=[[batch_no] for batch_no in held.batch_numbers])
     # Each refresh makes exactly one commit, so gold's versions number the batches.
-    batch_no = F.get(F.lit(held.batch_numbers).cast("array<int>"), F.col(COMMIT_VERSION).cast("int"))
+    batch_no = held.batch_of_version(COMMIT_VERSION)
     feed = job.gold.snapshot().changes(since=0).withColumnRenamed(CHANGE_TYPE, "change_type")
     return feed.select(batch_no.alias("batch_no"), "year", "month", "change_type", "total_count", "total_revenue")
 
@@ -102,15 +107,21 @@ def gold_reviews_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_user_lifetime(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lifetime totals per guest, refreshed only for guests with new rows."""
+    """Lifetime totals per guest, into which each refresh folds only the new rows."""
+    lake = Lake.scratch(spark)
+    source, target = lake.table("silver", "bookings"), lake.table("gold", "guest_lifetime")
     bookings = load_refined(spark, data_dir, "bookings", *TOTALLED_COLUMNS, "user_id", "property_id")
-    return _follow_appends(bookings, summaries.GUEST_LIFETIME)
+    replay([HeldCommits(bookings, source)], lambda: rollups.refresh_guest_lifetime(source, target))
+    return target.read()
 
 
 def gold_stay_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue by month of stay, each booking's amount spread evenly over its nights."""
+    lake, summary = Lake.scratch(spark), summaries.MONTHLY_STAYS
+    source, target = lake.table("silver", "stays", summary.source_partitioning), lake.table("gold", "stays_monthly")
     stays = load_refined(spark, data_dir, "bookings", "check_in", "check_out", "total_amount")
-    return _follow_appends(stays, summaries.MONTHLY_STAYS)
+    replay([HeldCommits(stays, source)], lambda: gold.refresh(summary, source, target))
+    return target.read()
 
 
 def gold_destination_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,18 +133,26 @@ def gold_destination_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
         HeldCommits(load_refined(spark, data_dir, "bookings", *TOTALLED_COLUMNS, "property_id"), booked),
         HeldCommits(load_refined(spark, data_dir, "rental_properties", "property_id", "destination_id"), listed),
     ]
-    replay(feeds, lambda: summaries.refresh_destination_months(booked, listed, target))
+    replay(feeds, lambda: rollups.refresh_destination_months(booked, listed, target))
     return target.read()
 
 
-def _follow_appends(rows: DataFrame, summary: Summary) -> DataFrame:
-    lake = Lake.scratch(rows.sparkSession)
-    source = lake.table("silver", "records", summary.source_partitioning)
-    target = lake.table("gold", "totals")
-    replay([HeldCommits(rows, source)], lambda: gold.refresh(summary, source, target))
+def gold_booking_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per booking with its latest state, payments and reviews, kept current from four feeds."""
+    lake = Lake.scratch(spark)
+    feeds = {name: lake.table("bronze", name) for name in rollups.LIFECYCLE_FEEDS}
+    target = lake.table("gold", "booking_lifecycle")
+    held = in_parallel(spark, lambda name: HeldCommits(load(spark, data_dir, name), feeds[name]), feeds)
+    replay(held, lambda: rollups.refresh_booking_lifecycles(feeds, target))
     return target.read()
 
 
+def gold_sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write bookings, revenue and distinct guests by year, country, property type and channel, with all subtotals."""
+    cube = sales_cube(*[load(spark, data_dir, name) for name in ("bookings", "rental_properties", "destinations")])
+    return Lake.scratch(spark).table("gold", "sales_cube").append(cube).read()
+
+
 def _follow_changes(
     spark: SparkSession, runs: Sequence[DataFrame], versioning: Versioning, summary: Summary, gold_partitioning: str
 ) -> DataFrame:

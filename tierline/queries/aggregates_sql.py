@@ -8,6 +8,7 @@ from tierline.queries.common_sql import (
     LATEST_PAYMENTS,
     TOTALS,
     by_month,
+    greatest_rows,
     instant,
     stay_date,
 )
@@ -85,3 +86,35 @@ FROM nights GROUP BY ALL"""
 DESTINATION_MONTHLY_TOTALS = f"""
 SELECT destination_id, year, month, {TOTALS}
 FROM {DATED_BOOKINGS} LEFT JOIN rental_properties USING (property_id) GROUP BY ALL"""
+
+BOOKING_LIFECYCLES = f"""
+WITH mentioned AS (
+    SELECT booking_id FROM bookings UNION SELECT booking_id FROM booking_updates
+    UNION SELECT booking_id FROM payments UNION SELECT booking_id FROM reviews
+),
+paid AS (
+    SELECT booking_id, sum(amount) FILTER (amount > 0) AS charged, -sum(amount) FILTER (amount < 0) AS refunded
+    FROM {LATEST_PAYMENTS} WHERE status = 'completed' GROUP BY ALL
+),
+reviewed AS (SELECT booking_id, count(*) AS review_count FROM {CURRENT_REVIEWS} GROUP BY ALL)
+SELECT booking_id,
+    CASE WHEN u.is_deleted THEN 'deleted' WHEN u.update_id IS NOT NULL THEN 'updated'
+        WHEN b.batch_no IS NOT NULL THEN 'booked' ELSE 'unknown' END AS origin,
+    CASE origin WHEN 'updated' THEN u.status WHEN 'booked' THEN b.status END AS status,
+    CASE origin WHEN 'updated' THEN u.total_amount WHEN 'booked' THEN b.total_amount END AS total_amount,
+    coalesce(charged, 0) AS charged, coalesce(refunded, 0) AS refunded, coalesce(review_count, 0) AS review_count
+FROM mentioned
+LEFT JOIN {greatest_rows("booking_updates", "booking_id", "update_id")} u USING (booking_id)
+LEFT JOIN {greatest_rows("bookings", "booking_id", "updated_at, batch_no, total_amount, status")} b USING (booking_id)
+LEFT JOIN paid USING (booking_id) LEFT JOIN reviewed USING (booking_id)
+WHERE booking_id IS NOT NULL"""
+
+SALES_SUBTOTALS = f"""
+SELECT coalesce(nullif(concat_ws(',',
+        IF(grouping(year) = 0, 'year', NULL), IF(grouping(country) = 0, 'country', NULL),
+        IF(grouping(property_type) = 0, 'property_type', NULL), IF(grouping(channel) = 0, 'channel', NULL)
+    ), ''), 'all') AS grouped_by,
+    year, country, property_type, channel, {TOTALS}, count(DISTINCT user_id) AS user_count
+FROM (SELECT *, CAST(year({instant("created_at")}) AS INT) AS year FROM bookings)
+LEFT JOIN rental_properties USING (property_id) LEFT JOIN destinations USING (destination_id)
+GROUP BY CUBE (year, country, property_type, channel) HAVING count(*) > 0"""

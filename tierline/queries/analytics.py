@@ -8,7 +8,7 @@ from tierline.functions.bookings import with_booking_month
 from tierline.operators.sketches import heavy_keys, quantile_summary
 from tierline.plans.summaries import MONTHLY_BOOKINGS
 from tierline.queries.replay import load_refined
-from tierline.reports import guests, revenue, stays
+from tierline.reports import guests, revenue, sales, stays
 from tierline.runtime import materialize
 from tierline.sources.deliveries import load
 
@@ -18,6 +18,12 @@ def monthly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.with_growth(materialize(MONTHLY_BOOKINGS.compute(load_refined(spark, data_dir, "bookings"))))
 
 
+def booking_pace(spark: SparkSession, data_dir: str, weeks: int = 52) -> DataFrame:
+    """How each arrival month filled up: the bookings and revenue on the books, week by week."""
+    tables = [load(spark, data_dir, name) for name in ("bookings", "booking_updates")]
+    return sales.pace_by_arrival_month(*tables, weeks)
+
+
 def host_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """One line of business figures per host."""
     tables = ("hosts", "rental_properties", "bookings", "reviews")

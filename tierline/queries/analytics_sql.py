@@ -6,6 +6,7 @@ from tierline.queries.common_sql import (
     LATEST_BOOKINGS,
     MONTHLY_TOTALS,
     TOTALS,
+    instant,
     stay_date,
 )
 
@@ -126,3 +127,26 @@ chains(user_id, root_user_id, depth) AS (
     SELECT a.user_id, root_user_id, depth + 1 FROM chains JOIN accounts a ON a.referred_by = chains.user_id
 )
 SELECT user_id, root_user_id, depth, depth IS NULL AS has_loop FROM accounts LEFT JOIN chains USING (user_id)"""
+
+BOOKINGS_ON_THE_BOOKS = f"""
+WITH versions AS (
+    SELECT *, last_day({stay_date("check_in")}) AS month_end
+    FROM (FROM bookings UNION ALL BY NAME FROM booking_updates)
+    WHERE booking_id IS NOT NULL AND {instant("updated_at")} IS NOT NULL
+),
+moments AS (
+    SELECT *, unnest(range(53))::INT AS weeks_before
+    FROM (SELECT DISTINCT booking_id, month_end AS observed FROM versions)
+),
+standing AS (
+    SELECT * FROM moments JOIN versions USING (booking_id) WHERE updated_at < epoch(observed + 1 - 7 * weeks_before)
+    QUALIFY row_number() OVER (
+        PARTITION BY booking_id, observed, weeks_before
+        ORDER BY update_id DESC NULLS LAST, updated_at DESC, batch_no DESC, check_in DESC NULLS LAST,
+            total_amount DESC NULLS LAST, status DESC NULLS LAST
+    ) = 1
+)
+SELECT year(observed)::INT AS year, month(observed)::INT AS month, weeks_before, {TOTALS}
+FROM standing
+WHERE month_end = observed AND is_deleted IS NOT TRUE AND lower(trim(status, ' ')) IS DISTINCT FROM 'cancelled'
+GROUP BY ALL"""

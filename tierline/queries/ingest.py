@@ -14,12 +14,12 @@ from tierline.operators.quality import file_audit, null_counts
 from tierline.plans import bronze
 from tierline.plans.job import LayeredJob
 from tierline.plans.lake import Lake
-from tierline.queries.replay import delivered, hold_affiliate_files, hold_bookings, replay
+from tierline.queries.replay import archived_name_of, delivered, hold_affiliate_files, hold_bookings, replay
 from tierline.runtime import in_parallel, on_all_cores
 from tierline.sources.deliveries import DELIVERY_COLUMNS, PLATFORM_TABLES, load
 from tierline.sources.feeds import Feed, delivered_columns
 from tierline.sources.files import escape_glob
-from tierline.sources.landing import archived_name_of, batch_of, export_batch, export_tables
+from tierline.sources.landing import batch_of, export_batch, export_tables
 from tierline.sources.schemas import delivered_field, delivered_name
 
 # What the affiliate has agreed to send, and the fields that were adopted later.
@@ -103,7 +103,8 @@ def infer_landing_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the affiliate files batch by batch, and show when each column came and how well values fit it."""
     lake = Lake.scratch(spark)
-    held, job = hold_affiliate_files(spark, data_dir, lake), LayeredJob.in_lake(lake, "affiliate_bookings")
+    held = hold_affiliate_files(spark, data_dir, lake)
+    job = LayeredJob.in_lake(lake, "affiliate_bookings", Feed(held.table_folder))
     schema, added_in = bronze.create(job.feed, job.bronze).schema, {}
     for batch_no in held.batch_numbers:
         held.release([batch_no])

@@ -2,33 +2,46 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Mapping, Sequence
 from datetime import datetime, timezone
 from functools import reduce
+from itertools import accumulate
+from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierline.functions.bookings import with_booking_month
 from tierline.functions.temporal import with_month
 from tierline.plans import gold
+from tierline.plans.catalog import LayerSchemas
+from tierline.plans.config import load_tasks
 from tierline.plans.job import LayeredJob
 from tierline.plans.lake import LAYERS, Lake
 from tierline.plans.maintenance import Retention, erase, expire
-from tierline.plans.recovery import run_interrupted
-from tierline.plans.summaries import MONTHLY_BOOKINGS
+from tierline.plans.repair import REPAIRED, delivered_string, repair
+from tierline.plans.summaries import MONTHLY_BOOKINGS, by_calendar_month, count_and_revenue
+from tierline.plans.tasks import run_tasks
+from tierline.queries.recovery import run_interrupted
 from tierline.queries.replay import (
     DECLARED_COLUMNS,
     HeldCommits,
+    HeldFiles,
     hold_affiliate_files,
     hold_bookings,
     load_refined,
     replay,
 )
-from tierline.runtime import in_parallel
-from tierline.sources.deliveries import landings, load, split_into_runs
+from tierline.runtime import in_parallel, work_folder
+from tierline.sources.deliveries import batch_numbers, in_batches, landings, load, split_into_runs
 from tierline.sources.feeds import Feed
-from tierline.sources.landing import HeldFiles
+from tierline.sources.landing import export_batch
+
+SHARED_SILVER_JOB = str(Path(__file__).with_name("shared_silver.toml"))
+
+# An epoch from this number on, in the year 5138 as seconds, was meant as milliseconds.
+FIRST_MILLISECONDS = 100_000_000_000
 
 MONTH = ["year", "month"]
 EXPIRY_TIME = datetime(2025, 1, 2, tzinfo=timezone.utc)
@@ -37,25 +50,82 @@ EXPIRY_TIME = datetime(2025, 1, 2, tzinfo=timezone.utc)
 def bookings_landing_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole job after the first batch of booking files and again after the rest; return gold."""
     lake = Lake.scratch(spark)
-    return _monthly_totals(lake, "bookings", hold_bookings(spark, data_dir, lake))
+    job = LayeredJob.in_lake(lake, "bookings", summary=MONTHLY_BOOKINGS)
+    replay([hold_bookings(spark, data_dir, lake)], job.run, runs=2)
+    return job.gold.read()
 
 
 def raw_files_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole job over the affiliate's dirty files, with their broken lines and drifting types."""
     lake = Lake.scratch(spark)
-    return _monthly_totals(lake, "affiliate_bookings", hold_affiliate_files(spark, data_dir, lake))
+    job = _affiliate_job(lake, MONTHLY_BOOKINGS)
+    replay([hold_affiliate_files(spark, data_dir, lake)], job.run, runs=2)
+    return job.gold.read()
 
 
-def _monthly_job(lake: Lake, name: str) -> LayeredJob:
-    return LayeredJob.in_lake(lake, name, Feed(lake.landing(name), columns=DECLARED_COLUMNS), MONTHLY_BOOKINGS)
+def _affiliate_job(lake: Lake, summary: gold.Summary) -> LayeredJob:
+    name = "affiliate_bookings"
+    return LayeredJob.in_lake(lake, name, Feed(lake.landing(name), columns=DECLARED_COLUMNS), summary)
 
 
-def _monthly_totals(lake: Lake, name: str, held: HeldFiles) -> DataFrame:
-    job = _monthly_job(lake, name)
-    replay([held], job.run, runs=2)
+def _monthly_job(lake: Lake, name: str, columns: str = DECLARED_COLUMNS) -> LayeredJob:
+    """The standard job, with the columns that its caller reads from bronze present even before any file has them."""
+    feed = Feed(lake.landing(name), columns=columns, non_finite_numbers=True)
+    return LayeredJob.in_lake(lake, name, feed, MONTHLY_BOOKINGS)
+
+
+def catalog_source_to_gold(
+    spark: SparkSession, data_dir: str, catalog: str = "spark_catalog", schema: str = "", table: str = "bookings"
+) -> DataFrame:
+    """Export two catalog tables in turn, run the job after each, and read all layers by name from another session.
+
+    The layers are published as ``<catalog>.<layer>_<schema>``; without a ``schema``, a new name is made up.
+    """
+    lake, bookings = Lake.scratch(spark), load(spark, data_dir, "bookings")
+    layers, job = LayerSchemas(lake, schema or f"rentals_{uuid.uuid4().hex[:12]}", catalog), _monthly_job(lake, table)
+    layers.create_schema("source")
+    batches, reader, readings = batch_numbers(bookings), spark.newSession(), work_folder(spark)
+    for run_no, delivery in enumerate((batches[:1], batches[1:]), start=1):
+        source = layers.table("source", f"{table}_{run_no}")
+        in_batches(bookings, delivery).write.saveAsTable(source, "parquet")
+        export_batch(spark.table(source), job.feed.path, run_no)
+        job.run()
+        layers.publish()
+        named = [reader.table(layers.table(*name)) for name in zip(LAYERS, (table, table, f"{table}_monthly"))]
+        _rows_beside_totals(*named).select(F.lit(run_no).alias("run_no"), "*").write.parquet(readings, "append")
+    return spark.read.parquet(readings)
+
+
+def job_file_shared_silver(spark: SparkSession, data_dir: str, job_file: str = SHARED_SILVER_JOB) -> DataFrame:
+    """Run a job file in which two feeds share a silver table, twice; return its monthly and daily gold tables."""
+    lake = Lake.scratch(spark)
+    tasks = load_tasks(lake, job_file)
+    feeds = in_parallel(spark, lambda hold: hold(spark, data_dir, lake), (hold_bookings, hold_affiliate_files))
+    replay(feeds, lambda: run_tasks(tasks), runs=2)
+    named = [table.read().withColumn("gold_table", F.lit(name)) for name, table in lake.tables("gold").items()]
+    periods = reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), named)
+    return periods.select("gold_table", *MONTH, "day", "total_count", "total_revenue")
+
+
+def repair_and_restate(spark: SparkSession, data_dir: str, rules: Mapping[str, Column] | None = None) -> DataFrame:
+    """Load the affiliate's files, then repair silver from bronze; return restated gold with each month's repairs.
+
+    By default, amounts that came as quoted decimals become numbers, and times in milliseconds become seconds.
+    """
+    lake, measures = Lake.scratch(spark), {**count_and_revenue(), "repaired_rows bigint": f"count({REPAIRED})"}
+    job = _affiliate_job(lake, by_calendar_month("created_at", measures, drop_empty=True, additive=True))
+    replay([hold_affiliate_files(spark, data_dir, lake)], job.run, runs=1)
+    repair(job.bronze, job.silver, rules or _affiliate_repairs())
+    job.refresh()
     return job.gold.read()
 
 
+def _affiliate_repairs() -> dict[str, Column]:
+    decimal = F.regexp_extract(delivered_string("total_amount"), r"\A *(-?[0-9]+(\.[0-9]+)?) *\z", 1)
+    seconds = F.expr(f"IF(created_at >= {FIRST_MILLISECONDS}, created_at DIV 1000, NULL)")
+    return {"total_amount": decimal.try_cast("double"), "created_at": seconds}
+
+
 def restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop the job once in each stage, restart it, and set each month's stored rows beside its gold totals."""
     lake = Lake.scratch(spark)
@@ -66,9 +136,7 @@ def restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     for layer, after_publishing in (("bronze", True), ("silver", False), ("gold", False)):
         run_interrupted(job, layer, after_publishing)
     job.run()
-    bronze_rows = with_booking_month(job.bronze.read()).groupBy(MONTH).agg(F.count("*").alias("bronze_rows"))
-    silver_rows = MONTHLY_BOOKINGS.assign(job.silver.read()).groupBy(MONTH).agg(F.count("*").alias("silver_rows"))
-    return _beside_totals([bronze_rows, silver_rows], job.gold.read())
+    return _rows_beside_totals(job.bronze.read(), job.silver.read(), job.gold.read())
 
 
 def silver_rebuild_from_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,6 +157,12 @@ def silver_rebuild_from_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     return _beside_totals([counts], job.gold.read())
 
 
+def _rows_beside_totals(bronze: DataFrame, silver: DataFrame, totals: DataFrame) -> DataFrame:
+    bronze_rows = with_booking_month(bronze).groupBy(MONTH).agg(F.count("*").alias("bronze_rows"))
+    silver_rows = with_month(silver, F.col("created_at")).groupBy(MONTH).agg(F.count("*").alias("silver_rows"))
+    return _beside_totals([bronze_rows, silver_rows], totals)
+
+
 def _beside_totals(counts: Sequence[DataFrame], totals: DataFrame) -> DataFrame:
     counted = [name for frame in counts for name in frame.drop(*MONTH).columns]
     joined = reduce(lambda months, frame: months.join(frame, MONTH, "left"), counts, totals)
@@ -139,6 +213,26 @@ def gold_refresh_after_expiry(spark: SparkSession, data_dir: str, retention: Ret
     return job.gold.read()
 
 
+def scheduled_layer_upkeep(spark: SparkSession, data_dir: str, retention: Retention = Retention()) -> DataFrame:
+    """Expire all layers and run the job for every batch, resetting silver once; return gold beside the rows kept.
+
+    The reset comes in the second-last run, when bronze holds only recent rows. Gold's totals still
+    cover every row that was ever delivered for the months that it keeps.
+    """
+    lake, bookings = Lake.scratch(spark), load(spark, data_dir, "bookings")
+    job = _monthly_job(lake, "bookings", f"{DECLARED_COLUMNS}, landed_at timestamp")
+    held, calendar = HeldFiles.of_rows(bookings, job.feed.path), landings(bookings)
+    for landing, run_time in zip(calendar, accumulate((landing.last_landed for landing in calendar), max)):
+        job.expire(retention, datetime.fromtimestamp(run_time, timezone.utc), "landed_at")
+        if landing in calendar[-2:-1]:
+            job.silver.drop()
+        held.release([landing.batch_no])
+        job.run()
+    if not calendar:
+        job.run()
+    return _rows_beside_totals(job.bronze.read(), job.silver.read(), job.gold.read())
+
+
 def erase_closed_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Erase the bookings of closed accounts from silver, and return gold with the rows that each month lost."""
     lake = Lake.scratch(spark)

@@ -88,9 +88,12 @@ def silver_schema_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_strict_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offer each batch of bookings to silver in strict mode, and show which were refused and why."""
-    table = Lake.scratch(spark).table("silver", "bookings")
-    outcomes = silver.append_readable_batches(table, load(spark, data_dir, "bookings"), "batch_no")
-    stored = table.read().groupBy("batch_no").agg(F.count("*").alias("silver_rows"))
+    job = LayeredJob.in_lake(Lake.scratch(spark), "bookings", strict_dates=True)
+    held = HeldCommits(load(spark, data_dir, "bookings"), job.bronze)
+    replay([held], job.refine, runs=2)
+    verdicts = silver.judged_loads(job.silver).read().withColumn("batch_no", held.batch_of_version("source_version"))
+    outcomes = verdicts.selectExpr("batch_no", "row_count", "bad_rows", "least_bad_text", "bad_rows = 0 AS accepted")
+    stored = job.silver.read().groupBy("batch_no").agg(F.count("*").alias("silver_rows"))
     return outcomes.join(stored, "batch_no", "left").fillna(0, ["silver_rows"])
 
 

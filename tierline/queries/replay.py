@@ -9,23 +9,70 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tierline.functions.columns import as_schema
 from tierline.plans import silver
 from tierline.plans.lake import Lake
 from tierline.sources.deliveries import load, split_into_runs
-from tierline.sources.landing import HeldFiles
+from tierline.sources.files import Files
+from tierline.sources.landing import batch_folder, lossless_writer, side_folder
 from tierline.sources.schemas import delivered_field
 from tierline.sources.table import NO_NOTE, Note, Snapshot, Table
 
 # Enough runs for a first load, a catch-up over several batches, and one more on top of that.
 SEVERAL_RUNS = 3
 
-# The columns that the monthly totals rely on, and that therefore are not left to inference.
+# The columns behind the monthly totals, for feeds whose values drift too much to be left to inference.
 DECLARED_COLUMNS = "booking_id bigint, total_amount double, created_at bigint"
 
 
+class HeldFiles:
+    """Batch folders that one Spark job has written and that wait to be released into the landing area.
+
+    This is how recorded deliveries are replayed in their original order.
+    """
+
+    def __init__(self, files: Files, held: str, table_folder: str) -> None:
+        self._files = files
+        self._held = held
+        self.table_folder = table_folder
+        self.batch_numbers = files.numbers(held, "batch_no")
+        files.make_folder(table_folder)
+
+    @classmethod
+    def of_rows(cls, rows: DataFrame, table_folder: str) -> HeldFiles:
+        """Hold ``rows`` as JSON lines by ``batch_no``. That column and null fields are not written."""
+        held = side_folder(table_folder, "_staging")
+        lossless_writer(rows, "json").partitionBy("batch_no").save(held)
+        return cls(Files(rows.sparkSession, held), held, table_folder)
+
+    @classmethod
+    def of_lines(cls, lines: DataFrame, table_folder: str) -> HeldFiles:
+        """Restore files from an archive with one row per ``batch_no``, ``file_name`` and ``line_no``.
+
+        Each file becomes a folder named after it, holding one part or, if it is huge, several.
+        """
+        held = side_folder(table_folder, "_staging")
+        ordered = lines.hint("rebalance", "file_name").sortWithinPartitions("batch_no", "file_name", "line_no")
+        text = ordered.select("batch_no", "file_name", "line_text")
+        lossless_writer(text, "text").partitionBy("batch_no", "file_name").save(held)
+        return cls(Files(lines.sparkSession, held), held, table_folder)
+
+    def release(self, batch_numbers: Iterable[int]) -> None:
+        """Land those of the given batches that have files."""
+        for batch_no in sorted(set(batch_numbers) & set(self.batch_numbers)):
+            self._files.move_folder(f"{self._held}/batch_no={batch_no}", batch_folder(self.table_folder, batch_no))
+
+
+def archived_name_of(file_path: Column) -> Column:
+    """The original name of a file that ``HeldFiles.of_lines`` restored."""
+    escaped = F.regexp_extract(file_path, r"/file_name=([^/]*)/[^/]*$", 1)
+    # The name was escaped once as a folder name and once more as part of a URI; neither touches "+".
+    return F.url_decode(F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%252B"))))
+
+
 class HeldCommits:
     """Delivered ``rows`` that wait to be appended to ``table``, one commit per batch."""
 
@@ -45,6 +92,10 @@ class HeldCommits:
     def release_all(self) -> Snapshot:
         return self.release(self.batch_numbers)
 
+    def batch_of_version(self, version: str) -> Column:
+        """The batch behind each version of a table that makes exactly one commit per batch."""
+        return F.get(F.lit(self.batch_numbers).cast("array<int>"), F.col(version).cast("int"))
+
 
 def hold_bookings(spark: SparkSession, data_dir: str, lake: Lake) -> HeldFiles:
     """The bookings as JSON files, ready to land batch by batch."""

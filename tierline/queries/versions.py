@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -49,12 +50,15 @@ def changes_since_version(spark: SparkSession, data_dir: str, versions_back: int
     )
 
 
-def booking_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the row-level changes of the current-bookings table, stored in one partition per version."""
+def booking_change_feed(spark: SparkSession, data_dir: str, since_version: float = -math.inf) -> DataFrame:
+    """Publish the row-level changes of the current-bookings table, and read them from ``since_version`` on.
+
+    Each version is stored in a partition of its own, so earlier ones are not opened.
+    """
     changes = log_changes(load(spark, data_dir, "booking_updates"), UPDATE_VERSIONS, "batch_no")
     feed = Lake.scratch(spark).table("silver", "booking_changes", partitioning="batch_no")
-    published = feed.append(changes.withColumnRenamed(CHANGE_TYPE, "change_type")).read()
-    return published.select(
+    published = feed.append(changes.withColumnRenamed(CHANGE_TYPE, "change_type"))
+    return published.read(folder for folder in published.folders if folder.partition >= since_version).select(
         "batch_no", "booking_id", "change_type", "update_id", "property_id", "total_amount", "status", "created_at"
     )
 

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-import posixpath
 from collections import defaultdict
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from functools import partial, reduce
+from operator import attrgetter
+from urllib.parse import unquote
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql.types import DataType, NullType, StringType, StructField, StructType
 
 from tierline.errors import SchemaConflict
 from tierline.functions.columns import as_schema, column, no_rows, quote
@@ -25,7 +28,7 @@ from tierline.operators.json_lines import (
 )
 from tierline.runtime import in_parallel
 from tierline.sources.files import FILE_STREAM_OPTIONS, escape_glob
-from tierline.sources.schemas import as_delivered, delivered_name, evolve, merge_types
+from tierline.sources.schemas import as_delivered, common_type, delivered_name, evolve, merge_types
 from tierline.sources.table import SYSTEM_COLUMNS
 
 LINE_FORMATS = ("json", "text")
@@ -34,9 +37,6 @@ FILE_FORMATS = ("csv", "parquet", "orc")
 FILE_COLUMNS = ("file_path", "file_modification_time")
 INGESTED_AT = "ingested_at"
 
-# Bounds the list of file names that one micro-batch of CSV, Parquet or ORC collects.
-MAX_FILES_PER_BATCH = 10_000
-
 _LINE = "_line"
 _FILE_LINEAGE = [f"_metadata.{name}" for name in FILE_COLUMNS]
 _FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
@@ -46,7 +46,7 @@ _ADDED_COLUMNS = (*FILE_COLUMNS, INGESTED_AT, *RESCUE_COLUMNS)
 _RESERVED_NAMES = (
     *_ADDED_COLUMNS,
     *SYSTEM_COLUMNS,
-    *(_LINE, "_metadata", "is_invalid", "_silver_processed_at"),
+    *(_LINE, "_metadata", "is_invalid", "_silver_processed_at", "_strict_load", "_repaired_fields"),
 )
 
 _READ_OPTIONS = {
@@ -76,6 +76,8 @@ class Feed:
         type_hints: Types for fields that may appear later, by name pattern; see ``schemas.evolve``.
         add_new_columns: Whether unknown fields become columns, or are ignored.
         options: Further options for Spark's reader of that format. JSON is read as text lines.
+        non_finite_numbers: Whether the JSON strings ``NaN``, ``Infinity`` and ``-Infinity`` are numbers
+            in a double column. That is how Spark, and so ``export_batch``, writes those values.
     """
 
     path: str
@@ -84,6 +86,7 @@ class Feed:
     type_hints: Mapping[str, DataType] = field(default_factory=dict)
     add_new_columns: bool = True
     options: Mapping[str, str] = field(default_factory=dict)
+    non_finite_numbers: bool = False
 
     def __post_init__(self) -> None:
         if self.data_format not in LINE_FORMATS + FILE_FORMATS:
@@ -99,54 +102,82 @@ class Feed:
             schema = StructType([*declared, *as_schema(rescue)])
         return schema.add("file_path", "string").add("file_modification_time", "timestamp")
 
-    def arrivals(self, spark: SparkSession) -> DataFrame:
-        """A stream of what is new in the folder; ``read`` turns each micro-batch into typed rows.
+    def arrivals(self, spark: SparkSession, pattern: str) -> DataFrame:
+        """A stream of what is new in the folders of ``pattern``; ``read`` turns a micro-batch into typed rows.
 
         Line formats stream their lines. The others stream the names of new files, whose headers or
         footers say how to read them. Neither depends on the schema, so it can grow between batches
-        and old files are never opened again.
+        and old files are never opened again. All pending files form one batch and decide new types together.
         """
+        let_last_duplicate_win(spark)
         reader = spark.readStream.options(**FILE_STREAM_OPTIONS)
         if self.data_format in LINE_FORMATS:
-            let_last_duplicate_win(spark)
-            lines = reader.options(**self._options()).format("text").load(self.path)
+            lines = reader.options(**self._options()).format("text").load(pattern)
             return lines.selectExpr(f"value AS {_LINE}", *_FILE_LINEAGE)
-        listing = reader.format("binaryFile").schema(_FILE_LISTING).option("maxFilesPerTrigger", MAX_FILES_PER_BATCH)
-        return listing.load(self.path).select("path")
+        return reader.format("binaryFile").schema(_FILE_LISTING).load(pattern).select("path")
 
     def read(self, arrived: DataFrame, stored: StructType) -> DataFrame:
         """The rows of one micro-batch, typed like the ``stored`` table and with any new columns added."""
         if self.data_format == "text":
             return arrived.withColumnRenamed(_LINE, "value")
-        schema = delivered_columns(stored)
+        spark, schema = arrived.sparkSession, delivered_columns(stored)
         if self.data_format == "json":
-            seen = infer_schema(arrived, _LINE, schema, self.type_hints) if self.add_new_columns else StructType()
-            return parse_lines(arrived.where(has_content(F.col(_LINE))), _LINE, self._grow(schema, seen)).drop(_LINE)
-        parts = []
-        for raw in self._scan_per_layout(arrived):
-            if self.data_format == "csv":
-                schema = self._grow(schema, _infer_csv_types(raw, schema) if self.add_new_columns else StructType())
-                parts.append(_fit_csv(raw, schema))
-            else:
-                schema = self._grow(schema, raw.schema)
-                parts.append(_fit_typed(raw, schema))
+            if self.add_new_columns:
+                seen = infer_schema(arrived, _LINE, schema, self.type_hints, self.non_finite_numbers)
+                schema = self._grow(schema, [seen])
+            filled = arrived.where(has_content(F.col(_LINE)))
+            return parse_lines(filled, _LINE, schema, non_finite_numbers=self.non_finite_numbers).drop(_LINE)
+
+        paths = sorted(escape_glob(row.path) for row in arrived.collect())
+        if self.data_format == "csv":
+            scans, fit = in_parallel(spark, partial(self._scan, spark), self._by_header(spark, paths)), _fit_csv
+            types_of = partial(_infer_csv_types, known=schema)
+        else:
+            scans = [self._scan(spark, files, layout) for layout, files in self._by_footer(spark, paths).items()]
+            fit, types_of = _fit_typed, attrgetter("schema")
+        if self.add_new_columns:
+            schema = self._grow(schema, in_parallel(spark, types_of, scans))
         unite = partial(DataFrame.unionByName, allowMissingColumns=True)
-        return reduce(unite, parts, no_rows(arrived.sparkSession, self.initial_schema()))
-
-    def _scan_per_layout(self, listing: DataFrame) -> list[DataFrame]:
-        """One scan for all listed files that have the same columns, however many folders they came in."""
-        spark, folders = listing.sparkSession, _by_folder(listing)
+        return reduce(unite, [fit(raw, schema) for raw in scans], no_rows(spark, self.initial_schema()))
+
+    def _scan(self, spark: SparkSession, paths: list[str], schema: StructType | None = None) -> DataFrame:
+        return spark.read.load(paths, self.data_format, schema, **self._options())
+
+    def _by_header(self, spark: SparkSession, paths: list[str]) -> list[list[str]]:
+        """Group CSV files by their first line, which the executors find. Blank files are left out."""
+        if not paths or str(self._options()["header"]).lower() != "true":
+            return [paths] if paths else []
+        lines = spark.read.text(paths).where(F.expr("_metadata.file_block_start = 0") & has_content(F.col("value")))
+        if comment := self.options.get("comment"):
+            lines = lines.where(~F.col("value").startswith(comment))
+        ranked = lines.selectExpr("_metadata.file_path", "xxhash64(value) AS line", "monotonically_increasing_id() AS n")
+        layouts = defaultdict(list)
+        for address, header in sorted(ranked.groupBy("file_path").agg(F.min_by("line", "n")).collect()):
+            layouts[header].append(escape_glob(unquote(address)))
+        return list(layouts.values())
 
-        def scan(paths: list[str], schema: StructType | None = None) -> DataFrame:
-            return spark.read.load(paths, self.data_format, schema, **self._options())
+    def _by_footer(self, spark: SparkSession, paths: list[str]) -> dict[StructType, list[str]]:
+        """Group Parquet or ORC files by a schema that reads them.
 
-        layouts = defaultdict(list)
-        for paths, folder in zip(folders, in_parallel(spark, scan, folders), strict=True):
-            layouts[folder.schema] += paths
-        return [scan(paths, schema) for schema, paths in layouts.items()]
+        The executors merge the footers of all files. Only where types conflict is the list halved and tried again.
+        """
+        layouts, groups = defaultdict(list), [paths] if paths else []
+        while groups:
+            files = groups.pop()
+            try:
+                layout = self._scan(spark, files).schema
+            except (Py4JJavaError, PySparkException) as failure:
+                if len(files) == 1 or "CANNOT_MERGE" not in str(failure):
+                    raise
+                groups += [files[len(files) // 2 :], files[: len(files) // 2]]
+            else:
+                layouts[layout] += files
+        return layouts
 
-    def _grow(self, schema: StructType, seen: StructType) -> StructType:
-        return evolve(schema, seen, self.type_hints, _RESERVED_NAMES) if self.add_new_columns else schema
+    def _grow(self, schema: StructType, seen: list[StructType]) -> StructType:
+        widest = reduce(common_type, seen, StructType())
+        typed = [StructField(f.name, StringType() if f.dataType == NullType() else f.dataType) for f in widest]
+        return evolve(schema, StructType(typed), self.type_hints, _RESERVED_NAMES)
 
     def _options(self) -> dict[str, str]:
         return {**_READ_OPTIONS.get(self.data_format, {}), **self.options}
@@ -157,16 +188,8 @@ def delivered_columns(bronze_schema: StructType) -> StructType:
     return StructType([entry for entry in bronze_schema if entry.name not in _ADDED_COLUMNS])
 
 
-def _by_folder(listing: DataFrame) -> list[list[str]]:
-    """New files grouped by folder, in name order. The files of one delivery share a layout."""
-    folders = defaultdict(list)
-    for (path,) in sorted(listing.collect()):
-        folders[posixpath.dirname(path)].append(escape_glob(path))
-    return list(folders.values())
-
-
 def _infer_csv_types(raw: DataFrame, known: StructType) -> StructType:
-    """Types for the CSV columns that are not known yet; files without any are not scanned."""
+    """Types for the CSV columns that are not known yet, void for empty ones. Without any, nothing is scanned."""
     names = [name for name in raw.columns if name not in as_delivered(known).names]
     seen = StructType()
     if not names:
@@ -177,7 +200,7 @@ def _infer_csv_types(raw: DataFrame, known: StructType) -> StructType:
             F.when(F.bool_and(F.when(text.isNotNull(), text.rlike(form) & text.try_cast(kind).isNotNull())), kind)
             for kind, form in _CSV_PATTERNS.items()
         ]
-        verdicts.append(F.coalesce(*candidates, F.lit("string")))
+        verdicts.append(F.coalesce(*candidates, F.when(F.count(text) > 0, "string").otherwise("void")))
     for name, kind in zip(names, raw.agg(*verdicts).collect()[0], strict=True):
         seen.add(name, kind)
     return seen
@@ -213,4 +236,4 @@ def _fit_typed(raw: DataFrame, schema: StructType) -> DataFrame:
         return raw.selectExpr("*", f"false AS {MALFORMED}", *_FILE_LINEAGE)
     exact_times = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
     lines = raw.select(F.to_json(F.struct(*map(quote, raw.columns)), exact_times).alias(_LINE), *_FILE_LINEAGE)
-    return parse_lines(lines, _LINE, schema).drop(_LINE)
+    return parse_lines(lines, _LINE, schema, non_finite_numbers=True).drop(_LINE)

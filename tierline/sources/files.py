@@ -51,6 +51,18 @@ class Files:
         name = self.last_name(folder, f"{label}=")
         return int(name.partition("=")[2]) if name else default
 
+    def folder_times(self, folder: str) -> dict[str, float]:
+        """When each visible folder in ``folder`` last changed, in epoch seconds; nothing if files lie among them."""
+        times = {}
+        for status in self._matches(folder, "[!._]"):
+            if not status.isDirectory():
+                return {}
+            times[status.getPath().getName()] = status.getModificationTime() / 1000
+        return times
+
+    def has_subfolders(self, folder: str) -> bool:
+        return self._system.getContentSummary(self._path(folder)).getDirectoryCount() > 1
+
     def read_json(self, path: str) -> Any:
         return json.loads(self.read_bytes(path))
 

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import posixpath
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -39,13 +39,6 @@ def batch_of(file_path: Column) -> Column:
     return F.regexp_extract(file_path, r".*/batch_(-?\d+)\.\w+/", 1).try_cast("int")
 
 
-def archived_name_of(file_path: Column) -> Column:
-    """The original name of a file that ``HeldFiles.of_lines`` restored."""
-    escaped = F.regexp_extract(file_path, r"/file_name=([^/]*)/[^/]*$", 1)
-    # The name was escaped once as a folder name and once more as part of a URI; neither touches "+".
-    return F.url_decode(F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%252B"))))
-
-
 def export_batch(rows: DataFrame, table_folder: str, batch_no: int = 0, data_format: str = "json") -> str:
     """Land ``rows`` as one batch folder and return its path.
 
@@ -53,10 +46,10 @@ def export_batch(rows: DataFrame, table_folder: str, batch_no: int = 0, data_for
     ``_replaced`` in the landing root, where no ingest looks.
     """
     files = Files(rows.sparkSession, table_folder)
-    staged, target = _side_folder(table_folder, "_staging"), batch_folder(table_folder, batch_no, data_format)
-    _writer(rows, data_format).save(staged)
+    staged, target = side_folder(table_folder, "_staging"), batch_folder(table_folder, batch_no, data_format)
+    lossless_writer(rows, data_format).save(staged)
     if files.exists(target):
-        files.move_folder(target, batch_folder(_side_folder(table_folder, "_replaced"), batch_no, data_format))
+        files.move_folder(target, batch_folder(side_folder(table_folder, "_replaced"), batch_no, data_format))
     files.move_folder(staged, target)
     return target
 
@@ -76,47 +69,11 @@ def export_tables(
     return dict(zip(tables, in_parallel(spark, export, tables), strict=True))
 
 
-class HeldFiles:
-    """Batch folders that one Spark job has written and that wait to be released into the landing area.
-
-    This is how recorded deliveries are replayed in their original order.
-    """
-
-    def __init__(self, files: Files, held: str, table_folder: str) -> None:
-        self._files = files
-        self._held = held
-        self.table_folder = table_folder
-        self.batch_numbers = files.numbers(held, "batch_no")
-        files.make_folder(table_folder)
-
-    @classmethod
-    def of_rows(cls, rows: DataFrame, table_folder: str) -> HeldFiles:
-        """Hold ``rows`` as JSON lines by ``batch_no``. That column and null fields are not written."""
-        held = _side_folder(table_folder, "_staging")
-        _writer(rows, "json").partitionBy("batch_no").save(held)
-        return cls(Files(rows.sparkSession, held), held, table_folder)
-
-    @classmethod
-    def of_lines(cls, lines: DataFrame, table_folder: str) -> HeldFiles:
-        """Restore files from an archive with one row per ``batch_no``, ``file_name`` and ``line_no``.
-
-        Each file becomes a folder named after it, holding one part or, if it is huge, several.
-        """
-        held = _side_folder(table_folder, "_staging")
-        ordered = lines.hint("rebalance", "file_name").sortWithinPartitions("batch_no", "file_name", "line_no")
-        text = ordered.select("batch_no", "file_name", "line_text")
-        _writer(text, "text").partitionBy("batch_no", "file_name").save(held)
-        return cls(Files(lines.sparkSession, held), held, table_folder)
-
-    def release(self, batch_numbers: Iterable[int]) -> None:
-        for batch_no in batch_numbers:
-            self._files.move_folder(f"{self._held}/batch_no={batch_no}", batch_folder(self.table_folder, batch_no))
-
-
-def _writer(rows: DataFrame, data_format: str) -> DataFrameWriter:
+def lossless_writer(rows: DataFrame, data_format: str) -> DataFrameWriter:
     return rows.write.format(data_format).options(**STAGED_WRITE_OPTIONS, **_LOSSLESS.get(data_format, {}))
 
 
-def _side_folder(table_folder: str, purpose: str) -> str:
+def side_folder(table_folder: str, purpose: str) -> str:
+    """A fresh folder in the landing root where no ingest looks."""
     root, table = posixpath.split(table_folder.rstrip("/"))
     return posixpath.join(root, purpose, f"{table}-{uuid.uuid4().hex}")

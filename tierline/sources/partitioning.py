@@ -7,6 +7,9 @@ collected and dirty values cannot flood a table with folders.
 
 from __future__ import annotations
 
+from calendar import timegm
+from collections.abc import Collection
+
 from tierline.functions.temporal import SECONDS_PER_DAY, instant_sql
 
 SINGLE = "0"
@@ -35,3 +38,17 @@ def by_month_of_epoch(seconds: str) -> str:
 def by_month(instant: str) -> str:
     """One partition per UTC month of a timestamp, a date or ISO 8601 text."""
     return by_month_of_epoch(f"unix_seconds({instant_sql(instant)})")
+
+
+def epochs_in_months(seconds: str, partitions: Collection[int]) -> str:
+    """SQL that holds for all epoch ``seconds`` in these monthly partitions, as ranges that a Parquet scan can use."""
+
+    def start(month_index: int) -> int:
+        return timegm((month_index // 12, month_index % 12 + 1, 1, 0, 0, 0))
+
+    months = {number // 100 * 12 + number % 100 - 1 for number in partitions if number != OTHER_MONTHS}
+    firsts, lasts = (sorted(month for month in months if month + step not in months) for step in (-1, 1))
+    ranges = [f"{seconds} >= {start(first)} AND {seconds} < {start(last + 1)}" for first, last in zip(firsts, lasts)]
+    if OTHER_MONTHS in partitions:
+        ranges += [f"{seconds} < {start(FIRST_YEAR * 12)}", f"{seconds} >= {start(LAST_YEAR * 12 + 12)}"]
+    return " OR ".join(ranges) or "false"

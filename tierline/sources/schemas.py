@@ -9,7 +9,18 @@ from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructField, StructType
+from pyspark.sql.types import (
+    ArrayType,
+    DataType,
+    DoubleType,
+    IntegralType,
+    LongType,
+    NullType,
+    NumericType,
+    StringType,
+    StructField,
+    StructType,
+)
 
 from tierline.errors import SchemaConflict
 from tierline.functions.columns import column
@@ -96,6 +107,22 @@ def _free_name(name: str, taken: Collection[str]) -> str:
     return next(f"_{number}_{name}" for number in count(2) if f"_{number}_{name}".lower() not in taken)
 
 
+def common_type(first: DataType, second: DataType) -> DataType:
+    """The type for a new column that files of one run bring with different types: a wider number, or else text."""
+    if isinstance(first, StructType) and isinstance(second, StructType):
+        types = {field.name: field.dataType for field in first}
+        types |= {field.name: common_type(types.get(field.name, field.dataType), field.dataType) for field in second}
+        return StructType([StructField(*entry) for entry in types.items()])
+    if isinstance(first, ArrayType) and isinstance(second, ArrayType):
+        return ArrayType(common_type(first.elementType, second.elementType))
+    if first == second or NullType() in (first, second):
+        return second if first == NullType() else first
+    for family, widest in ((IntegralType, LongType()), (NumericType, DoubleType())):
+        if isinstance(first, family) and isinstance(second, family):
+            return widest
+    return StringType()
+
+
 def merge_types(stored: DataType, offered: DataType, path: str = "") -> DataType:
     """The type that holds both the stored and the offered rows; raises ``SchemaConflict`` if there is none."""
     if isinstance(stored, StructType) and isinstance(offered, StructType):

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tierline.errors import ChangesNotRecorded, MissingTable
-from tierline.functions.columns import no_rows
+from tierline.functions.columns import no_rows, quote, with_columns_of
 from tierline.sources.files import FILE_STREAM_OPTIONS, STAGED_WRITE_OPTIONS, Files, escape_glob, numbered_name
 from tierline.sources.partitioning import SINGLE
 from tierline.sources.schemas import merge_types
@@ -46,7 +46,7 @@ _STAGED_BATCH = "_staged_batch"
 SYSTEM_COLUMNS = (COMMIT_VERSION, CHANGE_TYPE, KIND, PARTITION, _STAGED_BATCH)
 
 # The columns that Spark derives from the folder names.
-_FOLDER_COLUMNS = StructType().add(COMMIT_VERSION, "long").add(KIND, "string").add(PARTITION, "long")
+FOLDER_COLUMNS = StructType().add(COMMIT_VERSION, "long").add(KIND, "string").add(PARTITION, "long")
 
 ADDED, CARRIED, ENTERED, LEFT = "added", "carried", "entered", "left"
 _LEFT_PARTITION = -1
@@ -86,11 +86,13 @@ class Note:
 
     ``progress`` maps each of the writer's inputs to the position consumed; a commit whose progress
     the table already has is skipped, which makes replays harmless. ``effective_at`` places a
-    backfilled commit in time, in epoch seconds, and defaults to now.
+    backfilled commit in time, in epoch seconds, and defaults to now. ``facts`` are properties of the
+    table that hold until a later commit changes them.
     """
 
     progress: Mapping[str, int] = field(default_factory=dict)
     effective_at: float | None = None
+    facts: Mapping[str, Any] = field(default_factory=dict)
 
 
 NO_NOTE = Note()
@@ -191,7 +193,8 @@ class Snapshot:
         self.progress: dict[str, int] = commit.get("progress", {})
         self.operation: str = commit.get("operation", "create")
         self.effective_at: float | None = commit.get("effective_at")
-        self.append_only: bool = commit.get("append_only", True)
+        self.facts: dict[str, Any] = commit.get("facts", {})
+        self._last_versions: dict[str, int] = commit.get("last_versions", {})
         self.expired_partitions: set[int] = set(commit.get("expired_partitions", []))
         feed = commit.get("feed", [])
         self.feed = None if feed is None else [Folder(*folder) for folder in feed]
@@ -204,6 +207,10 @@ class Snapshot:
         """The versions from ``since`` up to this one, oldest first."""
         return [self.at(version) for version in range(max(since, 0), self.version + 1)]
 
+    def last_version_of(self, *operations: str) -> int:
+        """The newest version that one of these operations made; ``NO_COMMIT`` if there is none."""
+        return max(self._last_versions.get(operation, NO_COMMIT) for operation in operations)
+
     def covers(self, note: Note) -> bool:
         """Whether the work that ``note`` stands for has been committed already."""
         positions = note.progress.items()
@@ -211,23 +218,28 @@ class Snapshot:
 
     def read(self, folders: Iterable[Folder] | None = None) -> DataFrame:
         """The rows of this version, or only those in the given folders."""
-        return self._scan(self.folders if folders is None else folders, self.schema).drop(*_FOLDER_COLUMNS.names)
+        return self._scan(self.folders if folders is None else folders, self.schema).drop(*FOLDER_COLUMNS.names)
 
     def folders_in(self, partitions: Collection[int]) -> list[Folder]:
         return [folder for folder in self.folders if folder.partition in partitions]
 
+    def located(self) -> DataFrame:
+        """The rows of this version with the ``FOLDER_COLUMNS`` that say where each is stored."""
+        return self._scan(self.folders, self.schema)
+
     def folders_holding(self, pick: Callable[[DataFrame], DataFrame]) -> list[Folder]:
         """The folders with rows that ``pick`` lets through. Only the columns it looks at are scanned."""
         if not self.folders:
             return []
-        found = pick(self._scan(self.folders, self.schema)).select(*_FOLDER_COLUMNS.names).distinct()
+        found = pick(self.located()).select(*FOLDER_COLUMNS.names).distinct()
         return sorted(Folder(*folder) for folder in found.collect())
 
     def changes(self, since: int) -> DataFrame:
         """The changed rows of the commits from ``since`` on, with their type of change and version."""
         folders = []
         for commit in self.history(since):
-            if commit.feed is None:
+            # The changes before an erasure would show the erased rows.
+            if commit.feed is None or commit.version < self.last_version_of("erase"):
                 raise ChangesNotRecorded(f"version {commit.version} of {self.table.path} has no change feed")
             folders += commit.feed
         rows = self._scan(folders, StructType(list(self.schema)).add(CHANGE_TYPE, "string")).drop(KIND, PARTITION)
@@ -286,13 +298,13 @@ class Snapshot:
         return self._commit(staged, operation, in_use, feed, note)
 
     def record(self, note: Note) -> Snapshot:
-        """Commit progress alone, for input that turned out to change no row."""
-        if not note.progress or self.covers(note):
+        """Commit a note alone, for input that turned out to change no row."""
+        if (not note.progress or self.covers(note)) and self.facts == {**self.facts, **note.facts}:
             return self
         return self._commit(Staged(self.table.staging_folder(), self.schema), "progress", self.folders, [], note)
 
     def _scan(self, folders: Iterable[Folder], stored: StructType) -> DataFrame:
-        spark, schema = self.table.spark, StructType([*stored, *_FOLDER_COLUMNS])
+        spark, schema = self.table.spark, StructType([*stored, *FOLDER_COLUMNS])
         paths = [f"{escape_glob(self.home)}/{folder.path}" for folder in folders]
         if not paths:
             return no_rows(spark, schema)
@@ -302,7 +314,8 @@ class Snapshot:
         schema = merge_types(self.schema, StructType([entry for entry in rows.schema if entry.name != CHANGE_TYPE]))
         places = {_STAGED_BATCH: batch} if batch else {}
         places |= {KIND: kind, PARTITION: f"IF({kind} = '{LEFT}', {_LEFT_PARTITION}, {self.partitioning})"}
-        placed = rows.selectExpr("*", *[f"{sql} AS {name}" for name, sql in places.items()])
+        columns = [*map(quote, rows.columns), *[f"{sql} AS {name}" for name, sql in places.items()]]
+        placed = with_columns_of(rows, [self.partitioning]).selectExpr(*columns)
         if self.partitioning != SINGLE and not clustered:
             # Gathers small partitions into few files and splits a hot one over many tasks.
             placed = placed.hint("rebalance", *places)
@@ -321,7 +334,8 @@ class Snapshot:
         commit = {
             "operation": operation,
             "effective_at": time.time() if note.effective_at is None else note.effective_at,
-            "append_only": self.append_only and operation in ("append", "progress"),
+            "last_versions": {**self._last_versions, operation: self.version + 1},
+            "facts": {**self.facts, **note.facts},
             "expired_partitions": sorted(self.expired_partitions | {folder.partition for folder in expired}),
             "progress": {**self.progress, **note.progress},
             "schema": merge_types(self.schema, staged.schema).jsonValue(),

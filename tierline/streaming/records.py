@@ -25,7 +25,7 @@ def apply_change_log(source: Table, target: Table, checkpoint: str, versioning:
         apply_changes(state, rows, versioning, note)
 
     target.create_if_missing(source.snapshot().schema)
-    follow([source], target, checkpoint, sink=apply)
+    follow([source], target, checkpoint, sink=apply, needs_all_rows=False)
 
 
 def append_unseen(source: Table, target: Table, checkpoint: str, ignored: Sequence[str]) -> None:
@@ -47,4 +47,4 @@ def append_unseen(source: Table, target: Table, checkpoint: str, ignored: Sequen
         state.append(unseen, note)
 
     target.create_if_missing(content(source.blank()).schema)
-    follow([source], target, checkpoint, content, append)
+    follow([source], target, checkpoint, content, append, needs_all_rows=False)

@@ -2,37 +2,43 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
-from tierline.errors import ProgressMismatch
+from tierline.errors import IncompleteSource, ProgressMismatch
 from tierline.sources.files import Files, numbered_name
-from tierline.sources.table import NO_COMMIT, Note, Snapshot, Table
+from tierline.sources.table import HOUSEKEEPING, NO_COMMIT, Note, Snapshot, Table
 
 # Commits one micro-batch, with the given note, on top of the given state of the target table.
 Sink = Callable[[Snapshot, DataFrame, Note], object]
 
-_STREAM = "stream:"
-_SOURCE = "source:"
+# Progress under this prefix and a source's identity is the last append of that source that a table has taken in.
+REACHED = "reached:"
 
+# The fact that names the last commit that loaded a source from which rows had already expired.
+PARTIAL_LOAD = "partial_load"
 
-def drain(stream: DataFrame, target: Table, checkpoint: str, sink: Sink) -> None:
+_REWRITES = ("merge", "erase", *HOUSEKEEPING)
+
+
+def drain(stream: DataFrame, target: Table, checkpoint: str, sink: Sink, writer: str = "") -> None:
     """Feed all that ``stream`` has available to ``sink`` and stop. ``target`` must exist.
 
     Spark replays a micro-batch whose end it did not record. The batch number is therefore committed
     with the rows, and a replay of a committed batch is skipped. The checkpoint belongs to the
     table's identity, so a table that is dropped and created again starts from the beginning.
+    Streams that share a target need different ``writer`` names.
     """
-    location = _location(checkpoint, target.snapshot())
+    location, streams = checkpoint_folder(checkpoint, target.snapshot()), f"stream:{writer}:"
     files = Files(target.spark, location)
     failures: list[Exception] = []
 
     def commit(batch: DataFrame, batch_id: int) -> None:
         state = target.snapshot()
-        query = _STREAM + files.read_json(f"{location}/metadata")["id"]
-        if _known(state, _STREAM) - {query}:
+        query = streams + files.read_json(f"{location}/metadata")["id"]
+        if _known(state, streams) - {query}:
             raise ProgressMismatch(f"{target.path} was written under another checkpoint than {checkpoint}")
         note = Note({query: batch_id})
         if not state.covers(note):
@@ -45,9 +51,9 @@ def drain(stream: DataFrame, target: Table, checkpoint: str, sink: Sink) -> None
             failures.append(failure)
             raise
 
-    writer = stream.writeStream.foreachBatch(commit_or_remember_failure).option("checkpointLocation", location)
+    batches = stream.writeStream.foreachBatch(commit_or_remember_failure).option("checkpointLocation", location)
     try:
-        writer.trigger(availableNow=True).start().awaitTermination()
+        batches.trigger(availableNow=True).start().awaitTermination()
     except StreamingQueryException as wrapped:
         # Spark passes a sink's error on as text; callers should get the error itself.
         if failures:
@@ -61,45 +67,82 @@ def follow(
     checkpoint: str,
     transform: Callable[..., DataFrame] = lambda rows: rows,
     sink: Sink = Snapshot.append,
+    needs_all_rows: bool = True,
 ) -> None:
     """Drain the rows appended to ``sources``, combined by ``transform``, into ``target``.
 
     Spark cannot see into a sink, so it is ``transform`` that decides which columns are scanned.
     Rows that are later expired or erased in a source stay in the target; a merge there is refused.
+    A new target that ``needs_all_rows`` is refused if some have expired. Other streams, with other
+    sources and checkpoints, may feed the same target in turn.
     """
-    origins = {_SOURCE + origin.table_id: origin for origin in (source.snapshot() for source in sources)}
-    state = target.snapshot()
-    if _known(state, _SOURCE) - set(origins):
+    origins, state = [source.snapshot() for source in sources], target.snapshot()
+    writer = "+".join("/".join(source.path.split("/")[-2:]) for source in sources)
+    names = [f"source:{writer}:{origin.table_id}" for origin in origins]
+    known = _known(state, f"source:{writer}:")
+    if known - set(names):
         raise ProgressMismatch(f"{target.path} was fed from a table that is gone; drop it to have it rebuilt")
-    if state.version == NO_COMMIT and not all(origin.append_only for origin in origins.values()):
-        # Replaying the old appends would bring removed rows back, so a new target starts from the present ones.
-        loaded = Note({name: origin.version for name, origin in origins.items()})
-        sink(state, transform(*[origin.read() for origin in origins.values()]), loaded)
-        state = target.snapshot()
-    preloaded = {name: state.progress.get(name, NO_COMMIT) for name in origins}
 
-    def sink_naming_sources(current: Snapshot, batch: DataFrame, note: Note) -> None:
-        sink(current, batch, Note({**preloaded, **note.progress}))
+    def positions(goals: Sequence[Snapshot]) -> dict[str, int]:
+        appends = {REACHED + goal.table_id: goal.last_version_of("append") for goal in goals}
+        return appends | {name: goal.version for name, goal in zip(names, goals)}
+
+    if not known and any(origin.last_version_of(*_REWRITES) != NO_COMMIT or lacks_rows(origin) for origin in origins):
+        facts = {PARTIAL_LOAD: state.version + 1} if any(map(lacks_rows, origins)) else {}
+        if facts and needs_all_rows:
+            raise IncompleteSource(f"{target.path} cannot be built, because rows have expired from its source")
+        for goals, rows in _present_rows(origins):
+            sink(state, transform(*rows), Note(positions(goals), facts=facts))
+            state = target.snapshot()
+
+    files, markers = Files(target.spark, checkpoint), f"{checkpoint_folder(checkpoint, state)}/begun"
+
+    def drain_between(done: Sequence[int], goals: Sequence[Snapshot]) -> None:
+        def commit(current: Snapshot, batch: DataFrame, note: Note) -> None:
+            sink(current, batch, Note({**positions(goals), **note.progress}))
+
+        streams = [_appended_after(goal, version) for goal, version in zip(goals, done)]
+        for goal in goals:
+            files.make_folder(f"{markers}/{numbered_name(goal.table_id, goal.version)}")
+        drain(transform(*streams), target, checkpoint, commit, writer)
+        target.snapshot().record(Note(positions(goals)))
 
-    # A finished run leaves a marker per source, which spares later runs the listing of older commits.
-    files, markers = Files(target.spark, checkpoint), f"{_location(checkpoint, state)}/drained"
-    done = {
-        origin: files.last_number(markers, origin.table_id, default=preloaded[name]) for name, origin in origins.items()
-    }
-    if any(version < origin.version for origin, version in done.items()):
-        streams = [_appended_after(origin, version) for origin, version in done.items()]
-        drain(transform(*streams), target, checkpoint, sink_naming_sources)
-        for origin in done:
-            files.make_folder(f"{markers}/{numbered_name(origin.table_id, origin.version)}")
+    # A run that was stopped is first finished as it was planned, so each commit knows exactly how far it reaches.
+    done = [state.progress.get(name, NO_COMMIT) for name in names]
+    begun = [max(files.last_number(markers, origin.table_id, last), last) for origin, last in zip(origins, done)]
+    if begun != done:
+        drain_between(done, [origin.at(version) for origin, version in zip(origins, begun)])
+    if begun != [origin.version for origin in origins]:
+        drain_between(begun, origins)
+
+
+def lacks_rows(state: Snapshot) -> bool:
+    """Whether rows have expired from the table, or from its source before it was built."""
+    return bool(state.expired_partitions) or PARTIAL_LOAD in state.facts
+
+
+def _present_rows(origins: Sequence[Snapshot]) -> Iterator[tuple[Sequence[Snapshot], Sequence[DataFrame]]]:
+    """The loads with which a new target starts, since replaying all appends would bring removed rows back.
+
+    The appends that followed an expiry stay apart, so that gold can tell which of them it has counted.
+    """
+    if len(origins) > 1 or not origins[0].expired_partitions:
+        yield origins, [origin.read() for origin in origins]
+        return
+    rewritten = origins[0].at(origins[0].last_version_of(*_REWRITES))
+    yield [rewritten], [rewritten.read()]
+    for commit in origins[0].history(since=rewritten.version + 1):
+        yield [commit], [commit.read(commit.feed)]
 
 
 def _appended_after(origin: Snapshot, version: int) -> DataFrame:
-    if not origin.append_only and any(commit.operation == "merge" for commit in origin.history(since=version + 1)):
+    if origin.last_version_of("merge") > version:
         raise ProgressMismatch(f"a stream would miss the rows merged into {origin.table.path}; rebuild its target")
     return origin.stream(after=version)
 
 
-def _location(checkpoint: str, state: Snapshot) -> str:
+def checkpoint_folder(checkpoint: str, state: Snapshot) -> str:
+    """The part of ``checkpoint`` that belongs to this generation of the target table."""
     return f"{checkpoint}/{state.table_id}"
 
 

@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 
 from tierline.functions.bookings import TOTALLED_COLUMNS, booking_totals, summed_totals
 from tierline.functions.temporal import utc_date, with_month
-from tierline.operators.merge import fold_into, rewrite
-from tierline.operators.sequences import join_sessions, session_pieces
+from tierline.operators.merge import commit_changes, fold_into, superseding
+from tierline.operators.sequences import join_sessions, session_pieces, sessions_within_reach
+from tierline.operators.sieve import Sieve
 from tierline.operators.sketches import distinct_sketches, united_sketches
+from tierline.runtime import cached
 from tierline.sources.table import Note, Snapshot, Table
 from tierline.streaming.runner import follow
 
@@ -65,23 +67,27 @@ def keep_guest_sketches(bookings: Table, target: Table, checkpoint: str) -> None
 def keep_guest_sessions(bookings: Table, target: Table, checkpoint: str, gap_seconds: int) -> None:
     """Keep each guest's bursts of bookings. A late row extends or joins stored ones, however old they are.
 
-    Only folders with a session within reach of its guest's new rows are rewritten, so the table
-    should be partitioned by the month of ``session_start``.
+    Only the sessions within a gap of a new row are joined again, and only their folders are
+    rewritten, so the table should be partitioned by the month of ``session_start``.
     """
 
     def pieces(rows: DataFrame) -> DataFrame:
         return session_pieces(rows, "user_id", "created_at", gap_seconds, booking_totals())
 
     def extend(state: Snapshot, rows: DataFrame, note: Note) -> None:
-        second = F.unix_seconds("created_at")
-        reach = rows.groupBy(F.col("user_id").alias("guest")).agg(
-            (F.min(second) - gap_seconds).alias("since"), (F.max(second) + gap_seconds).alias("until")
-        )
-        near = F.expr("user_id = guest AND unix_seconds(session_end) >= since AND unix_seconds(session_start) <= until")
-        folders = state.folders_holding(lambda sessions: sessions.join(reach, near, "left_semi"))
-        stored = state.read(folders)
-        joined = join_sessions(stored.unionByName(pieces(rows)), "user_id", gap_seconds, summed_totals())
-        rewrite(state, folders, joined, ["user_id", "session_start"], note)
+        with cached(pieces(rows)) as new:
+            sieve, key = Sieve(new, ["user_id"]), ["user_id", "session_start"]
+
+            def beside_new(sessions: DataFrame) -> DataFrame:
+                return sessions_within_reach(sieve.maybe(sessions), new, "user_id", gap_seconds)
+
+            folders = state.folders_holding(beside_new)
+            stored = state.read(folders)
+            near = beside_new(stored)
+            joined = join_sessions(near.unionByName(new), "user_id", gap_seconds, summed_totals())
+            apart = sieve.maybe(stored).join(near.select(key), key, "left_anti")
+            moved = superseding(state, near, joined, key).unionByName(apart, allowMissingColumns=True)
+            commit_changes(state, folders, sieve.others(stored), moved, note)
 
     target.create_if_missing(pieces(bookings.blank()).schema)
     follow([bookings], target, checkpoint, lambda rows: rows.select(*TOTALLED_COLUMNS, "user_id"), extend)
