@@ -10,6 +10,7 @@ import pytest
 
 from tests.llm.corpus import documents, odd_rows, prose
 from tests.support import bag
+from tierline.llm import jaccard_join
 from tierline.llm.jaccard_join import drop_near_duplicates, similarity_classes
 from tierline.llm.minhash import Banding, ShingleSets
 
@@ -49,6 +50,21 @@ def test_classes_and_links_equal_those_of_all_pairs(spark, block_texts):
     assert bag(classes, "doc_id", "class_id", "links") == all_pairs(rows)
 
 
+def test_classes_alone_are_the_same(spark):
+    rows = related_texts()
+    classes = similarity_classes(documents(spark, rows), count_links=False, block_texts=16)
+    assert bag(classes, "doc_id", "class_id") == Counter(row[:2] for row in all_pairs(rows))
+
+
+def test_a_crowd_of_close_copies_is_linked_without_comparing_its_pairs(spark, monkeypatch):
+    tiles, tiled = jaccard_join._tiles, []
+    monkeypatch.setattr(jaccard_join, "_tiles", lambda rows: tiled.append(tiles(rows)) or tiled[0])
+    rows = [(number, f"{prose(1, 300)} visitor{number}") for number in range(3000)]
+    classes = similarity_classes(documents(spark, rows), block_texts=16)
+    assert bag(classes, "class_id", "links") == {(0, 2999): 3000}
+    assert tiled[0].count() < len(rows)
+
+
 def test_one_row_of_each_class_stays_with_all_its_columns(spark):
     rows = odd_rows()
     near_copy = (5000, f"{dict(rows)[1 << 60]} and a little more")

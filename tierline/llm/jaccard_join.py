@@ -3,11 +3,14 @@
 1. One scan gives each document a fingerprint of its n-gram set and a hash per band. Documents
    with equal sets collapse to the one with the lowest id.
 2. A shuffle on the band hashes finds each bucket's *anchor*, its lowest id.
-3. A text goes once to each of its distinct anchors, not once per band or per partner. An anchor
-   with many texts is split into blocks, and each two blocks form a tile of bounded size.
-4. A tile verifies, on the full sets, the pairs whose first shared bucket has its anchor, so every
+3. The texts of a crowded anchor are first compared with that anchor alone. Those within half the
+   allowed distance form a *ball*: by the triangle inequality they are all linked to one another, so
+   a crowd of close copies costs one comparison per text.
+4. A text goes once to each of its distinct anchors, not once per band or per partner. A crowded
+   anchor is split into blocks, and each two blocks, unless both are of its ball, form a tile.
+5. A tile verifies, on the full sets, the pairs whose first shared bucket has its anchor, so every
    candidate pair is verified exactly once. It returns a count and one link per text, never the pairs.
-5. Connected components of those links are the classes.
+6. Connected components of those links are the classes.
 """
 
 from __future__ import annotations
@@ -31,20 +34,28 @@ BLOCK_TEXTS, BLOCK_SHINGLES = 512, 1 << 20
 # Up to this many ids are broadcast to pick documents; more are joined by a shuffle.
 MAX_BROADCAST_IDS = 4_000_000
 
+_LINKS = "node long, other long, links long"
+
 
 def similarity_classes(
-    documents: DataFrame, threshold: float = 0.8, words: int = 5, recall: float = 0.9999, block_texts: int = BLOCK_TEXTS
+    documents: DataFrame,
+    threshold: float = 0.8,
+    words: int = 5,
+    recall: float = 0.9999,
+    count_links: bool = True,
+    block_texts: int = BLOCK_TEXTS,
 ) -> DataFrame:
     """Join ``(doc_id, text)`` rows that share at least ``threshold`` of their ``words``-word n-grams.
 
     Returns one row per id: ``class_id``, the lowest id that chains of links reach; ``links``, the
     number of documents that are directly similar, copies included; ``copy_of``, the lowest id with
     the same n-grams; and ``n_rows``, the rows that have this id. Links are never false. A pair exactly
-    at the threshold is found with chance ``recall``, and more similar ones far more surely.
+    at the threshold is found with chance ``recall``, and more similar ones far more surely. Without
+    ``count_links`` that column is left out, and a ball may take all texts that are linked to its centre.
 
     Texts that are null or have no word are linked to nothing. Rows that repeat an id are one
     document, for which the text with the lowest hash stands. Rows without an id take no part.
-    Other columns are ignored.
+    An empty table gives no rows, and other columns are ignored.
     """
     texts = documents.select(F.col("doc_id").cast("long"), valid_text("text").alias("text")).dropna(subset="doc_id")
     texts = texts.withColumn("variant", F.xxhash64("text"))
@@ -57,29 +68,32 @@ def similarity_classes(
     collapsed = members.where("size > 0").groupBy("fingerprint").agg(lowest, F.count("*").alias("copies"))
     sets = materialize(collapsed.select("fingerprint", "lowest.*", "copies"))
 
-    candidates = materialize(_anchors(signed, sets, banding).join(sets.drop("fingerprint"), "doc_id"))
-    tiles = _tiles(candidates, _by_id(texts, candidates, "left_semi"), block_texts)
+    anchored = materialize(_anchors(signed, sets, banding).join(sets.drop("fingerprint"), "doc_id"))
+    fetched = _by_id(texts, anchored, "left_semi").dropDuplicates(["doc_id", "variant"])
+    load = F.expr(f"least(greatest(size, {BLOCK_SHINGLES // block_texts}), {BLOCK_SHINGLES})")
+    candidates = materialize(anchored.join(fetched, ["doc_id", "variant"]).withColumn("load", load))
+    balls = materialize(_balls(candidates, words, (1 + threshold) / 2 if count_links else threshold))
 
     def verify(tile: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
         return _verify_tile(*(part.as_py() for part in tile), rows, words, threshold)
 
-    verified = materialize(tiles.groupBy("anchor", "low", "high").applyInArrow(verify, "node long, other long, links long"))
-    degrees = verified.groupBy("node").agg(F.sum("links").alias("links"))
-    components = connected_components(verified.select("node", "other"))
+    tiles = _tiles(candidates.join(balls.drop("copies"), "doc_id", "left")).groupBy("anchor", "low", "high")
+    links = materialize(tiles.applyInArrow(verify, _LINKS).union(_links_within(balls)))
     classes = (
         sets.withColumnRenamed("doc_id", "node")
-        .join(degrees, "node", "left")
-        .join(components, "node", "left")
+        .join(links.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
+        .join(connected_components(links.select("node", "other")), "node", "left")
         .selectExpr("fingerprint", "node", "component", "coalesce(links, 0) + copies - 1 AS links")
     )
-    # Adaptive execution splits the members of a hot fingerprint over many tasks.
-    return members.join(classes, "fingerprint", "left").selectExpr(
+    # Here and below, a hot key meets a stored or freshly shuffled side, so adaptive execution splits it.
+    described = members.join(classes, "fingerprint", "left").selectExpr(
         "doc_id",
         "coalesce(component, node, doc_id) AS class_id",
         "coalesce(links, 0) AS links",
         "coalesce(node, doc_id) AS copy_of",
         "n_rows",
     )
+    return described if count_links else described.drop("links")
 
 
 def drop_near_duplicates(documents: DataFrame, threshold: float = 0.8, words: int = 5) -> DataFrame:
@@ -87,13 +101,14 @@ def drop_near_duplicates(documents: DataFrame, threshold: float = 0.8, words: in
 
     Rows without an id cannot be told apart and all stay.
     """
-    classes = similarity_classes(documents, threshold, words)
+    classes = similarity_classes(documents, threshold, words, count_links=False)
     affected = materialize(classes.where("class_id != doc_id OR n_rows > 1").select("doc_id", "class_id"))
     kept, repeated = _by_id(documents, affected, "left_anti"), affected.where("class_id = doc_id")
     if repeated.isEmpty():
         return kept
-    packed = _by_id(documents, repeated, "left_semi").select(F.struct("*").alias("row"), valid_text("text").alias("text"))
-    place = F.row_number().over(Window.partitionBy("row.doc_id").orderBy(F.xxhash64("text"), F.to_json("row")))
+    variant = F.xxhash64(valid_text("text")).alias("variant")
+    packed = _by_id(documents, repeated, "left_semi").select(F.struct("*").alias("row"), variant)
+    place = F.row_number().over(Window.partitionBy("row.doc_id").orderBy("variant", F.to_json("row")))
     return kept.union(packed.withColumn("place", place).where("place = 1").select("row.*"))
 
 
@@ -118,8 +133,8 @@ def _with_signatures(texts: DataFrame, words: int, banding: Banding) -> DataFram
 def _anchors(signed: DataFrame, sets: DataFrame, banding: Banding) -> DataFrame:
     """Rows ``(doc_id, anchors)``, with an anchor per band, for the distinct sets that share any bucket."""
     distinct = signed.join(sets, ["doc_id", "variant"], "left_semi").dropDuplicates(["doc_id", "variant"])
-    banded = materialize(distinct.select("doc_id", "buckets")).selectExpr("doc_id", "posexplode(buckets) AS (band, bucket)")
-    # Both aggregates combine before the shuffle, and adaptive execution splits a hot bucket in the join.
+    stored = materialize(distinct.select("doc_id", "buckets"))
+    banded = stored.selectExpr("doc_id", "posexplode(buckets) AS (band, bucket)")
     ranges = banded.groupBy("bucket").agg(F.min("doc_id").alias("anchor"), F.max("doc_id").alias("highest"))
     shared = materialize(ranges.where("anchor < highest").drop("highest"))
     found = F.map_from_entries(F.collect_list(F.struct("band", "anchor"))).alias("found")
@@ -127,30 +142,70 @@ def _anchors(signed: DataFrame, sets: DataFrame, banding: Banding) -> DataFrame:
     return banded.join(shared, "bucket").groupBy("doc_id").agg(found).selectExpr("doc_id", f"{per_band} AS anchors")
 
 
-def _tiles(candidates: DataFrame, texts: DataFrame, block_texts: int) -> DataFrame:
-    """Each candidate's text, once for every tile ``(anchor, low, high)`` that its ``block`` is part of."""
-    placed = candidates.withColumn("anchor", F.explode(F.array_distinct("anchors")))
-    needed = F.ceil(F.greatest(F.count("*") / block_texts, F.sum("size") / BLOCK_SHINGLES))
-    split = placed.groupBy("anchor").agg(F.least(needed, F.count("*")).alias("blocks")).where("blocks > 1")
-    blocked = placed.join(split, "anchor", "left").fillna({"blocks": 1}).join(texts, ["doc_id", "variant"])
-    paired = blocked.selectExpr("*", "pmod(xxhash64(doc_id), blocks) AS block", "explode(sequence(0, blocks - 1)) AS other")
+def _by_anchor(candidates: DataFrame) -> DataFrame:
+    return candidates.withColumn("anchor", F.explode(F.array_distinct("anchors")))
+
+
+def _balls(candidates: DataFrame, words: int, closeness: float) -> DataFrame:
+    """Rows ``(doc_id, ball, copies)`` for the texts that are this close to ``ball``, their lowest crowded anchor."""
+
+    def compare(texts: pa.Array, centre_texts: pa.Array) -> Iterator[tuple]:
+        distinct = centre_texts.dictionary_encode()
+        sets = ShingleSets.of(pa.concat_arrays([texts, distinct.dictionary]), words)
+        yield (sets.similarities(np.arange(len(texts)), distinct.indices.to_numpy() + len(texts)),)
+
+    placed = _by_anchor(candidates)
+    crowded = placed.groupBy("anchor").agg(F.sum("load").alias("load")).where(F.col("load") > BLOCK_SHINGLES)
+    centres = materialize(candidates.selectExpr("doc_id AS anchor", "text AS centre").join(crowded, "anchor", "semi"))
+    nearest = placed.join(centres, "anchor", "semi").groupBy("doc_id").agg(F.min("anchor").alias("anchor"))
+    pairs = candidates.select("doc_id", "copies", "text").join(nearest, "doc_id").join(centres, "anchor")
+    compared = with_computed(pairs, compare, "similarity double", "text", "centre")
+    return compared.where(F.col("similarity") >= closeness).selectExpr("doc_id", "anchor AS ball", "copies")
+
+
+def _links_within(balls: DataFrame) -> DataFrame:
+    sizes = materialize(balls.groupBy("ball").agg(F.sum("copies").alias("documents")))
+    return balls.join(sizes, "ball").selectExpr("doc_id AS node", "ball AS other", "documents - copies AS links")
+
+
+def _tiles(candidates: DataFrame) -> DataFrame:
+    """Each candidate, once for every tile ``(anchor, low, high)`` that its ``block`` is part of.
+
+    An anchor's largest ball fills its inner blocks, which meet only the outer blocks that all other texts fill.
+    """
+    placed = _by_anchor(candidates)
+    loads = placed.groupBy("anchor", "ball").agg(F.sum("load").alias("load"))
+    largest = F.max(F.when(F.isnotnull("ball"), F.struct("load", "ball"))).alias("largest")
+    crowded = loads.groupBy("anchor").agg(largest, F.sum("load").alias("load")).where(F.col("load") > BLOCK_SHINGLES)
+    layouts = crowded.selectExpr(
+        "anchor",
+        "largest.ball AS inner_ball",
+        f"ceil(largest.load / {BLOCK_SHINGLES}) AS inner_blocks",
+        f"ceil((load - coalesce(largest.load, 0)) / {BLOCK_SHINGLES}) AS outer_blocks",
+    )
+    laid_out = placed.join(materialize(layouts), "anchor", "left").fillna({"inner_blocks": 0, "outer_blocks": 1})
+    inner, outer = (f"pmod(xxhash64(doc_id), {count})" for count in ("inner_blocks", "outer_blocks"))
+    blocked = laid_out.selectExpr(
+        "*",
+        f"IF(ball = inner_ball, outer_blocks + {inner}, {outer}) AS block",
+        "outer_blocks + IF(ball = inner_ball, 0, inner_blocks) AS partners",
+    )
+    paired = blocked.where("partners > 0").selectExpr("*", "explode(sequence(0, partners - 1)) AS other")
     tile = ["anchor", "least(block, other) AS low", "greatest(block, other) AS high"]
-    return paired.selectExpr(*tile, "block", "doc_id", "copies", "anchors", "text")
+    return paired.selectExpr(*tile, "block", "doc_id", "ball", "copies", "anchors", "text")
 
 
 def _verify_tile(anchor: int, low: int, high: int, rows: pa.Table, words: int, threshold: float) -> pa.Table:
-    """Per linked text: its id, the lowest id that it is connected to in this tile, and the documents it is linked to."""
-    ids, first_rows = np.unique(rows["doc_id"].to_numpy(), return_index=True)
-    rows = rows.take(first_rows)
-    blocks, copies = rows["block"].to_numpy(), rows["copies"].to_numpy()
+    """Per linked text: its id, the lowest id that it reaches in this tile, and the documents it is linked to."""
+    rows = rows.sort_by("doc_id")
+    ids, blocks, copies = (rows[name].to_numpy() for name in ("doc_id", "block", "copies"))
     anchors = rows["anchors"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
+    balls = rows["ball"].combine_chunks().dictionary_encode().indices.fill_null(-1).to_numpy()
     first, second = _owned_pairs(anchors, anchor, np.flatnonzero(blocks == low), np.flatnonzero(blocks == high))
-    if low == high:
-        first, second = first[first < second], second[first < second]
+    is_open = ((low != high) | (first < second)) & ((balls[first] != balls[second]) | (balls[first] < 0))
+    first, second = first[is_open], second[is_open]
     if len(first):
-        sets = ShingleSets.of(rows["text"].combine_chunks(), words)
-        common = sets.overlaps(first, second)
-        is_similar = common / (sets.sizes[first] + sets.sizes[second] - common) >= threshold
+        is_similar = ShingleSets.of(rows["text"].combine_chunks(), words).similarities(first, second) >= threshold
         first, second = first[is_similar], second[is_similar]
     links = np.bincount(first, copies[second], len(ids)) + np.bincount(second, copies[first], len(ids))
     linked = np.flatnonzero(links)
@@ -158,10 +213,9 @@ def _verify_tile(anchor: int, low: int, high: int, rows: pa.Table, words: int, t
     return pa.table({"node": ids[linked], "other": ids[roots[linked]], "links": links[linked].astype(np.int64)})
 
 
-def _owned_pairs(anchors: np.ndarray, anchor: int, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _owned_pairs(anchors: np.ndarray, anchor: int, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, ...]:
     """The pairs of a left and a right row whose first shared bucket has this ``anchor``."""
-    agrees = anchors[left, None, :] == anchors[None, right, :]
-    band = agrees.argmax(axis=2)
+    band = (anchors[left, None, :] == anchors[None, right, :]).argmax(axis=2)
     first, second = np.nonzero((anchors[left[:, None], band] == anchor) & (anchors[right[None, :], band] == anchor))
     return left[first], right[second]
 

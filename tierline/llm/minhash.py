@@ -43,7 +43,12 @@ class ShingleSets:
         starts = self.offsets[:-1][self.sizes > 0]
         return np.column_stack([np.add.reduceat(values, starts) for values in (self.hashes, mix(self.hashes))])
 
-    def overlaps(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    def similarities(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        """The Jaccard similarity of each pair of non-empty sets."""
+        common = self._overlaps(first, second)
+        return common / (self.sizes[first] + self.sizes[second] - common)
+
+    def _overlaps(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
         """The number of n-grams that each pair of sets has in common."""
         if len(first) <= _DENSE_PAIRS_PER_SET * len(self.offsets):
             return np.array([len(np.intersect1d(self[a], self[b], assume_unique=True)) for a, b in zip(first, second)])
@@ -90,7 +95,7 @@ class Banding:
 
     @classmethod
     def for_recall(cls, threshold: float, recall: float, max_hashes: int = 192) -> Banding:
-        """The most selective banding within ``max_hashes`` that finds a pair at ``threshold`` with chance ``recall``."""
+        """The most selective banding within ``max_hashes`` that has this ``recall`` at the ``threshold``."""
         if not (0 < threshold <= 1 and 0 < recall < 1):
             raise ValueError("the threshold must lie in (0, 1] and the recall in (0, 1)")
         for rows in range(max_hashes, 0, -1):
