@@ -39,7 +39,9 @@ def ranked_grams(text: str, length: int) -> dict[str, int]:
 def test_scores_are_the_out_of_place_distances(profiles):
     plain = {lang: ranked_grams(" ".join(t for t, stated in EXAMPLES if stated == lang), 300) for lang in SYLLABLES}
     texts = [prose(50, size, parts).title() for parts in SYLLABLES.values() for size in (1, 8, 400)]
-    for text, language, score, _ in zip(texts, *identify_texts(profiles, pa.array(texts), 100)):
+    batches = texts, [prose(51, 70_000)]
+    identified = [row for batch in batches for row in zip(batch, *identify_texts(profiles, pa.array(batch), 100))]
+    for text, language, score, _ in identified:
         own = ranked_grams(text, 100)
         distances = {
             lang: sum(abs(ranks[gram] - rank) if gram in ranks else 300 for gram, rank in own.items())

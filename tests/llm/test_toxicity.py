@@ -26,7 +26,7 @@ def model(spark):
 
 
 def test_offending_sentences_are_located_from_document_labels_alone(spark, model):
-    text = f"İ😀 {prose(2000, 300)}. You are a BLORG! Take no mike.\nsuch snarfish ra\n{prose(2001, 30_000)}"
+    text = f"İ😀 {prose(2000, 300)}. You are a BLORG! {prose(2001, 90_000)}\nsuch snarfish ra\nTake no mike."
     scored = with_toxicity(documents(spark, [(1, text)]), model).first()
     assert scored.predicted == 1
     sentences = [text[span.start : span.start + span.length] for span in scored.offending]

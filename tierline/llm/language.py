@@ -24,6 +24,8 @@ LANGUAGES = "lang_pred string, score double, margin double"
 UNDETERMINED = "und"
 DOCUMENT_GRAMS = 400
 
+_IN_WORD, _BETWEEN_WORDS = r"[\p{L}\p{M}]", r"[^\p{L}\p{M}]"
+
 # A task passes its counts on once it holds this many, so its memory does not grow with its input.
 _HELD_COUNTS = 1 << 21
 
@@ -112,8 +114,8 @@ def identify_texts(
     profiles: LanguageProfiles, texts: pa.Array, document_grams: int
 ) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """The three columns of ``with_language`` for one slice of texts."""
-    characters = Characters.of(texts)
-    owners, grams, places = _document_profiles(characters, profiles.longest_gram, document_grams)
+    keys, counts, has_letter = _counts_by_text(texts, profiles.longest_gram)
+    owners, grams, places = _document_profiles(keys, counts, document_grams)
     columns = profiles.grams.get_indexer(grams)
     farthest = np.maximum(np.bincount(owners, minlength=len(texts)), 1) * profiles.length
     # Two further rows of zeros make sure that there is a best language and a runner-up.
@@ -122,7 +124,6 @@ def identify_texts(
         found = ranks[columns]
         out_of_place = np.where(found < 0, profiles.length, np.minimum(np.abs(found - places), profiles.length))
         closeness[language] = 1 - np.bincount(owners, out_of_place, len(texts)) / farthest
-    has_letter = np.logical_or.reduceat(characters.matching(r"\p{L}"), characters.offsets[:-1])
     second, best = np.sort(closeness * has_letter, axis=0)[-2:]
     chosen = np.where(has_letter, closeness.argmax(axis=0), len(profiles.languages))
     return pa.array([*profiles.languages, UNDETERMINED]).take(chosen), best, best - second
@@ -130,7 +131,7 @@ def identify_texts(
 
 def _grams(characters: Characters, longest: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Per length, a 32-bit hash of the characters from each position on, and whether they are an n-gram."""
-    is_letter = characters.matching(r"[\p{L}\p{M}]")
+    is_letter = characters.matching(_IN_WORD)
     codes = np.where(is_letter, characters.codes, ord(" ")).view(np.uint64)
     state, is_gram = codes * GOLDEN, is_letter
     yield state >> 32, is_gram
@@ -141,17 +142,26 @@ def _grams(characters: Characters, longest: int) -> Iterator[tuple[np.ndarray, n
         yield state >> 32, is_gram
 
 
-def _document_profiles(characters: Characters, longest: int, limit: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _counts_by_text(texts: pa.Array, longest: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Keys that join a text's number and an n-gram's hash, how often each occurs, and which texts have a letter."""
+    counted, has_letter = [], False
+    for characters in Characters.in_parts(texts, _BETWEEN_WORDS):
+        has_letter |= np.logical_or.reduceat(characters.matching(r"\p{L}"), characters.offsets[:-1])
+        # The line break before a text is the blank before its first word.
+        lengths = np.append(np.diff(characters.offsets), 1)
+        prefixes = np.repeat(np.arange(len(lengths), dtype=np.uint64) << 32, lengths)
+        for hashes, is_gram in _grams(characters, longest):
+            counted.append(np.unique((hashes | prefixes[: len(hashes)])[is_gram], return_counts=True))
+        keys, counts = map(np.concatenate, zip(*counted))
+        if characters.skipped:
+            keys, numbers = np.unique(keys, return_inverse=True)
+            counts = np.bincount(numbers, counts).astype(np.int64)
+        counted = [(keys, counts)]
+    return keys, counts, has_letter
+
+
+def _document_profiles(keys: np.ndarray, counts: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The text, the hash and the rank of each text's ``limit`` most frequent n-grams."""
-    texts = len(characters.offsets) - 1
-    # The line break before a text is the blank before its first word.
-    lengths = np.append(np.diff(characters.offsets), 1)
-    prefixes = np.repeat(np.arange(texts + 1, dtype=np.uint64) << 32, lengths)
-    counted = [
-        np.unique((hashes | prefixes[: len(hashes)])[is_gram], return_counts=True)
-        for hashes, is_gram in _grams(characters, longest)
-    ]
-    keys, counts = map(np.concatenate, zip(*counted))
     # A slice has many short texts or few long ones, so the text's number and the count share 32 bits.
     ceiling = int(counts.max(initial=0)) + 1
     ordered = np.sort(((keys >> 32) * ceiling + (ceiling - 1 - counts).astype(np.uint64)) << 32 | keys & 0xFFFFFFFF)
@@ -164,8 +174,8 @@ def _document_profiles(characters: Characters, longest: int, limit: int) -> tupl
 def _counts_by_language(batch: pa.RecordBatch, longest: int) -> Iterator[pa.RecordBatch]:
     for language in batch["lang"].unique():
         texts = batch["text"].filter(pc.equal(batch["lang"], language))
-        for rows in text_slices(texts):
-            for hashes, is_gram in _grams(Characters.of(texts[rows]), longest):
+        for part in (part for rows in text_slices(texts) for part in Characters.in_parts(texts[rows], _BETWEEN_WORDS)):
+            for hashes, is_gram in _grams(part, longest):
                 grams, counts = np.unique(hashes.astype(np.uint32)[is_gram], return_counts=True)
                 columns = [pa.repeat(language, len(grams)), grams.astype(np.int64), counts]
                 yield pa.record_batch(columns, names=["lang", "gram", "seen"])

@@ -28,7 +28,7 @@ class ShingleSets:
     @classmethod
     def of(cls, texts: pa.Array, words: int) -> ShingleSets:
         """Words are lower-cased and separated by white space. A text with fewer than ``words`` is one n-gram."""
-        hashes, sizes = zip(*[_shingles(Characters.of(texts[rows]), words) for rows in text_slices(texts)])
+        hashes, sizes = zip(*[_shingles(texts[rows], words) for rows in text_slices(texts)])
         return cls(np.concatenate(hashes), offsets_of(np.concatenate(sizes)))
 
     @property
@@ -69,9 +69,18 @@ class ShingleSets:
         return common[first, second]
 
 
-def _shingles(characters: Characters, words: int) -> tuple[np.ndarray, np.ndarray]:
-    starts, ends = characters.runs(r"\S")
-    word_hashes, word_offsets = characters.hashes(starts, ends), np.searchsorted(starts, characters.offsets)
+def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all words, and each text's offset among them."""
+    hashes, offsets = [], 0
+    for characters in Characters.in_parts(texts, r"\s"):
+        starts, ends = characters.runs(r"\S")
+        hashes.append(characters.hashes(starts, ends))
+        offsets += np.searchsorted(starts, characters.offsets)
+    return np.concatenate(hashes), offsets
+
+
+def _shingles(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
+    word_hashes, word_offsets = _words(texts)
     lengths = np.diff(word_offsets)
     counts = np.maximum(lengths - words + 1, np.minimum(lengths, 1))
     first, stop = np.repeat(word_offsets[:-1], counts) + places_within(counts), np.repeat(word_offsets[1:], counts)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import sys
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache, cached_property, lru_cache
 
@@ -65,17 +66,27 @@ def _powers(count: int) -> tuple[np.ndarray, np.ndarray]:
 class Characters:
     """The lower-cased code points of some texts, with a line break before and after each text.
 
-    Text ``i`` starts at ``offsets[i]`` and keeps its length. Null counts as empty.
+    Text ``i`` starts at ``offsets[i]`` and keeps its length. Null counts as empty. If this is only a
+    part of one long text, ``skipped`` characters came before it.
     """
 
     codes: np.ndarray
     offsets: np.ndarray
+    skipped: int = 0
 
     @classmethod
-    def of(cls, texts: pa.Array) -> Characters:
-        strings = texts.fill_null("").to_pylist()
+    def of(cls, strings: list[str], skipped: int = 0) -> Characters:
         codes = _lower_case().take(code_points("\n".join(["", *strings, ""])))
-        return cls(codes, offsets_of([len(string) + 1 for string in strings]) + 1)
+        return cls(codes, offsets_of([len(string) + 1 for string in strings]) + 1, skipped)
+
+    @classmethod
+    def in_parts(cls, texts: pa.Array, boundary: str) -> Iterator[Characters]:
+        """One slice of texts. A long text is alone in its slice, and is cut after matches of ``boundary``."""
+        strings, start = texts.fill_null("").to_pylist(), 0
+        while len(strings) == 1 and (found := regex.search(boundary, strings[0], pos=start + SLICE_BYTES)):
+            yield cls.of([strings[0][start : found.end()]], start)
+            start = found.end()
+        yield cls.of([string[start:] for string in strings], start)
 
     def matching(self, pattern: str) -> np.ndarray:
         return character_class(pattern).take(self.codes)
@@ -93,5 +104,5 @@ class Characters:
 
     @cached_property
     def _polynomial(self) -> tuple[np.ndarray, np.ndarray]:
-        powers, inverse_powers = _powers(max(len(self.codes), SLICE_BYTES))
+        powers, inverse_powers = _powers(max(len(self.codes), 2 * SLICE_BYTES))
         return np.cumsum(self.codes.view(np.uint64) * powers[: len(self.codes)]), inverse_powers

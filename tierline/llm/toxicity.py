@@ -27,8 +27,8 @@ from tierline.runtime import cached
 
 SCORES = "score double, predicted int, offending array<struct<start: int, length: int, score: double>>"
 
-# Stems let one insult vouch for its inflections and misspellings.
-STEM_LENGTHS = (4, 5, 6)
+# A stem is the start of a longer word. Stems let one insult vouch for its inflections and misspellings.
+STEM_LENGTHS = range(3, 9)
 
 # The weight at which a sentence is about as likely toxic as not.
 EVIDENCE = 6.0
@@ -91,27 +91,29 @@ def _scores(documents: DataFrame, model: ToxicityModel, threshold: float, text:
 
 def score_texts(model: ToxicityModel, texts: pa.Array, threshold: float) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     """The three columns of ``with_toxicity`` for some texts."""
-    sentences = _Sentences(texts)
-    owners, features = sentences.occurrences(pd.Index(model.features))
-    hazards = _hazard(np.bincount(owners, model.weights[features], len(sentences.documents)))
-    scores = 1 - (1 - model.leak) * np.exp(-np.bincount(sentences.documents, hazards, len(texts)))
+    known, suspects = pd.Index(model.features), []
+    for sentences in map(_Sentences, Characters.in_parts(texts, r"\n|\p{Sentence_Terminal} ")):
+        owners, features = sentences.occurrences(known)
+        chosen, numbers = np.unique(owners, return_inverse=True)
+        suspects.append((*sentences.places(chosen), _hazard(np.bincount(numbers, model.weights[features]))))
+    documents, starts, lengths, hazards = map(np.concatenate, zip(*suspects))
+
+    scores = 1 - (1 - model.leak) * np.exp(-np.bincount(documents, hazards, len(texts)))
     chances, worst = -np.expm1(-hazards), np.zeros(len(texts))
-    np.maximum.at(worst, sentences.documents, chances)
-    bars = np.where(scores >= threshold, np.minimum(worst, threshold), np.inf)
-    found = np.flatnonzero((chances >= bars[sentences.documents]) & (chances > 0))
-    spans = pa.StructArray.from_arrays([*sentences.spans(found), chances[found]], ["start", "length", "score"])
-    offending = list_rows(spans, np.searchsorted(sentences.documents[found], np.arange(len(texts) + 1)))
+    np.maximum.at(worst, documents, chances)
+    found = np.flatnonzero(chances >= np.where(scores >= threshold, np.minimum(worst, threshold), np.inf)[documents])
+    spans = pa.StructArray.from_arrays([starts[found], lengths[found], chances[found]], ["start", "length", "score"])
+    offending = list_rows(spans, np.searchsorted(documents[found], np.arange(len(texts) + 1)))
     return scores, (scores >= threshold).astype(np.int32), offending
 
 
 def fit_noisy_or(texts: pa.Array, is_toxic: np.ndarray, sparsity: float) -> ToxicityModel:
     """Maximise the penalised likelihood of the document labels with projected Adam steps."""
-    slices = [(rows.start, _Sentences(texts[rows])) for rows in text_slices(texts)]
-    features = _suspect_features(slices, is_toxic)
+    features = _suspect_features(texts, is_toxic)
     if features.empty:
         return ToxicityModel(features.to_numpy(), np.empty(0), float(is_toxic.mean()) if len(texts) else 0.0)
     owners, columns, documents, sentence_count = [], [], [], 0
-    for first, sentences in slices:
+    for first, sentences in _sliced(texts):
         holders, found = sentences.occurrences(features)
         suspect, renumbered = np.unique(holders, return_inverse=True)
         owners.append(renumbered + sentence_count)
@@ -143,12 +145,17 @@ def _hazard(evidence: np.ndarray) -> np.ndarray:
     return np.logaddexp(0, evidence - EVIDENCE) - np.logaddexp(0, -EVIDENCE)
 
 
-def _suspect_features(slices: list[tuple[int, _Sentences]], is_toxic: np.ndarray) -> pd.Index:
+def _sliced(texts: pa.Array) -> Iterator[tuple[int, _Sentences]]:
+    """The sentences of each slice of texts, after the number of its first text."""
+    return ((rows.start, _Sentences(Characters.of(texts[rows].to_pylist()))) for rows in text_slices(texts))
+
+
+def _suspect_features(texts: pa.Array, is_toxic: np.ndarray) -> pd.Index:
     """The features of two or more toxic documents that are at least four times as common there as in clean ones."""
-    in_toxic = [np.unique(part.features[is_toxic[part.documents[part.owners] + first]]) for first, part in slices]
+    in_toxic = [pd.unique(sentences.features) for _, sentences in _sliced(texts.filter(is_toxic))]
     features = pd.Index(np.unique(np.concatenate([np.empty(0, np.uint64), *in_toxic])))
     holders = np.zeros((2, len(features)), np.int64)
-    for first, sentences in slices:
+    for first, sentences in _sliced(texts):
         documents, found = sentences.occurrences(features, per_document=True)
         np.add.at(holders, (is_toxic[documents + first].astype(np.intp), found), 1)
     clean, toxic = holders
@@ -161,8 +168,7 @@ class _Sentences:
     A sentence ends at a line break, or at a closing mark that is followed by white space or is not ASCII.
     """
 
-    def __init__(self, texts: pa.Array) -> None:
-        characters = Characters.of(texts)
+    def __init__(self, characters: Characters) -> None:
         codes = characters.codes
         marks = np.flatnonzero(characters.matching(r"[\p{Sentence_Terminal}\n]"))
         is_break = codes[marks] == ord("\n")
@@ -172,13 +178,14 @@ class _Sentences:
         starts, ends = characters.runs(r"[\p{L}\p{M}\p{N}]")
         next_stop = np.searchsorted(stops, starts, "right")
         is_first = np.diff(next_stop, prepend=-1) > 0
-        self._starts, self._ends, self._offsets = starts[is_first], stops[next_stop[is_first]], characters.offsets
+        self._starts, self._ends = starts[is_first], stops[next_stop[is_first]]
+        self._origins = characters.offsets - characters.skipped
         self.documents = np.searchsorted(characters.offsets, self._starts, "right") - 1
 
         sentence = np.cumsum(is_first, dtype=np.int32) - 1
         owners, features = [sentence], [characters.hashes(starts, ends)]
         for length in STEM_LENGTHS:
-            words = np.flatnonzero(ends - starts >= length)
+            words = np.flatnonzero(ends - starts > length)
             owners.append(sentence[words])
             features.append(~characters.hashes(starts[words], starts[words] + length))
         self.owners, self.features = np.concatenate(owners), np.concatenate(features)
@@ -190,10 +197,10 @@ class _Sentences:
         pairs = pd.unique((self.documents[owners] if per_document else owners) << 32 | numbers[numbers >= 0])
         return pairs >> 32, pairs & 0xFFFFFFFF
 
-    def spans(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The chosen sentences' starts within their texts, and their lengths."""
-        starts = self._starts[chosen] - self._offsets[self.documents[chosen]]
-        return starts.astype(np.int32), (self._ends[chosen] - self._starts[chosen]).astype(np.int32)
+    def places(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The chosen sentences' texts, their starts within those, and their lengths."""
+        documents, starts = self.documents[chosen], self._starts[chosen]
+        return documents, np.int32(starts - self._origins[documents]), np.int32(self._ends[chosen] - starts)
 
 
 def _training_sample(documents: DataFrame, labels: DataFrame, class_rows: int, class_bytes: int) -> pa.Table:
