@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tierline.llm.sampling import draw
 from tierline.llm.tasks import ROW_BYTES, binary_rows, flat_values, list_rows, with_computed
 from tierline.llm.text import valid_text
 from tierline.llm.tokenizer import Vocabulary
@@ -67,8 +68,7 @@ def _range_bounds(texts: DataFrame, range_bytes: int) -> np.ndarray:
         ranges = min(math.ceil(total / range_bytes), MAX_RANGES)
         if ranges < 2:
             return np.empty(0, np.int64)
-        draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 52)) / (1 << 52)
-        hits = F.floor(F.col("weight") * (ranges * SAMPLES_PER_RANGE / total) + draw)
+        hits = F.floor(F.col("weight") * (ranges * SAMPLES_PER_RANGE / total) + draw("doc_id"))
         sample = sizes.select("doc_id", hits.alias("hits")).where("hits > 0").toArrow()
     ids = np.sort(np.repeat(sample["doc_id"].to_numpy(), sample["hits"].to_numpy()))
     return np.unique(ids[np.arange(1, ranges) * len(ids) // ranges]) if len(ids) else ids

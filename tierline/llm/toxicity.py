@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tierline.llm.sampling import lowest_draws
 from tierline.llm.tasks import ROW_BYTES, computed, list_rows, text_slices, with_fields
 from tierline.llm.text import Characters, valid_text
 from tierline.runtime import cached
@@ -207,9 +208,9 @@ def _training_sample(documents: DataFrame, labels: DataFrame, class_rows: int, c
     """Rows ``(text, toxic)``. The ids are chosen first, so no text outside the sample is shuffled."""
     verdicts = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
     present = verdicts.join(documents.select("doc_id"), "doc_id", "left_semi")
-    order = [F.xxhash64("doc_id"), F.col("doc_id")]
     with cached(present):
-        toxic, clean = (present.where(test).orderBy(order).limit(class_rows) for test in ("toxic", "NOT toxic"))
+        classes = map(present.where, ("toxic", "NOT toxic"))
+        toxic, clean = (lowest_draws(rows, class_rows, rows.count(), "doc_id") for rows in classes)
         texts = documents.select("doc_id", F.coalesce(valid_text("text"), F.lit("")).alias("text"))
         drawn = texts.join(F.broadcast(toxic.union(clean)), "doc_id").withColumn("draw", F.xxhash64("doc_id", "text"))
         with cached(drawn.dropDuplicates(["draw"])) as candidates:

@@ -15,6 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tierline.llm.sampling import lowest_draws
 from tierline.llm.tasks import places_within
 
 # The most pairs of vectors whose products a task holds at a time.
@@ -37,9 +38,9 @@ def one_per_id(vectors: DataFrame) -> DataFrame:
     return vectors.groupBy("id").agg(F.min("vector").alias("vector"))
 
 
-def hashed_sample(vectors: DataFrame, count: int) -> pa.Table:
-    """Collect at most ``count`` rows, the same ones however the table is partitioned."""
-    return vectors.orderBy(F.xxhash64("id", "vector")).limit(count).toArrow()
+def hashed_sample(vectors: DataFrame, count: int, total: int | None = None) -> pa.Table:
+    """Collect at most ``count`` of the ``total`` rows, which are counted if that is not given."""
+    return lowest_draws(vectors, count, total or vectors.count(), "id", "vector").toArrow()
 
 
 def as_matrix(vectors: pa.Array | pa.ChunkedArray, width: int, dtype: type = np.float64) -> np.ndarray:
@@ -87,7 +88,7 @@ class Sphere:
     def fit_centres(self, data: DataFrame, most: int) -> np.ndarray:
         """Spherical k-means on a bounded sample: as many centres as the square root of the rows, or ``most``."""
         count = min(math.isqrt(self.rows), most)
-        sample = hashed_sample(data, min(count * SAMPLE_PER_CENTRE, MAX_SAMPLE_VALUES // (self.width + 1)))
+        sample = hashed_sample(data, min(count * SAMPLE_PER_CENTRE, MAX_SAMPLE_VALUES // (self.width + 1)), self.rows)
         points = self.data_points(sample["vector"])
         if not len(points):
             return np.zeros((1, self.width + 1))
