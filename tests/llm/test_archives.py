@@ -32,15 +32,16 @@ def test_each_file_in_a_stream_is_parsed_by_its_own_version():
     odd = record(1, "http://example.org/a b", PAGE, "199611041421", "text/html; charset=x")
     stream = description(1) + odd + description(2) + record(2, "http://example.org/", b"")
     _, first, _, second = records = list(ArcReader(io.BytesIO(stream)))
-    assert (first.url, first.fields["content_type"], first.body) == ("http://example.org/a b", "text/html; charset=x", PAGE)
-    assert first.captured_at == datetime(1996, 11, 4, 14, 21)
+    assert (first.url, first.fields["content_type"]) == ("http://example.org/a b", "text/html; charset=x")
+    assert (first.captured_at, first.body) == (datetime(1996, 11, 4, 14, 21), PAGE)
     assert (second.fields["result_code"], second.fields["content_type"], second.body) == ("200", "text/html", b"")
     assert all(stream[found.offset :].startswith(found.url.encode()) for found in records)
 
 
 def test_parsing_resumes_after_damage():
     cut_short = b"http://example.org/c 192.0.2.1 19961104142103 text/html 999999999999999\nend"
-    reader = ArcReader(io.BytesIO(description(1) + b"rubbish\n" + record(1, "dns:b", b"x", "19961399000000") + cut_short))
+    stream = description(1) + b"rubbish\n" + record(1, "dns:b", b"x", "19961399000000") + cut_short
+    reader = ArcReader(io.BytesIO(stream))
     _, dated_wrongly, last = reader
     assert (dated_wrongly.captured_at, dated_wrongly.is_truncated) == (None, False)
     assert (last.body, last.is_truncated, reader.skipped_bytes) == (b"end", True, 8)

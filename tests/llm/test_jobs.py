@@ -44,7 +44,8 @@ def test_held_out_languages_are_recognised(spark, data_dir):
 def test_held_out_toxic_documents_are_caught_and_clean_ones_spared(spark):
     data_dir = sample_dir("sf0.1")
     labels = queries.read_table(spark, data_dir, "labels")
-    outcomes = bag(queries.toxicity_scores(spark, data_dir).where("held_out").join(labels, "doc_id"), "toxic", "predicted")
+    judged = queries.toxicity_scores(spark, data_dir).where("held_out").join(labels, "doc_id")
+    outcomes = bag(judged, "toxic", "predicted")
     assert outcomes[1, 1] > 0.85 * (outcomes[1, 1] + outcomes[1, 0])
     assert outcomes[0, 1] < 0.01 * outcomes[0, 0]
 

@@ -35,7 +35,8 @@ def test_offending_sentences_are_located_from_document_labels_alone(spark, model
 
 def test_sentences_combine_by_noisy_or(spark, model):
     texts = ["", "a blorg.", "the grumpus.", "a blorg. the grumpus."]
-    leak, first, second, both = (1 - row.score for row in with_toxicity(documents(spark, list(enumerate(texts))), model).collect())
+    scored = with_toxicity(documents(spark, list(enumerate(texts))), model)
+    leak, first, second, both = (1 - row.score for row in scored.collect())
     assert both == pytest.approx(first * second / leak)
 
 

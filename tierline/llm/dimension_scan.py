@@ -119,8 +119,8 @@ class ListIndex:
         lower id, and a query never finds its own. Queries are left out on the same grounds as indexed rows.
         """
         space, queries = self._space, _searchable(queries)
-        counted = self.rows.groupBy("list").count().toArrow()
-        sizes = np.bincount(counted["list"].to_numpy(), counted["count"].to_numpy(), len(space.centres)).astype(np.int64)
+        counted, sizes = self.rows.groupBy("list").count().toArrow(), np.zeros(len(space.centres), np.int64)
+        sizes[counted["list"].to_numpy()] = counted["count"].to_numpy()
         routed = _routed(one_per_id(queries), space, sizes, self._probes(queries, k, scan), k, scan.task_rows)
         asking = materialize(routed).withColumn("shard", F.explode("shards")).drop("shards")
 

@@ -119,4 +119,5 @@ def dropout_segmentation(spark: SparkSession, data_dir: str) -> DataFrame:
     """One epoch's pieces of each document at a merge-dropout of 0.1, and whether they spell its text again."""
     model = PieceModel.read(vocabulary_file(PIECE_MODEL))
     decoded = with_decoded_text(with_pieces(_documents(spark, data_dir), model, dropout=0.1, seed=0), model)
-    return decoded.selectExpr("doc_id", "piece_ids", "array_size(piece_ids) AS n_pieces", "decoded <=> text AS lossless")
+    checked = decoded.withColumns({"n_pieces": F.array_size("piece_ids"), "lossless": F.expr("decoded <=> text")})
+    return checked.select("doc_id", "piece_ids", "n_pieces", "lossless")

@@ -26,6 +26,9 @@ ROW_BYTES = 64
 
 _BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
 
+# Takes one Arrow array per input and yields tuples of result arrays for consecutive rows.
+Kernel = Callable[..., Iterator[tuple]]
+
 _supplied: WeakSet[SparkContext] = WeakSet()
 
 
@@ -50,11 +53,8 @@ def _library_archive() -> bytes:
     return content.getvalue()
 
 
-def computed(spark: SparkSession, compute: Callable[..., Iterator[tuple]], schema: str, *inputs: Column | str) -> Column:
-    """A struct column with the fields of ``schema``, from an Arrow function.
-
-    ``compute`` takes one Arrow array per input and yields tuples of result arrays for consecutive rows.
-    """
+def computed(spark: SparkSession, compute: Kernel, schema: str, *inputs: Column | str) -> Column:
+    """A struct column with the fields of ``schema``, from an Arrow function."""
     prepare(spark)
     struct = as_schema(schema)
     names = struct.names
@@ -72,9 +72,7 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     return widened.drop(*widened.schema[held].dataType.names).select("*", f"{held}.*").drop(held)
 
 
-def with_computed(
-    rows: DataFrame, compute: Callable[..., Iterator[tuple]], schema: str, *inputs: Column | str
-) -> DataFrame:
+def with_computed(rows: DataFrame, compute: Kernel, schema: str, *inputs: Column | str) -> DataFrame:
     """Add the ``computed`` columns to ``rows``. Nothing is shuffled."""
     return with_fields(rows, computed(rows.sparkSession, compute, schema, *inputs))
 

@@ -39,7 +39,7 @@ _TILE = ("group", "block", "slice")
 
 @dataclass(frozen=True)
 class Tiling:
-    """A task compares about ``queries`` queries with about ``rows`` rows. At most ``pivots`` squared bounds are held."""
+    """A task takes about ``queries`` queries and ``rows`` rows. At most ``pivots`` squared bounds are broadcast."""
 
     queries: int = 4096
     rows: int = 4096
