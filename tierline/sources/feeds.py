@@ -150,7 +150,8 @@ class Feed:
         lines = spark.read.text(paths).where(F.expr("_metadata.file_block_start = 0") & has_content(F.col("value")))
         if comment := self.options.get("comment"):
             lines = lines.where(~F.col("value").startswith(comment))
-        ranked = lines.selectExpr("_metadata.file_path", "xxhash64(value) AS line", "monotonically_increasing_id() AS n")
+        hashed = lines.selectExpr("_metadata.file_path", "xxhash64(value) AS line")
+        ranked = hashed.withColumn("n", F.monotonically_increasing_id())
         layouts = defaultdict(list)
         for address, header in sorted(ranked.groupBy("file_path").agg(F.min_by("line", "n")).collect()):
             layouts[header].append(escape_glob(unquote(address)))
