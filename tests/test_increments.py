@@ -10,7 +10,7 @@ import pytest
 
 from tests.support import bag, frame, sample_dir, setting
 from tierline import Versioning
-from tierline.operators.merge import apply_changes, merge_into
+from tierline.operators.merge import apply_changes, delete_keys, merge_into
 from tierline.operators.sieve import Sieve
 from tierline.plans import gold, rollups, summaries
 from tierline.queries import aggregates, versions
@@ -78,6 +78,8 @@ def test_a_lifetime_refresh_opens_no_old_silver_file_and_changes_only_active_gue
     assert bag(refreshed.read(), *shown) == {(7, 2, 3.0, 2, True): 1, (8, 1, 1.0, 1, False): 1}
     assert bag(refreshed.changes(since=1), "user_id") == {(7,): 2}
     assert rollups.refresh_guest_lifetime(source, target).version == refreshed.version
+    delete_keys(source, frame(spark, "property_id long", [(1,)]))
+    assert bag(rollups.refresh_guest_lifetime(source, target).read(), *shown) == {(7, 0, None, 1, None): 1}
 
 
 def test_an_arriving_property_moves_totals_without_a_look_at_the_bookings(spark, lake):
@@ -123,6 +125,8 @@ def test_a_resent_payment_refreshes_the_booking_that_it_leaves_and_no_other(spar
     assert bag(refreshed.read(), "booking_id", "charged") == {(10, 0.0): 1, (20, 5.0): 1, (30, 5.0): 1}
     assert bag(refreshed.changes(since=1), "booking_id") == {(10,): 2, (30,): 1}
     assert rollups.refresh_booking_lifecycles(feeds, target).version == refreshed.version
+    delete_keys(feeds["payments"], frame(spark, "payment_id long", [(1,)]))
+    assert bag(rollups.refresh_booking_lifecycles(feeds, target).read(), "booking_id") == {(20,): 1}
 
 
 def test_the_affected_months_reach_the_scan_as_ranges(spark):

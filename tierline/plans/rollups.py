@@ -8,11 +8,10 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierline.errors import ProgressMismatch
 from tierline.functions.bookings import booking_totals, summed_totals
 from tierline.functions.columns import as_schema, conform, no_rows
 from tierline.operators.dedupe import Versioning
-from tierline.operators.merge import apply_changes, fold_into
+from tierline.operators.merge import apply_changes, fold_into, rewrite
 from tierline.operators.sieve import Sieve
 from tierline.plans.gold import Summary, bookmark, changes_pending, rebuild, refresh, restate, whole_source
 from tierline.plans.summaries import TOTALS, by_calendar_month, count_and_revenue
@@ -31,19 +30,28 @@ def refresh_guest_lifetime(bookings: Table, target: Table) -> Snapshot:
     """Fold the bookings appended since the last refresh into each guest's lifetime totals.
 
     The distinct pairs of guest and property are kept in ``<target>_properties``; a guest's
-    ``property_count`` grows by the pairs that are new there.
+    ``property_count`` grows by the pairs that are new there. What is folded in cannot be taken out,
+    so both tables are recomputed if ``bookings`` has been rebuilt, corrected or erased from.
     """
     origin, state = bookings.snapshot(), target.create_if_missing(as_schema(GUEST_LIFETIME))
     if state.covers(bookmark(origin)):
         return state
-    pairs = _add_unseen_pairs(origin, _companion(state, "properties"))
+    pair_table = Table(target.spark, f"{target.path}_properties")
+    is_folded = _follows(state, origin) and pair_table.exists() and _follows(state, pair_table.snapshot())
+    rows = _appended(origin, state) if is_folded else whole_source(origin)
+    if not is_folded:
+        pair_table.drop()
+    pairs = _add_unseen_pairs(origin, pair_table)
+
     dates = F.min("created_at").alias("first_booked_at"), F.max("created_at").alias("last_booked_at")
-    booked = _appended(origin, state).where("user_id IS NOT NULL").groupBy("user_id").agg(*booking_totals(), *dates)
+    booked = rows.where("user_id IS NOT NULL").groupBy("user_id").agg(*booking_totals(), *dates)
     visited = _appended(pairs, state).groupBy("user_id").agg(F.count("*").alias("property_count"))
-    partial = conform(booked.join(visited, "user_id", "left").fillna(0, ["property_count"]), GUEST_LIFETIME)
+    totals = conform(booked.join(visited, "user_id", "left").fillna(0, ["property_count"]), GUEST_LIFETIME)
+    if not is_folded:
+        return rewrite(state, state.folders, totals, ["user_id"], bookmark(origin, pairs))
     folds = {"property_count": F.sum, "first_booked_at": F.min, "last_booked_at": F.max}
     combine = [*summed_totals(), *[fold(name).alias(name) for name, fold in folds.items()]]
-    return fold_into(state, partial, ["user_id"], combine, bookmark(origin, pairs))
+    return fold_into(state, totals, ["user_id"], combine, bookmark(origin, pairs))
 
 
 def _add_unseen_pairs(origin: Snapshot, pairs: Table) -> Snapshot:
@@ -136,6 +144,7 @@ _BOOKING_LIFECYCLES = Summary(
     keys=("booking_id",),
     assign=lambda facts: facts.where("booking_id IS NOT NULL"),
     aggregate=_lifecycles,
+    drop_empty=True,
 )
 
 
@@ -147,7 +156,12 @@ def refresh_booking_lifecycles(feeds: Mapping[str, Table], target: Table) -> Sna
     that a resent payment or review has left.
     """
     origins = {name: feeds[name].snapshot() for name in LIFECYCLE_FEEDS}
-    facts = _companion(target.create_if_missing(as_schema(_BOOKING_LIFECYCLES.schema)), "facts")
+    facts = Table(target.spark, f"{target.path}_facts", change_feed=True)
+    if facts.exists() and not all(_follows(facts.snapshot(), origin) for origin in origins.values()):
+        # The facts start afresh, but not before it is certain that all rows are still there.
+        for origin in origins.values():
+            whole_source(origin)
+        facts.drop()
     state, note = facts.create_if_missing(as_schema(_FACTS)), bookmark(*origins.values())
     if not state.covers(note):
         parts = [_AS_FACTS[name](_appended(origin, state)) for name, origin in origins.items()]
@@ -156,19 +170,13 @@ def refresh_booking_lifecycles(feeds: Mapping[str, Table], target: Table) -> Sna
     return refresh(_BOOKING_LIFECYCLES, facts, target)
 
 
-def _companion(state: Snapshot, purpose: str) -> Table:
-    """The intermediate table of a gold table, which starts afresh whenever that does."""
-    table = Table(state.table.spark, f"{state.table.path}_{purpose}", change_feed=True)
-    if state.version == NO_COMMIT:
-        table.drop()
-    return table
+def _follows(state: Snapshot, origin: Snapshot) -> bool:
+    """Whether a table was fed from ``origin``, and no row that it took in has been changed or erased there."""
+    seen = state.progress.get(origin.table_id)
+    return seen is not None and origin.last_version_of("merge", "erase") <= seen
 
 
 def _appended(origin: Snapshot, state: Snapshot) -> DataFrame:
-    """The rows of ``origin`` that ``state`` has not taken in. What is folded in cannot be taken out again."""
-    if state.version == NO_COMMIT:
-        return whole_source(origin)
-    seen = state.progress.get(origin.table_id)
-    if seen is None or origin.last_version_of("merge", "erase") > seen:
-        raise ProgressMismatch(f"{origin.table.path} was rebuilt or corrected; drop the gold table to rebuild it")
-    return origin.changes(since=seen + 1)
+    """The rows of ``origin`` that a table has not taken in; all of them if it is new."""
+    pending = changes_pending(origin, state)
+    return whole_source(origin) if pending is None else pending
