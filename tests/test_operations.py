@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from tests.support import bag, land
 from tierline import Feed, LayeredJob, cli
-from tierline.plans.catalog import LayerSchemas
 from tierline.plans.config import load_tasks
 from tierline.plans.maintenance import expire
 from tierline.plans.repair import REPAIRED, delivered_string, repair
@@ -60,15 +59,15 @@ def test_a_miswired_task_file_is_refused(lake, tmp_path, extra, complaint):
 
 def test_another_session_reads_current_tables_by_name_and_can_export_them(spark, lake):
     job, reader = LayeredJob.in_lake(lake, "bookings", summary=MONTHLY_BOOKINGS), spark.newSession()
-    layers = LayerSchemas(lake, uuid.uuid4().hex)
+    name = uuid.uuid4().hex
     for count, line in enumerate([BOOKING, BOOKING.replace("}", ', "note": "new"}')], start=1):
         land(job.feed.path, f"{count}.json", line)
         job.run()
-        layers.publish()
-        assert bag(reader.table(f"gold_{layers.name}.bookings_monthly")) == {(2024, 1, count, 2.0 * count): 1}
-        assert reader.table(f"silver_{layers.name}.bookings").columns == job.silver.read().columns
-    assert "(retention,90_days)" in str(reader.sql(f"DESCRIBE SCHEMA EXTENDED silver_{layers.name}").collect())
-    cli.main(["--lake", lake.root, "export", "--from-catalog", f"gold_{layers.name}", "bookings_monthly"])
+        cli.main(["--lake", lake.root, "--publish", name, "tables"])
+        assert bag(reader.table(f"gold_{name}.bookings_monthly")) == {(2024, 1, count, 2.0 * count): 1}
+        assert reader.table(f"silver_{name}.bookings").columns == job.silver.read().columns
+    assert "(retention,90_days)" in str(reader.sql(f"DESCRIBE SCHEMA EXTENDED silver_{name}").collect())
+    cli.main(["--lake", lake.root, "export", "--from-catalog", f"gold_{name}", "bookings_monthly"])
     assert spark.read.json(f"{lake.landing('bookings_monthly')}/batch_00.json").first().total_count == 2
 
 

@@ -31,11 +31,14 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tierline").setLevel(logging.INFO)
+    lake = Lake(build_session(), options.lake)
     try:
-        for line in options.command(Lake(build_session(), options.lake), options):
+        for line in options.command(lake, options):
             print(json.dumps(line))
     except Refusal as refusal:
         raise SystemExit(f"{type(refusal).__name__}: {refusal}") from refusal
+    if options.publish:
+        LayerSchemas(lake, options.publish, options.catalog).publish()
 
 
 def _run(lake: Lake, options: argparse.Namespace) -> Report:
@@ -48,8 +51,6 @@ def _run(lake: Lake, options: argparse.Namespace) -> Report:
     tasks = {name: task for name, task in tasks.items() if name in names and task.layer in options.layers}
     run_all(jobs, options.layers)
     run_tasks(tasks)
-    if options.publish:
-        LayerSchemas(lake, options.publish, options.catalog).publish()
     for job in jobs:
         yield from (_state(table.snapshot()) for layer in options.layers if (table := getattr(job, layer)))
     yield from ({"task": name, **_state(task.target.snapshot())} for name, task in tasks.items())
@@ -143,6 +144,8 @@ def _utc_time(text: str) -> datetime:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tierline", description=__doc__)
     parser.add_argument("--lake", required=True, help="root folder of the lake")
+    parser.add_argument("--publish", metavar="NAME", help="afterwards show all tables in the schemas LAYER_NAME")
+    parser.add_argument("--catalog", default="spark_catalog", help="the catalog of those schemas")
     commands = parser.add_subparsers(required=True)
 
     def command(handler, on_table: bool = False) -> argparse.ArgumentParser:
@@ -156,8 +159,6 @@ def _parser() -> argparse.ArgumentParser:
     run = command(_run)
     run.add_argument("job_file", help="TOML file with one section per table or task")
     run.add_argument("names", nargs="*", help="run only these tables or tasks")
-    run.add_argument("--publish", metavar="NAME", help="then name all tables in the schemas bronze_NAME and so on")
-    run.add_argument("--catalog", default="spark_catalog")
     run.add_argument("--layers", nargs="+", choices=LAYERS, default=LAYERS, help="run only these stages")
 
     export = command(_export)

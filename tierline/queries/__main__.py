@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,8 +21,10 @@ from tierline.queries import (
 )
 from tierline.session import build_session
 
+Job = Callable[[SparkSession, str], DataFrame]
 
-def all_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+
+def all_jobs() -> dict[str, Job]:
     """The public functions of the job modules, by name."""
     return {
         name: member
@@ -32,10 +34,12 @@ def all_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     }
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    parser = argparse.ArgumentParser(prog="python -m tierline.queries", description=__doc__)
+def main(
+    arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None, module: str = "tierline.queries"
+) -> None:
+    parser = argparse.ArgumentParser(prog=f"python -m {module}", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in all_jobs().items():
+    for name, job in (jobs or all_jobs()).items():
         command = commands.add_parser(name, help=job.__doc__.partition("\n")[0], description=job.__doc__)
         command.add_argument("data_dir", help="folder that holds TABLE.parquet for each delivered table")
         command.add_argument("--output", help="new folder for the whole result as Parquet; else some rows are shown")
