@@ -10,21 +10,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tierline.llm.jaccard_join import drop_near_duplicates
-from tierline.llm.language import keep_languages
-from tierline.llm.queries import language_profiles, read_table, sequence_layout, toxicity_model
-from tierline.llm.toxicity import drop_toxic
+from tierline.llm.language import keep_languages, train_profiles
+from tierline.llm.queries import read_table, sequence_layout
+from tierline.llm.toxicity import drop_toxic, train_toxicity
 from tierline.runtime import materialize, on_all_cores
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter, or resemble none of the languages that the corpus states."""
     docs = on_all_cores(docs)
-    return keep_languages(docs, language_profiles(docs))
+    return keep_languages(docs, train_profiles(docs))
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are more likely toxic than not, whether or not they have a label."""
-    return drop_toxic(docs, toxicity_model(docs, read_table(spark, sf_dir, "labels")))
+    return drop_toxic(docs, train_toxicity(docs, read_table(spark, sf_dir, "labels")))
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
