@@ -75,4 +75,5 @@ def test_the_filter_keeps_learnt_or_wanted_languages(spark, profiles):
 def test_nothing_to_learn_from(spark):
     unlearnt = train_profiles(frame(spark, "text string, lang string", []))
     assert with_language(documents(spark, [(1, "words")]), unlearnt).first().lang_pred == "und"
+    assert bag(keep_languages(documents(spark, [(1, "words"), (2, "12")]), unlearnt), "doc_id") == {(1,): 1}
     assert with_language(documents(spark, []), unlearnt).isEmpty()

@@ -17,7 +17,7 @@ from typing import BinaryIO
 
 from tierline.llm.storage import read_up_to
 
-_LONGEST_LINE = 1 << 16
+_LONGEST_LINE = 1 << 22
 
 # Old crawlers left spaces in URLs and content types, so those two fields take what the others leave.
 _START = r"(?P<url>\S.*?) (?P<ip>[0-9A-Fa-f.:]+|-) (?P<date>[0-9]{8,17}) (?P<content_type>\S.*?) "

@@ -96,7 +96,10 @@ def keep_languages(
     """The rows whose ``text`` is in a ``wanted`` language, by default any learnt one, with their columns unchanged.
 
     Texts without letters go, and so do those below ``min_score``, which resemble no learnt language.
+    If no language was learnt and none is asked for, nothing speaks against the others, and they stay.
     """
+    if wanted is None and not profiles.languages:
+        return documents.where(valid_text("text").rlike(r"\p{L}"))
     found = _languages(documents, profiles, DOCUMENT_GRAMS, "text")
     is_wanted = found["lang_pred"].isin(*(profiles.languages if wanted is None else wanted))
     return documents.where(is_wanted & (found["score"] >= min_score))

@@ -14,22 +14,19 @@ from pyspark.sql import functions as F
 
 from tierline.llm.dimension_scan import ListIndex
 from tierline.llm.jaccard_join import similarity_classes
-from tierline.llm.language import LanguageProfiles, train_profiles, with_language
+from tierline.llm.language import train_profiles, with_language
 from tierline.llm.merge_dropout import PieceModel, with_decoded_text, with_pieces
 from tierline.llm.packing import pack_in_order
 from tierline.llm.token_counts import with_token_counts
 from tierline.llm.token_files import read_token_files, write_token_files
 from tierline.llm.tokenizer import Vocabulary, vocabulary_file
-from tierline.llm.toxicity import ToxicityModel, train_toxicity, with_toxicity
+from tierline.llm.toxicity import train_toxicity, with_toxicity
 from tierline.llm.vectors import usable_vectors
 from tierline.llm.voronoi_join import voronoi_top_k
 from tierline.runtime import on_all_cores, work_folder
 
 BYTE_VOCABULARY, WORD_VOCABULARY, PIECE_MODEL = "byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model"
 
-# The fold that each model holds out, and the number of folds.
-TOXICITY_HELD_OUT, LANGUAGE_HELD_OUT = (0, 5), (1, 3)
-
 # Every twentieth embedding asks for its twenty nearest among all the others.
 IS_QUERY, NEIGHBOURS = "vec_id % 20 = 0", 20
 
@@ -47,32 +44,23 @@ def _in_fold(fold: int, folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
 
-def toxicity_model(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
-    """Train on the labels of four fifths of the documents."""
-    return train_toxicity(documents, labels.where(~_in_fold(*TOXICITY_HELD_OUT)))
-
-
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How likely each document is toxic, which sentences offend, and whether its label was held out."""
-    model = toxicity_model(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+    """How likely each document is toxic and which sentences offend; a fifth of the labels is held out."""
+    held_out, labels = _in_fold(0, folds=5), read_table(spark, data_dir, "labels")
+    model = train_toxicity(read_table(spark, data_dir, "documents"), labels.where(~held_out))
     scored = with_toxicity(_documents(spark, data_dir), model)
-    return scored.select("doc_id", _in_fold(*TOXICITY_HELD_OUT).alias("held_out"), "score", "predicted", "offending")
-
-
-def language_profiles(documents: DataFrame) -> LanguageProfiles:
-    """Learn from the stated languages of two thirds of the documents."""
-    return train_profiles(documents.where(~_in_fold(*LANGUAGE_HELD_OUT)))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted", "offending")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The language of each document's text, how well it fits, and whether its stated language was held out."""
-    documents = _documents(spark, data_dir)
-    identified = with_language(documents, language_profiles(documents))
-    return identified.select("doc_id", _in_fold(*LANGUAGE_HELD_OUT).alias("held_out"), "lang_pred", "score", "margin")
+    """The language of each document's text and how well it fits; a third of the stated languages is held out."""
+    held_out, documents = _in_fold(1, folds=3), _documents(spark, data_dir)
+    identified = with_language(documents, train_profiles(documents.where(~held_out)))
+    return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "margin")
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's class of near duplicates, and how many documents share 80% of their five-word runs with it."""
+    """Each document's class of near duplicates, and how many documents share most five-word runs with it."""
     return similarity_classes(_documents(spark, data_dir)).select("doc_id", "class_id", "links")
 
 
