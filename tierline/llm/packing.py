@@ -27,8 +27,8 @@ from tierline.llm.tokenizer import Vocabulary
 PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
 # A task solves about this many tokens at a time, whatever the size of its range.
-STRETCH_TOKENS = 1 << 23
-OUTPUT_TOKENS = 1 << 20
+STRETCH_TOKENS = 1 << 21
+OUTPUT_TOKENS = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -67,13 +67,14 @@ def pack_in_order(
     if window < 1:
         raise ValueError("a window holds at least one token")
     stream = token_stream(documents, vocabulary, end_id, range_bytes)
-    dtype, sentence_ends = stream.dtype, vocabulary.encoder().sentence_ends
+    dtype, known = stream.dtype, vocabulary.encoder().ends_sentence
+    ends_sentence = np.pad(known, (0, max(end_id + 1 - len(known), 0)))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sequences = 0
         for stretch in _stretches(batches, dtype):
             ids, offsets = flat_values(stretch["ids"], dtype)
-            sentences = np.flatnonzero(np.isin(ids, sentence_ends, kind="table")) + 1
+            sentences = np.flatnonzero(ends_sentence[ids]) + 1
             cuts = cheapest_cuts(*candidate_cuts(offsets, sentences, window, costs), window)
             yield from _pieces(stretch["doc_id"], ids, offsets, cuts, (stretch["part"][0].as_py() << 32) + sequences)
             sequences += len(cuts) - 1

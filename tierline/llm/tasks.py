@@ -24,7 +24,7 @@ SLICE_BYTES = 1 << 18
 # What a row counts for besides its text, so that a slice of empty texts is bounded too.
 ROW_BYTES = 64
 
-_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2 << 20
 
 # Takes one Arrow array per input and yields tuples of result arrays for consecutive rows.
 Kernel = Callable[..., Iterator[tuple]]

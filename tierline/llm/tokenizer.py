@@ -25,7 +25,7 @@ from tierline.llm.tasks import binary_rows, flat_values, offsets_of
 BATCH_BYTES = 2 << 20
 
 # A worker remembers at most this many fragments, each of at most this many bytes.
-REMEMBERED_FRAGMENTS, REMEMBERED_BYTES = 690_000, 48
+REMEMBERED_FRAGMENTS, REMEMBERED_BYTES = 340_000, 48
 
 _FRAGMENTS_PER_CALL = 256
 
@@ -107,16 +107,15 @@ class Encoder:
         return np.concatenate(parts), offsets
 
     @cached_property
-    def sentence_ends(self) -> np.ndarray:
-        """The ids of the tokens that end with a line break or with a sentence's closing mark."""
+    def ends_sentence(self) -> np.ndarray:
+        """For each id, whether its token ends with a line break or with a sentence's closing mark."""
         word_end = getattr(self._tokenizer.model, "end_of_word_suffix", None) or ""
-        decoder = self._tokenizer.decoder or decoders.ByteLevel()
-        closing = [
-            number
-            for token, number in self._tokenizer.get_vocab().items()
-            if token.endswith(word_end) and _SENTENCE_END.search(decoder.decode([token.removesuffix(word_end)]))
-        ]
-        return np.array(closing, self.dtype)
+        decoder, ids = self._tokenizer.decoder or decoders.ByteLevel(), self._tokenizer.get_vocab()
+        table = np.zeros(max(ids.values()) + 1, bool)
+        for token, number in ids.items():
+            if token.endswith(word_end):
+                table[number] = bool(_SENTENCE_END.search(decoder.decode([token.removesuffix(word_end)])))
+        return table
 
     def _batches(self, texts: pa.Array) -> Iterator[tuple[pa.Array, pa.Array, np.ndarray]]:
         """Per batch: the ids of its distinct fragments, which of them follow one another, and where texts start."""
