@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from tests.llm.corpus import documents, in_id_order, library_ids, odd_rows, prose, unpacked, vocabulary
 from tests.support import bag
 from tierline.llm import packing
-from tierline.llm.packing import CutCosts, candidate_cuts, cheapest_cuts, pack_in_order
+from tierline.llm.packing import CutCosts, candidate_cuts, cheapest_cuts, pack_in_order, padded_sequences
 from tierline.llm.queries import WORD_VOCABULARY
 
 
@@ -71,6 +71,14 @@ def test_a_high_penalty_keeps_documents_whole(spark):
     assert packed.count() == 30
 
 
+def test_pieces_are_joined_into_padded_sequences(spark):
+    source = vocabulary(WORD_VOCABULARY)
+    pieces = pack_in_order(documents(spark, [(2, "b c"), (1, "a"), (3, "d e f")]), source, 1, window=6)
+    a, b, c, d, e, f = library_ids(source, "a b c d e f")
+    sequences = [(unpacked(row.ids), row.lengths) for row in sorted(padded_sequences(pieces, 6, 9).collect())]
+    assert sequences == [([a, 1, b, c, 1, 9], [2, 3]), ([d, e, f, 1, 9, 9], [4])]
+
+
 def test_stretches_do_not_depend_on_batch_sizes(monkeypatch):
     monkeypatch.setattr(packing, "STRETCH_TOKENS", 10)
     table = pa.table({"ids": [bytes(2 * length) for length in (4, 4, 4, 25, 1, 1, 9)]})

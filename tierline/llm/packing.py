@@ -19,6 +19,7 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tierline.llm.tasks import balanced_slices, binary_rows, flat_values, map_batches, places_within
 from tierline.llm.token_stream import RANGE_BYTES, token_stream
@@ -82,6 +83,15 @@ def pack_in_order(
     return map_batches(stream.rows, pack, PIECES)
 
 
+def padded_sequences(pieces: DataFrame, window: int, pad_id: int) -> DataFrame:
+    """One row per sequence: its ``ids``, padded to ``window``, and its pieces' ``lengths`` for attention masks."""
+    in_order = F.array_sort(F.collect_list(F.struct("offset", "length", "ids")))
+    joined = F.aggregate("pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more))
+    padded = F.rpad(joined, 4 * window, F.lit(pad_id.to_bytes(4, "little")))
+    sequences = pieces.groupBy("sequence_id").agg(in_order.alias("pieces"))
+    return sequences.select("sequence_id", padded.alias("ids"), F.col("pieces.length").alias("lengths"))
+
+
 def candidate_cuts(
     document_bounds: np.ndarray, sentence_bounds: np.ndarray, window: int, costs: CutCosts
 ) -> tuple[np.ndarray, np.ndarray]:
