@@ -60,6 +60,8 @@ def computed(spark: SparkSession, compute: Kernel, schema: str, *inputs: Column
     names = struct.names
 
     def apply(*columns: pa.Array) -> pa.Array:
+        # Arrow would otherwise keep the peak of each earlier batch and stage for the worker's lifetime.
+        pa.default_memory_pool().release_unused()
         return pa.concat_arrays([pa.StructArray.from_arrays(results, names) for results in compute(*columns)])
 
     return F.arrow_udf(apply, struct)(*inputs)

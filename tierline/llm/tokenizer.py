@@ -11,21 +11,24 @@ import os
 import string
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from functools import cached_property, lru_cache
-from itertools import batched, pairwise
+from functools import cached_property, lru_cache, reduce
+from itertools import batched, chain, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
+from numpy.lib.stride_tricks import sliding_window_view
 from tokenizers import Tokenizer, decoders
 
-from tierline.llm.tasks import binary_rows, flat_values, offsets_of
+from tierline.llm.tasks import binary_rows, flat_values, list_rows, offsets_of
+from tierline.llm.text import GOLDEN, mix
 
 BATCH_BYTES = 2 << 20
 
-# A worker remembers at most this many fragments, each of at most this many bytes.
-REMEMBERED_FRAGMENTS, REMEMBERED_BYTES = 340_000, 48
+# A worker remembers this many fragments that have fewer than this many bytes and ids: 40 MB with 16-bit ids.
+_SLOTS, _SLOT_BYTES, _SLOT_IDS = 1 << 20, 24, 8
 
 _FRAGMENTS_PER_CALL = 256
 
@@ -86,8 +89,9 @@ class Encoder:
         if self._safe_pairs.any():
             self._separator = _separator(settings["added_tokens"])
         self._batch_bytes = batch_bytes
-        self._known: dict[bytes, bytes] = {}
         self.dtype = np.dtype("<u2" if max(self._tokenizer.get_vocab().values()) < 1 << 16 else "<u4")
+        self._known_keys = np.zeros((_SLOTS, _SLOT_BYTES // 8), np.uint64)
+        self._known_ids = np.zeros((_SLOTS, _SLOT_IDS), self.dtype)
 
     def count(self, texts: pa.Array) -> np.ndarray:
         """The number of ids of each text. The ids themselves are never laid out."""
@@ -139,37 +143,51 @@ class Encoder:
         is_cut[offsets[(offsets > low) & (offsets <= high)] - low - 1] = True
         return np.flatnonzero(is_cut) + low + 1
 
-    def _ids_of(self, distinct: pa.Array) -> pa.Array:
-        fragments = distinct.to_numpy(zero_copy_only=False).tolist()
-        encoded = list(map(self._known.get, fragments))
-        new = [place for place, ids in enumerate(encoded) if ids is None]
-        # The fragments that were met last are the rarest, so they make room.
-        if len(self._known) + len(new) > REMEMBERED_FRAGMENTS:
-            for _ in range(len(self._known) // 2):
-                self._known.popitem()
-        for places in batched(new, _FRAGMENTS_PER_CALL):
-            for place, ids in zip(places, self._encode_apart([fragments[place] for place in places])):
-                encoded[place] = ids
-                if len(fragments[place]) <= REMEMBERED_BYTES:
-                    self._known[fragments[place]] = ids
-        return pa.array(encoded, pa.large_binary())
-
-    def _encode_apart(self, fragments: list[bytes]) -> list[bytes]:
-        """The packed ids of each fragment.
-
-        The library encodes the stretches between special tokens apart, and one text costs less than many.
+    def _ids_of(self, fragments: pa.Array) -> pa.Array:
+        """The packed ids of distinct fragments. Each has one slot in a fixed table, where the latest to come stays."""
+        spelt = _slot_rows(*flat_values(fragments), _SLOT_BYTES)
+        keys = spelt.view(np.uint64)
+        slots = (reduce(lambda state, word: mix(state + word), keys.T, GOLDEN) % _SLOTS).view(np.int64)
+        is_known = (self._known_keys.take(slots, axis=0) == keys).all(axis=1)
+        known = self._known_ids.take(slots[is_known], axis=0)
+        remembered = binary_rows(known[np.arange(_SLOT_IDS) < known[:, -1:]], offsets_of(known[:, -1].astype(int)))
+
+        new = np.flatnonzero(~is_known)
+        ids, offsets = self._encode_apart(fragments.take(new).cast(pa.string()))
+        encoded = _slot_rows(ids, offsets, _SLOT_IDS)
+        fitting = np.flatnonzero((spelt[new, -1] < _SLOT_BYTES) & (encoded[:, -1] < _SLOT_IDS))
+        taken, first = np.unique(slots[new[fitting]], return_index=True)
+        self._known_keys[taken], self._known_ids[taken] = keys[new[fitting[first]]], encoded[fitting[first]]
+
+        places = np.where(is_known, np.cumsum(is_known), len(remembered) + np.cumsum(~is_known)) - 1
+        return pa.concat_arrays([remembered, binary_rows(ids, offsets)]).take(places)
+
+    def _encode_apart(self, fragments: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The library's ids of all fragments, and their offsets.
+
+        It encodes the stretches between special tokens apart, and one such text costs less than many short ones.
         """
-        if self._separator:
-            (ids,) = self._library_ids([self._separator["content"].encode().join(fragments)])
-            stops = np.flatnonzero(ids == self._separator["id"]) * ids.itemsize
-            if len(stops) == len(fragments) - 1:
-                packed = ids.tobytes()
-                return [packed[a:b] for a, b in zip([0, *(stops + ids.itemsize).tolist()], [*stops.tolist(), None])]
-        return [ids.tobytes() for ids in self._library_ids(fragments)]
-
-    def _library_ids(self, texts: list[bytes]) -> list[np.ndarray]:
-        results = self._tokenizer.encode_batch_fast([text.decode() for text in texts], add_special_tokens=False)
-        return [np.array(result.ids, self.dtype) for result in results]
+        if not self._separator or pc.any(pc.match_substring(fragments, self._separator["content"])).as_py():
+            return self._library_ids(fragments.to_pylist())
+        mark = self._separator["content"]
+        groups = list_rows(fragments, np.append(np.arange(0, len(fragments), _FRAGMENTS_PER_CALL), len(fragments)))
+        ids, _ = self._library_ids([text + mark for text in pc.binary_join(groups, mark).to_pylist()])
+        stops = np.flatnonzero(ids == self._separator["id"])
+        return np.delete(ids, stops), np.append(0, stops - np.arange(len(stops)))
+
+    def _library_ids(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        results = (self._tokenizer.encode_batch_fast(batch, add_special_tokens=False) for batch in batched(texts, 16))
+        parts = [np.array(result.ids, self.dtype) for result in chain.from_iterable(results)]
+        return np.concatenate([np.empty(0, self.dtype), *parts]), offsets_of(np.fromiter(map(len, parts), int))
+
+
+def _slot_rows(flat: np.ndarray, offsets: np.ndarray, width: int) -> np.ndarray:
+    """A row per stretch of ``flat``: its values, zeros, and last its length, which is ``width`` if it is too long."""
+    lengths = np.minimum(np.diff(offsets), width)
+    rows = sliding_window_view(np.pad(flat, (0, width)), width)[offsets[:-1]]
+    rows *= np.tri(width + 1, width, -1, flat.dtype).take(lengths, axis=0)
+    rows[:, -1] = lengths
+    return rows
 
 
 @lru_cache(maxsize=1)
