@@ -16,8 +16,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from tierline.functions.columns import as_schema
 
-# On tiny tables the optimising compiler costs more time than it saves.
-QUICK_START_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+# On tiny tables the optimising compiler costs more than it saves, and Hadoop starts a process for every file.
+QUICK_START_JVM = (
+    "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Djdk.lang.Process.launchMechanism=VFORK"
+)
 
 
 def sample_dir(scale: str) -> str:
