@@ -56,6 +56,21 @@ def test_the_sample_is_bounded_and_independent_of_partitioning(spark):
     assert not len(train_toxicity(corpus, labels, max_bytes=3000).weights)
 
 
+def test_copies_of_one_mislabelled_text_teach_nothing(spark):
+    rows, labels = labelled_corpus()
+    copies = range(1000, 1200)
+    corpus = documents(spark, rows + [(n, "Lovely weather today.") for n in copies])
+    model = train_toxicity(corpus, frame(spark, LABELS, labels + [(n, 1) for n in copies]))
+    scored = with_toxicity(documents(spark, [(1, "Lovely weather again today."), (2, "You blorg.")]), model)
+    assert dict(scored.select("doc_id", "predicted").collect()) == {1: 0, 2: 1}
+
+
+def test_without_clean_examples_everything_is_toxic(spark):
+    rows = documents(spark, [(1, "a blorg"), (2, "the blorg"), (3, None)])
+    scored = with_toxicity(rows, train_toxicity(rows, frame(spark, LABELS, [(1, 1), (2, 1)])))
+    assert [row.score for row in scored.collect()] == [1, 1, 1]
+
+
 @pytest.mark.parametrize("labels", [[], [(1, 0)]], ids=["no labels", "one class"])
 def test_without_toxic_examples_nothing_is_toxic(spark, labels):
     rows = documents(spark, [(1, "blorg")])

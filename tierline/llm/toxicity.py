@@ -34,6 +34,9 @@ STEM_LENGTHS = range(3, 9)
 # The weight at which a sentence is about as likely toxic as not.
 EVIDENCE = 6.0
 
+# An L2 penalty. It shares weight among insults that occur together, so that each is also found alone.
+_SHRINKAGE = 0.02
+
 _STEPS, _STEP_SIZE = 300, 0.25
 
 
@@ -56,10 +59,12 @@ def train_toxicity(
     """Fit a model to ``(doc_id, text)`` rows and their ``(doc_id, toxic)`` labels.
 
     The fit uses a sample, drawn by the hash of the id, of at most ``max_documents`` whole texts and
-    ``max_bytes``; each class may fill half of both. ``sparsity`` is the L1 penalty on the weights.
+    ``max_bytes``; each class may fill half of both. ``sparsity`` is the L1 penalty on a feature whose
+    tie to the labels could just be chance; better attested features pay less, and others more.
 
-    Null ids and null labels are ignored. A document with contradicting labels is toxic, and repeated
-    rows count once. Without toxic examples the model finds nothing toxic.
+    Null ids and null labels are ignored. A document with contradicting labels is toxic. Copies of a
+    text count once, as toxic if at least half of them are, so that a mislabelled text gains nothing
+    from being repeated. If all examples are of one class, every text gets that class.
     """
     sample = _training_sample(documents, labels, max_documents // 2, max_bytes // 2)
     return fit_noisy_or(sample["text"].combine_chunks(), sample["toxic"].to_numpy(), sparsity)
@@ -110,7 +115,7 @@ def score_texts(model: ToxicityModel, texts: pa.Array, threshold: float) -> tupl
 
 def fit_noisy_or(texts: pa.Array, is_toxic: np.ndarray, sparsity: float) -> ToxicityModel:
     """Maximise the penalised likelihood of the document labels with projected Adam steps."""
-    features = _suspect_features(texts, is_toxic)
+    features, surprise = _suspect_features(texts, is_toxic)
     if features.empty:
         return ToxicityModel(features.to_numpy(), np.empty(0), float(is_toxic.mean()) if len(texts) else 0.0)
     owners, columns, documents, sentence_count = [], [], [], 0
@@ -123,6 +128,8 @@ def fit_noisy_or(texts: pa.Array, is_toxic: np.ndarray, sparsity: float) -> Toxi
         sentence_count += len(suspect)
     owners, columns, documents = map(np.concatenate, (owners, columns, documents))
 
+    # Among n unrelated features, chance alone brings one to a surprise of about log(n).
+    penalties = sparsity * (np.log1p(len(features)) / surprise) ** 2
     weights, drift, scale = np.zeros((3, len(features)))
     leak = is_toxic.mean() / 2
     for step in range(1, _STEPS + 1):
@@ -132,7 +139,7 @@ def fit_noisy_or(texts: pa.Array, is_toxic: np.ndarray, sparsity: float) -> Toxi
         by_sentence = by_document[documents] / (1 + np.exp(EVIDENCE - evidence))
         gradient = np.bincount(columns, by_sentence[owners], len(features))
         # The penalty sets in gradually; from the start it would keep every weight at zero.
-        gradient += sparsity * min(1.0, (3 * step / _STEPS) ** 3)
+        gradient += (penalties + _SHRINKAGE * weights) * min(1.0, (3 * step / _STEPS) ** 3)
         drift, scale = 0.8 * drift + 0.2 * gradient, 0.95 * scale + 0.05 * gradient**2
         pace = _STEP_SIZE * min(1.0, 3 * (1 - step / _STEPS))
         weights = np.maximum(weights - pace * drift / (np.sqrt(scale) + 1e-12), 0)
@@ -151,8 +158,11 @@ def _sliced(texts: pa.Array) -> Iterator[tuple[int, _Sentences]]:
     return ((rows.start, _Sentences(Characters.of(texts[rows].to_pylist()))) for rows in text_slices(texts))
 
 
-def _suspect_features(texts: pa.Array, is_toxic: np.ndarray) -> pd.Index:
-    """The features of two or more toxic documents that are at least four times as common there as in clean ones."""
+def _suspect_features(texts: pa.Array, is_toxic: np.ndarray) -> tuple[pd.Index, np.ndarray]:
+    """The features of two or more toxic documents that are at least four times as common there as in clean ones.
+
+    Each comes with its surprise: the log-likelihood ratio of its own share of toxic holders against the overall one.
+    """
     in_toxic = [pd.unique(sentences.features) for _, sentences in _sliced(texts.filter(is_toxic))]
     features = pd.Index(np.unique(np.concatenate([np.empty(0, np.uint64), *in_toxic])))
     holders = np.zeros((2, len(features)), np.int64)
@@ -160,7 +170,11 @@ def _suspect_features(texts: pa.Array, is_toxic: np.ndarray) -> pd.Index:
         documents, found = sentences.occurrences(features, per_document=True)
         np.add.at(holders, (is_toxic[documents + first].astype(np.intp), found), 1)
     clean, toxic = holders
-    return features[(toxic >= 2) & (toxic * np.sum(~is_toxic) >= 4 * clean * np.sum(is_toxic))]
+    classes = np.bincount(is_toxic, minlength=2)
+    is_suspect = (toxic >= 2) & (toxic * classes[0] >= np.maximum(4 * clean * classes[1], 1))
+    seen = holders[:, is_suspect]
+    expected = np.outer(classes, seen.sum(axis=0)) / len(texts)
+    return features[is_suspect], (seen * np.log(np.maximum(seen, 1) / expected)).sum(axis=0)
 
 
 class _Sentences:
@@ -212,8 +226,9 @@ def _training_sample(documents: DataFrame, labels: DataFrame, class_rows: int, c
         classes = map(present.where, ("toxic", "NOT toxic"))
         toxic, clean = (lowest_draws(rows, class_rows, rows.count(), "doc_id") for rows in classes)
         texts = documents.select("doc_id", F.coalesce(valid_text("text"), F.lit("")).alias("text"))
-        drawn = texts.join(F.broadcast(toxic.union(clean)), "doc_id").withColumn("draw", F.xxhash64("doc_id", "text"))
-        with cached(drawn.dropDuplicates(["draw"])) as candidates:
+        drawn = texts.join(F.broadcast(toxic.union(clean)), "doc_id")
+        distinct = drawn.groupBy("text").agg(F.expr("avg(int(toxic)) >= 0.5 AS toxic"))
+        with cached(distinct.withColumn("draw", F.xxhash64("text"))) as candidates:
             sizes = candidates.select("draw", "toxic", (F.octet_length("text") + ROW_BYTES).cast("long").alias("bytes"))
             listed = sizes.orderBy("draw").limit(2 * class_rows).toArrow().to_pandas()
             listed = listed[listed["bytes"] <= class_bytes]
