@@ -29,6 +29,9 @@ _IN_WORD, _BETWEEN_WORDS = r"[\p{L}\p{M}]", r"[^\p{L}\p{M}]"
 # A task passes its counts on once it holds this many, so its memory does not grow with its input.
 _HELD_COUNTS = 1 << 21
 
+# A language's n-grams are first ranked in this many shares, so that only the shares' leaders meet in one task.
+_RANKING_SHARES = 256
+
 
 @dataclass(frozen=True)
 class LanguageProfiles:
@@ -66,8 +69,8 @@ def train_profiles(documents: DataFrame, length: int = 3000, longest_gram: int =
     examples = documents.select(valid_text("lang").alias("lang"), valid_text("text").alias("text"))
     counts = map_batches(examples.where(F.col("lang") != UNDETERMINED), count, "lang string, gram long, seen long")
     totals = counts.groupBy("lang", "gram").agg(F.sum("seen").alias("seen"))
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("seen"), "gram"))
-    ranked = totals.withColumn("place", place).where(F.col("place") <= length).toArrow()
+    leaders = _most_frequent(totals, length, "lang", F.col("gram") % _RANKING_SHARES)
+    ranked = _most_frequent(leaders, length, "lang").toArrow()
 
     languages, rows = np.unique(ranked["lang"].to_numpy(), return_inverse=True)
     grams, columns = np.unique(ranked["gram"].to_numpy(), return_inverse=True)
@@ -76,6 +79,11 @@ def train_profiles(documents: DataFrame, length: int = 3000, longest_gram: int =
     return LanguageProfiles(tuple(languages), pd.Index(grams), ranks, length, longest_gram)
 
 
+def _most_frequent(totals: DataFrame, length: int, *group: Column | str) -> DataFrame:
+    place = F.row_number().over(Window.partitionBy(*group).orderBy(F.desc("seen"), "gram"))
+    return totals.withColumn("place", place).where(F.col("place") <= length)
+
+
 def with_language(
     documents: DataFrame, profiles: LanguageProfiles, document_grams: int = DOCUMENT_GRAMS, text: str = "text"
 ) -> DataFrame:
