@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import bag, frame
-from tierline.llm.dimension_scan import ListIndex, Scan, ShardScan, share_limits
+from tierline.llm.dimension_scan import LEADING_COPIES, ListIndex, Scan, ShardScan, share_limits
 from tierline.llm.voronoi_join import Tiling, replicate, voronoi_top_k
 
 SMALL_TILES = Tiling(queries=8, rows=100)
@@ -54,6 +54,26 @@ def test_clustered_data_go_only_to_the_groups_that_need_them(spark):
     assert offered.count() < 0.3 * len(rows) * queries.select("group", "block").distinct().count()
 
 
+def crowded_rows() -> list[tuple]:
+    """Three hundred copies of one vector, and thirty others."""
+    return [(number, [5, 5] if number % 11 else [number % 7 + 1, -number]) for number in range(330)]
+
+
+def test_a_crowd_of_equal_vectors_is_not_compared_pair_by_pair(spark):
+    table = vectors(spark, crowded_rows())
+    assert bag(voronoi_top_k(asking(table), table, 12)) == brute_force(crowded_rows(), 12)
+    _, _, offered = replicate(asking(table), table, 12, Tiling())
+    assert offered.where("vector = array(5L, 5L)").count() == 13
+
+
+def test_late_copies_are_indexed_and_found_when_that_many_are_wanted(spark, tmp_path, either_join):
+    table = vectors(spark, crowded_rows(), "double")
+    index = ListIndex.build(table, str(tmp_path))
+    assert bag(index.rows, "is_late_copy") == {(False,): 30 + LEADING_COPIES, (True,): 300 - LEADING_COPIES}
+    for k in (LEADING_COPIES - 1, LEADING_COPIES):
+        assert bag(index.search(asking(table), k, Scan(coverage=1))) == brute_force(crowded_rows(), k)
+
+
 def test_scores_beyond_the_precision_of_doubles_are_exact(spark):
     rows = [(number * 5, [2**30 + 1, 2**30 + number, number % 3]) for number in range(6)]
     table = vectors(spark, rows)

@@ -26,6 +26,7 @@ from tierline.llm.vectors import (
     Leaders,
     Sphere,
     as_matrix,
+    first_copies,
     hashed_sample,
     nearest_centres,
     one_per_id,
@@ -33,6 +34,7 @@ from tierline.llm.vectors import (
     row_chunks,
     usable_vectors,
 )
+from tierline.operators.skew import lookup
 from tierline.runtime import materialize
 from tierline.sources.files import Files, escape_glob
 
@@ -41,6 +43,9 @@ _FOUND = "query_id long, vec_id long, score double"
 # Covers the rounding of squared distances in single precision, so that ties survive.
 _SLACK = 1e-5
 
+# Further copies of a vector lose every tie to this many. They are indexed, but read only by a search for as many.
+LEADING_COPIES = 128
+
 
 @dataclass(frozen=True)
 class Scan:
@@ -106,7 +111,7 @@ class ListIndex:
             yield nearest_centres(points, space.centres), *map(matrix_rows, space.blocks(points))
 
         columns = ", ".join(["list long", *(f"block_{number} array<float>" for number in range(space.block_count))])
-        with_computed(one_per_id(data), encode, columns, "vector").write.parquet(f"{folder}/rows")
+        with_computed(_with_late_copies(one_per_id(data)), encode, columns, "vector").write.parquet(f"{folder}/rows")
         stored = io.BytesIO()
         np.savez(stored, sphere=astuple(sphere), rotation=rotation, centres=space.centres, blocks=space.block_count)
         Files(data.sparkSession, folder).write_bytes(f"{folder}/space.npz", stored.getvalue())
@@ -119,14 +124,15 @@ class ListIndex:
         lower id, and a query never finds its own. Queries are left out on the same grounds as indexed rows.
         """
         space, queries = self._space, _searchable(queries)
-        counted, sizes = self.rows.groupBy("list").count().toArrow(), np.zeros(len(space.centres), np.int64)
+        contenders = self.rows.where("NOT is_late_copy") if k < LEADING_COPIES else self.rows
+        counted, sizes = contenders.groupBy("list").count().toArrow(), np.zeros(len(space.centres), np.int64)
         sizes[counted["list"].to_numpy()] = counted["count"].to_numpy()
         routed = _routed(one_per_id(queries), space, sizes, self._probes(queries, k, scan), k, scan.task_rows)
         asking = materialize(routed).withColumn("shard", F.explode("shards")).drop("shards")
 
         # The lists are laid end to end and cut into shards; a row's place in its list is a hash.
         layout = pa.table({"list": np.arange(len(sizes)), "start": offsets_of(sizes)[:-1], "size": sizes})
-        placed = self.rows.join(F.broadcast(queries.sparkSession.createDataFrame(layout)), "list")
+        placed = contenders.join(F.broadcast(queries.sparkSession.createDataFrame(layout)), "list")
         offered = placed.withColumn("shard", F.expr(f"(start + pmod(xxhash64(id), size)) DIV {scan.task_rows}"))
         loads = materialize(asking.groupBy("shard").agg(F.ceil(F.count("*") / scan.task_queries).alias("parts")))
         asking = asking.join(loads, "shard").withColumn("part", F.expr("pmod(xxhash64(id), parts)"))
@@ -173,6 +179,13 @@ def _searchable(rows: DataFrame) -> DataFrame:
     return usable_vectors(rows).where("exists(vector, x -> x != 0)")
 
 
+def _with_late_copies(vectors: DataFrame) -> DataFrame:
+    """Add ``is_late_copy``: whether ``LEADING_COPIES`` rows with lower ids have the same vector."""
+    last = first_copies(vectors, LEADING_COPIES).where(F.col("copy") == LEADING_COPIES)
+    marked = lookup(vectors, materialize(last.selectExpr("vector", "id AS last_leading")), ["vector"])
+    return marked.selectExpr("id", "vector", "(id > last_leading) IS TRUE AS is_late_copy")
+
+
 def _routed(queries: DataFrame, space: _Space, sizes: np.ndarray, probes: int, k: int, shard_rows: int) -> DataFrame:
     """Add the ``lists`` that each query probes and the ``shards`` that hold them."""
     starts = offsets_of(sizes)

@@ -38,6 +38,16 @@ def one_per_id(vectors: DataFrame) -> DataFrame:
     return vectors.groupBy("id").agg(F.min("vector").alias("vector"))
 
 
+def first_copies(vectors: DataFrame, count: int) -> DataFrame:
+    """The ``count`` lowest ids of each distinct vector, with their ``copy`` number from 1.
+
+    Equal vectors score alike and ties go to the lower id, so no later copy can be among a query's
+    ``count`` best rows. Spark cuts each group before the shuffle too, so a crowd never meets in one task.
+    """
+    copy = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
+    return vectors.withColumn("copy", copy).where(F.col("copy") <= count)
+
+
 def hashed_sample(vectors: DataFrame, count: int, total: int | None = None) -> pa.Table:
     """Collect at most ``count`` of the ``total`` rows, which are counted if that is not given."""
     return lowest_draws(vectors, count, total or vectors.count(), "id", "vector").toArrow()

@@ -7,6 +7,7 @@ and the triangle inequality then tells which data a group of cells can do withou
 
 How much is spared depends on the data: nearly all if they form clusters, nothing if they fill
 many dimensions evenly. The result is exact either way, and every task has a bounded size.
+Of equal vectors, only those that can win the tie are compared.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from tierline.llm.vectors import (
     Leaders,
     Sphere,
     as_matrix,
+    first_copies,
     nearest_centres,
     one_per_id,
     overall_leaders,
@@ -73,10 +75,10 @@ def replicate(queries: DataFrame, data: DataFrame, k: int, tiling: Tiling) -> tu
     spark, queries, data = data.sparkSession, usable_vectors(queries), usable_vectors(data)
     sphere = Sphere.around(data)
     pivots = sphere.fit_centres(data, tiling.pivots)
-    queries = _in_cells(queries, sphere.query_points, pivots)
-    data = _in_cells(data, sphere.data_points, pivots)
+    queries = _in_cells(one_per_id(queries), sphere.query_points, pivots)
 
-    # The query itself may be one of the nearest rows, so one more than k are summarised.
+    # The query itself may be one of the nearest rows, so one more than k can matter.
+    data = _in_cells(first_copies(one_per_id(data), k + 1).drop("copy"), sphere.data_points, pivots)
     cells = _Cells.summarise(queries, data, pivots, k + 1)
     memberships, routes = (F.broadcast(spark.createDataFrame(table)) for table in cells.plan(tiling))
     asking = queries.join(memberships, "cell").selectExpr(
@@ -97,7 +99,7 @@ def _in_cells(vectors: DataFrame, to_points: Callable[[pa.Array], np.ndarray], p
         cells = nearest_centres(points, pivots)
         yield cells, np.linalg.norm(points - pivots[cells], axis=1)
 
-    return materialize(with_computed(one_per_id(vectors), assign, "cell long, distance double", "vector"))
+    return materialize(with_computed(vectors, assign, "cell long, distance double", "vector"))
 
 
 @dataclass(frozen=True)
