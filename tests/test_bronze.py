@@ -8,11 +8,12 @@ from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from tests.awkward_deliveries import TEXTS
 from tests.support import bag, frame, land
 from tierline import Feed, LayeredJob
-from tierline.errors import ProgressMismatch
+from tierline.errors import ProgressMismatch, TooManyFields
 from tierline.functions.columns import as_schema
 from tierline.plans import bronze
 from tierline.sources.landing import batch_of, export_batch, lossless_writer
@@ -167,3 +168,20 @@ def test_every_line_is_accepted_quarantined_or_blank(spark, lake):
 def test_an_unknown_format_is_refused():
     with pytest.raises(ValueError, match="unknown format"):
         Feed("anywhere", "spreadsheet")
+
+
+def test_objects_keyed_by_ids_are_refused_until_they_are_hinted_as_text(lake):
+    def visits(line: int) -> str:
+        return "{" + ",".join(f'"{line:0100d}-{guest}":1' for guest in range(300)) + "}"
+
+    lines = [f'{{"id":{line},"visits":{visits(line)},"device":{{"build":1}}}}' for line in range(40)]
+    land(lake.landing("feed"), "first.json", *lines)
+    with pytest.raises(TooManyFields):
+        job_for(lake).ingest()
+    job_for(lake, type_hints={"vis*": StringType()}).ingest()
+
+    land(lake.landing("feed"), "second.json", *lines, '{"id":40,"visits":7,"device":{"os":"x"},"note":"new"}')
+    job = job_for(lake)
+    job.ingest()
+    expected = Counter([(line, visits(line), 1, None, None) for line in range(40)] * 2 + [(40, "7", None, "x", "new")])
+    assert bag(job.bronze.read(), "id", "visits", "device.build", "device.os", "note") == expected

@@ -21,6 +21,10 @@ class SchemaConflict(Refusal):
     """Rows were offered to a table that stores one of their columns with another type."""
 
 
+class TooManyFields(Refusal):
+    """JSON lines bring more fields than a table can have, as objects that are keyed by ids do."""
+
+
 class ProgressMismatch(Refusal):
     """Going on would skip or double rows, because a checkpoint or source is not what the table was fed from."""
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import fnmatch
 import json
 from collections.abc import Callable, Mapping
 from functools import partial
@@ -10,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tierline.errors import TooManyFields
 from tierline.functions.columns import column, quote, record
 from tierline.functions.json_literals import as_text, from_text, is_plain_json, with_marked_literals
 from tierline.functions.json_values import (
@@ -60,6 +62,9 @@ _REPRINTED = r'([\[{]|\\?"?-?Infinity|-?\d+\.\d|0("|\z))'
 _NON_FINITE = ("NaN", "Infinity", "-Infinity")
 _NON_FINITE_FIELD = r'(?<!\\)":"(NaN|-?Infinity)"(?=[,}])'
 
+# A schema is only collected up to this length as text, which is some tens of thousands of fields.
+MAX_SCHEMA_BYTES = 1 << 20
+
 _COMPLAINT = "_refused_json_line"
 _STRICT_JSON = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": _COMPLAINT}
 
@@ -78,13 +83,16 @@ def infer_schema(
     not typed at all. Where ``stored`` or ``hints`` expect an object or array but the values are mixed,
     a further pass looks at the fitting values alone, so a stray scalar cannot hide new nested fields.
     With ``non_finite_numbers``, strings like ``"NaN"`` do not make text of a field of numbers.
+
+    Top-level fields that are stored or hinted as strings are not looked into, so they may hold objects
+    that are keyed by ids. Elsewhere such objects raise ``TooManyFields`` beyond ``MAX_SCHEMA_BYTES``.
     """
     let_last_duplicate_win(lines.sparkSession)
     line, known = column(text), as_delivered(stored or T.StructType())
     telling = lines.where(_may_hold_more_than(line, known))
     if non_finite_numbers:
         telling = telling.select(F.regexp_replace(line, _NON_FINITE_FIELD, '":null').alias(text))
-    objects = telling.select(json_object(line).alias("value"))
+    objects = telling.select(_without_text_values(json_object(line), known, hints or {}).alias("value"))
     seen = _storable(_merged_type(objects), lambda: objects, known, hints or {}, ())
     fields = seen.fields if isinstance(seen, T.StructType) else []
     return T.StructType([field for field in fields if field.name != END_MARK])
@@ -258,8 +266,27 @@ def _may_hold_more_than(line: Column, known: T.StructType) -> Column:
     return line.rlike(rf'[{{,]\s*+"(?!(?:{"|".join(scalars)})")') if scalars else F.lit(True)
 
 
+def _without_text_values(value: Column, known: T.StructType, hints: Mapping[str, T.DataType]) -> Column:
+    """The object with null in each field that is stored as text whatever it holds."""
+    texts = [field.name for field in known if field.dataType == T.StringType()]
+    if not texts and T.StringType() not in hints.values():
+        return value
+
+    def unless_text(name: Column, item: Column) -> Column:
+        is_text = F.when(name.isin(known.names), name.isin(texts))
+        for pattern, hint in hints.items():
+            is_text = is_text.when(name.rlike(rf"\A{fnmatch.translate(pattern)}"), hint == T.StringType())
+        return F.when(~is_text.otherwise(False), item)
+
+    return F.to_variant_object(F.transform_values(value.cast("map<string,variant>"), unless_text))
+
+
 def _merged_type(values: DataFrame) -> T.DataType:
-    return shape_to_type(values.agg(F.schema_of_variant_agg("value")).collect()[0][0])
+    merged = F.schema_of_variant_agg("value")
+    shape = values.agg(F.when(F.octet_length(merged) <= MAX_SCHEMA_BYTES, merged)).collect()[0][0]
+    if shape is None:
+        raise TooManyFields("the lines have too many fields for a table; hint objects that are keyed by ids as string")
+    return shape_to_type(shape)
 
 
 def _storable(
