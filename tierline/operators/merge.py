@@ -7,6 +7,7 @@ only those folders, in one commit. Their other rows go from the old files to the
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
@@ -132,7 +133,9 @@ def apply_changes(
     keys = list(versioning.keys)
     ranking = [*keys, *versioning.order, *filter(None, [versioning.deleted])]
     note = replace(note, facts={**note.facts, REMEMBERED: sorted({*ranking, *remember})})
-    with cached(versioning.latest(prepare(versioning.keyed(rows)))) as offered:
+    offered = versioning.latest(prepare(versioning.keyed(rows)))
+    # A first load, by far the largest, has no stored rows to look for and is read only once.
+    with cached(offered) if state.folders else nullcontext():
         folders, untouched, touched = split_by_keys(state, offered, keys)
         if (expired := expired_keys(state)).exists():
             gone = versioning.latest(Sieve(offered, keys).maybe(expired.read())).join(touched, keys, "left_anti")
@@ -190,7 +193,7 @@ def fold_into(
     state: Snapshot, partial: DataFrame, keys: Sequence[str], combine: Sequence[Column], note: Note = NO_NOTE
 ) -> Snapshot:
     """Combine ``partial`` aggregates with the stored ones of the same keys."""
-    with cached(partial):
+    with cached(partial) if state.folders else nullcontext():
         folders, untouched, touched = split_by_keys(state, partial, keys)
         folded = touched.unionByName(partial).groupBy(*keys).agg(*combine)
         return commit_changes(state, folders, untouched, superseding(state, touched, folded, keys), note)
