@@ -57,6 +57,20 @@ def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
         spark.conf.set(key, before)
 
 
+def plan_figures(rows: DataFrame, node: str, metric: str) -> list[int]:
+    """Compute ``rows`` under a fixed plan, and return this metric of each step that is named ``node``."""
+
+    def figures(plan) -> list[int]:
+        own = [plan.metrics().apply(metric).value()] if plan.nodeName() == node else []
+        children = plan.children()
+        return own + [figure for n in range(children.size()) for figure in figures(children.apply(n))]
+
+    with setting(rows.sparkSession, "spark.sql.adaptive.enabled", "false"):
+        execution = rows.select("*")._jdf.queryExecution()
+        execution.toRdd().count()
+        return figures(execution.executedPlan())
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """Run DuckDB SQL over the tables in ``data_dir``."""
     with duckdb.connect() as database:

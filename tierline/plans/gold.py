@@ -167,10 +167,12 @@ def restate(
     partitions = {partition for place in extent for partition in place.source}
     rows = summary.assign(origin.read(origin.folders_in(partitions) if is_prunable or not extent else None))
     sieve = None if is_small else Sieve(groups, summary.keys)
-    wanted = Dimension(recomputed, summary.keys, is_small, nulls_match=True)
+    # Left to itself, Spark goes by the size of compressed files and broadcasts groups that are far over its limit.
+    strategy = "broadcast" if is_small else "merge"
+    wanted = Dimension(recomputed if is_small else recomputed.hint(strategy), summary.keys, is_small, nulls_match=True)
     fresh = conform(summary.aggregate(wanted.join(sieve.maybe(rows) if sieve else rows, "left_semi")), summary.schema)
     fresh = fresh if adjusted is None else fresh.union(adjusted)
-    return _upsert(summary, state, folders, fresh, F.broadcast(groups) if is_small else groups, note, sieve)
+    return _upsert(summary, state, folders, fresh, groups.hint(strategy), note, sieve)
 
 
 def _may_lack_rows(origin: Snapshot, source_partitions: str | None) -> str:
