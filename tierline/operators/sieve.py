@@ -10,9 +10,12 @@ from pyspark.sql import functions as F
 
 from tierline.functions.columns import quote
 
-# The bitmap has at most this many 64-bit words, however many keys there are. Only words in use are sent.
+# The bitmap has at most this many 64-bit words, however many keys there are.
 MAX_WORDS = 1 << 21
 
+# Words travel in blocks, since a row costs the driver several times as much as a word. Only blocks in use are sent.
+BLOCK_WORDS = 32
+
 
 @dataclass(frozen=True)
 class Sieve:
@@ -36,5 +39,8 @@ class Sieve:
         types = dict(rows.dtypes)
         key = f"xxhash64({', '.join(f'try_cast({quote(name)} AS {types[name]})' for name in self.keys)})"
         word, bit = f"pmod(shiftright({key}, 6), {MAX_WORDS})", f"int(pmod({key}, 64))"
-        bitmap = self.wanted.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or(shiftleft(1L, {bit})) AS _bits"))
-        return rows.join(F.broadcast(bitmap), F.expr(f"{word} = _word AND getbit(_bits, {bit}) = 1"), how)
+        block, slot = f"{word} DIV {BLOCK_WORDS}", f"int({word} % {BLOCK_WORDS})"
+        marks = self.wanted.selectExpr(f"{block} AS _block", f"{slot} AS _slot", f"shiftleft(1L, {bit}) AS _mark")
+        words = ", ".join(f"bit_or(IF(_slot = {n}, _mark, 0L))" for n in range(BLOCK_WORDS))
+        bitmap = marks.groupBy("_block").agg(F.expr(f"array({words}) AS _words"))
+        return rows.join(F.broadcast(bitmap), F.expr(f"{block} = _block AND getbit(_words[{slot}], {bit}) = 1"), how)
