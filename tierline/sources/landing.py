@@ -1,6 +1,7 @@
 """Putting files into the landing area: ``<landing root>/<table>/batch_NN.<format>/``.
 
 A batch is always written elsewhere and then moved into place, so an ingest never sees part of one.
+The parts of a JSON batch are gzipped lines, ``*.json.gz``; an ingest reads plain and gzipped files alike.
 """
 
 from __future__ import annotations
@@ -29,6 +30,10 @@ _LOSSLESS = {
     },
 }
 
+# JSON repeats every field name in every line, so even the fastest gzip level saves most of its bytes.
+# One task has to read a whole gzip file, so a new file is begun after a fixed number of lines.
+_COMPACT = {"json": {"compression": "gzip", "zlib.compress.level": "BEST_SPEED", "maxRecordsPerFile": "250000"}}
+
 
 def batch_folder(table_folder: str, batch_no: int, data_format: str = "json") -> str:
     return f"{table_folder}/batch_{batch_no:02d}.{data_format}"
@@ -70,7 +75,8 @@ def export_tables(
 
 
 def lossless_writer(rows: DataFrame, data_format: str) -> DataFrameWriter:
-    return rows.write.format(data_format).options(**STAGED_WRITE_OPTIONS, **_LOSSLESS.get(data_format, {}))
+    options = STAGED_WRITE_OPTIONS | _LOSSLESS.get(data_format, {}) | _COMPACT.get(data_format, {})
+    return rows.write.format(data_format).options(**options)
 
 
 def side_folder(table_folder: str, purpose: str) -> str:
