@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
@@ -17,6 +18,9 @@ HOT_SHARE = 0.001
 
 SALT = "_salt"
 
+# The uncompressed rows that a task gets if it has to hold them in memory several times over.
+TASK_BYTES = 16 << 20
+
 
 def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -40,10 +44,20 @@ def row_bytes(schema: StructType) -> Column:
     return F.expr(" + ".join(terms))
 
 
+def measured_bytes(rows: DataFrame) -> int:
+    """The uncompressed size of all ``rows``, which takes one pass over them."""
+    return rows.agg(F.sum(row_bytes(rows.schema))).collect()[0][0] or 0
+
+
+def task_count(rows: DataFrame) -> int:
+    """Among how many tasks to share ``rows`` so that each gets about ``TASK_BYTES`` at most and no core is idle."""
+    return max(math.ceil(measured_bytes(rows) / TASK_BYTES), rows.sparkSession.sparkContext.defaultParallelism)
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure ``rows`` against the session's broadcast limit."""
     limit = broadcast_limit(rows.sparkSession)
-    return limit >= 0 and (rows.agg(F.sum(row_bytes(rows.schema))).collect()[0][0] or 0) <= limit
+    return limit >= 0 and measured_bytes(rows) <= limit
 
 
 @dataclass(frozen=True)

@@ -7,10 +7,20 @@ from pyspark.sql import functions as F
 
 from tierline.functions.bookings import booked_at, booking_totals, is_cancelled, summed_totals
 from tierline.functions.temporal import SECONDS_PER_DAY, floor_div, from_epoch, parse_date, utc_date
-from tierline.operators.skew import lookup
+from tierline.operators.skew import lookup, task_count
 
 CUBE_DIMENSIONS = ("year", "country", "property_type", "channel")
 
+# Every subset of the dimensions stands at the start of one of these orders.
+_CUBE_ORDERS = (
+    ("year", "country", "property_type", "channel"),
+    ("year", "property_type", "country", "channel"),
+    ("country", "property_type", "channel", "year"),
+    ("country", "channel", "property_type", "year"),
+    ("property_type", "channel", "year", "country"),
+    ("channel", "year", "country", "property_type"),
+)
+
 # Of the versions that a booking has at some moment, the greatest by these columns stands.
 _VERSION_ORDER = ("update_id", "updated_at", "batch_no", "check_in", "total_amount", "status")
 
@@ -18,7 +28,8 @@ _VERSION_ORDER = ("update_id", "updated_at", "batch_no", "check_in", "total_amou
 def sales_cube(bookings: DataFrame, properties: DataFrame, destinations: DataFrame) -> DataFrame:
     """Bookings, revenue and exact distinct guests for every subset of ``CUBE_DIMENSIONS``, named in ``grouped_by``.
 
-    Rows are first totalled per guest and finest cell, so only those totals are repeated for the subsets.
+    Rows are first totalled per guest and finest cell. In each subtotal, a guest is then counted in just
+    one of their cells. Guests thus add up like the other measures, and only cells are repeated for the subsets.
     """
     listings = properties.select("property_id", "property_type", "destination_id")
     placed = lookup(listings, destinations.select("destination_id", "country"), ["destination_id"])
@@ -26,13 +37,33 @@ def sales_cube(bookings: DataFrame, properties: DataFrame, destinations: DataFra
     sold = bookings.select(year, "channel", "property_id", "user_id", "booking_id", "total_amount")
     described = lookup(sold, placed.drop("destination_id"), ["property_id"])
     per_guest = described.groupBy(*CUBE_DIMENSIONS, "user_id").agg(*booking_totals())
+    marked = _mark_first_cells(per_guest.repartition(task_count(sold), "user_id"))
+    guests = F.array(*[F.sum(F.getbit("first_in", F.lit(number))) for number in range(1 << len(CUBE_DIMENSIONS))])
+    finest = marked.groupBy(*CUBE_DIMENSIONS).agg(*summed_totals(), guests.alias("guests"))
     subset = F.concat_ws(",", *[F.when(F.grouping(name) == 0, name) for name in CUBE_DIMENSIONS])
-    cells = per_guest.cube(*CUBE_DIMENSIONS).agg(
-        subset.alias("subset"), *summed_totals(), F.count_distinct("user_id").alias("user_count")
+    cells = finest.cube(*CUBE_DIMENSIONS).agg(
+        subset.alias("subset"), *summed_totals(), F.expr("sum(guests[int(grouping_id())]) AS user_count")
     )
     return cells.selectExpr("IF(subset = '', 'all', subset) AS grouped_by", "* EXCEPT (subset)")
 
 
+def _mark_first_cells(per_guest: DataFrame) -> DataFrame:
+    """Add ``first_in``, with a bit per ``grouping_id``: whether the row is its guest's first in that subtotal."""
+    marked, done = per_guest.withColumn("first_in", F.lit(0)), set()
+    for order in _CUBE_ORDERS:
+        cells = Window.partitionBy("user_id").orderBy(*order)
+        previous = {f"previous_{name}": F.lag(name).over(cells) for name in ("user_id", *order)}
+        first_in, differs = F.col("first_in"), F.lit(False)
+        for length, name in enumerate(("user_id", *order)):
+            differs = differs | F.expr(f"NOT previous_{name} <=> {name}")
+            grouping_id = sum(1 << CUBE_DIMENSIONS[::-1].index(summed) for summed in order[length:])
+            if grouping_id not in done:
+                done.add(grouping_id)
+                first_in = first_in + F.when(differs & F.isnotnull("user_id"), 1 << grouping_id).otherwise(0)
+        marked = marked.withColumns(previous).withColumn("first_in", first_in).drop(*previous)
+    return marked
+
+
 def pace_by_arrival_month(bookings: DataFrame, updates: DataFrame, weeks: int) -> DataFrame:
     """The bookings and revenue that were on the books for each month, 0 to ``weeks`` weeks before it ended.
 
