@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, IntegralType
 
 from tierline.functions.columns import any_null, column, quote, record
-from tierline.operators.skew import with_group_totals
+from tierline.operators.skew import SALT, task_count, with_group_totals
 from tierline.runtime import materialize
 
 
@@ -98,15 +98,24 @@ def orphan_report(tables: Mapping[str, DataFrame], foreign_keys: Sequence[Foreig
 
 
 def column_profile(rows: DataFrame, batch: str) -> DataFrame:
-    """Per batch and other column: rows, nulls, exact distinct values, and the range of values or text lengths."""
+    """Per batch and other column: rows, nulls, exact distinct values, and the range of values or text lengths.
+
+    Values are counted in slices of a fixed size first, so a frequent one leaves each slice once, and
+    then by as many tasks as there are slices. A larger table makes more tasks, not larger ones.
+    """
     slots = {"whole": "bigint", "real": "double", "text": "string"}
-    cells = []
+    cells, compared = [], {}
     for field in rows.drop(batch).schema:
         is_real = isinstance(field.dataType, DoubleType | FloatType)
         used = "whole" if isinstance(field.dataType, IntegralType) else "real" if is_real else "text"
         values = {slot: (column(field.name) if slot == used else F.lit(None)).cast(slots[slot]) for slot in slots}
         cells.append(record(column_name=F.lit(field.name), **values))
-    occurrences = rows.select(batch, F.inline(F.array(*cells))).groupBy(batch, "column_name", *slots).count()
+        compared[field.name] = values[used]
+    typed, cell = rows.withColumns(compared), [batch, "column_name", *slots]
+    tasks = task_count(typed)
+    sliced = _dealt_out(typed, tasks, F.hash(F.spark_partition_id(), *map(quote, typed.columns)))
+    counted = sliced.select(SALT, batch, F.inline(F.array(*cells))).groupBy(SALT, *cell).count()
+    occurrences = _dealt_out(counted, tasks, F.hash(*cell)).groupBy(SALT, *cell).agg(F.sum("count").alias("count"))
     size = F.expr("coalesce(CAST(whole AS DOUBLE), real, CAST(length(text) AS DOUBLE))")
     return occurrences.groupBy(batch, "column_name").agg(
         F.sum("count").alias("row_count"),
@@ -117,6 +126,11 @@ def column_profile(rows: DataFrame, batch: str) -> DataFrame:
     )
 
 
+def _dealt_out(rows: DataFrame, tasks: int, number: Column) -> DataFrame:
+    """Share ``rows`` among ``tasks`` by ``number``. ``SALT`` names the task, so grouping by it needs no shuffle."""
+    return rows.withColumn(SALT, F.pmod(number, tasks)).repartitionById(tasks, SALT)
+
+
 def file_audit(lines: DataFrame, file_name: str, text: str) -> DataFrame:
     """One row per file with its size and ``first_copy``, the least name among files that hold the same lines.
 
