@@ -106,14 +106,30 @@ def lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str
     return Dimension.measured(dimension, keys).join(facts, how)
 
 
-def widen(facts: DataFrame, dimensions: Iterable[Dimension]) -> DataFrame:
+def widen(facts: DataFrame, dimensions: Iterable[Dimension], skew_of: DataFrame | None = None) -> DataFrame:
     """Add the columns of all ``dimensions``, which are null where a fact's key is null or unknown."""
     wide = facts
     for dimension in dimensions:
-        wide = dimension.join(wide, skew_of=facts)
+        wide = dimension.join(wide, skew_of=facts if skew_of is None else skew_of)
     return wide
 
 
+def widen_records(
+    records: DataFrame, keys: Sequence[str], dimensions: Sequence[Dimension], skew_of: DataFrame
+) -> DataFrame:
+    """``widen`` for ``records`` that have just been reduced to one row for each of their non-null ``keys``.
+
+    Only their ids travel to the large dimensions and back, while the records stay in the tasks that
+    reduced them. Hot keys are looked for in ``skew_of``, such as the rows before that reduction.
+    """
+    if all(dimension.is_small for dimension in dimensions):
+        return widen(records, dimensions)
+    references = sorted({key for dimension in dimensions for key in dimension.keys} & set(records.columns) - set(keys))
+    found = widen(records.select(*map(quote, [*keys, *references])), dimensions, skew_of).drop(*references)
+    wide = records.join(found.hint("merge"), list(keys), "left")
+    return wide.select(*map(quote, dict.fromkeys([*records.columns, *found.columns])))
+
+
 def _hot_key_test(facts: DataFrame, keys: Sequence[str]) -> Column:
     types = dict(facts.dtypes)
     key_hash = f"xxhash64({', '.join(f'try_cast({quote(key)} AS {types[key]})' for key in keys)})"

@@ -25,6 +25,11 @@ def record_erasure(table: Table, doomed: DataFrame) -> None:
     _erased_keys(table).append(hashes, Note(facts={",".join(names): names}))
 
 
+def has_erasures(table: Table) -> bool:
+    """Whether some rows must stay out of ``table``."""
+    return _erased_keys(table).exists()
+
+
 def without_erased(rows: DataFrame, table: Table) -> DataFrame:
     """Those of ``rows`` that may enter ``table``."""
     if not (erased := _erased_keys(table)).exists():

@@ -19,7 +19,8 @@ from tierline.functions.temporal import from_epoch, parse_date
 from tierline.operators.dedupe import Versioning
 from tierline.operators.merge import apply_changes
 from tierline.operators.quality import flag_null_ids
-from tierline.plans.erasures import without_erased
+from tierline.operators.skew import Dimension, widen, widen_records
+from tierline.plans.erasures import has_erasures, without_erased
 from tierline.runtime import cached
 from tierline.sources.feeds import INGESTED_AT
 from tierline.sources.table import COMMIT_VERSION, Note, Snapshot, Table
@@ -112,21 +113,32 @@ def refine_latest(
     versioning: Versioning,
     enrich: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     remember: Sequence[str] = ("*",),
+    dimensions: Sequence[Dimension] = (),
 ) -> None:
     """Keep one refined and enriched row per key in ``target``; rows without a key go to ``unkeyed``.
 
     Versions are ranked on their delivered values, which converting would blur, so converted ranking
     columns are also stored as ``_delivered_<name>``. A new ``target`` starts ``unkeyed`` afresh too.
     ``remember`` names the columns that gold needs of an expired row when its key is updated.
+
+    The columns of ``dimensions`` are added ahead of ``enrich``, which may then see only each key's
+    winning version. That is far cheaper than joining them in ``enrich``, where whole rows are shuffled.
     """
     blank = source.blank()
     originals = {name: f"_delivered_{name}" for name in conversions(blank.schema) if name in versioning.order}
     stored_versioning = replace(versioning, order=tuple(originals.get(name, name) for name in versioning.order))
 
-    def prepared(rows: DataFrame) -> DataFrame:
+    def flagged(rows: DataFrame) -> DataFrame:
         typed = {kept: column(name) for name, kept in originals.items()} | conversions(rows.schema)
-        flagged = flag_null_ids(rows).withColumns({**typed, PROCESSED_AT: F.current_timestamp()})
-        return without_erased(enrich(flagged), target)
+        return flag_null_ids(rows).withColumns({**typed, PROCESSED_AT: F.current_timestamp()})
+
+    def prepared(rows: DataFrame) -> DataFrame:
+        # An erased version must not displace the others, and a dimension's column may be what erases it.
+        if dimensions and not has_erasures(target):
+            wide = widen_records(flagged(versioning.latest(rows)), versioning.keys, dimensions, skew_of=flagged(rows))
+        else:
+            wide = widen(flagged(rows), dimensions)
+        return without_erased(enrich(wide), target)
 
     def upsert(state: Snapshot, rows: DataFrame, note: Note) -> None:
         unkeyed.append(versioning.unkeyed(rows), note)

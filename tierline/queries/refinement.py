@@ -102,9 +102,9 @@ def silver_clean_join_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lake.scratch(spark)
     source, target = lake.table("bronze", "bookings"), lake.table("silver", "bookings", by_month("created_at"))
     users, properties = (load(spark, data_dir, name) for name in ("users", "rental_properties"))
-    enrich = partial(widen, dimensions=[guest_facts(users), listing_owners(properties)])
-    unkeyed = lake.table("silver", "bookings_without_id")
-    run = partial(silver.refine_latest, source, target, unkeyed, lake.checkpoint("bookings"), BOOKING_VERSIONS, enrich)
+    dimensions = [guest_facts(users), listing_owners(properties)]
+    unkeyed, checkpoint = lake.table("silver", "bookings_without_id"), lake.checkpoint("bookings")
+    run = partial(silver.refine_latest, source, target, unkeyed, checkpoint, BOOKING_VERSIONS, dimensions=dimensions)
     replay([HeldCommits(load(spark, data_dir, "bookings"), source)], run)
     return target.read().select(
         *("booking_id", "user_id", "property_id", "check_in", "check_out", "total_amount", "status", "created_at"),
