Ingest flat JSON in one pass, for all_tables_to_silver

Symptom: all_tables_to_silver unpacked and parsed every landed line twice, once to find the columns and once to write bronze.
Evidence: On 3.66 million source rows it read 18,279,875 rows in 49 stages with 16 exchanges; a fifth of those reads were for inference alone.
Fix: Write flat lines under the columns that the leading lines suggest, checking every line on the way. Lines that could change the columns are held back and only their files are reopened; if a new column's type changes, the batch is written anew. Nested feeds keep two passes.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2217 -> 1536 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 5.86 -> 4.35 GB, longest task 29 -> 31 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 8764 -> 6994 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 35.22 -> 26.16 GB, longest task 45 -> 58 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1887 -> 1653 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 5.83 -> 4.33 GB, longest task 26 -> 34 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import fnmatch
 import json
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -52,6 +52,14 @@ _INFERRED_TYPES = {
     "struct": T.StructType,
 }
 
+# The start of JSON values that leave an inferred type as it is. Longer integers may exceed 64 bits.
+_CONFIRMING_TEXT = {
+    T.LongType: r"-?[1-8]?\d{1,18}\s*+[,}]",
+    T.DoubleType: r"[-\d]",
+    T.BooleanType: "[tf]",
+    T.StringType: '"',
+}
+
 # Text that the typed parser could have made of an object, an array, a boolean or a number.
 _LIKE_NO_STRING = r'\A([\[{]|(true|false|"?-?Infinity"?|-?[\d.]+([eE][+-]?\d+)?)\z)'
 
@@ -89,7 +97,7 @@ def infer_schema(
     """
     let_last_duplicate_win(lines.sparkSession)
     line, known = column(text), as_delivered(stored or T.StructType())
-    telling = lines.where(_may_hold_more_than(line, known))
+    telling = lines.where(may_hold_more_than(line, known))
     if non_finite_numbers:
         telling = telling.select(F.regexp_replace(line, _NON_FINITE_FIELD, '":null').alias(text))
     objects = telling.select(_without_text_values(json_object(line), known, hints or {}).alias("value"))
@@ -98,6 +106,23 @@ def infer_schema(
     return T.StructType([field for field in fields if field.name != END_MARK])
 
 
+def is_plain_scalar(field: T.StructField) -> bool:
+    """Whether ``may_hold_more_than`` can recognise this field in a line."""
+    return isinstance(field.dataType, T.AtomicType) and field.name.isidentifier()
+
+
+def may_hold_more_than(line: Column, known: T.StructType, presumed: Iterable[T.StructField] = ()) -> Column:
+    """False only if every name in the line is that of a known scalar column. Far cheaper than parsing it.
+
+    A ``presumed`` field, whose type is not settled yet, counts as known where its value is null or of that type.
+    """
+    usual = [f'{field.name}"' for field in filter(is_plain_scalar, known)]
+    for field in filter(is_plain_scalar, presumed):
+        # Other types come from hints, which no value overrules.
+        usual.append(rf'{field.name}"\s*+:\s*+(?:{_CONFIRMING_TEXT.get(type(field.dataType), "")}|null)')
+    return line.rlike(rf'[{{,]\s*+"(?!{"|".join(usual)})(?:[^"\\]++|\\.)*+"\s*+:') if usual else F.lit(True)
+
+
 def parse_lines(
     lines: DataFrame, text: str, schema: T.StructType, strict_strings: bool = False, non_finite_numbers: bool = False
 ) -> DataFrame:
@@ -260,12 +285,6 @@ def _fitted_value(stored: T.StructField, delivered: T.StructField, non_finite_nu
     return F.when(F.array_contains("_misfits", delivered.name), None).otherwise(value).alias(stored.name)
 
 
-def _may_hold_more_than(line: Column, known: T.StructType) -> Column:
-    """False only if every name in the line is that of a known scalar column. Far cheaper than parsing it."""
-    scalars = [field.name for field in known if isinstance(field.dataType, T.AtomicType) and field.name.isidentifier()]
-    return line.rlike(rf'[{{,]\s*+"(?!(?:{"|".join(scalars)})")') if scalars else F.lit(True)
-
-
 def _without_text_values(value: Column, known: T.StructType, hints: Mapping[str, T.DataType]) -> Column:
     """The object with null in each field that is stored as text whatever it holds."""
     texts = [field.name for field in known if field.dataType == T.StringType()]

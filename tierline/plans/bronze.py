@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -12,7 +14,7 @@ from tierline.runtime import cached
 from tierline.sources.feeds import INGESTED_AT, Feed
 from tierline.sources.files import Files
 from tierline.sources.listing import unfinished_folders
-from tierline.sources.table import NO_NOTE, Note, Snapshot, Table
+from tierline.sources.table import NO_NOTE, Note, Snapshot, Staged, Table
 from tierline.streaming.runner import checkpoint_folder, drain
 
 IS_RESCUED = f"{MALFORMED} OR {MISFIT_FIELDS} IS NOT NULL"
@@ -32,7 +34,12 @@ def ingest(feed: Feed, target: Table, checkpoint: str) -> None:
     """
 
     def append(state: Snapshot, arrived: DataFrame, note: Note) -> None:
-        state.append(feed.read(arrived, state.schema).withColumn(INGESTED_AT, F.current_timestamp()), note)
+        now = F.lit(datetime.now(timezone.utc))
+
+        def write(rows: DataFrame, beside: Staged | None = None) -> Staged:
+            return state.stage(rows.withColumn(INGESTED_AT, now), beside)
+
+        state.append_staged(feed.stage(arrived, state.schema, write), note)
 
     listings = f"{checkpoint_folder(checkpoint, create(feed, target))}/listings"
     with unfinished_folders(target.spark, feed.path, listings) as pattern:

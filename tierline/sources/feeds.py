@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Mapping
-from dataclasses import dataclass, field
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field, replace
 from functools import partial, reduce
 from operator import attrgetter
 from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import DataType, NullType, StringType, StructField, StructType
 
 from tierline.errors import SchemaConflict
@@ -24,12 +25,14 @@ from tierline.operators.json_lines import (
     RESCUE_COLUMNS,
     RESCUED_TEXT,
     infer_schema,
+    is_plain_scalar,
+    may_hold_more_than,
     parse_lines,
 )
 from tierline.runtime import in_parallel
 from tierline.sources.files import FILE_STREAM_OPTIONS, escape_glob
 from tierline.sources.schemas import as_delivered, common_type, delivered_name, evolve, merge_types
-from tierline.sources.table import SYSTEM_COLUMNS
+from tierline.sources.table import SYSTEM_COLUMNS, Staged
 
 LINE_FORMATS = ("json", "text")
 FILE_FORMATS = ("csv", "parquet", "orc")
@@ -37,6 +40,9 @@ FILE_FORMATS = ("csv", "parquet", "orc")
 FILE_COLUMNS = ("file_path", "file_modification_time")
 INGESTED_AT = "ingested_at"
 
+# So many lines suggest the columns of a JSON batch. All others are checked against them, so only speed depends on it.
+LEADING_LINES = 1000
+
 _LINE = "_line"
 _FILE_LINEAGE = [f"_metadata.{name}" for name in FILE_COLUMNS]
 _FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
@@ -112,8 +118,7 @@ class Feed:
         let_last_duplicate_win(spark)
         reader = spark.readStream.options(**FILE_STREAM_OPTIONS)
         if self.data_format in LINE_FORMATS:
-            lines = reader.options(**self._options()).format("text").load(pattern)
-            return lines.selectExpr(f"value AS {_LINE}", *_FILE_LINEAGE)
+            return self._lines(reader, pattern)
         return reader.format("binaryFile").schema(_FILE_LISTING).load(pattern).select("path")
 
     def read(self, arrived: DataFrame, stored: StructType) -> DataFrame:
@@ -123,8 +128,7 @@ class Feed:
         spark, schema = arrived.sparkSession, delivered_columns(stored)
         if self.data_format == "json":
             if self.add_new_columns:
-                seen = infer_schema(arrived, _LINE, schema, self.type_hints, self.non_finite_numbers)
-                schema = self._grow(schema, [seen])
+                schema = self._grow_by_lines(schema, arrived)
             filled = arrived.where(has_content(F.col(_LINE)))
             return parse_lines(filled, _LINE, schema, non_finite_numbers=self.non_finite_numbers).drop(_LINE)
 
@@ -140,6 +144,42 @@ class Feed:
         unite = partial(DataFrame.unionByName, allowMissingColumns=True)
         return reduce(unite, [fit(raw, schema) for raw in scans], no_rows(spark, self.initial_schema()))
 
+    def stage(self, arrived: DataFrame, stored: StructType, write: Callable[..., Staged]) -> Staged:
+        """Have ``write``, which acts like ``Snapshot.stage``, store the rows and columns that ``read`` gives.
+
+        ``read`` goes over JSON twice, for its columns and for its rows. Here, flat lines are written at once
+        under the columns that the leading lines suggest. Any line that could add a column or change a new
+        one's type is held back, and only the files with such lines are opened again.
+        """
+        known = delivered_columns(stored)
+        # Nested fields, also those that are hinted as text, have to be looked into on every line.
+        is_flat = all(map(is_plain_scalar, known)) and StringType() not in self.type_hints.values()
+        if not (self.data_format == "json" and self.add_new_columns and is_flat):
+            return write(self.read(arrived, stored))
+        leading = arrived.coalesce(1).limit(LEADING_LINES)
+        likely = self._grow_by_lines(known, leading)
+        if not all(map(is_plain_scalar, likely)):
+            return write(self.read(arrived, stored))
+
+        fixed, held_back = replace(self, add_new_columns=False), Observation()
+        is_telling = may_hold_more_than(F.col(_LINE), as_delivered(known), as_delivered(likely)[len(known) :])
+        marked = arrived.withColumn("_telling", is_telling)
+        watched = marked.observe(held_back, F.expr("collect_set(IF(_telling, file_path, NULL)) AS files"))
+        staged = write(fixed.read(watched.where("NOT _telling").drop("_telling"), likely))
+        if not (paths := sorted(escape_glob(unquote(address)) for address in held_back.get["files"])):
+            return staged
+
+        reopened = self._lines(arrived.sparkSession.read.options(**FILE_STREAM_OPTIONS), paths).where(is_telling)
+        schema = self._grow_by_lines(known, leading.union(reopened))
+        if all(entry in schema.fields for entry in likely):
+            return write(fixed.read(reopened, schema), beside=staged)
+        # A new column has turned out to need another type or name, so what is staged is never committed.
+        return write(self.read(arrived, stored))
+
+    def _lines(self, reader: DataFrameReader | DataStreamReader, paths: str | list[str]) -> DataFrame:
+        lines = reader.options(**self._options()).format("text").load(paths)
+        return lines.selectExpr(f"value AS {_LINE}", *_FILE_LINEAGE)
+
     def _scan(self, spark: SparkSession, paths: list[str], schema: StructType | None = None) -> DataFrame:
         return spark.read.load(paths, self.data_format, schema, **self._options())
 
@@ -175,6 +215,9 @@ class Feed:
                 layouts[layout] += files
         return layouts
 
+    def _grow_by_lines(self, schema: StructType, lines: DataFrame) -> StructType:
+        return self._grow(schema, [infer_schema(lines, _LINE, schema, self.type_hints, self.non_finite_numbers)])
+
     def _grow(self, schema: StructType, seen: list[StructType]) -> StructType:
         widest = reduce(common_type, seen, StructType())
         typed = [StructField(f.name, StringType() if f.dataType == NullType() else f.dataType) for f in widest]

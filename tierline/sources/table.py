@@ -258,7 +258,11 @@ class Snapshot:
         """Commit additional rows. They are their own change feed."""
         if self.covers(note):
             return self
-        return self.append_staged(self._stage(rows, f"'{ADDED}'"), note)
+        return self.append_staged(self.stage(rows), note)
+
+    def stage(self, rows: DataFrame, beside: Staged | None = None) -> Staged:
+        """Write ``rows`` for ``append_staged``. They may go ``beside`` earlier ones, if they have all their columns."""
+        return self._stage(rows, f"'{ADDED}'", beside=beside)
 
     def stage_batches(self, rows: DataFrame, batch: str) -> dict[int, Staged]:
         """Write ``rows`` for one ``append_staged`` per value of the integer column ``batch``, in rising order.
@@ -310,7 +314,14 @@ class Snapshot:
             return no_rows(spark, schema)
         return spark.read.schema(schema).option("basePath", self.home).parquet(*paths)
 
-    def _stage(self, rows: DataFrame, kind: str, batch: str | None = None, clustered: bool = False) -> Staged:
+    def _stage(
+        self,
+        rows: DataFrame,
+        kind: str,
+        batch: str | None = None,
+        clustered: bool = False,
+        beside: Staged | None = None,
+    ) -> Staged:
         schema = merge_types(self.schema, StructType([entry for entry in rows.schema if entry.name != CHANGE_TYPE]))
         places = {_STAGED_BATCH: batch} if batch else {}
         places |= {KIND: kind, PARTITION: f"IF({kind} = '{LEFT}', {_LEFT_PARTITION}, {self.partitioning})"}
@@ -319,8 +330,8 @@ class Snapshot:
         if self.partitioning != SINGLE and not clustered:
             # Gathers small partitions into few files and splits a hot one over many tasks.
             placed = placed.hint("rebalance", *places)
-        path = self.table.staging_folder()
-        placed.write.options(**STAGED_WRITE_OPTIONS).partitionBy(*places).parquet(path)
+        path, mode = (beside.path, "append") if beside else (self.table.staging_folder(), "error")
+        placed.write.options(**STAGED_WRITE_OPTIONS).partitionBy(*places).parquet(path, mode)
         return Staged(path, schema)
 
     def _staged_folders(self, staged: Staged, kind: str) -> list[Folder]:
