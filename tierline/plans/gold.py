@@ -23,6 +23,7 @@ from tierline.operators.dedupe import Versioning
 from tierline.operators.merge import commit_changes, with_keys_of
 from tierline.operators.sieve import Sieve
 from tierline.operators.skew import Dimension, broadcast_limit, row_bytes
+from tierline.runtime import materialize
 from tierline.sources.partitioning import SINGLE
 from tierline.sources.table import COMMIT_VERSION, ENTERING, NO_COMMIT, NO_NOTE, Folder, Note, Snapshot, Table
 from tierline.streaming.runner import PARTIAL_LOAD, REACHED, lacks_rows
@@ -142,7 +143,7 @@ def restate(
 
     Groups that may have lost source rows are adjusted by ``news``, the source's changes that are not yet counted.
     """
-    groups = changed.select(*summary.keys).distinct()
+    groups = _changed_groups(summary, state, changed)
     is_prunable = origin.partitioning == summary.source_partitioning
     is_doubtful = _may_lack_rows(origin, summary.source_partitions if is_prunable else None)
     places = f"{summary.source_partitions} AS source", f"{state.partitioning} AS target", f"{is_doubtful} AS doubtful"
@@ -175,6 +176,18 @@ def restate(
     return _upsert(summary, state, folders, fresh, groups.hint(strategy), note, sieve)
 
 
+def _changed_groups(summary: Summary, state: Snapshot, changed: DataFrame) -> DataFrame:
+    """The distinct keys of ``changed``, written down so that no later step goes back to the changed rows.
+
+    A cache would not do: Spark shares the broadcasts and shuffles of a file scan, but not those of a cached one.
+    """
+    keys = changed.select(*summary.keys)
+    # A key that has never been delivered has no type yet, and Parquet needs one.
+    declared = as_schema(summary.schema)
+    typed = {name: F.lit(None).cast(declared[name].dataType) for name, kind in keys.dtypes if kind == "void"}
+    return materialize(keys.withColumns(typed).distinct(), state.table.staging_folder())
+
+
 def _may_lack_rows(origin: Snapshot, source_partitions: str | None) -> str:
     """SQL for whether rows of a group may have expired, given SQL for the source partitions that hold it."""
     if source_partitions and origin.expired_partitions and PARTIAL_LOAD not in origin.facts:

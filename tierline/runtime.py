@@ -33,10 +33,10 @@ def work_folder(spark: SparkSession) -> str:
     return f"{root.rstrip('/')}/tierline-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Write ``rows`` to the shared folder and read them back, which cuts their lineage durably."""
+def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
+    """Write ``rows`` to a new ``path`` or the shared folder and read them back, which cuts their lineage durably."""
     spark = rows.sparkSession
-    path = work_folder(spark)
+    path = path or work_folder(spark)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
