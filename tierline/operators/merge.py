@@ -6,10 +6,11 @@ only those folders, in one commit. Their other rows go from the old files to the
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from contextlib import nullcontext
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager, nullcontext
 from dataclasses import replace
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,7 +22,17 @@ from tierline.operators.sieve import Sieve
 from tierline.operators.skew import HOT_SHARE, Dimension
 from tierline.runtime import cached, materialize
 from tierline.sources.partitioning import SINGLE
-from tierline.sources.table import CHANGE_TYPE, FOLDER_COLUMNS, NO_NOTE, PARTITION, Folder, Note, Snapshot, Table
+from tierline.sources.table import (
+    CHANGE_TYPE,
+    FOLDER_COLUMNS,
+    NO_NOTE,
+    PARTITION,
+    Folder,
+    Note,
+    Snapshot,
+    Table,
+    in_folders,
+)
 
 # The fact that names the columns which a table with one row per key keeps of its expired rows.
 REMEMBERED = "remembered_columns"
@@ -134,9 +145,7 @@ def apply_changes(
     ranking = [*keys, *versioning.order, *filter(None, [versioning.deleted])]
     note = replace(note, facts={**note.facts, REMEMBERED: sorted({*ranking, *remember})})
     offered = versioning.latest(prepare(versioning.keyed(rows)))
-    # A first load, by far the largest, has no stored rows to look for and is read only once.
-    with cached(offered) if state.folders else nullcontext():
-        folders, untouched, touched = split_by_keys(state, offered, keys)
+    with split_by_keys(state, offered, keys) as (folders, untouched, touched):
         if (expired := expired_keys(state)).exists():
             gone = versioning.latest(Sieve(offered, keys).maybe(expired.read())).join(touched, keys, "left_anti")
             touched = touched.unionByName(gone.withColumn(_WAS_EXPIRED, F.lit(True)), allowMissingColumns=True)
@@ -153,12 +162,28 @@ def expired_keys(state: Snapshot) -> Table:
     return Table(state.table.spark, f"{state.home}/expired_keys")
 
 
-def split_by_keys(state: Snapshot, wanted: DataFrame, keys: Sequence[str]) -> tuple[list[Folder], DataFrame, DataFrame]:
-    """The folders that hold the ``keys`` of ``wanted``, their rows that surely have other keys, and the rest."""
-    sieve = Sieve(wanted, keys)
-    folders = state.folders_holding(lambda stored: with_keys_of(sieve.maybe(stored), wanted, keys))
-    stored = state.read(folders)
-    return (folders, sieve.others(stored), sieve.maybe(stored)) if folders else (folders, stored, stored)
+@contextmanager
+def split_by_keys(
+    state: Snapshot, wanted: DataFrame, keys: Sequence[str]
+) -> Iterator[tuple[list[Folder], DataFrame, DataFrame]]:
+    """The folders that hold the ``keys`` of ``wanted``, their rows that surely have other keys, and the rest.
+
+    ``wanted`` and the bitmap of its keys are computed once for the whole block.
+    """
+    # A first load, by far the largest, has no stored rows to look for and is read only once.
+    if not state.folders:
+        yield [], state.read(), state.read()
+        return
+    sieve, located = Sieve(wanted, keys), state.located()
+    with cached(wanted), cached(sieve.bitmap(located), StorageLevel.DISK_ONLY):
+        # Without partitions, most rows share one folder, so the search keeps the rows that it lets through instead
+        # of leaving them to a second scan. They are those that get shuffled anyway, and likewise go to disk.
+        near, keeps_near = sieve.maybe(located), state.partitioning == SINGLE
+        with cached(near, StorageLevel.DISK_ONLY) if keeps_near else nullcontext():
+            folders = state.folders_holding(lambda rows: with_keys_of(rows, wanted, keys), among=near)
+            stored = state.read(folders)
+            touched = in_folders(near, folders) if keeps_near else sieve.maybe(stored)
+            yield (folders, sieve.others(stored), touched) if folders else (folders, stored, stored)
 
 
 def with_keys_of(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], how: str = "left_semi") -> DataFrame:
@@ -193,8 +218,7 @@ def fold_into(
     state: Snapshot, partial: DataFrame, keys: Sequence[str], combine: Sequence[Column], note: Note = NO_NOTE
 ) -> Snapshot:
     """Combine ``partial`` aggregates with the stored ones of the same keys."""
-    with cached(partial) if state.folders else nullcontext():
-        folders, untouched, touched = split_by_keys(state, partial, keys)
+    with split_by_keys(state, partial, keys) as (folders, untouched, touched):
         folded = touched.unionByName(partial).groupBy(*keys).agg(*combine)
         return commit_changes(state, folders, untouched, superseding(state, touched, folded, keys), note)
 

@@ -35,12 +35,21 @@ class Sieve:
         """Exactly the rows that ``maybe`` leaves out."""
         return self._join(rows, "left_anti")
 
+    def bitmap(self, rows: DataFrame) -> DataFrame:
+        """The bitmap that splits ``rows``. Its size is bounded, so it can be cached to serve several splits."""
+        block, slot, bit = self._position(rows)
+        marks = self.wanted.selectExpr(f"{block} AS _block", f"{slot} AS _slot", f"shiftleft(1L, {bit}) AS _mark")
+        words = ", ".join(f"bit_or(IF(_slot = {n}, _mark, 0L))" for n in range(BLOCK_WORDS))
+        return marks.groupBy("_block").agg(F.expr(f"array({words}) AS _words"))
+
     def _join(self, rows: DataFrame, how: str) -> DataFrame:
+        block, slot, bit = self._position(rows)
+        is_marked = F.expr(f"{block} = _block AND getbit(_words[{slot}], {bit}) = 1")
+        return rows.join(F.broadcast(self.bitmap(rows)), is_marked, how)
+
+    def _position(self, rows: DataFrame) -> tuple[str, str, str]:
+        """SQL for a key's block, its word in that block and its bit, given the key types of ``rows``."""
         types = dict(rows.dtypes)
         key = f"xxhash64({', '.join(f'try_cast({quote(name)} AS {types[name]})' for name in self.keys)})"
         word, bit = f"pmod(shiftright({key}, 6), {MAX_WORDS})", f"int(pmod({key}, 64))"
-        block, slot = f"{word} DIV {BLOCK_WORDS}", f"int({word} % {BLOCK_WORDS})"
-        marks = self.wanted.selectExpr(f"{block} AS _block", f"{slot} AS _slot", f"shiftleft(1L, {bit}) AS _mark")
-        words = ", ".join(f"bit_or(IF(_slot = {n}, _mark, 0L))" for n in range(BLOCK_WORDS))
-        bitmap = marks.groupBy("_block").agg(F.expr(f"array({words}) AS _words"))
-        return rows.join(F.broadcast(bitmap), F.expr(f"{block} = _block AND getbit(_words[{slot}], {bit}) = 1"), how)
+        return f"{word} DIV {BLOCK_WORDS}", f"int({word} % {BLOCK_WORDS})", bit

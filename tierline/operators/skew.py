@@ -79,14 +79,22 @@ class Dimension:
         return cls(rows, keys, fits_broadcast(rows))
 
     def join(
-        self, facts: DataFrame, how: str = "left", condition: Column | None = None, skew_of: DataFrame | None = None
+        self,
+        facts: DataFrame,
+        how: str = "left",
+        condition: Column | None = None,
+        skew_of: DataFrame | None = None,
+        reduced: bool = False,
     ) -> DataFrame:
         """Join ``facts`` as ``left``, ``inner``, ``left_semi`` or ``left_anti``.
 
         ``skew_of`` is a cheaper frame with the same key values, in which to look for the hot ones.
+        Facts that are ``reduced`` to few rows per key have none, and are not searched.
         """
         if self.is_small:
             rows, keys = F.broadcast(self.rows), self.keys
+        elif reduced:
+            rows, keys = self.rows, self.keys
         else:
             is_hot = _hot_key_test(facts if skew_of is None else skew_of, self.keys)
             width = shuffle_width(facts.sparkSession)

@@ -171,7 +171,12 @@ def restate(
     # Left to itself, Spark goes by the size of compressed files and broadcasts groups that are far over its limit.
     strategy = "broadcast" if is_small else "merge"
     wanted = Dimension(recomputed if is_small else recomputed.hint(strategy), summary.keys, is_small, nulls_match=True)
-    fresh = conform(summary.aggregate(wanted.join(sieve.maybe(rows) if sieve else rows, "left_semi")), summary.schema)
+    if sieve:
+        # A sieve passes whole groups. Totalling them ahead of the join thins out a hot one before any shuffle.
+        totals = wanted.join(summary.aggregate(sieve.maybe(rows)), "left_semi", reduced=True)
+    else:
+        totals = summary.aggregate(wanted.join(rows, "left_semi"))
+    fresh = conform(totals, summary.schema)
     fresh = fresh if adjusted is None else fresh.union(adjusted)
     return _upsert(summary, state, folders, fresh, groups.hint(strategy), note, sieve)
 

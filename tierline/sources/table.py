@@ -227,11 +227,14 @@ class Snapshot:
         """The rows of this version with the ``FOLDER_COLUMNS`` that say where each is stored."""
         return self._scan(self.folders, self.schema)
 
-    def folders_holding(self, pick: Callable[[DataFrame], DataFrame]) -> list[Folder]:
-        """The folders with rows that ``pick`` lets through. Only the columns it looks at are scanned."""
+    def folders_holding(self, pick: Callable[[DataFrame], DataFrame], among: DataFrame | None = None) -> list[Folder]:
+        """The folders with rows that ``pick`` lets through. Only the columns it looks at are scanned.
+
+        ``among`` confines the search to some of the ``located`` rows.
+        """
         if not self.folders:
             return []
-        found = pick(self.located()).select(*FOLDER_COLUMNS.names).distinct()
+        found = pick(self.located() if among is None else among).select(*FOLDER_COLUMNS.names).distinct()
         return sorted(Folder(*folder) for folder in found.collect())
 
     def changes(self, since: int) -> DataFrame:
@@ -359,5 +362,11 @@ class Snapshot:
         return self.at(self.version + 1)
 
 
+def in_folders(located: DataFrame, folders: Iterable[Folder]) -> DataFrame:
+    """Those of a table's ``located`` rows that lie in ``folders``, with only their own columns."""
+    is_inside = F.concat_ws("/", *FOLDER_COLUMNS.names).isin(["/".join(map(str, folder)) for folder in folders])
+    return located.where(is_inside).drop(*FOLDER_COLUMNS.names)
+
+
 def _commit_name(version: int) -> str:
     return numbered_name(COMMIT_VERSION, version)
